@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators import graphs
 from assaylake.operators.joins import lookup
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize, stage
 
 FRAUD_TYPES = ("scam", "phishing")
 
@@ -38,7 +38,7 @@ def network_risk(silver: DataFrame, own_share: float = 0.5, steps: int = 10) ->
     appearances = silver.select(F.inline(F.array(received, sent)))
     score = F.col("risk_score").cast("double")
     totals = F.sum(score).alias("score_total"), F.count(score).alias("score_count")
-    nodes = stage(appearances.groupBy("node").agg(*totals)).frame
+    nodes = materialize(appearances.groupBy("node").agg(*totals))
     overall = nodes.agg(F.try_divide(F.sum("score_total"), F.sum("score_count"))).first()[0]
     own = F.coalesce(F.try_divide("score_total", "score_count"), F.lit(overall or 0.0))
     own_risks = nodes.where(F.col("node").isNotNull()).select("node", own.alias("own"))

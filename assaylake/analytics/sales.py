@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import decimal_comma, mean_from_total, total, total_of_totals
 from assaylake.operators.cleaning import NUMBER_COLUMNS, event_time
 from assaylake.operators.intervals import top_as_of_each_date
-from assaylake.operators.joins import join_null_safe
 from assaylake.operators.ordered import OrderedGroups
 from assaylake.operators.ranking import latest_per_key, top_per_key
 from assaylake.plans.gold import (
@@ -77,8 +76,10 @@ def top_sales_by_day(silver: DataFrame, n: int = TOP_SALES) -> DataFrame:
 
 def address_profiles(silver: DataFrame) -> DataFrame:
     """One row per receiving address: its payers, sales, mean risk, active dates and main region."""
+    # A struct is never null, so both halves can be joined where their grouping has left them.
+    rows = silver.withColumn("address", F.struct("receiving_address"))
     sold = F.when(is_sale(), F.col("amount"))
-    per_region = silver.groupBy("receiving_address", "location_region").agg(
+    per_region = rows.groupBy("address", "location_region").agg(
         F.count("*").alias("rows"),
         F.count_if(is_sale()).alias("sales"),
         total(sold).alias("sold"),
@@ -99,12 +100,10 @@ def address_profiles(silver: DataFrame) -> DataFrame:
         "last_date": F.max("last"),
         "main_region": F.min(commonest_first)["location_region"],
     }
-    profiles = per_region.groupBy("receiving_address").agg(
+    profiles = per_region.groupBy("address").agg(
         F.sum("rows").alias("row_count"), *(value.alias(name) for name, value in figures.items())
     )
-    payers = silver.groupBy("receiving_address").agg(
-        F.count_distinct("sending_address").alias("payer_count")
-    )
-    return join_null_safe(profiles, payers, ["receiving_address"]).select(
-        "receiving_address", "row_count", "payer_count", *figures
+    payers = rows.groupBy("address").agg(F.count_distinct("sending_address").alias("payer_count"))
+    return profiles.join(payers, "address").select(
+        "address.receiving_address", "row_count", "payer_count", *figures
     )

@@ -4,23 +4,23 @@ from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import NUMBER_TYPE
 from assaylake.functions.times import month_of
 from assaylake.operators.cleaning import NUMBER_COLUMNS
 from assaylake.operators.joins import lookup
-from assaylake.operators.ordered import exact_quantiles
+from assaylake.operators.quantiles import exact_quantiles
 from assaylake.quality.monitoring import arrival_date
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize, stage
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
-# A percentile is off by at most one in this many positions.
-_RANK_ACCURACY = 2000
+# A KLL sketch of this size takes 50 KB and places a percentile within 0.15% of its true rank.
+_KLL_SIZE = 2000
 # Below this size a number with four decimals survives the trip through a double.
 _EXACT_IN_DOUBLE = 1e11
 _MERGE_GROUPS = 256
@@ -59,20 +59,28 @@ def value_quantiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     keys = ["location_region", "column_name"]
     values = silver.unpivot("location_region", list(NUMBER_COLUMNS), "column_name", "value")
     shares = {f"p{percentile}": Fraction(percentile, 100) for percentile in percentiles}
-    sketch = F.percentile_approx(
-        F.col("value").cast("double"), [float(share) for share in shares.values()], _RANK_ACCURACY
+    value, size = F.col("value").cast("double"), F.lit(_KLL_SIZE)
+    ranks = F.lit([float(share) for share in shares.values()])
+    merged = (
+        values.groupBy(*keys, _merge_group())
+        .agg(F.count(value).alias("values"), F.kll_sketch_agg_double(value, size).alias("sketch"))
+        .groupBy(keys)
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.kll_merge_agg_double("sketch", size).alias("sketch"),
+        )
+        .where(F.col("value_count") > 0)
     )
-    counted = values.groupBy(*keys).agg(F.count("value").alias("value_count"), sketch.alias("rough"))
-    groups = stage(counted.where(F.col("value_count") > 0)).frame
+    rough = F.kll_sketch_get_quantile_double("sketch", ranks).alias("rough")
+    groups = materialize(merged.select(*keys, "value_count", rough))
     too_large = F.greatest(F.array_max("rough"), -F.array_min("rough")) >= _EXACT_IN_DOUBLE
     group_columns = [*keys, "value_count"]
     estimates = groups.where(~too_large).select(
         *group_columns, F.col("rough").cast(f"array<{NUMBER_TYPE}>").alias("estimates")
     )
     if not groups.where(too_large).isEmpty():
-        chosen = lookup(values, stage(groups.where(too_large).drop("rough")), keys)
-        histogram = stage(chosen.groupBy(*group_columns, "value").count()).frame
-        exact = exact_quantiles(histogram, group_columns, "value", shares)
+        chosen = lookup(values, stage(groups.where(too_large).drop("rough")), keys, null_safe=True)
+        exact = exact_quantiles(chosen, group_columns, "value", shares)
         estimates = estimates.union(exact.select(*group_columns, F.array(*shares)))
     return estimates.select("*", F.posexplode("estimates").alias("place", "estimate")).select(
         *keys,
@@ -86,15 +94,14 @@ def heavy_receivers(raw: DataFrame, share: float = 0.005) -> DataFrame:
     """The receivers with at least ``share`` of the rows, and none with less than half of that.
 
     It takes one pass with a frequent-items sketch. The sketch never undercounts, and its size
-    keeps the overcount below a quarter of ``share``. The tasks' sketches are merged in two steps,
-    so that no single task has to merge them all.
+    keeps the overcount below a quarter of ``share``.
     """
     tracked, most_reported = F.lit(ceil(12 / share)), F.lit(ceil(2 / share))
     address = F.col("receiving_address")
     partial = (
         raw.select(address)
         .where(address.isNotNull())
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy(_merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", address, tracked).alias("sketch"),
             F.count("*").alias("rows"),
@@ -109,3 +116,8 @@ def heavy_receivers(raw: DataFrame, share: float = 0.005) -> DataFrame:
     return merged.select(leaders.alias("receiving_address", "row_estimate"), "total_rows").where(
         F.col("row_estimate") >= F.col("total_rows") * (share * 0.75)
     )
+
+
+def _merge_group() -> Column:
+    """An extra key for merging the tasks' sketches in two steps, so that no task gets them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

@@ -68,6 +68,12 @@ def loses_digits(text: Column) -> Column:
     return (significant > 0) & (last_place > DECIMAL_PLACES)
 
 
+def magnitude(value: Column, steps_per_doubling: int = 1) -> Column:
+    """A number's signed order of magnitude. It never falls as the number rises."""
+    number = value.cast("double")
+    return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1) * steps_per_doubling)).cast("int")
+
+
 def decimal_comma(number: Column) -> Column:
     """The number as text with exactly four decimals and a decimal comma, such as ``46,6813``."""
     return F.replace(number.cast(NUMBER_TYPE).cast("string"), F.lit("."), F.lit(","))

@@ -1,11 +1,9 @@
-"""Text expressions: CSV fields, type inference, value shapes and record digests."""
-
-from collections.abc import Iterable
+"""Text expressions: CSV fields, type inference and value shapes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaylake.functions.numbers import EXPONENT, MANTISSA, parse_long
+from assaylake.functions.numbers import EXPONENT, MANTISSA
 
 # Inferable types, narrowest first; a width is a position in this list, counted from 1.
 TYPE_NAMES = ("IntegerType", "LongType", "DoubleType", "StringType")
@@ -26,23 +24,33 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, still quoted. A comma inside double quotes does not separate."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    """The untrimmed fields of a CSV line. Quotes around a field protect its commas and are removed.
+
+    Only the few lines that hold a quote pay for the handling of quotes.
+    """
+    quote_aware = F.transform(_fields_with_quotes(line), _unquoted)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """The value of one CSV field: enclosing quotes removed, nothing trimmed, null if empty."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def field_count(line: Column) -> Column:
+    """The size of ``split_fields``, without building the fields of a plain line."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_fields_with_quotes(line))).otherwise(commas + 1)
+
+
+def null_if_empty(field: Column) -> Column:
+    """The value of a CSV field, which has none if it is empty."""
+    return F.when(field != "", field)
 
 
 def type_width(text: Column) -> Column:
     """Width of the narrowest type that holds the text; a column's width is the greatest."""
-    whole_number = parse_long(text)
-    as_integer = F.lit(2) - whole_number.between(-(2**31), 2**31 - 1).cast("int")
-    return F.when(text.rlike(_DOUBLE), F.coalesce(as_integer, F.lit(3))).when(text.isNotNull(), 4)
+    fits_32_bits = F.shiftright(text.try_cast("bigint"), 31).isin(0, -1)
+    return (
+        F.when(~text.rlike(_DOUBLE), 4)
+        .when(text.contains("."), 3)
+        .when(text.isNotNull(), F.coalesce(2 - fits_32_bits.cast("int"), F.lit(3)))
+    )
 
 
 def type_name(width: Column) -> Column:
@@ -55,6 +63,11 @@ def shape_of(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), "[A-Za-z]+", "a")
 
 
-def record_digest(columns: Iterable[str]) -> Column:
-    """A 32-byte stand-in for the values of these columns that tells null from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(named, columns))), 256))
+def _fields_with_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inner).otherwise(field)

@@ -9,10 +9,11 @@ traits. Every value of a high-scoring row may be valid; it is the combination th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.learning.features import category, clipped, day_part, magnitude
+from assaylake.functions.numbers import magnitude
+from assaylake.learning.features import category, clipped, day_part
 from assaylake.operators.joins import lookup
 from assaylake.quality.monitoring import arrival_delay
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize, stage
 
 _SCORE_BAND = 10
 # Rows added to every context for what it has not shown yet; they temper thinly observed contexts.
@@ -44,7 +45,7 @@ def learn_usual(silver: DataFrame) -> DataFrame:
     ]
     keys = ["trait", "context"]
     observed = silver.select(F.inline(F.array(*observations))).groupBy(*keys, "value")
-    counts = stage(observed.agg(F.count("*").alias("rows"))).frame
+    counts = materialize(observed.agg(F.count("*").alias("rows")))
     rows = F.col("rows")
     typical = F.sum(rows * F.log2(rows)) / (F.sum(rows) + _UNSEEN_ROWS)
     contexts = stage(counts.groupBy(*keys).agg(typical.alias("typical")))
@@ -54,19 +55,19 @@ def learn_usual(silver: DataFrame) -> DataFrame:
 
 def score_anomalies(silver: DataFrame, model: DataFrame) -> DataFrame:
     """Add each row's ``anomaly_score`` and, as ``main_reason``, its most surprising trait."""
-    keys = ["_trait", "_context", "_value"]
-    surprises = stage(model.select("trait", "context", "value", "surprise").toDF(*keys, "_found"))
+    # One number as the key keeps the chain of lookups small enough for the JVM to compile.
+    cell = F.xxhash64("trait", "context", "value").alias("_cell")
+    surprises = stage(model.select(cell, F.col("surprise").alias("_found")))
     scored, parts = silver, {}
     for trait, (context, value) in _traits().items():
-        asked = scored.withColumns(dict(zip(keys, (F.lit(trait), context, value), strict=True)))
-        answered = lookup(asked, surprises, keys, "left").drop(*keys)
+        asked = scored.withColumn("_cell", F.xxhash64(F.lit(trait), context, value))
+        answered = lookup(asked, surprises, ["_cell"], "left").drop("_cell")
         scored = answered.withColumnRenamed("_found", f"_{trait}")
         parts[trait] = F.coalesce(f"_{trait}", F.lit(_NOVEL_SURPRISE))
-    worst = F.greatest(
-        *(F.struct(part.alias("bits"), F.lit(name).alias("trait")) for name, part in parts.items())
-    )
-    return scored.select(
+    worst = F.col("_worst")
+    reason = F.coalesce(*(F.when(part == worst, trait) for trait, part in parts.items()))
+    return scored.withColumn("_worst", F.greatest(*parts.values())).select(
         *silver.columns,
         sum(parts.values(), F.lit(0.0)).alias("anomaly_score"),
-        F.when(worst["bits"] > 0, worst["trait"]).alias("main_reason"),
+        F.when(worst > 0, reason).alias("main_reason"),
     )

@@ -1,31 +1,22 @@
 """Model inputs from Silver rows.
 
 No input is ever null, and categories are hashed rather than indexed: an unseen value needs no
-special case, and no vocabulary has to be collected in one place.
+special case, and no vocabulary has to be collected in one place. Numbers are rounded to a few
+dozen steps, so that many rows share the same inputs and can be learned from as one.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaylake.functions.numbers import magnitude
 from assaylake.functions.times import hour_of
 from assaylake.operators.cleaning import event_time
 
-# The columns of Silver from which any input is made.
-INPUT_COLUMNS = (
-    "timestamp",
-    "amount",
-    "transaction_type",
-    "location_region",
-    "ip_prefix",
-    "risk_score",
-    "channel",
-    "session_seconds",
-)
-
 _HOURS_PER_DAY_PART = 3
-# The logarithm of a typical amount; centring on it makes "unknown" a neutral zero.
-_TYPICAL_LOG_AMOUNT = 5.0
-_LOG_AMOUNT_REACH = 4.0
+_SCORE_STEPS = 50
+# The magnitude of a typical amount; centring on it makes "unknown" a neutral zero.
+_TYPICAL_AMOUNT_SIZE = 8
+_AMOUNT_SIZE_REACH = 6
 
 
 def category(value: Column | str) -> Column:
@@ -34,12 +25,6 @@ def category(value: Column | str) -> Column:
     return F.coalesce(value.cast("string"), F.lit("(null)"))
 
 
-def magnitude(value: Column, steps_per_doubling: int = 1) -> Column:
-    """A number's signed order of magnitude: 0 near zero, then one step up per doubling."""
-    number = value.cast("double")
-    return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1) * steps_per_doubling)).cast("int")
-
-
 def clipped(value: Column, low: float, high: float) -> Column:
     """The value, held between two bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
@@ -52,24 +37,25 @@ def day_part() -> Column:
 
 def payment_features() -> dict[str, Column]:
     """What kind of payment a row is, without its risk score."""
-    amount = F.col("amount").cast("double")
-    log_amount = F.when(amount > 0, F.ln(amount) - _TYPICAL_LOG_AMOUNT).otherwise(0.0)
+    size = magnitude(F.col("amount"))
+    relative_size = F.when(size > 0, size - _TYPICAL_AMOUNT_SIZE).otherwise(0)
     return {
         "type": category("transaction_type"),
         "region": category("location_region"),
         "channel": category("channel"),
         "day_part": category(day_part()),
         "session_size": category(magnitude(F.col("session_seconds"))),
-        "amount_size": category(magnitude(amount)),
-        "log_amount": clipped(log_amount, -_LOG_AMOUNT_REACH, _LOG_AMOUNT_REACH),
+        "amount_size": category(size),
+        "amount_trend": F.least(relative_size, F.lit(_AMOUNT_SIZE_REACH)),
     }
 
 
 def score_features() -> dict[str, Column]:
     """The source's risk score, and whether there is one: a filled zero says nothing."""
     score = F.col("risk_score").cast("double")
+    share = F.round(clipped(score / 100, 0.0, 1.0) * _SCORE_STEPS) / _SCORE_STEPS
     return {
-        "score": F.coalesce(clipped(score, 0.0, 100.0) / 100, F.lit(0.0)),
+        "score": F.coalesce(share, F.lit(0.0)),
         "scored": category(score > 0),
     }
 

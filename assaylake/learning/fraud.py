@@ -7,12 +7,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.learning.features import INPUT_COLUMNS, clipped, payment_features, score_features
+from assaylake.learning.features import clipped, payment_features, score_features
 from assaylake.learning.models import StoredModel, arrived_before
 from assaylake.operators.cleaning import clean
 from assaylake.operators.ranking import latest_per_key
 from assaylake.plans.upsert import latest_deliveries
-from assaylake.sources.scratch import scratch_scope, stage
+from assaylake.sources.scratch import materialize, scratch_scope
 from assaylake.sources.tables import store
 
 _SCORE_STEPS = 10_000
@@ -32,19 +32,20 @@ def score_fraud(raw: DataFrame, reviews: DataFrame, cutoff: datetime, folder: st
     verdicts, both for the model and for the source's own risk score.
     """
     model = StoredModel(folder, payment_features() | score_features(), hash_slots=2**12)
-    transactions = clean(latest_deliveries(raw)).select("txn_id", "arrived_at", *INPUT_COLUMNS)
+    transactions = clean(latest_deliveries(raw)).join(final_verdicts(reviews), "txn_id", "left")
+    is_new = (~arrived_before(cutoff)).alias("is_new")
+    needed = transactions.where(is_new | F.col("is_fraud").isNotNull())
+    shown = ["txn_id", "is_fraud", "risk_score"]
     with scratch_scope(raw.sparkSession):
-        rows = stage(transactions.join(final_verdicts(reviews), "txn_id", "left")).frame
-        training = rows.where(arrived_before(cutoff) & F.col("is_fraud").isNotNull())
+        rows = materialize(needed.select(*shown, is_new, *model.inputs()))
         regression = LogisticRegression(family="binomial", regParam=0.02, maxIter=30, tol=1e-4)
+        training = rows.where(~F.col("is_new"))
         model.train(training, F.col("is_fraud"), regression, default="0.5D AS prediction")
-        scored = model.apply(rows.where(~arrived_before(cutoff)))
+        scored = model.apply(rows.where("is_new"))
         learned = "probability" in scored.columns
         probability = vector_to_array("probability")[1] if learned else F.col("prediction")
-        scores = store(
-            scored.select("txn_id", "is_fraud", probability.alias("fraud_probability"), "risk_score"),
-            f"{folder}/predictions",
-        )
+        scored = scored.select(*shown, probability.alias("fraud_probability"))
+        scores = store(scored, f"{folder}/predictions")
     source_score = clipped(F.coalesce(F.col("risk_score").cast("double"), F.lit(0.0)) / 100, 0, 1)
     areas = {
         "model_auc": area_under_roc(scores, F.col("fraud_probability")),

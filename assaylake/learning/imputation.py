@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import clean_number
-from assaylake.learning.features import INPUT_COLUMNS, clipped, location_features, payment_features
+from assaylake.learning.features import clipped, location_features, payment_features
 from assaylake.learning.models import StoredModel, arrived_before
 from assaylake.operators.cleaning import clean
 from assaylake.plans.upsert import latest_deliveries
 from assaylake.quality.rules import PLAIN_NUMBER, VALID_REGIONS
-from assaylake.sources.scratch import scratch_scope, stage
+from assaylake.sources.scratch import materialize, scratch_scope
 from assaylake.sources.tables import store
 
 
@@ -27,9 +27,10 @@ def impute_risk_scores(raw: DataFrame, cutoff: datetime, folder: str) -> DataFra
     The model, its test error and the predictions are stored in the new ``folder``.
     """
     text = F.col("risk_score")
+    known = F.when(text.rlike(PLAIN_NUMBER), clean_number(text))
     model = StoredModel(folder, payment_features(), hash_slots=512)
     with scratch_scope(raw.sparkSession):
-        training, rest = _split(raw, F.when(text.rlike(PLAIN_NUMBER), clean_number(text)), cutoff)
+        training, rest = _split(raw, model, known, cutoff)
         label = clipped(F.col("known").cast("double"), 0.0, 100.0)
         regression = LinearRegression(solver="normal", regParam=0.01)
         model.train(training, label, regression, default="50D AS prediction")
@@ -53,7 +54,7 @@ def impute_regions(raw: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     region = F.col("location_region")
     model = StoredModel(folder, location_features(), hash_slots=2**15)
     with scratch_scope(raw.sparkSession):
-        training, rest = _split(raw, F.when(region.isin(*VALID_REGIONS), region), cutoff)
+        training, rest = _split(raw, model, F.when(region.isin(*VALID_REGIONS), region), cutoff)
         # The model numbers the classes that it has seen, so a region without rows gets no label.
         seen = sorted(row.known for row in training.select("known").distinct().collect())
         classes = F.lit(seen or list(VALID_REGIONS))
@@ -71,14 +72,16 @@ def impute_regions(raw: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     return predictions
 
 
-def _split(raw: DataFrame, known: Column, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """One Silver row per transaction, with its ``known`` value: for training, and the rest."""
-    rows = clean(latest_deliveries(raw).withColumn("known", known))
-    rows = stage(rows.select("txn_id", "arrived_at", "known", *INPUT_COLUMNS)).frame
-    is_known = F.col("known").isNotNull()
-    trains = is_known & arrived_before(cutoff)
-    role = F.when(is_known, "test").otherwise("imputed")
-    return rows.where(trains), rows.where(~trains).withColumn("row_role", role)
+def _split(
+    raw: DataFrame, model: StoredModel, known: Column, cutoff: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Each transaction's model inputs and ``known`` value: those for training, and the rest."""
+    silver = clean(latest_deliveries(raw).withColumn("known", known))
+    role = F.when(F.col("known").isNull(), "imputed").when(arrived_before(cutoff), "train")
+    role = role.otherwise("test").alias("row_role")
+    rows = materialize(silver.select("txn_id", role, "known", *model.inputs()))
+    trains = F.col("row_role") == "train"
+    return rows.where(trains), rows.where(~trains)
 
 
 def _report(model: StoredModel, predictions: DataFrame, **metrics: Column) -> None:

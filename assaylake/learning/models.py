@@ -8,11 +8,13 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.regression import Regressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.times import literal_moment
 from assaylake.sources import files
+from assaylake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -30,31 +32,36 @@ class StoredModel:
     features: Mapping[str, Column]
     hash_slots: int
 
+    def inputs(self) -> list[Column]:
+        """The columns to select from Silver rows for ``train`` and ``apply``."""
+        return [value.alias(f"input_{name}") for name, value in self.features.items()]
+
     def train(self, rows: DataFrame, label: Column, estimator: Estimator, default: str) -> None:
-        """Fit and store the model.
+        """Fit and store the model; without any rows, one that gives the SQL ``default``.
 
-        Without any row to learn from, the stored model gives every row the SQL ``default``.
+        Rows with equal inputs are first merged into one weighted example. That leaves the loss as
+        it is, and the estimator's passes then cost the same however large the table grows.
         """
-        examples = rows.select(label.cast("double").alias("label"), *self._inputs())
-        if examples.isEmpty():
+        inputs = [f"input_{name}" for name in self.features]
+        labelled = rows.withColumn("label", label.cast("double"))
+        weight = F.count("*").alias("weight")
+        if isinstance(estimator, Regressor):
+            examples = stage(labelled.groupBy(inputs).agg(F.avg("label").alias("label"), weight))
+        else:
+            examples = stage(labelled.groupBy(*inputs, "label").agg(weight))
+        if examples.rows:
+            hasher = FeatureHasher(inputCols=inputs, numFeatures=self.hash_slots)
+            stages = [hasher.setOutputCol("features"), estimator.setWeightCol("weight")]
+        else:
             log.warning("No rows to train %s on; it will predict a constant", self.folder)
             stages = [SQLTransformer(statement=f"SELECT *, {default} FROM __THIS__")]
-        else:
-            hasher = FeatureHasher(
-                inputCols=examples.columns[1:], outputCol="features", numFeatures=self.hash_slots
-            )
-            stages = [hasher, estimator]
-        Pipeline(stages=stages).fit(examples).save(f"{self.folder}/model")
+        Pipeline(stages=stages).fit(examples.frame).save(f"{self.folder}/model")
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Load the stored model and add its output columns to ``rows``."""
-        model = PipelineModel.load(f"{self.folder}/model")
-        return model.transform(rows.select("*", *self._inputs()))
+        return PipelineModel.load(f"{self.folder}/model").transform(rows)
 
     def report(self, spark: SparkSession, metrics: Mapping[str, float | None]) -> None:
         """Log how the model did on its test rows, and store that beside it."""
         log.info("Model %s: %s", self.folder, metrics)
         files.write_text(spark, f"{self.folder}/metrics.json", json.dumps(metrics, indent=2))
-
-    def _inputs(self) -> list[Column]:
-        return [value.alias(f"input_{name}") for name, value in self.features.items()]

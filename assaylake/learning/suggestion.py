@@ -15,7 +15,7 @@ from assaylake.functions.text import TYPE_NAMES, shape_of, type_width
 from assaylake.operators.ranking import largest_first, top_per_key
 from assaylake.quality.rules import Rule, RuleType
 from assaylake.sources.deliveries import Deliveries
-from assaylake.sources.scratch import scratch_scope, stage
+from assaylake.sources.scratch import materialize, scratch_scope
 from assaylake.sources.tables import literal_table
 
 # A column is a category if this many values cover it, each with at least this share of its rows.
@@ -39,22 +39,24 @@ def suggest_rules(deliveries: Deliveries, min_support: float = 0.9) -> list[Sugg
     """Propose presence, null, type, value set and pattern rules for the customary columns."""
     spark, file_total = deliveries.lines.sparkSession, deliveries.headers.rows
     customary = deliveries.header_names().where(F.col("file_count") >= min_support * file_total)
-    file_counts = dict(customary.collect())
+    columns = sorted(customary.collect())
+    if not columns:
+        return []
     with scratch_scope(spark):
-        cells = deliveries.cells().where(F.col("is_data") & F.col("column_name").isin(*file_counts))
-        counted = cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-        values = stage(counted.withColumn("shape", _shape_regex(F.col("value")))).frame
-        profiles = {row.column_name: row for row in _profiles(values).collect()}
+        values = materialize(_value_counts(deliveries, [column.column_name for column in columns]))
+        fitting = dict(_rows_fitting_each_type(values).collect())
         common_values = _commonest(values, ["value", "shape"], _LARGEST_VALUE_SET)
         common_shapes = _commonest(values, ["shape"], _MOST_SHAPES)
 
     suggestions = []
-    for column, file_count in sorted(file_counts.items()):
-        present = Suggestion(Rule(RuleType.EXISTS, column), file_count / file_total, file_total)
-        suggestions.append(present)
-        if column in common_shapes:
-            evidence = profiles[column], common_values[column], common_shapes[column]
-            suggestions.extend(_value_rules(*evidence, min_support))
+    for name, file_count, line_count in columns:
+        suggestions.append(_suggest(RuleType.EXISTS, name, (), file_count, file_total))
+        if name not in fitting:
+            continue
+        if fitting[name][-1] >= min_support * line_count:
+            suggestions.append(_suggest(RuleType.NOT_NULL, name, (), fitting[name][-1], line_count))
+        evidence = fitting[name], common_values[name], common_shapes[name]
+        suggestions.extend(_value_rules(name, *evidence, min_support))
     return suggestions
 
 
@@ -87,51 +89,58 @@ def as_table(spark: SparkSession, suggestions: Sequence[Suggestion]) -> DataFram
     )
 
 
+def _suggest(
+    kind: RuleType, column: str, arguments: Sequence[str], obeying: int, evidence: int
+) -> Suggestion:
+    return Suggestion(Rule(kind, column, tuple(arguments)), obeying / evidence, evidence)
+
+
 def _value_rules(
-    profile: Row, values: list[Row], shapes: list[Row], min_support: float
+    column: str, fitting: list[int], values: list[Row], shapes: list[Row], min_support: float
 ) -> Iterator[Suggestion]:
-    column, filled = profile.column_name, profile.filled
-    if filled >= min_support * profile.rows:
-        yield Suggestion(Rule(RuleType.NOT_NULL, column), filled / profile.rows, profile.rows)
-
-    width = next(n for n, fit in enumerate(profile.fitting, start=1) if fit >= min_support * filled)
+    filled = fitting[-1]
+    enough = min_support * filled
+    width = next(width for width, rows in enumerate(fitting, start=1) if rows >= enough)
     types = TYPE_NAMES[:width] if width < len(TYPE_NAMES) else TYPE_NAMES[-1:]
-    yield Suggestion(Rule(RuleType.HAS_TYPE, column, types), profile.fitting[width - 1] / filled, filled)
+    yield _suggest(RuleType.HAS_TYPE, column, types, fitting[width - 1], filled)
 
     usual = {row.shape: row.rows for row in shapes if row.rows >= _RAREST_SHAPE * filled}
     # A placeholder such as '0' among names can be frequent, but it does not have their shape.
     least_rows = max(_ROWS_PER_VALUE, _RAREST_ALLOWED_VALUE * filled)
     allowed = {v.value: v.rows for v in values if v.rows >= least_rows and v.shape in usual}
-    if sum(allowed.values()) >= min_support * filled:
-        rule = Rule(RuleType.IN_SET, column, tuple(sorted(allowed)))
-        yield Suggestion(rule, sum(allowed.values()) / filled, filled)
-    elif sum(usual.values()) >= min_support * filled:
-        rule = Rule(RuleType.MATCHES, column, (f"^({'|'.join(usual)})$",))
-        yield Suggestion(rule, sum(usual.values()) / filled, filled)
-
-
-def _profiles(values: DataFrame) -> DataFrame:
-    """Per column: its rows, the ``filled`` ones, and how many each type would be ``fitting``."""
-
-    def rows_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
-
-    widths = range(1, len(TYPE_NAMES) + 1)
-    return (
-        values.withColumn("width", type_width(F.col("value")))
-        .groupBy("column_name")
-        .agg(
-            F.sum("rows").alias("rows"),
-            rows_with(F.col("value").isNotNull()).alias("filled"),
-            F.array(*(rows_with(F.col("width") <= width) for width in widths)).alias("fitting"),
-        )
+    if sum(allowed.values()) >= enough:
+        yield _suggest(RuleType.IN_SET, column, sorted(allowed), sum(allowed.values()), filled)
+    elif sum(usual.values()) >= enough:
+        regex = f"^({'|'.join(usual)})$"
+        yield _suggest(RuleType.MATCHES, column, [regex], sum(usual.values()), filled)
+
+
+def _value_counts(deliveries: Deliveries, columns: Sequence[str]) -> DataFrame:
+    """Each non-null ``value`` of these columns, with its number of ``rows`` and its ``shape``."""
+    parsed = deliveries.parse(columns)
+    cells = F.posexplode(F.array(*parsed.value.values())).alias("place", "value")
+    counts = parsed.rows.select(cells).dropna().groupBy("place", "value").count()
+    return counts.select(
+        F.get(F.lit(list(columns)), "place").alias("column_name"),
+        "value",
+        _shape_regex(F.col("value")).alias("shape"),
+        F.col("count").alias("rows"),
+    )
+
+
+def _rows_fitting_each_type(values: DataFrame) -> DataFrame:
+    """Per column, how many of its values each type would hold; the last type holds them all."""
+    fitting = (
+        F.sum(F.when(F.col("width") <= width, F.col("rows")).otherwise(0))
+        for width in range(1, len(TYPE_NAMES) + 1)
     )
+    widths = values.withColumn("width", type_width(F.col("value")))
+    return widths.groupBy("column_name").agg(F.array(*fitting))
 
 
 def _commonest(values: DataFrame, keys: list[str], n: int) -> dict[str, list[Row]]:
-    """Per column, the ``n`` commonest combinations of ``keys`` among its non-null values."""
-    present = values.where(F.col("value").isNotNull())
-    counts = present.groupBy("column_name", *keys).agg(F.sum("rows").alias("rows"))
+    """Per column, the ``n`` commonest combinations of ``keys``."""
+    counts = values.groupBy("column_name", *keys).agg(F.sum("rows").alias("rows"))
     leaders = top_per_key(counts, ["column_name"], largest_first("rows", keys[0]), n)
     commonest: dict[str, list[Row]] = {}
     for row in sorted(leaders.collect(), key=lambda row: row.rank_no):
@@ -146,8 +155,8 @@ def _shape_regex(text: Column) -> Column:
     digits and of letters are generalised and everything else is taken literally.
     """
     identifier = r"\A([g-z]+)([0-9a-f]{8,})\z"
-    digit_count = F.length(F.regexp_extract(text, identifier, 2))
-    as_identifier = F.format_string("%s[0-9a-f]{%d}", F.regexp_extract(text, identifier, 1), digit_count)
+    prefix, digits = (F.regexp_extract(text, identifier, group) for group in (1, 2))
+    as_identifier = F.concat(prefix, F.lit("[0-9a-f]{"), F.length(digits), F.lit("}"))
     escaped = F.regexp_replace(shape_of(text), r"[\\.^$|?*+()\[\]{}]", r"\\$0")
     with_letters = F.replace(escaped, F.lit("a"), F.lit("[A-Za-z]+"))
     generalised = F.replace(with_letters, F.lit("9"), F.lit("[0-9]+"))

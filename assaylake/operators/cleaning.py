@@ -22,17 +22,15 @@ def event_time() -> Column:
 def clean(raw: DataFrame) -> DataFrame:
     """Type the numbers, repair the prefix, and add the transaction's UTC date and time.
 
-    The new columns are ``data_transacao`` (date) and ``hora_transacao`` (``HH:mm:ss``).
+    The new columns are ``data_transacao`` (date) and ``hora_transacao`` (``HH:mm:ss``). A step
+    whose column is not in ``raw`` is left out, so a job may clean just the columns that it needs.
     """
-    epoch = event_time()
-    return raw.withColumns(
-        {
-            **{name: clean_number(F.col(name)) for name in NUMBER_COLUMNS},
-            "ip_prefix": repaired_prefix(F.col("ip_prefix")),
-            "data_transacao": date_of(epoch),
-            "hora_transacao": time_of(epoch),
-        }
-    )
+    cleaners = dict.fromkeys(NUMBER_COLUMNS, clean_number) | {"ip_prefix": repaired_prefix}
+    cleaned = {name: step(F.col(name)) for name, step in cleaners.items() if name in raw.columns}
+    if "timestamp" in raw.columns:
+        epoch = event_time()
+        cleaned |= {"data_transacao": date_of(epoch), "hora_transacao": time_of(epoch)}
+    return raw.withColumns(cleaned)
 
 
 def with_local_time(rows: DataFrame, zone: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """Graph algorithms as loops of joins over an edge table with columns ``source`` and ``target``.
 
-Every iteration ends in a written table, so plans stay short and a lost executor costs at most
-one iteration. Hubs are harmless: they are aggregated inside tasks and joined through ``lookup``.
+Results are written to shared storage as the loops go, so plans stay short and a lost executor costs
+a few iterations at most. Hubs are harmless: they are aggregated inside tasks and salted in joins.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake import settings
 from assaylake.operators.joins import broadcast_if_small, lookup
 from assaylake.operators.skew import HotKeys
-from assaylake.sources.scratch import Staged, stage
+from assaylake.sources.scratch import Staged, materialize, stage
 
 _POINTER_JUMPS = 3
+_HOPS_BETWEEN_PRUNINGS = 5
+_STEPS_BETWEEN_WRITES = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,60 +42,72 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` reachable from the nodes in ``origins``, with its ``hops`` and ``origin``.
 
-    It is a breadth-first search from all origins at once; the least origin wins a tie.
+    It is a breadth-first search from all origins at once; the least origin wins a tie. Edges into
+    reached nodes are dropped every few hops, so the long tail of the search reads next to nothing.
     """
     start = origins.select("node").distinct()
     frontier = stage(start.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-    steps = stage(edges.select(F.col("source").alias("node"), "target").distinct()).frame
+    steps = materialize(edges.select(F.col("source").alias("node"), "target").distinct())
     hubs = HotKeys(steps, ["node"])
-    reached = frontier
+    layers, unpruned = [frontier], frontier
     while frontier.rows:
         arrivals = (
             lookup(steps, frontier, ["node"], hot=hubs)
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         )
+        reached = unpruned.select("node")
         frontier = stage(arrivals.join(broadcast_if_small(reached), "node", "left_anti"))
-        reached = reached.union(frontier)
-    return reached.frame
+        layers.append(frontier)
+        if len(layers) % _HOPS_BETWEEN_PRUNINGS:
+            unpruned = unpruned.union(frontier)
+        elif frontier.rows:
+            open_steps = lookup(steps, reached.renamed(node="target"), ["target"], "left_anti")
+            steps, unpruned = materialize(open_steps), frontier
+    return Staged.union(*layers).frame
 
 
 def propagate(edges: DataFrame, own_values: DataFrame, own_share: float, steps: int) -> DataFrame:
     """Blend each node's ``own`` value with the mean of its sources' values, ``steps`` times over.
 
-    ``edges`` must be distinct and ``own_values`` must cover every ``node``. The result has
-    ``own``, the final ``value`` and the number of ``sources``; a node without any keeps its own.
+    ``edges`` must be distinct, and ``own_values`` must cover every ``node`` and be cheap to read
+    again. The result has ``own``, the final ``value`` and the number of ``sources``; a node
+    without any keeps its own. The edges are shuffled and sorted once, for all steps together.
     """
-    links = stage(edges.select(F.col("source").alias("node"), "target")).frame
-    hubs = HotKeys(links, ["node"])
-    start = stage(own_values.select("node", "own", F.col("own").alias("value")))
-    own, incoming = F.max("own"), F.avg("value")
-    blend = F.coalesce(own * own_share + incoming * (1 - own_share), own)
-    values = start
-    for _ in range(steps):
-        messages = lookup(links, values.select("node", "value"), ["node"], hot=hubs)
-        inbox = messages.select(F.col("target").alias("node"), "value").unionByName(
-            start.frame.select("node", "own"), allowMissingColumns=True
-        )
-        figures = own.alias("own"), blend.alias("value"), F.count("value").alias("sources")
-        superseded, values = values, stage(inbox.groupBy("node").agg(*figures))
-        if superseded is not start:
-            superseded.remove()
-    return values.frame
+    links = materialize(edges.select(F.col("source").alias("node"), "target"))
+    hubs, keys = HotKeys(links, ["node"]), ["node", "_salt"]
+    tasks = settings.shuffle_partitions(edges.sparkSession)
+    links = links.withColumn("_salt", hubs.salt(F.hash("target"))).repartition(tasks, *keys)
+    links = links.sortWithinPartitions(keys).persist()
+
+    own = F.max("own")
+    blend = F.coalesce(own * own_share + F.avg("value") * (1 - own_share), own)
+    figures = own.alias("own"), blend.alias("value"), F.count("value").alias("sources")
+    values = own_values.withColumn("value", F.col("own"))
+    try:
+        for step in range(1, steps + 1):
+            sent = links.join(values.select("node", "value", hubs.every_salt().alias("_salt")), keys)
+            messages = sent.select(F.col("target").alias("node"), "value")
+            inbox = messages.unionByName(own_values, allowMissingColumns=True)
+            values = inbox.groupBy("node").agg(*figures)
+            if step % _STEPS_BETWEEN_WRITES == 0 or step == steps:
+                values = materialize(values)
+    finally:
+        links.unpersist()
+    return values
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ends = "source", "target"
-    return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    lesser, greater = F.least("source", "target"), F.greatest("source", "target")
+    return edges.select(lesser.alias("source"), greater.alias("target")).distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Staged:
     """Each ``node``'s ``leader``: where following the neighbour of least priority leads to."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("n")) for end in links.columns]
-    offers = links.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("offer")
-    )
-    parents = stage(offers.groupBy("node").agg(F.min("offer")["n"].alias("leader")))
+    ends = "source", "target"
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
+    offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
+    parents = stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
     leaders = parents.frame
     for _ in range(_POINTER_JUMPS):
         leaders = _rename(leaders, "leader", parents)
@@ -101,6 +116,5 @@ def _choose_leaders(links: DataFrame, seed: int) -> Staged:
 
 def _rename(rows: DataFrame, column: str, leaders: Staged) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = lookup(rows, mapping, [column], "left")
+    joined = lookup(rows, leaders.renamed(node=column, leader="_leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

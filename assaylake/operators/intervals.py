@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.operators.ranking import top_per_key
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize
 
 # The years 1 to 9999 have fewer than 2**22 days.
 _LEVELS = 22
@@ -23,7 +23,7 @@ def top_as_of_each_date(
     every range is covered by a few aligned blocks of 1, 2, 4, ... days, each block keeps its top
     ``n``, and a date ranks only the leaders of the blocks that contain it.
     """
-    contenders = stage(top_per_key(rows, [start, end], order, n).drop("rank_no")).frame
+    contenders = materialize(top_per_key(rows, [start, end], order, n).drop("rank_no"))
     lengths = F.explode(F.lit(_BLOCK_LENGTHS))
     length = F.col("_length")
 

@@ -34,21 +34,27 @@ def lookup(
     table: Staged,
     keys: Sequence[str],
     how: str = "inner",
+    *,
+    null_safe: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key (inner, left, left_semi or left_anti).
 
     A table that fits is broadcast, and ``rows`` are not shuffled. Otherwise the rows of each hot
-    key are salted, and that key's one table row is repeated for every salt. Jobs that join the
-    same rows again and again pass ``hot`` to look for hot keys only once.
+    key are salted, and that key's one table row is repeated for every salt. With ``null_safe``,
+    null is a key like any other. Jobs that join the same rows again and again pass ``hot`` to
+    look for hot keys only once.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
+
     if fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table.frame), keys, how)
+        return join(rows, F.broadcast(table.frame), [*keys])
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
-        return join_null_safe(rows, table.frame, keys, how)
-    salts = F.when(hot.matches, settings.shuffle_partitions(rows.sparkSession)).otherwise(1)
+        return join(rows, table.frame, [*keys])
     # The task number spreads exact copies too, and unlike a random salt it survives a retry.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", hot.salt(F.spark_partition_id()))
+    repeated = table.frame.withColumn("_salt", hot.every_salt())
+    return join(salted, repeated, [*keys, "_salt"]).drop("_salt")

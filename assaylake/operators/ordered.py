@@ -5,9 +5,8 @@ consecutive slices by a range shuffle. The window then runs per slice, and a sum
 per slice carries totals and neighbouring rows across the cuts. Other groups are a single slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from assaylake import settings
 from assaylake.operators.joins import lookup
 from assaylake.operators.ranking import number_report
 from assaylake.operators.skew import HotKeys
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize, stage
 
 _UNCUT = -1
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -56,7 +55,7 @@ class OrderedGroups:
             .withColumn("_slice", F.spark_partition_id())
             .withColumn("_place", F.monotonically_increasing_id())
         )
-        frame = uncut.where(~hot.matches).unionByName(stage(slices).frame)
+        frame = uncut.where(~hot.matches).unionByName(materialize(slices))
         return cls(frame, keys, order, has_cuts=True)
 
     def where(self, condition: Column) -> "OrderedGroups":
@@ -110,28 +109,10 @@ class OrderedGroups:
             "previous": F.coalesce("previous", "_around.previous"),
             "following": F.coalesce("following", "_around.following"),
         }
-        joined = lookup(annotated, bridges, [*self.keys, "_slice"], "left")
+        joined = lookup(annotated, bridges, [*self.keys, "_slice"], "left", null_safe=True)
         return joined.withColumns(corrected).drop("_around")
 
 
-def exact_quantiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per key and named share, the value at position ``ceil(share * n)`` of its ``n`` values.
-
-    Each row of ``histogram`` stands for ``count`` occurrences of its value. Nulls are left out.
-    """
-    values = histogram.where(F.col(value).isNotNull()).select(*keys, value, "count")
-    running = OrderedGroups.of(values, keys, [F.asc(value)]).annotate(weight="count").frame
-
-    def first_reaching(share: Fraction) -> Column:
-        reached = F.col("position") * share.denominator >= F.col("group_total") * share.numerator
-        return F.min(F.when(reached, F.col(value)))
-
-    quantiles = (first_reaching(share).alias(name) for name, share in shares.items())
-    return running.groupBy(*keys).agg(*quantiles)
-
-
 def rank_all(rows: DataFrame, order: Sequence[Column], name: str = "rank_no") -> DataFrame:
     """Number all rows in ``order``: in one task if they turn out to be few, else slice by slice."""
     table = stage(rows)

@@ -38,3 +38,15 @@ class HotKeys:
     def matches(self) -> Column:
         """True for rows with a hot key, in any table that has the same key columns."""
         return self._hash.isin(self._hashes)
+
+    def salt(self, spread: Column) -> Column:
+        """Each row's salt, taken from the number ``spread``; always 0 unless its key is hot."""
+        return F.pmod(spread, self._salt_count()).cast("int")
+
+    def every_salt(self) -> Column:
+        """Generator: repeats a row of the other side of a join for each salt of its key."""
+        return F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
+
+    def _salt_count(self) -> Column:
+        tasks = settings.shuffle_partitions(self._rows.sparkSession)
+        return F.when(self.matches, tasks).otherwise(1)

@@ -24,7 +24,7 @@ def arrange_files(rows: DataFrame, group: Column, file_counts: DataFrame) -> Dat
     task_count = tasks.frame.agg(F.max("_end")).first()[0] or 1
     spread = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), F.col("_files"))
     return (
-        lookup(rows.withColumn("_group", group), tasks, ["_group"])
+        lookup(rows.withColumn("_group", group), tasks, ["_group"], null_safe=True)
         .withColumn("_task", (F.col("_end") - 1 - spread).cast("int"))
         .repartitionById(task_count, "_task")
         .drop("_group", "_files", "_end", "_task")

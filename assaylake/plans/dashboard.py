@@ -5,22 +5,23 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from assaylake.plans.upsert import CurrentSilver
 from assaylake.sources import files
 from assaylake.sources.lake import Lake
-from assaylake.sources.tables import literal_table
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.tables import literal_table, row_count
+from assaylake.sources.versioned import VersionedTable, VersionLog
 
 log = logging.getLogger(__name__)
 
 
 def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The plain or versioned table at ``path``; None if no job has put any files there."""
-    versioned = VersionedTable(spark, path)
-    if versioned.current():
-        return versioned.read()
-    return spark.read.parquet(path) if files.list_names(spark, path) else None
+    """The table at ``path``, whichever job stored it; None if none has put any files there."""
+    version = VersionLog(spark, path).current()
+    if version is None:
+        return spark.read.parquet(path) if files.list_names(spark, path) else None
+    table = CurrentSilver(spark, path) if version.buckets else VersionedTable(spark, path)
+    return table.read()
 
 
 def layer_status(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -40,7 +41,7 @@ def layer_status(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def preview(table: DataFrame, n: int = 100) -> DataFrame:
     """Any ``n`` rows of a stored table, with its size from the file footers in ``total_rows``."""
-    return table.withColumn("total_rows", F.lit(table.count()).cast("bigint")).limit(n)
+    return table.withColumn("total_rows", row_count(table)).limit(n)
 
 
 def _inspect(spark: SparkSession, path: str) -> tuple[str, int | None]:

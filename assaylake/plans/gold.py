@@ -27,8 +27,14 @@ def is_sale() -> Column:
 
 
 def sale_recency(sales: DataFrame) -> list[Column]:
-    """The values by which one of these sales is later than another."""
-    return [event_time(), *(F.col(name) for name in TIE_BREAKERS if name in sales.columns)]
+    """The values by which one of these sales is later than another.
+
+    Without transaction ids, the larger of two sales in one second wins, so that reruns agree.
+    """
+    tie_breakers = [name for name in TIE_BREAKERS if name in sales.columns]
+    if "txn_id" not in tie_breakers:
+        tie_breakers.append("amount")
+    return [event_time(), *map(F.col, tie_breakers)]
 
 
 def by_amount() -> list[Column]:
@@ -43,7 +49,8 @@ def latest_sales(silver: DataFrame) -> DataFrame:
 
 def top_sales(latest: DataFrame, n: int = TOP_SALES) -> DataFrame:
     """The ``n`` largest of the addresses' latest sales, numbered in ``rank_no``."""
-    return top(latest.select(*SALE_COLUMNS), by_amount(), n).select("rank_no", *SALE_COLUMNS)
+    shown = [name for name in SALE_COLUMNS if name in latest.columns]
+    return top(latest.select(shown), by_amount(), n).select("rank_no", *shown)
 
 
 def mean_risk_by_region(silver: DataFrame) -> DataFrame:
@@ -68,12 +75,6 @@ def publish_top_sales(ranking: DataFrame, lake: Lake) -> DataFrame:
     return store_single_file(table, lake.top_sales, "rank_no")
 
 
-def publish_gold(silver: DataFrame, lake: Lake) -> None:
-    """Overwrite both Gold tables. Each reads only its few columns of the stored Silver."""
-    publish_risk(mean_risk_by_region(silver), lake)
-    publish_top_sales(top_sales(latest_sales(silver)), lake)
-
-
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Both stored Gold tables as one list of ``gold_table``, ``label`` and ``value_text``."""
 

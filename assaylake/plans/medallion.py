@@ -1,114 +1,186 @@
-"""The whole batch job: delivered CSV files to a quality report, Silver and both Gold tables.
+"""The whole batch job: raw input to a quality report, Silver and both Gold tables.
 
 Every table is overwritten from the input alone, so a run that stopped is simply started again.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaylake.operators.cleaning import clean
-from assaylake.plans.gold import publish_gold
+from assaylake.plans import gold
 from assaylake.plans.quarantine import divert
 from assaylake.quality.reports import QualityOutcome, new_run_name, publish_report, run_path
 from assaylake.quality.rules import Suite
 from assaylake.quality.suites import DEFAULT_SUITE, load_suite
-from assaylake.quality.validation import combine_file_reports, delivery_report
+from assaylake.quality.validation import combine_file_reports, delivery_report, table_report
+from assaylake.sources import files
 from assaylake.sources.deliveries import Deliveries, read_csv_lines
+from assaylake.sources.exports import read_export
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import scratch_scope, stage
+from assaylake.sources.scratch import scratch_scope
 from assaylake.sources.tables import read_table, store
 
 log = logging.getLogger(__name__)
 
+# Names the run that completed a Silver folder. Overwriting the folder removes it with the rows.
+_RUN_MARKER = "_RUN"
+
 
 class Severity(StrEnum):
     """What a run does about failed rules, beyond reporting them."""
 
     WARN = "warn"  # publish everything
-    FAIL = "fail"  # refuse each file that fails a rule
+    FAIL = "fail"  # refuse each file that fails a rule; an export or table is refused whole
     QUARANTINE = "quarantine"  # divert each row that breaks a rule
 
 
+class InputFormat(StrEnum):
+    """What lies at the input path of a run."""
+
+    CSV = "csv"  # CSV files, each read by its own header
+    EXPORT = "export"  # CSV files that share one header, with inferred column types
+    LINES = "lines"  # the text of CSV files, as a Parquet table of numbered lines
+    TABLE = "table"  # a Parquet table of raw transactions
+
+
 @dataclass(frozen=True)
 class RunResult:
     """What a run left behind.
 
-    ``failed`` asks the caller to act: files were refused, or a severity that depends on the
-    suite had no usable one. ``file_verdicts`` exists only under ``Severity.FAIL``.
+    ``failed`` asks the caller to act: input was refused, or a severity that depends on the suite
+    had no usable one. ``silver`` is None if nothing could be published; the stored tables are
+    then as they were. ``file_verdicts`` exists for deliveries under ``Severity.FAIL``.
     """
 
     quality: QualityOutcome
-    silver: DataFrame
-    failed: bool
+    silver: DataFrame | None
+    failed: bool = False
     file_verdicts: DataFrame | None = None
 
 
+def _log_stored(path: str) -> None:
+    log.info("Stored %s", path)
+
+
+@dataclass(frozen=True)
+class Run:
+    """One run of the job. ``on_stored`` hears of each layer as soon as it is complete.
+
+    Starting a stopped run again under the same ``name``, on the same input, keeps a Silver table
+    that it had finished, since that is nearly all of the work.
+    """
+
+    lake: Lake
+    name: str = field(default_factory=new_run_name)
+    on_stored: Callable[[str], None] = _log_stored
+
+    def on_table(
+        self, raw: DataFrame, suite: Suite, severity: Severity, schema: StructType | None = None
+    ) -> RunResult:
+        """Validate and publish raw rows. Type rules judge ``schema``, by default that of ``raw``."""
+        quality = self._report(table_report(raw, suite.rules, schema), suite)
+        if severity is Severity.FAIL and not quality.success:
+            return RunResult(quality, None, failed=True)
+        return self._publish_rows(raw, suite, severity, quality)
+
+    def on_deliveries(self, deliveries: Deliveries, suite: Suite, severity: Severity) -> RunResult:
+        """Validate and publish CSV files, keeping every column that any of them has."""
+        log.info("Run %s: validating %d files", self.name, deliveries.headers.rows)
+        if severity is Severity.FAIL:
+            return self._publish_passing_files(deliveries, suite)
+        quality = self._report(delivery_report(deliveries, suite.rules), suite)
+        return self._publish_rows(deliveries.full_table(), suite, severity, quality)
+
+    def build_layers(self, raw: DataFrame) -> DataFrame:
+        """Overwrite Silver with the cleaned rows, then Gold from the stored Silver; return Silver.
+
+        Each Gold table reads only its few columns of Silver, and nothing is cleaned twice.
+        """
+        silver = self._store_silver(clean(raw))
+        self.on_stored(self.lake.silver)
+        gold.publish_risk(gold.mean_risk_by_region(silver), self.lake)
+        self.on_stored(self.lake.risk_by_region)
+        gold.publish_top_sales(gold.top_sales(gold.latest_sales(silver)), self.lake)
+        self.on_stored(self.lake.top_sales)
+        return silver
+
+    def _store_silver(self, cleaned: DataFrame) -> DataFrame:
+        spark, marker = cleaned.sparkSession, f"{self.lake.silver}/{_RUN_MARKER}"
+        if files.exists(spark, marker) and files.read_text(spark, marker) == self.name:
+            log.info("Run %s has stored Silver before and goes on from there", self.name)
+            return read_table(spark, self.lake.silver)
+        silver = store(cleaned, self.lake.silver)
+        files.publish_text(spark, marker, self.name)
+        return silver
+
+    def _report(self, report: DataFrame, suite: Suite) -> QualityOutcome:
+        return publish_report(report, suite, self.lake.quality, self.name)
+
+    def _publish_rows(
+        self, raw: DataFrame, suite: Suite, severity: Severity, quality: QualityOutcome
+    ) -> RunResult:
+        if severity is Severity.QUARANTINE:
+            if not suite.usable:
+                return RunResult(quality, None, failed=True)
+            raw = divert(raw, suite.row_checks(raw.columns), self.lake.quarantine).accepted
+        return RunResult(quality, self.build_layers(raw))
+
+    def _publish_passing_files(self, deliveries: Deliveries, suite: Suite) -> RunResult:
+        report = delivery_report(deliveries, suite.rules, per_file=True)
+        report = store(report, run_path(self.lake.quality, "files", self.name))
+        quality = self._report(combine_file_reports(report), suite)
+        verdicts = _file_verdicts(deliveries, report, suite)
+        verdicts = store(verdicts, run_path(self.lake.quality, "file_verdicts", self.name))
+
+        passing = deliveries.without(verdicts.where(~F.col("published")))
+        refused = deliveries.headers.rows - passing.headers.rows
+        if refused:
+            log.critical("Run %s: %d files were refused", self.name, refused)
+        silver = self.build_layers(passing.full_table()) if passing.headers.rows else None
+        return RunResult(quality, silver, refused > 0 or not suite.usable, verdicts)
+
+
 def run_batch(
     spark: SparkSession,
     input_path: str,
     suite_path: str,
     output_path: str,
     severity: Severity | str = Severity.WARN,
+    input_format: InputFormat | str = InputFormat.CSV,
     suite_name: str = DEFAULT_SUITE,
+    run_name: str | None = None,
 ) -> RunResult:
-    """Validate the raw files, then overwrite Silver and build Gold from the stored Silver.
+    """Validate the raw input, then overwrite Silver and build Gold from the stored Silver.
 
-    ``input_path`` is a CSV file, folder or glob, or a ``.parquet`` table of numbered lines. If it
-    is missing, ``MissingInputError`` is raised before anything is written.
+    ``input_path`` is a file, folder or glob. If it is missing, ``MissingInputError`` is raised
+    before anything is written.
     """
-    severity, lake, run_name = Severity(severity), Lake(output_path), new_run_name()
-    read = read_table if input_path.rstrip("/").endswith(".parquet") else read_csv_lines
+    files.require_input(spark, input_path)
+    severity, input_format = Severity(severity), InputFormat(input_format)
+    suite = load_suite(spark, suite_path, suite_name)
+    run = Run(Lake(output_path), run_name or new_run_name())
+    if input_format is InputFormat.TABLE:
+        return run.on_table(read_table(spark, input_path), suite, severity)
+    if input_format is InputFormat.EXPORT:
+        export = read_export(spark, input_path)
+        return run.on_table(export.rows, suite, severity, export.schema)
+    read = read_csv_lines if input_format is InputFormat.CSV else read_table
     with scratch_scope(spark):
-        deliveries = Deliveries.of(read(spark, input_path))
-        suite = load_suite(spark, suite_path, suite_name)
-        log.info("Run %s: validating %d files", run_name, deliveries.headers.rows)
-        if severity is Severity.FAIL:
-            result = _store_passing_files(deliveries, suite, lake, run_name)
-        else:
-            result = _store_rows(deliveries, suite, lake, run_name, severity)
-    log.info("Run %s: Silver is stored at %s", run_name, lake.silver)
-    publish_gold(result.silver, lake)
-    log.info("Run %s: Gold is stored at %s and %s", run_name, lake.risk_by_region, lake.top_sales)
-    return result
-
+        return run.on_deliveries(Deliveries.of(read(spark, input_path)), suite, severity)
 
-def _store_rows(
-    deliveries: Deliveries, suite: Suite, lake: Lake, run_name: str, severity: Severity
-) -> RunResult:
-    report = delivery_report(deliveries, suite.rules)
-    quality = publish_report(report, suite, lake.quality, run_name)
-    raw = deliveries.full_table()
-    diverts = severity is Severity.QUARANTINE
-    if diverts:
-        checks = suite.row_checks(raw.columns) if suite.usable else {"suite_unusable": F.lit(True)}
-        raw = divert(raw, checks, lake.quarantine).accepted
-    return RunResult(quality, store(clean(raw), lake.silver), failed=diverts and not suite.usable)
-
-
-def _store_passing_files(
-    deliveries: Deliveries, suite: Suite, lake: Lake, run_name: str
-) -> RunResult:
-    report = delivery_report(deliveries, suite.rules, per_file=True)
-    report = store(report, run_path(lake.quality, "files", run_name))
-    quality = publish_report(combine_file_reports(report), suite, lake.quality, run_name)
 
+def _file_verdicts(deliveries: Deliveries, report: DataFrame, suite: Suite) -> DataFrame:
     failures = report.where(~F.col("success")).groupBy("file_id").count()
     failed_rules = F.when(F.lit(suite.usable), F.coalesce("count", F.lit(0))).cast("int")
-    verdicts = deliveries.headers.frame.join(failures, "file_id", "left").select(
+    return deliveries.headers.frame.join(failures, "file_id", "left").select(
         "file_id",
         "data_lines",
         failed_rules.alias("failed_rules"),
         failed_rules.eqNullSafe(0).alias("published"),
     )
-    verdicts = store(verdicts, run_path(lake.quality, "file_verdicts", run_name))
-    refused = stage(verdicts.where(~F.col("published")).select("file_id"))
-    if refused.rows:
-        log.critical("Run %s: %d files were refused", run_name, refused.rows)
-
-    raw = deliveries.without(refused).full_table()
-    failed = refused.rows > 0 or not suite.usable
-    return RunResult(quality, store(clean(raw), lake.silver), failed, verdicts)

@@ -9,8 +9,8 @@ from assaylake.functions.numbers import clean_number, percent, total
 from assaylake.plans.upsert import CurrentSilver, latest_deliveries, latest_versions
 from assaylake.quality.rules import RowChecks, breaks_any, reasons
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import scratch_scope, stage
-from assaylake.sources.tables import store
+from assaylake.sources.scratch import materialize, scratch_scope
+from assaylake.sources.tables import row_count, store
 from assaylake.sources.versioned import VersionedTable
 
 
@@ -33,6 +33,16 @@ def divert(raw: DataFrame, checks: RowChecks, quarantine_path: str) -> Split:
     return Split(accepted, store(rejected, quarantine_path))
 
 
+def held_back(raw: DataFrame, checks: RowChecks, silver: DataFrame) -> DataFrame:
+    """The latest deliveries that fail a check, given the stored ``silver`` of those that pass.
+
+    A transaction that is not in Silver ends with a rejected row. So only the few rejected rows
+    have to be grouped again, and the deduplicated table never needs to be kept as a whole.
+    """
+    rejected = latest_deliveries(split(raw, checks).rejected)
+    return rejected.join(silver.select("txn_id"), "txn_id", "left_anti")
+
+
 def reason_overlap(raw: DataFrame, checks: RowChecks) -> DataFrame:
     """Rows, transactions and money for each combination of broken rules; '' is no fault."""
     judged = raw.select(
@@ -40,7 +50,7 @@ def reason_overlap(raw: DataFrame, checks: RowChecks) -> DataFrame:
     )
     return judged.groupBy("reasons").agg(
         F.count("*").alias("row_count"),
-        percent(F.count("*"), F.lit(raw.count())).alias("row_percent"),
+        percent(F.count("*"), row_count(raw)).alias("row_percent"),
         F.count_distinct("txn_id").alias("txn_count"),
         total("amount").alias("amount_sum"),
     )
@@ -57,10 +67,8 @@ class GuardedSilver:
 
     def load(self, raw: DataFrame) -> None:
         """Start both tables from each transaction's latest delivery."""
-        with scratch_scope(raw.sparkSession):
-            accepted, rejected = split(stage(latest_deliveries(raw)).frame, self._checks)
-            self.quarantine.overwrite(rejected, "base")
-            self.silver.load(accepted)
+        self.silver.load(split(latest_deliveries(raw), self._checks).accepted)
+        self.quarantine.overwrite(held_back(raw, self._checks, self.silver.read()), "base")
 
     def replay(self, changes: DataFrame, run_name: str) -> DataFrame:
         """Release the quarantined transactions whose latest change passes every check.
@@ -71,7 +79,7 @@ class GuardedSilver:
         """
         held = self.quarantine.read()
         with scratch_scope(changes.sparkSession):
-            corrections = stage(latest_versions(changes).join(held, "txn_id", "left_semi")).frame
+            corrections = materialize(latest_versions(changes).join(held, "txn_id", "left_semi"))
             outcome = store(self._outcome(held, corrections), f"{self._replays}/run={run_name}")
             released = split(corrections, self._checks).accepted
             self.silver.merge(released, run_name)

@@ -3,6 +3,7 @@
 Every function returns what its job stored.
 """
 
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from assaylake.operators.joins import join_null_safe
 from assaylake.plans import compaction, dashboard, gold, quarantine
 from assaylake.plans.history import version_history
 from assaylake.plans.loads import AppendedSilver
-from assaylake.plans.medallion import RunResult, Severity, run_batch
+from assaylake.plans.medallion import InputFormat, Run, RunResult, Severity, run_batch
 from assaylake.plans.reconciliation import reconcile
 from assaylake.plans.running_gold import (
     RunningGold,
@@ -25,17 +26,17 @@ from assaylake.plans.running_gold import (
     apply_by_month,
 )
 from assaylake.plans.silver import passthrough_summary, sales_between, store_with_metrics
-from assaylake.plans.upsert import CurrentSilver, DatedSilver, latest_deliveries
+from assaylake.plans.upsert import VERSION_ORDER, CurrentSilver, DatedSilver, latest_deliveries
 from assaylake.quality.reports import new_run_name
 from assaylake.quality.rules import standard_checks
 from assaylake.sources.deliveries import Deliveries
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import scratch_scope, stage
 from assaylake.sources.tables import (
     literal_table,
     read_changes,
     read_lines,
     read_raw,
+    row_count,
     store,
     table_path,
 )
@@ -52,7 +53,7 @@ BUSINESS_COLUMNS = (
     "data_transacao",
     "hora_transacao",
 )
-_ROWS_PER_LOAD_FILE = 100_000
+_ROWS_PER_LOAD_FILE = 250_000
 
 
 def medallion_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def medallion_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the files that pass every rule; return each file's verdict and Silver share."""
     run = _run_on_deliveries(spark, data_dir, Lake.fresh(spark), Severity.FAIL)
-    stored = run.silver.groupBy("file_id").agg(*_volume())
+    nothing = literal_table(spark, [], f"file_id bigint, amount {NUMBER_TYPE}")
+    stored = (nothing if run.silver is None else run.silver).groupBy("file_id").agg(*_volume())
     absent = F.col("row_count").isNull()
     return run.file_verdicts.join(stored, "file_id", "left").select(
         *run.file_verdicts.columns,
@@ -78,8 +80,7 @@ def medallion_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert rule-breaking rows, build Silver and Gold from the rest, and return Gold."""
     lake = Lake.fresh(spark)
     rows = quarantine.divert(read_raw(spark, data_dir), standard_checks(), lake.quarantine)
-    silver = store(clean(rows.accepted), lake.silver)
-    gold.publish_gold(silver, lake)
+    silver = Run(lake).build_layers(rows.accepted)
     counts = {"silver_rows": row_count(silver), "quarantined_rows": row_count(rows.rejected)}
     return gold.read_gold(spark, lake).withColumns(counts)
 
@@ -89,17 +90,21 @@ def medallion_restart_after_stop(
 ) -> DataFrame:
     """Rehearse a recovery and return the Gold tables that it ends with.
 
-    The lake holds an earlier run when a full run stops between Silver and Gold, which leaves the
-    layers out of step. Starting that run again must be all it takes.
+    The lake holds an earlier run when a full run stops between its two Gold tables, which leaves
+    the layers out of step. Starting that run again must be all it takes.
     """
     lake, raw = Lake.fresh(spark), read_raw(spark, data_dir)
     earlier = raw.where(F.col("arrived_at") < literal_moment(earlier_run_until))
-    gold.publish_gold(store(clean(earlier), lake.silver), lake)
+    Run(lake, "earlier").build_layers(earlier)
 
-    store(clean(raw), lake.silver)
+    def stop_halfway(stored: str) -> None:
+        if stored == lake.risk_by_region:
+            raise InterruptedError(f"Stopped after {stored}")
 
-    silver = store(clean(raw), lake.silver)
-    gold.publish_gold(silver, lake)
+    with suppress(InterruptedError):
+        Run(lake, "full", on_stored=stop_halfway).build_layers(raw)
+
+    silver = Run(lake, "full").build_layers(raw)
     return gold.read_gold(spark, lake).withColumn("silver_rows", row_count(silver))
 
 
@@ -130,7 +135,7 @@ def gold_top_three_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame
 def stored_layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver and Gold, then report which layers exist and how large they are."""
     lake = Lake.fresh(spark)
-    gold.publish_gold(_store_silver(spark, data_dir, lake), lake)
+    Run(lake).build_layers(read_raw(spark, data_dir))
     return dashboard.layer_status(spark, lake)
 
 
@@ -207,8 +212,10 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per transaction, merge all changes in, and return the merged table."""
-    silver = _load_current(spark, data_dir, Lake.fresh(spark))
+    silver = CurrentSilver(spark, Lake.fresh(spark).silver)
+    silver.load(latest_deliveries(read_raw(spark, data_dir)))
     silver.merge(read_changes(spark, data_dir), new_run_name())
+    silver.table.consolidate()
     return silver.read().select("txn_id", "change_id", *BUSINESS_COLUMNS, "merge_action")
 
 
@@ -303,16 +310,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Silver and quarantine, then account for every raw row and amount day by day."""
     lake, raw = Lake.fresh(spark), read_raw(spark, data_dir)
-    with scratch_scope(spark):
-        latest = stage(latest_deliveries(raw)).frame
-        rows = quarantine.divert(latest, standard_checks(), lake.quarantine)
-        silver = store(clean(rows.accepted), lake.silver)
-    return reconcile(raw, rows.rejected, silver, lake.table("reconciliation"))
-
-
-def row_count(table: DataFrame) -> Column:
-    """The size of a stored table as a constant column."""
-    return F.lit(table.count()).cast("bigint")
+    checks = standard_checks()
+    silver = store(clean(quarantine.split(latest_deliveries(raw), checks).accepted), lake.silver)
+    rejected = store(quarantine.held_back(raw, checks, silver), lake.quarantine)
+    return reconcile(raw, rejected, silver, lake.table("reconciliation"))
 
 
 def _volume() -> list[Column]:
@@ -329,18 +330,14 @@ def _run_on_deliveries(
     spark: SparkSession, data_dir: str, lake: Lake, severity: Severity
 ) -> RunResult:
     lines, suites = table_path(data_dir, "csv_lines"), table_path(data_dir, "quality_suites")
-    return run_batch(spark, lines, suites, lake.root, severity)
-
-
-def _load_current(spark: SparkSession, data_dir: str, lake: Lake) -> CurrentSilver:
-    silver = CurrentSilver(spark, lake.silver)
-    silver.load(latest_deliveries(read_raw(spark, data_dir)))
-    return silver
+    return run_batch(spark, lines, suites, lake.root, severity, InputFormat.LINES)
 
 
 def _maintain(spark: SparkSession, data_dir: str, kind: type[RunningGold]) -> DataFrame:
-    lake = Lake.fresh(spark)
-    silver, result = _load_current(spark, data_dir, lake), kind(spark, lake)
+    """Run one Gold table through all changes, over a keyed table of just the columns it needs."""
+    lake, columns = Lake.fresh(spark), ["txn_id", "arrived_at", *kind.COLUMNS]
+    silver, result = CurrentSilver(spark, lake.silver), kind(spark, lake)
+    silver.load(latest_deliveries(read_raw(spark, data_dir).select(columns)))
     result.add(silver.read(), "base")
-    apply_by_month(read_changes(spark, data_dir), silver, result)
+    apply_by_month(read_changes(spark, data_dir).select(*columns, *VERSION_ORDER), silver, result)
     return all_stages(result)

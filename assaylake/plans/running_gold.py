@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import mean_from_total, total, total_of_totals
-from assaylake.operators.joins import broadcast_if_small, lookup
+from assaylake.operators.joins import lookup
 from assaylake.operators.ranking import latest_per_key
 from assaylake.plans import gold
 from assaylake.plans.loads import arrival_periods
@@ -23,6 +23,9 @@ from assaylake.sources.versioned import VersionedTable
 class RunningRisk:
     """Mean risk per region, stored as exact counts and sums, from which rows can be taken back."""
 
+    # The raw columns on which the result depends.
+    COLUMNS = ("location_region", "risk_score")
+
     def __init__(self, spark: SparkSession, lake: Lake):
         self.table = VersionedTable(spark, lake.table("gold/running_risk"))
 
@@ -30,8 +33,8 @@ class RunningRisk:
         """Count in rows that are new to Silver."""
         self._update([self._totals(silver_rows, sign=1)], label)
 
-    def apply(self, delta: Delta, silver: DataFrame, label: str) -> None:
-        """Count out the replaced rows and count in their successors; ``silver`` is not needed."""
+    def apply(self, delta: Delta, label: str) -> None:
+        """Count out the replaced rows and count in their successors."""
         parts = [self._totals(delta.removed, sign=-1), self._totals(delta.added, sign=1)]
         self._update(parts, label)
 
@@ -72,6 +75,9 @@ class RunningTopSales:
     address may move up.
     """
 
+    # The raw columns on which the result depends.
+    COLUMNS = ("timestamp", "receiving_address", "amount", "transaction_type")
+
     def __init__(self, spark: SparkSession, lake: Lake):
         self.table = VersionedTable(spark, lake.table("gold/running_top_sales"))
         self.latest = VersionedTable(spark, lake.table("gold/latest_sales"))
@@ -81,14 +87,14 @@ class RunningTopSales:
         known = [self.latest.read()] if self.latest.current() else []
         self._update([*known, self._sales(silver_rows)], label)
 
-    def apply(self, delta: Delta, silver: DataFrame, label: str) -> None:
-        """Take in corrections. Only addresses that lost their latest sale go back to ``silver``."""
+    def apply(self, delta: Delta, label: str) -> None:
+        """Take in corrections. Only addresses that lost their latest sale go back to Silver."""
         known = self.latest.read()
-        replaced = broadcast_if_small(stage(delta.removed.where(gold.is_sale()).select("txn_id")))
-        orphaned = stage(known.join(replaced, "txn_id", "left_semi").select("receiving_address"))
+        address = ["receiving_address"]
+        orphaned = stage(known.join(delta.added, "txn_id", "left_semi").select(address))
         candidates = [
-            known.join(replaced, "txn_id", "left_anti"),
-            lookup(self._sales(silver), orphaned, ["receiving_address"], "left_semi"),
+            lookup(known, orphaned, address, "left_anti", null_safe=True),
+            lookup(self._sales(delta.merged), orphaned, address, "left_semi", null_safe=True),
             self._sales(delta.added),
         ]
         self._update(candidates, label)
@@ -117,16 +123,12 @@ def apply_changes(
 
     Steps that already have this label are skipped, so a batch can be retried or applied twice.
     """
-    if not silver.table.find(label):
+    if not silver.table.has(label):
         silver.merge(changes, label)
-    behind = [result for result in results if not result.table.find(label)]
-    if not behind:
-        return
-    with scratch_scope(changes.sparkSession):
-        delta = silver.delta(changes, label)
-        merged = silver.table.read(version=silver.table.find(label))
-        for result in behind:
-            result.apply(delta, merged, label)
+    for result in results:
+        if not result.table.has(label):
+            with scratch_scope(changes.sparkSession):
+                result.apply(silver.delta(label), label)
 
 
 def apply_by_month(changes: DataFrame, silver: CurrentSilver, *results: RunningGold) -> None:

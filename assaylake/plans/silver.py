@@ -12,7 +12,7 @@ from assaylake.operators.cleaning import NUMBER_COLUMNS, clean
 from assaylake.plans.gold import is_sale
 from assaylake.quality.rules import RowChecks
 from assaylake.sources.deliveries import ADDED_COLUMNS, OTHER_FIELDS, WHOLE_NUMBER_COLUMNS
-from assaylake.sources.tables import store
+from assaylake.sources.tables import row_count, store
 
 _CLEANED_COLUMNS = (*WHOLE_NUMBER_COLUMNS, *NUMBER_COLUMNS, "ip_prefix")
 
@@ -60,7 +60,7 @@ def passthrough_summary(silver: DataFrame, header_names: DataFrame) -> DataFrame
             "column_name",
             "file_count",
             non_null.alias("non_null_rows"),
-            (silver.count() - non_null).alias("null_rows"),
+            (row_count(silver) - non_null).alias("null_rows"),
             F.coalesce("distinct", F.lit(0)).alias("distinct_values"),
         )
     )

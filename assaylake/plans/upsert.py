@@ -4,34 +4,22 @@ A transaction's current version is its latest change, or its latest delivery if
 Stored rows remember the change they came from, so changes may come twice and in any order.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.operators.cleaning import clean
-from assaylake.operators.joins import broadcast_if_small
+from assaylake.operators.joins import broadcast_if_small, fits_broadcast
 from assaylake.operators.ranking import latest_per_key
+from assaylake.sources.keyed import KeyedTable
 from assaylake.sources.scratch import scratch_scope, stage
 from assaylake.sources.versioned import VersionedTable
 
-ID_BLOCK = "id_block"
 # The order of a transaction's versions. A delivered row has nulls here and thus comes first.
 VERSION_ORDER = ("changed_at", "change_id")
 
-# Stored tables depend on these two numbers: changing one means loading the tables again.
-_IDS_PER_RUN_BITS = 24
-_ID_BLOCKS = 1024
-
-
-def id_block() -> Column:
-    """The partition of a transaction: runs of consecutive ids, dealt out to the blocks in turn.
-
-    Ids roughly follow time, so changes to recent transactions touch few blocks, while the number
-    of folders is bounded whatever the ids are.
-    """
-    return F.pmod(F.shiftright("txn_id", _IDS_PER_RUN_BITS), _ID_BLOCKS).cast("int")
-
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """Each transaction's raw row with the latest arrival."""
@@ -51,33 +39,32 @@ def as_first_versions(delivered: DataFrame) -> DataFrame:
 
 
 class Delta(NamedTuple):
-    """The Silver rows that a merge took out and those that it put in."""
+    """The Silver rows that a merge took out, those that it put in, and the table that it left."""
 
     removed: DataFrame
     added: DataFrame
+    merged: DataFrame
 
 
 class CurrentSilver:
-    """Silver keyed by ``txn_id``. A merge rewrites only the id blocks that it touches."""
+    """Silver keyed by ``txn_id``. A merge writes and shuffles only changed transactions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, partition_by=ID_BLOCK)
+        self.table = KeyedTable(spark, path, "txn_id")
 
     def load(self, delivered: DataFrame, label: str = "base") -> None:
         """Start the table from raw rows, of which there must be one per transaction."""
-        self.table.overwrite(self._as_stored(as_first_versions(delivered), in_export=True), label)
+        rows = clean(as_first_versions(delivered)).withColumn("in_export", F.lit(True))
+        self.table.overwrite(rows, label)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge raw change records in one atomic step. Merging them again changes no row."""
-        with scratch_scope(self.table.spark):
-            incoming = stage(self._as_stored(latest_versions(changes), in_export=False)).frame
-            touched = self.table.partitions_of(incoming)
-            key = [ID_BLOCK, "txn_id"]
-            # One range shuffle pairs each stored row with its change and lays out sorted files.
-            pairs = self.table.read(touched).unionByName(incoming).repartitionByRange(*key)
-            exported = F.max("in_export").over(Window.partitionBy(*key))
-            merged = latest_per_key(pairs.withColumn("in_export", exported), key, VERSION_ORDER)
-            self.table.publish(self.table.prepare(merged, label, replacing=touched))
+        version = self.table.require_current()
+        settled, recent = self.table.parts(version)
+        candidates = latest_versions(recent.unionByName(clean(changes), allowMissingColumns=True))
+        winners = _newer_than(settled, candidates.repartition(version.buckets, "txn_id"), "in_export")
+        rows = winners.withColumn("in_export", F.col("_stored.in_export").eqNullSafe(True))
+        self.table.replace_recent(version, rows.drop("_stored"), label)
 
     def read(self) -> DataFrame:
         """The current rows; ``merge_action`` is 'kept', 'updated' or 'inserted'."""
@@ -86,21 +73,21 @@ class CurrentSilver:
             .when(F.col("in_export"), "updated")
             .otherwise("inserted")
         )
-        return self.table.read().withColumn("merge_action", action).drop(ID_BLOCK, "in_export")
+        return self.table.read().withColumn("merge_action", action).drop("in_export")
 
-    def delta(self, changes: DataFrame, label: str) -> Delta:
-        """The changed transactions just before and just after the merge with this label.
+    def delta(self, label: str) -> Delta:
+        """What the merge with this label did. It is read from the stored versions on both sides.
 
-        Both sides come from stored versions, so the answer is the same after a restart. A change
-        that lost to a newer one shows the same row on both sides.
+        The answer is thus the same after a restart, and holds no change that lost to a newer one.
         """
-        ids = broadcast_if_small(stage(changes.select("txn_id").distinct()))
-        before, after = self.table.rewritten_by(self.table.find(label))
-        return Delta(*(rows.join(ids, "txn_id", "left_semi") for rows in (before, after)))
-
-    @staticmethod
-    def _as_stored(versions: DataFrame, in_export: bool) -> DataFrame:
-        return clean(versions).withColumns({"in_export": F.lit(in_export), ID_BLOCK: id_block()})
+        after, before = next(
+            (version, earlier)
+            for version, earlier in pairwise(self.table.history())
+            if version.label == label and earlier.label != label
+        )
+        added = _newer_than(self.table.parts(before).recent, self.table.parts(after).recent)
+        removed = self.table.read(before).join(added.select("txn_id"), "txn_id", "left_semi")
+        return Delta(removed, added.drop("_stored"), self.table.read(after))
 
 
 class DatedSilver:
@@ -119,13 +106,31 @@ class DatedSilver:
         Those are the dates on which a changed transaction lies before or after. They are replaced
         together, so no reader sees a moved transaction twice or not at all.
         """
-        with scratch_scope(self.table.spark):
-            incoming = stage(clean(latest_versions(changes)))
-            ids = broadcast_if_small(incoming.select("txn_id"))
-            outgoing = self.table.read().join(ids, "txn_id", "left_semi")
-            touched = self.table.partitions_of(outgoing.unionByName(incoming.frame))
-            stored = self.table.read(touched)
-            contested = stored.join(ids, "txn_id", "left_semi").unionByName(incoming.frame)
-            rows = stored.join(ids, "txn_id", "left_anti").unionByName(latest_versions(contested))
-            self.table.replace(rows, touched, label)
+        table = self.table
+        with scratch_scope(table.spark):
+            incoming = clean(latest_versions(changes))
+            winners = stage(_newer_than(table.read(), incoming, "data_transacao"))
+            replaced = winners.frame.where(F.col("_stored").isNotNull())
+            old_dates = replaced.select("_stored.data_transacao")
+            touched = table.partitions_of(old_dates.union(winners.frame.select("data_transacao")))
+
+            ids, added = winners.select("txn_id"), winners.frame.drop("_stored")
+            kept = table.read(touched).join(broadcast_if_small(ids), "txn_id", "left_anti")
+            if fits_broadcast(ids):
+                # The kept rows still lie by date, so they go from file to file without a shuffle.
+                rows = kept.unionByName(table.balanced(added), allowMissingColumns=True)
+            else:
+                rows = table.balanced(kept.unionByName(added, allowMissingColumns=True))
+            table.publish(table.prepare(rows, label, replacing=touched))
         return touched
+
+
+def _newer_than(stored: DataFrame, incoming: DataFrame, *carried: str) -> DataFrame:
+    """The incoming rows that are new or supersede a stored row; both have one row per id.
+
+    ``_stored`` is a struct with the ``carried`` columns of the superseded row, or null. No other
+    column of the stored table is read.
+    """
+    known = stored.select("txn_id", F.struct(*VERSION_ORDER, *carried).alias("_stored"))
+    stored_version = F.struct(*(F.col("_stored")[name].alias(name) for name in VERSION_ORDER))
+    return incoming.join(known, "txn_id", "left").where(F.struct(*VERSION_ORDER) > stored_version)

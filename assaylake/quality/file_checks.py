@@ -1,14 +1,15 @@
 """Checks on delivered CSV files: column types, layout, broken lines and repeated deliveries."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.text import type_name, type_width
+from assaylake.functions.text import field_count, split_fields, type_name, type_width
 from assaylake.operators.joins import lookup
 from assaylake.sources.deliveries import EXPECTED_COLUMNS, Deliveries, file_headers
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize, stage
 
 # The columns without which the Gold tables cannot be built.
 REQUIRED_COLUMNS = (
@@ -22,14 +23,30 @@ _DIGEST_PARTS = 4
 _HEX_DIGITS_PER_PART = 15
 
 
+class CheckedLines(NamedTuple):
+    """Data lines that fit their header, and those that would shift values into wrong columns."""
+
+    well_formed: DataFrame
+    malformed: DataFrame
+
+
 def inferred_types(deliveries: Deliveries) -> DataFrame:
     """Per file and header position, the narrowest type that holds all its values."""
+    cells = F.posexplode(split_fields(F.col("line"))).alias("place", "value")
+    filled = deliveries.with_header().where("is_data").select("file_id", cells).where("value != ''")
+    found = filled.groupBy("file_id", "place").agg(
+        F.count("*").alias("non_null"), F.max(type_width(F.col("value"))).alias("width")
+    )
+    positions = F.posexplode("names").alias("place", "column_name")
     return (
-        deliveries.cells()
-        .groupBy("file_id", "column_no", "column_name")
-        .agg(
-            F.count("value").alias("non_null"),
-            type_name(F.max(type_width(F.col("value")))).alias("inferred_type"),
+        deliveries.headers.frame.select("file_id", positions)
+        .join(found, ["file_id", "place"], "left")
+        .select(
+            "file_id",
+            (F.col("place") + 1).alias("column_no"),
+            "column_name",
+            F.coalesce("non_null", F.lit(0)).alias("non_null"),
+            type_name(F.col("width")).alias("inferred_type"),
         )
     )
 
@@ -55,20 +72,15 @@ def layout_drift(
     )
 
 
-def checked_lines(deliveries: Deliveries) -> DataFrame:
-    """Every data line with its field count; ``problem`` is null if that equals its header's."""
-    expected, found = F.size("names"), F.size("fields")
-    return (
-        deliveries.parse()
-        .rows.where("is_data")
-        .select(
-            "file_id",
-            "line_no",
-            expected.alias("expected_fields"),
-            found.alias("found_fields"),
-            F.when(found < expected, "too_few").when(found > expected, "too_many").alias("problem"),
-            "line",
-        )
+def split_by_field_count(deliveries: Deliveries) -> CheckedLines:
+    """Tell the data lines that have as many fields as their header from those that do not."""
+    lines = deliveries.with_header(expected_fields=F.size("names")).where("is_data")
+    lines = lines.withColumn("found_fields", field_count(F.col("line")))
+    expected, found = F.col("expected_fields"), F.col("found_fields")
+    problem = F.when(found < expected, "too_few").otherwise("too_many").alias("problem")
+    return CheckedLines(
+        lines.where(found == expected).select("file_id", "line_no", "line"),
+        lines.where(found != expected).select("file_id", "line_no", expected, found, problem, "line"),
     )
 
 
@@ -85,7 +97,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     sums = (F.sum(part.cast("bigint").cast("decimal(28,0)")).cast("string") for part in parts)
     fingerprint = F.concat_ws(":", F.sha2("header", 256), "line_sums").alias("fingerprint")
     per_file = file_headers(hashed, F.array(*sums).alias("line_sums"))
-    prints = stage(per_file.select("file_id", "data_lines", fingerprint)).frame
+    prints = materialize(per_file.select("file_id", "data_lines", fingerprint))
     firsts = stage(prints.groupBy("fingerprint").agg(F.min("file_id").alias("original_file_id")))
     return lookup(prints, firsts, ["fingerprint"]).select(
         "file_id",

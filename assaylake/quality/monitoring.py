@@ -9,10 +9,10 @@ from assaylake.functions.numbers import clean_number, percent
 from assaylake.functions.times import DAY_SECONDS, date_of, epoch_of, week_of
 from assaylake.operators.cleaning import event_time
 from assaylake.operators.joins import lookup
-from assaylake.operators.ordered import exact_quantiles
+from assaylake.operators.quantiles import exact_quantiles
 from assaylake.quality.rules import PLAIN_NUMBER, VALID_REGIONS, RowChecks, violation_counts
-from assaylake.sources.scratch import stage
-from assaylake.sources.tables import store_partitions
+from assaylake.sources.scratch import materialize, stage
+from assaylake.sources.tables import row_count, store_partitions
 
 LATE_AFTER_SECONDS = DAY_SECONDS
 _SCORE_BINS = 10
@@ -82,7 +82,7 @@ def sampled_violation_rates(
         .unpivot("sample_rows", list(checks), "rule_name", "unexpected_count")
         .select(
             "rule_name",
-            F.lit(raw.count()).cast("bigint").alias("total_rows"),
+            row_count(raw).alias("total_rows"),
             "sample_rows",
             F.try_divide("unexpected_count", "sample_rows").alias("estimated_rate"),
         )
@@ -93,7 +93,7 @@ def delay_profile(raw: DataFrame) -> DataFrame:
     """Per arrival date, how late its rows are and how many transaction dates they reach back to."""
     event_date = date_of(event_time()).alias("event_date")
     grouped = raw.groupBy(arrival_date(), arrival_delay().alias("delay"), event_date)
-    histogram = stage(grouped.count()).frame
+    histogram = materialize(grouped.count())
     delay = F.col("delay")
 
     def rows_with(condition: Column) -> Column:
@@ -108,7 +108,7 @@ def delay_profile(raw: DataFrame) -> DataFrame:
         F.count_distinct("event_date").alias("dates_touched"),
     )
     shares = {"median_delay": Fraction(1, 2), "p99_delay": Fraction(99, 100)}
-    quantiles = exact_quantiles(histogram, ["arrival_date"], "delay", shares)
+    quantiles = exact_quantiles(histogram, ["arrival_date"], "delay", shares, weight="count")
     return counts.join(quantiles, "arrival_date", "left").select(
         "arrival_date",
         "row_count",
@@ -167,9 +167,8 @@ def score_drift(raw: DataFrame) -> DataFrame:
 def outlying_amounts(silver: DataFrame, reach: int = 3) -> DataFrame:
     """Rows whose amount is over ``reach`` interquartile ranges outside its type's quartiles."""
     amounts = silver.select("txn_id", "transaction_type", "amount")
-    histogram = stage(amounts.groupBy("transaction_type", "amount").count()).frame
     shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
-    quartiles = exact_quantiles(histogram, ["transaction_type"], "amount", shares)
+    quartiles = exact_quantiles(amounts, ["transaction_type"], "amount", shares)
     # Moved out step by step, a fence overflows to null only if no amount can lie beyond it.
     low, high, spread = F.col("q1"), F.col("q3"), F.try_subtract("q3", "q1")
     for _ in range(reach):
@@ -178,7 +177,7 @@ def outlying_amounts(silver: DataFrame, reach: int = 3) -> DataFrame:
     amount = F.col("amount")
     side = F.when(amount < F.col("low"), "low").when(amount > F.col("high"), "high")
     return (
-        lookup(amounts, fences, ["transaction_type"])
+        lookup(amounts, fences, ["transaction_type"], null_safe=True)
         .select(*amounts.columns, *shares, side.alias("side"))
         .where(F.col("side").isNotNull())
     )

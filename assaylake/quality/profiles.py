@@ -13,11 +13,11 @@ from assaylake.functions.numbers import (
     percent,
 )
 from assaylake.functions.text import named, shape_of
-from assaylake.operators.joins import lookup
 from assaylake.operators.cleaning import NUMBER_COLUMNS, repaired_prefix
+from assaylake.operators.joins import lookup
 from assaylake.quality.rules import REGION_RULE, RISK_FORMAT_RULE
 from assaylake.sources.scratch import stage
-from assaylake.sources.tables import literal_table
+from assaylake.sources.tables import literal_table, row_count
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         _cells(raw, NUMBER_COLUMNS)
         .groupBy("column_name", outcome.alias("outcome"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("row_percent", percent(F.col("row_count"), F.lit(raw.count())))
+        .withColumn("row_percent", percent(F.col("row_count"), row_count(raw)))
     )
 
 
@@ -104,37 +104,31 @@ def before_and_after_cleaning(raw: DataFrame) -> DataFrame:
 def repeated_transactions(raw: DataFrame) -> DataFrame:
     """Transactions with several rows, as exact 'copy', 'resent' unchanged, or in 'conflict'.
 
-    The repeats are found from two narrow columns; only their rows are compared in full.
+    The repeats are found from the ids alone; only their rows are compared in full. A delivery
+    holds one version of a transaction, so the deliveries of its versions add up.
     """
-    repeats = stage(
-        raw.groupBy("txn_id")
+    repeated = stage(raw.groupBy("txn_id").count().where(F.col("count") > 1).select("txn_id"))
+    content = [named(column) for column in raw.columns if column != "arrived_at"]
+    deliveries = lookup(raw, repeated, ["txn_id"], "left_semi").groupBy(*content, "arrived_at")
+    versions = (
+        deliveries.agg(F.count("*").alias("_rows"))
+        .groupBy(content)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("arrived_at").alias("delivery_count"),
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
+            F.sum("_rows").alias("_rows"),
+            F.count("*").alias("_deliveries"),
+            F.min("arrived_at").alias("_first"),
+            F.max("arrived_at").alias("_last"),
         )
-        .where(F.col("row_count") > 1)
-    )
-    versions = (
-        lookup(raw.drop("arrived_at"), repeats.select("txn_id"), ["txn_id"], "left_semi")
-        .distinct()
-        .groupBy("txn_id")
-        .agg(F.count("*").alias("version_count"))
-    )
-    kind = (
-        F.when(F.col("version_count") > 1, "conflict")
-        .when(F.col("delivery_count") > 1, "resent")
-        .otherwise("copy")
     )
-    return repeats.frame.join(versions, "txn_id").select(
-        "txn_id",
-        "row_count",
-        "delivery_count",
-        "version_count",
-        kind.alias("kind"),
-        "first_arrived_at",
-        "last_arrived_at",
+    version_count, delivery_count = F.count("*"), F.sum("_deliveries")
+    kind = F.when(version_count > 1, "conflict").when(delivery_count > 1, "resent")
+    return versions.groupBy("txn_id").agg(
+        F.sum("_rows").alias("row_count"),
+        delivery_count.alias("delivery_count"),
+        version_count.alias("version_count"),
+        kind.otherwise("copy").alias("kind"),
+        F.min("_first").alias("first_arrived_at"),
+        F.max("_last").alias("last_arrived_at"),
     )
 
 

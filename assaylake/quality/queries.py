@@ -113,10 +113,9 @@ def csv_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store lines with a wrong field count apart from the good ones, and return the former."""
     lake = Lake.fresh(spark)
-    lines = file_checks.checked_lines(Deliveries.of(read_lines(spark, data_dir)))
-    well_formed = F.col("problem").isNull()
-    store(lines.where(well_formed).select("file_id", "line_no", "line"), lake.table("lines"))
-    return store(lines.where(~well_formed), lake.quarantine)
+    lines = file_checks.split_by_field_count(Deliveries.of(read_lines(spark, data_dir)))
+    store(lines.well_formed, lake.table("lines"))
+    return store(lines.malformed, lake.quarantine)
 
 
 def csv_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

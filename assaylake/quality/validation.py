@@ -1,10 +1,11 @@
 """Running rule suites. However many rules there are, each function scans the data once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaylake.functions.numbers import percent
 from assaylake.functions.text import TYPE_NAMES, named, type_name, type_width
@@ -14,7 +15,7 @@ from assaylake.sources.deliveries import Deliveries
 from assaylake.sources.tables import literal_table
 
 _EXAMPLES_SHOWN = 5
-_EXAMPLES_TRACKED = 500
+_EXAMPLES_TRACKED = 100
 _FINDINGS_TYPE = (
     "array<struct<expectation_type string, column_name string, present boolean, "
     "non_null bigint, unexpected bigint, type_name string, type_list array<string>, "
@@ -23,27 +24,27 @@ _FINDINGS_TYPE = (
 
 
 class _ColumnFacts(NamedTuple):
-    """What rules need to know about a column: each row's value, and two facts per group."""
+    """What a rule needs to know about its column: each row's value, and two facts per group."""
 
     value: Column
     present: Column
     type_name: Column
 
 
-def table_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def table_report(
+    rows: DataFrame, rules: Sequence[Rule], schema: StructType | None = None
+) -> DataFrame:
     """One row per rule with its counts, verdict and commonest offending ``examples``.
 
-    Type rules judge the table's declared types. Any rule on an absent column fails.
+    Type rules judge ``schema``, by default the table's own. Any rule on an absent column fails.
     """
-    types = {field.name: type(field.dataType).__name__ for field in rows.schema}
-    facts = {
-        column: _ColumnFacts(
-            named(column) if column in types else F.lit(None),
-            F.lit(column in types),
-            F.lit(types.get(column)),
-        )
-        for column in {rule.column for rule in rules}
-    }
+    types = _type_names(schema or rows.schema)
+
+    def facts(rule: Rule) -> _ColumnFacts:
+        present = rule.column in types
+        value = named(rule.column) if present else F.lit(None)
+        return _ColumnFacts(value, F.lit(present), F.lit(types.get(rule.column)))
+
     return _report(rows, [], rules, facts, F.count("*"))
 
 
@@ -52,18 +53,18 @@ def delivery_report(
 ) -> DataFrame:
     """The same report on the text of CSV files, for all of them together or for each file.
 
-    Type rules judge the type inferred from all values. Files taken together have a column only
-    if every one of them has it.
+    Type rules judge the type inferred from all values. Taken together, the files pass a rule that
+    a column exists only if all have it; other rules see nulls where a file lacks the column.
     """
     parsed = deliveries.parse([rule.column for rule in rules])
-    facts = {
-        column: _ColumnFacts(
-            value,
-            F.bool_and(parsed.in_header[column]).eqNullSafe(True),
-            type_name(F.max(type_width(value))),
-        )
-        for column, value in parsed.value.items()
-    }
+
+    def facts(rule: Rule) -> _ColumnFacts:
+        value, in_header = parsed.value[rule.column], parsed.in_header[rule.column]
+        present = F.bool_and(in_header) if rule.type is RuleType.EXISTS else F.bool_or(in_header)
+        infers = rule.type is RuleType.HAS_TYPE
+        inferred = type_name(F.max(type_width(value))) if infers else F.lit(None)
+        return _ColumnFacts(value, present.eqNullSafe(True), inferred)
+
     keys = ["file_id"] if per_file else []
     return _report(parsed.rows, keys, rules, facts, F.count_if("is_data"))
 
@@ -80,11 +81,23 @@ def combine_file_reports(report: DataFrame) -> DataFrame:
     return combined.withColumns(_percentages())
 
 
+def rule_verdicts(rows: DataFrame, rules: Sequence[Rule]) -> dict[Rule, bool]:
+    """Whether each rule holds, as in ``table_report`` but without the cost of its figures."""
+    types = _type_names(rows.schema)
+    verdicts = {
+        rule: rule.column in types
+        and (rule.type is not RuleType.HAS_TYPE or types[rule.column] in rule.arguments)
+        for rule in rules
+    }
+    if open_rules := [rule for rule, holds in verdicts.items() if holds and rule.judges_rows]:
+        counts = rows.agg(*(F.count_if(rule.broken_by()) for rule in open_rules)).first()
+        verdicts |= {rule: count == 0 for rule, count in zip(open_rules, counts, strict=True)}
+    return verdicts
+
+
 def suite_verdicts(rows: DataFrame, suites: Sequence[Suite]) -> DataFrame:
     """One overall verdict per suite. A rule that several suites share is evaluated once."""
-    rules = list(dict.fromkeys(rule for suite in suites for rule in suite.rules))
-    report = table_report(rows, rules).select("rule_no", "success")
-    passes = {rules[rule_no - 1]: success for rule_no, success in report.collect()}
+    passes = rule_verdicts(rows, [rule for suite in suites for rule in suite.rules])
 
     def verdict(suite: Suite) -> tuple:
         if not suite.usable:
@@ -145,15 +158,19 @@ def change_impact(rows: DataFrame, current: Suite, proposed: Suite, by: str) ->
     )
 
 
+def _type_names(schema: StructType) -> dict[str, str]:
+    return {field.name: type(field.dataType).__name__ for field in schema}
+
+
 def _report(
     rows: DataFrame,
     keys: Sequence[str],
     rules: Sequence[Rule],
-    facts: Mapping[str, _ColumnFacts],
+    facts: Callable[[Rule], _ColumnFacts],
     row_count: Column,
 ) -> DataFrame:
     # Examples take a sketch per rule and group, which is affordable only for a single group.
-    findings = [_finding(rule, facts[rule.column], row_count, not keys) for rule in rules]
+    findings = [_finding(rule, facts(rule), row_count, not keys) for rule in rules]
     measured = (
         rows.groupBy(*keys)
         .agg(row_count.alias("rows"), F.array(*findings).cast(_FINDINGS_TYPE).alias("findings"))

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import parse_long
-from assaylake.functions.text import field_value, is_blank, split_fields
+from assaylake.functions.text import is_blank, null_if_empty, split_fields
 from assaylake.operators.joins import lookup
 from assaylake.sources.files import require_input
-from assaylake.sources.scratch import Staged, stage
+from assaylake.sources.scratch import Staged, materialize, stage
 
 # The columns of the usual export, in its order.
 EXPECTED_COLUMNS = (
@@ -61,7 +61,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     A task reads a split in order, so a line's number is its place in the split plus the lengths
     of the file's earlier splits.
     """
-    lines = stage(text.withColumn("serial", F.monotonically_increasing_id())).frame
+    lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_id", "split_start"]
     splits = lines.groupBy(*split).agg(F.count("*").alias("length"), F.max("serial").alias("last"))
     last_line_no = F.sum("length").over(Window.partitionBy("file_id").orderBy("split_start"))
@@ -85,16 +85,15 @@ def file_headers(lines: DataFrame, *measures: Column) -> DataFrame:
             (F.count("*") - 1).alias("data_lines"),
             *measures,
         )
-        .withColumn("names", F.transform(split_fields(F.col("header")), field_value))
+        .withColumn("names", F.transform(split_fields(F.col("header")), null_if_empty))
     )
 
 
 class ParsedLines(NamedTuple):
     """Header and data lines, with expressions for the requested fields, by header name.
 
-    ``rows`` has ``file_id``, ``line_no``, ``line``, ``is_data``, the header's ``names`` and the
-    line's ``fields``. Fields and values are null on header lines, which are there so that a file
-    without data still shows in reports.
+    ``rows`` has ``file_id``, ``line_no`` and ``is_data``. Values are null on header lines, which
+    are there so that a file without data still shows in reports.
     """
 
     rows: DataFrame
@@ -112,57 +111,44 @@ class Deliveries:
     @classmethod
     def of(cls, lines: DataFrame) -> "Deliveries":
         """Find every file's header, in one pass over the lines."""
-        return cls(lines, stage(file_headers(lines).drop("header")))
+        extras = F.array_except(F.array_compact("names"), F.lit(list(EXPECTED_COLUMNS)))
+        extra_places = F.map_from_arrays(extras, F.transform(extras, _place_in_header))
+        headers = file_headers(lines).drop("header").withColumn("extra_places", extra_places)
+        return cls(lines, stage(headers))
 
-    def without(self, files: Staged) -> "Deliveries":
+    def without(self, files: DataFrame) -> "Deliveries":
         """The same deliveries except those whose ``file_id`` is listed."""
-        kept = lookup(self.headers.frame, files, ["file_id"], "left_anti")
+        kept = self.headers.frame.join(files, "file_id", "left_anti")
         return Deliveries(self.lines, stage(kept))
 
     def header_names(self) -> DataFrame:
-        """Every ``column_name`` of any header, with the ``file_count`` of files that have it."""
+        """Each ``column_name`` of any header, with the ``file_count`` and ``line_count`` under it."""
         names = F.explode(F.array_distinct(F.array_compact("names"))).alias("column_name")
-        per_file = self.headers.frame.select(names)
-        return per_file.groupBy("column_name").agg(F.count("*").alias("file_count"))
+        return (
+            self.headers.frame.select(names, "data_lines")
+            .groupBy("column_name")
+            .agg(F.count("*").alias("file_count"), F.sum("data_lines").alias("line_count"))
+        )
+
+    def with_header(self, *columns: str, **numbers: Column) -> DataFrame:
+        """The lines that are not blank, with ``is_data`` and these facts about their header.
 
-    def parse(self, names: Sequence[str] = ()) -> ParsedLines:
+        Only what is asked for is looked up, so that the headers of very many files still fit in
+        a broadcast and the lines are not shuffled.
+        """
+        facts = self.headers.select("file_id", "header_line_no", *columns, **numbers)
+        lines = lookup(self.lines.where(~is_blank(F.col("line"))), facts, ["file_id"])
+        return lines.withColumn("is_data", F.col("line_no") > F.col("header_line_no"))
+
+    def parse(self, names: Sequence[str], *header_columns: str) -> ParsedLines:
         """Split the lines and find the named fields, each the first of its name in the header."""
-        slots = {name: slot for slot, name in enumerate(dict.fromkeys(names))}
-        places = [
-            (F.array_position("names", name) - 1).cast("int").alias(f"place_{slot}")
-            for name, slot in slots.items()
-        ]
-        layouts = self.headers.select("file_id", "header_line_no", "names", *places)
-        rows = (
-            lookup(self.lines.where(~is_blank(F.col("line"))), layouts, ["file_id"])
-            .withColumn("is_data", F.col("line_no") > F.col("header_line_no"))
-            .withColumn("fields", F.when(F.col("is_data"), split_fields(F.col("line"))))
-            .withColumns(
-                {
-                    f"value_{slot}": field_value(F.get("fields", f"place_{slot}"))
-                    for slot in slots.values()
-                }
-            )
-        )
+        slots = {name: f"place_{number}" for number, name in enumerate(dict.fromkeys(names))}
+        places = {slot: _place_in_header(name) for name, slot in slots.items()}
+        fields = F.when(F.col("is_data"), split_fields(F.col("line")))
         return ParsedLines(
-            rows,
-            value={name: F.col(f"value_{slot}") for name, slot in slots.items()},
-            in_header={name: F.col(f"place_{slot}") >= 0 for name, slot in slots.items()},
-        )
-
-    def cells(self) -> DataFrame:
-        """One row per line and header position: ``column_no``, ``column_name`` and ``value``."""
-        positions = F.posexplode("names").alias("place", "column_name")
-        return (
-            self.parse()
-            .rows.select("file_id", "is_data", "fields", positions)
-            .select(
-                "file_id",
-                "is_data",
-                (F.col("place") + 1).alias("column_no"),
-                "column_name",
-                field_value(F.get("fields", "place")).alias("value"),
-            )
+            self.with_header(*header_columns, **places).withColumn("fields", fields),
+            value={name: null_if_empty(F.get("fields", slot)) for name, slot in slots.items()},
+            in_header={name: F.col(slot) >= 0 for name, slot in slots.items()},
         )
 
     def table(
@@ -171,15 +157,17 @@ class Deliveries:
         """The raw table: one row per data line with these columns, null where a file lacks one.
 
         Only ``txn_id`` and ``timestamp`` are typed, so a prefix such as ``10.10`` keeps its zero.
-        With ``keep_others``, all remaining fields go to the map ``other_fields``.
+        With ``keep_others``, the unexpected fields that get no column go to ``other_fields``.
         """
-        parsed = self.parse(columns)
+        parsed = self.parse(columns, "extra_places") if keep_others else self.parse(columns)
         selected = [
             (parse_long(value) if name in WHOLE_NUMBER_COLUMNS else value).alias(name)
             for name, value in parsed.value.items()
         ]
         if keep_others:
-            selected.append(_fields_except(columns).alias(OTHER_FIELDS))
+            places = F.map_filter("extra_places", lambda name, _: ~name.isin(*columns))
+            others = F.transform_values(places, lambda _, at: null_if_empty(F.get("fields", at)))
+            selected.append(others.alias(OTHER_FIELDS))
         return parsed.rows.where("is_data").select("file_id", "line_no", *selected)
 
     def full_table(self) -> DataFrame:
@@ -192,7 +180,7 @@ class Deliveries:
         commonest = unexpected.orderBy(F.desc("file_count"), "column_name").take(WIDEST_TABLE)
         columns = list(EXPECTED_COLUMNS)
         taken = {name.casefold() for name in (*EXPECTED_COLUMNS, *ADDED_COLUMNS)}
-        for name, _ in commonest:
+        for name in (row.column_name for row in commonest):
             if name.casefold() not in taken and len(columns) < WIDEST_TABLE:
                 taken.add(name.casefold())
                 columns.append(name)
@@ -200,9 +188,6 @@ class Deliveries:
         return self.table(columns, keep_others=has_leftovers)
 
 
-def _fields_except(columns: Sequence[str]) -> Column:
-    def value_of(name: Column) -> Column:
-        return field_value(F.get("fields", (F.array_position("names", name) - 1).cast("int")))
-
-    others = F.array_except(F.array_compact("names"), F.lit(list(columns)))
-    return F.map_from_arrays(others, F.transform(others, value_of))
+def _place_in_header(name: Column | str) -> Column:
+    """Where the name first stands among the header's ``names``, from 0; -1 if it is absent."""
+    return (F.array_position("names", name) - 1).cast("int")

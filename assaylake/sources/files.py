@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in absolute form, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require_input(spark: SparkSession, path: str) -> str:
     """Return ``path``, which may be a glob pattern, or raise if nothing is there."""
     system, location = _resolve(spark, path)
@@ -38,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    """The total length of the files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must still be free."""
     system, origin = _resolve(spark, source)

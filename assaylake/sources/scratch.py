@@ -5,10 +5,11 @@ measured size, which decides whether it may be broadcast.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,36 +18,51 @@ from pyspark.sql import types as T
 from assaylake.functions.text import named
 from assaylake.sources.files import OwnFolder
 
-_SLOT_BYTES = 16
-_NESTED = (T.ArrayType, T.MapType, T.StructType)
-_VARIABLE_WIDTH = (T.StringType, T.BinaryType, *_NESTED)
+# What Spark's row format spends on each row and on each value, besides the value's content.
+_ROW_BYTES = 16
+_SLOT_BYTES = 8
+_WIDE_DECIMAL_BYTES = 16
+
 _current_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A written intermediate table with its row count and uncompressed size."""
+    """A written intermediate table with its row count and the bytes in its texts and lists."""
 
     frame: DataFrame
     rows: int
-    size_bytes: int
+    content_bytes: Mapping[str, int]
     folders: tuple[OwnFolder, ...]
 
-    def select(self, *columns: Column | str) -> "Staged":
-        """Some of its columns and numbers derived from them, with an upper bound on the size."""
-        frame = self.frame.select(*columns)
-        fixed = [field for field in frame.schema if not isinstance(field.dataType, _VARIABLE_WIDTH)]
-        size_bytes = self.rows * len(fixed) * _SLOT_BYTES
-        if len(fixed) < len(frame.columns):
-            size_bytes += self.size_bytes
-        return Staged(frame, self.rows, size_bytes, self.folders)
-
-    def union(self, other: "Staged") -> "Staged":
-        """Two tables with the same stored columns as one scan, so that the plan does not grow."""
-        folders = self.folders + other.folders
+    @property
+    def size_bytes(self) -> int:
+        """Its size in memory."""
+        columns = self.frame.columns
+        content = sum(self.content_bytes.get(column, 0) for column in columns)
+        return self.rows * (_ROW_BYTES + _SLOT_BYTES * len(columns)) + content
+
+    def select(self, *columns: str, **numbers: Column) -> "Staged":
+        """Some of its columns, and further ones that hold a number derived from each row."""
+        return replace(self, frame=self.frame.withColumns(numbers).select(*columns, *numbers))
+
+    def renamed(self, **new_names: str) -> "Staged":
+        """The same table with some columns under other names."""
+        columns = self.frame.columns
+        sizes = {new_names.get(name, name): self.content_bytes.get(name, 0) for name in columns}
+        return replace(self, frame=self.frame.toDF(*sizes), content_bytes=sizes)
+
+    def union(self, *others: "Staged") -> "Staged":
+        """Tables with the same stored columns as one scan, so that the plan does not grow."""
+        tables = self, *others
+        folders = tuple(folder for table in tables for folder in table.folders)
         reader = self.frame.sparkSession.read.schema(self.frame.schema)
-        frame = reader.parquet(*(folder.path for folder in folders))
-        return Staged(frame, self.rows + other.rows, self.size_bytes + other.size_bytes, folders)
+        return Staged(
+            reader.parquet(*(folder.path for folder in folders)),
+            sum(table.rows for table in tables),
+            sum((Counter(table.content_bytes) for table in tables), Counter()),
+            folders,
+        )
 
     def remove(self) -> None:
         """Free the table's space early, once nothing is going to read it again."""
@@ -88,23 +104,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to scratch space and read it back, so that it is computed only once."""
+    return _write(frame, new_folder(frame.sparkSession, "table"))
+
+
 def stage(frame: DataFrame) -> Staged:
-    """Write ``frame`` to scratch space, measuring it on the way, and read it back."""
-    spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
-    measure = Observation()
-    row_bytes = sum(map(_value_bytes, frame.schema), F.lit(0).cast("bigint"))
-    observed = frame.observe(measure, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    observed.write.parquet(folder.path)
+    """Like ``materialize``, but measure the table during the write."""
+    folder, measure = new_folder(frame.sparkSession, "stage"), Observation()
+    sizes = [_content_bytes(field).alias(f"_{place}") for place, field in enumerate(frame.schema)]
+    stored = _write(frame.observe(measure, F.count("*").alias("rows"), *sizes), folder)
     figures = measure.get
-    stored = spark.read.schema(frame.schema).parquet(folder.path)
-    return Staged(stored, figures["rows"], figures["bytes"] or 0, (folder,))
+    content = {name: figures[f"_{place}"] or 0 for place, name in enumerate(frame.columns)}
+    return Staged(stored, figures["rows"], content, (folder,))
+
+
+def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
-def _value_bytes(field: T.StructField) -> Column | int:
-    if not isinstance(field.dataType, _VARIABLE_WIDTH):
-        return _SLOT_BYTES
-    content = named(field.name)
-    if isinstance(field.dataType, _NESTED):
-        content = F.to_json(content)
-    return F.coalesce(F.octet_length(content), F.lit(0)) + _SLOT_BYTES
+def _content_bytes(field: T.StructField) -> Column:
+    match field.dataType:
+        case T.StringType() | T.BinaryType():
+            return F.sum(F.octet_length(named(field.name)))
+        case T.ArrayType() | T.MapType() | T.StructType():
+            return F.sum(F.octet_length(F.to_json(named(field.name))))
+        case T.DecimalType():
+            return F.count("*") * _WIDE_DECIMAL_BYTES
+        case _:
+            return F.lit(0)

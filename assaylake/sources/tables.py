@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,8 @@ CHANGE_SCHEMA = f"change_id bigint, changed_at timestamp_ntz, {RAW_SCHEMA}"
 LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 REVIEW_SCHEMA = "txn_id bigint, reviewed_at timestamp_ntz, is_fraud boolean"
 SUITE_SCHEMA = "suite_name string, body string"
+# The partition column of tables that are written by ``store_load``.
+LOAD_ID = "load_id"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,6 +59,11 @@ def read_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "quality_suites"), SUITE_SCHEMA)
 
 
+def row_count(table: DataFrame) -> Column:
+    """The size of a stored table, from its file footers, as a constant column."""
+    return F.lit(table.count()).cast("bigint")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of settings as a table that lives in the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema)
@@ -83,6 +91,14 @@ def store_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_load(rows: DataFrame, path: str, load_id: str) -> DataFrame:
+    """Add one load to a table as a folder of its own, and return the load's stored rows.
+
+    Repeating a load replaces its folder, so an append that is retried counts once.
+    """
+    return store(rows, f"{path}/{LOAD_ID}={load_id}")
+
+
 def store_single_file(rows: DataFrame, path: str, *order: str) -> DataFrame:
     """Overwrite a report-sized table as one sorted file, and return the stored rows."""
     return store(rows.repartition(1).sortWithinPartitions(*order), path)

@@ -9,6 +9,7 @@ between versions. One job at a time may write to a table.
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
@@ -33,41 +34,88 @@ class Version:
     label: str
     schema: dict
     folders: list[str]
+    buckets: int | None = None
 
 
-class VersionedTable:
-    """A Parquet table, optionally partitioned by one column, whose changes are atomic."""
+class VersionLog:
+    """The numbered files that say which folders a table consists of."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
         self._data = f"{path}/data"
-        self._log = f"{path}/_versions"
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for name in reversed(files.list_names(self.spark, self._log)):
-            yield Version(**json.loads(files.read_text(self.spark, f"{self._log}/{name}")))
+        for number in range(self._newest_number(), 0, -1):
+            yield Version(**json.loads(files.read_text(self.spark, self._file_of(number))))
 
     def current(self) -> Version | None:
         """The newest version, or None before the first."""
         return next(self.history(), None)
 
-    def find(self, label: str) -> Version | None:
-        """The newest version with this label, if any."""
-        return next((version for version in self.history() if version.label == label), None)
+    def require_current(self) -> Version:
+        """The newest version; raises ``MissingInputError`` before the first."""
+        current = self.current()
+        if current is None:
+            raise files.MissingInputError(f"No version has been published at {self.path}")
+        return current
+
+    def has(self, label: str) -> bool:
+        """Whether any version has this label."""
+        return any(version.label == label for version in self.history())
 
     def is_at(self, label: str) -> bool:
         """Whether the newest version has this label, as it has when a batch is replayed."""
         current = self.current()
         return current is not None and current.label == label
 
+    def publish(self, version: Version) -> None:
+        """Make a prepared version current; raises if another was published in the meantime."""
+        text = json.dumps(dataclasses.asdict(version))
+        files.publish_text(self.spark, self._file_of(version.number), text)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not read, for a retention policy to expire."""
+        used = set(self.require_current().folders)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        written = set(files.list_names(self.spark, self._data)) - partly_used
+        for folder in partly_used:
+            partitions = files.list_names(self.spark, f"{self._data}/{folder}")
+            written.update(f"{folder}/{name}" for name in partitions)
+        return [f"{self._data}/{folder}" for folder in sorted(written - used)]
+
+    def _newest_number(self) -> int:
+        """Numbers have no gaps, so a few probes find the last without listing a long log."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._file_of(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _file_of(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    @staticmethod
+    def _new_folder() -> str:
+        return f"write_id=w{uuid.uuid4().hex}"
+
+
+class VersionedTable(VersionLog):
+    """A Parquet table, optionally partitioned by one column, whose changes are atomic."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        super().__init__(spark, path)
+        self.partition_by = partition_by
+
     def read(
         self, partitions: Partitions | None = None, version: Version | None = None
     ) -> DataFrame:
         """The rows of a version (default: the newest), optionally only of some partitions."""
-        version = version or self._require_current()
+        version = version or self.require_current()
         schema = StructType.fromJson(version.schema)
         folders = version.folders
         if partitions is not None:
@@ -76,20 +124,9 @@ class VersionedTable:
         rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
         return rows.select(*map(named, schema.names))
 
-    def rewritten_by(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders that a version dropped, and of those that it added."""
-        older = (other for other in self.history() if other.number < version.number)
-        earlier = next(older, dataclasses.replace(version, folders=[]))
-
-        def only_in(one: Version, other: Version) -> DataFrame:
-            folders = sorted(set(one.folders) - set(other.folders))
-            return self.read(version=dataclasses.replace(one, folders=folders))
-
-        return only_in(earlier, version), only_in(version, earlier)
-
     def data_files(self) -> DataFrame:
         """``partition`` (as text) and ``length`` of each current file, without opening any."""
-        paths = [f"{self._data}/{folder}" for folder in self._require_current().folders]
+        paths = [f"{self._data}/{folder}" for folder in self.require_current().folders]
         listing = self.spark.read.format("binaryFile").load(paths)
         value = F.regexp_extract("path", r"=([^/=]*)/[^/]*\z", 1)
         has_value = (value != _NULL_PARTITION) & F.lit(self.partition_by is not None)
@@ -107,11 +144,6 @@ class VersionedTable:
         """Publish ``rows`` as the whole table."""
         self.publish(self.prepare(self.balanced(rows), label, replacing=None))
 
-    def append_once(self, rows: DataFrame, label: str) -> None:
-        """Publish the table with ``rows`` added, unless this batch is the last one added."""
-        if not self.is_at(label):
-            self.replace(rows, (), label)
-
     def replace(self, rows: DataFrame, partitions: Partitions, label: str) -> None:
         """Publish ``rows`` in place of these partitions; one that gets no rows disappears."""
         self.publish(self.prepare(self.balanced(rows), label, replacing=partitions))
@@ -126,7 +158,7 @@ class VersionedTable:
         The version keeps the current folders outside ``replacing``; None replaces them all.
         """
         current = self.current()
-        folder = f"write_id=w{uuid.uuid4().hex}"
+        folder = self._new_folder()
         target = f"{self._data}/{folder}"
         if self.partition_by:
             rows.write.partitionBy(self.partition_by).parquet(target)
@@ -142,29 +174,6 @@ class VersionedTable:
         number = current.number + 1 if current else 1
         return Version(number, label, StructType(fields).jsonValue(), folders)
 
-    def publish(self, version: Version) -> None:
-        """Make a prepared version current; raises if another was published in the meantime."""
-        path = f"{self._log}/{version.number:012d}.json"
-        files.publish_text(self.spark, path, json.dumps(dataclasses.asdict(version)))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read, for a retention policy to expire."""
-        written = files.list_names(self.spark, self._data)
-        if self.partition_by:
-            written = [
-                f"{folder}/{name}"
-                for folder in written
-                for name in files.list_names(self.spark, f"{self._data}/{folder}")
-            ]
-        used = set(self._require_current().folders)
-        return [f"{self._data}/{folder}" for folder in written if folder not in used]
-
-    def _require_current(self) -> Version:
-        current = self.current()
-        if current is None:
-            raise files.MissingInputError(f"No version has been published at {self.path}")
-        return current
-
 
 def _partition_of(folder: str) -> str | None:
     value = folder.partition("/")[2].partition("=")[2]

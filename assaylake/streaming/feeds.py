@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from assaylake.sources import files
 from assaylake.sources.deliveries import with_origin
@@ -17,7 +18,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def read_feed(
-    spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``landing``."""
     return _reader(spark, files_per_batch).schema(schema).parquet(landing)
@@ -49,7 +50,6 @@ def each_batch(rows: DataFrame, handler: BatchHandler, mode: str = "append") ->
 
 def replay(
     table: DataFrame,
-    schema: str,
     job: StreamJob,
     lake: Lake,
     together: Sequence[str] = ("txn_id", "arrived_at"),
@@ -69,7 +69,7 @@ def replay(
         table.write.parquet(f"{waiting.path}/wave=0")
     for name in files.list_names(spark, waiting.path):
         files.move(spark, f"{waiting.path}/{name}", f"{landing}/{name}")
-        job(read_feed(spark, landing, schema), lake).awaitTermination()
+        job(read_feed(spark, landing, table.schema), lake).awaitTermination()
     waiting.remove()
 
 

@@ -1,7 +1,7 @@
 """Streams that refresh the Gold tables after every batch.
 
 Late rows count in full here, so there is no watermark. The state is the aggregate itself: one
-row per region, or one per address.
+row per region, or one per address, which is why ``build_session`` keeps state in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,7 @@ from assaylake.quality.rules import Suite
 from assaylake.quality.validation import delivery_report
 from assaylake.sources.deliveries import Deliveries, number_lines
 from assaylake.sources.lake import Lake
-from assaylake.sources.tables import store_single_file
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.tables import store_load, store_single_file
 from assaylake.streaming.feeds import each_batch, start
 
 # The Gold tables with their numbers still as numbers.
@@ -63,18 +62,15 @@ def run_medallion(
     """The whole job on CSV files as they land: a report per batch, Silver, and both Gold tables.
 
     ``feed`` comes from ``read_csv_feed``, or holds numbered lines of which each batch brings
-    whole files. Gold is brought up to date from the new rows alone, and every step knows its last
-    batch, so a batch that is repeated after a stop counts once.
+    whole files. Silver keeps a fixed schema, with unexpected columns in ``other_fields``. Gold is
+    brought up to date from the new rows alone, and a batch repeated after a stop counts once.
     """
 
     def load(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        silver = VersionedTable(spark, lake.silver)
-        if not silver.is_at(label):
-            deliveries = Deliveries.of(batch if "line_no" in batch.columns else number_lines(batch))
-            publish_report(delivery_report(deliveries, suite.rules), suite, lake.quality, label)
-            silver.append_once(clean(deliveries.table(keep_others=True)), label)
-        _, new_rows = silver.rewritten_by(silver.current())
+        deliveries = Deliveries.of(batch if "line_no" in batch.columns else number_lines(batch))
+        publish_report(delivery_report(deliveries, suite.rules), suite, lake.quality, label)
+        new_rows = store_load(clean(deliveries.table(keep_others=True)), lake.silver, label)
         risk, top_sales = RunningRisk(spark, lake), RunningTopSales(spark, lake)
         risk.add(new_rows, label)
         top_sales.add(new_rows, label)

@@ -4,6 +4,7 @@ Every function replays a whole table through its job, in several batches with a
 them, and returns what is stored at the end.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import decimal_comma
 from assaylake.plans.gold import read_gold
-from assaylake.plans.queries import BUSINESS_COLUMNS, row_count
+from assaylake.plans.queries import BUSINESS_COLUMNS
+from assaylake.plans.running_gold import RunningRisk, RunningTopSales
 from assaylake.plans.upsert import CurrentSilver, latest_deliveries
 from assaylake.quality.monitoring import arrival_date
+from assaylake.quality.rules import STANDARD_RULES
 from assaylake.quality.suites import find_suite
 from assaylake.sources import tables
 from assaylake.sources.lake import Lake
-from assaylake.sources.versioned import VersionedTable
 from assaylake.streaming import gold, silver, windows
 from assaylake.streaming.feeds import StreamJob, replay
 
@@ -26,9 +28,9 @@ def stream_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take CSV files through validation, Silver and Gold as they land; return both Gold tables."""
     lake, lines = Lake.fresh(spark), tables.read_lines(spark, data_dir)
     job = partial(gold.run_medallion, suite=find_suite(tables.read_suites(spark, data_dir)))
-    replay(lines, tables.LINE_SCHEMA, job, lake, together=["file_id"])
-    stored = VersionedTable(spark, lake.silver).read()
-    return read_gold(spark, lake).withColumn("silver_rows", row_count(stored))
+    replay(lines, job, lake, together=["file_id"])
+    stored = tables.read_table(spark, lake.silver)
+    return read_gold(spark, lake).withColumn("silver_rows", tables.row_count(stored))
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving rows to Silver or quarantine; count both tables by day and reasons."""
     lake = _replay_raw(spark, data_dir, silver.route)
-    accepted = VersionedTable(spark, lake.silver).read().withColumn("reasons", F.lit(""))
-    rejected = VersionedTable(spark, lake.quarantine).read()
+    accepted = tables.read_table(spark, lake.silver).withColumn("reasons", F.lit(""))
+    rejected = tables.read_table(spark, lake.quarantine)
 
     def counted(sink: str, rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(F.lit(sink).alias("sink"), arrival_date(), "reasons")
@@ -55,14 +57,14 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     current = CurrentSilver(spark, lake.silver)
     current.load(latest_deliveries(tables.read_raw(spark, data_dir)))
-    replay(tables.read_changes(spark, data_dir), tables.CHANGE_SCHEMA, silver.upsert, lake)
+    replay(tables.read_changes(spark, data_dir), silver.upsert, lake)
     return current.read().select("txn_id", "change_id", *BUSINESS_COLUMNS)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct record once, however often and however far apart it is delivered."""
     lake = _replay_raw(spark, data_dir, silver.deduplicate)
-    records = VersionedTable(spark, lake.table(silver.DISTINCT_RECORDS)).read()
+    records = tables.read_table(spark, lake.table(silver.DISTINCT_RECORDS))
     return records.select(
         "txn_id",
         "timestamp",
@@ -77,20 +79,21 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the mean risk per region current; return it as a number and as Gold shows it."""
-    lake = _replay_raw(spark, data_dir, gold.track_risk)
+    lake = _replay_raw(spark, data_dir, gold.track_risk, RunningRisk.COLUMNS)
     figures = tables.read_table(spark, lake.table(gold.RISK_FIGURES))
     return figures.withColumn("media_risk_score", decimal_comma(F.col("mean_risk")))
 
 
 def stream_top_three_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the top three latest sales current while sales arrive late and out of order."""
-    lake = _replay_raw(spark, data_dir, gold.track_top_sales)
+    lake = _replay_raw(spark, data_dir, gold.track_top_sales, RunningTopSales.COLUMNS)
     return tables.read_table(spark, lake.table(gold.TOP_SALE_FIGURES))
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule violations in sliding six-hour windows of arrival time."""
-    lake = _replay_raw(spark, data_dir, windows.monitor_quality)
+    checked = sorted({rule.column for rule in STANDARD_RULES.values()})
+    lake = _replay_raw(spark, data_dir, windows.monitor_quality, checked)
     return windows.quality_windows(spark, lake).read().drop("month")
 
 
@@ -100,7 +103,10 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.hourly_sales(spark, lake).read().drop("month")
 
 
-def _replay_raw(spark: SparkSession, data_dir: str, job: StreamJob) -> Lake:
-    lake = Lake.fresh(spark)
-    replay(tables.read_raw(spark, data_dir), tables.RAW_SCHEMA, job, lake)
+def _replay_raw(
+    spark: SparkSession, data_dir: str, job: StreamJob, columns: Sequence[str] | None = None
+) -> Lake:
+    """Replay every raw row. For a job that stores no rows, only the ``columns`` it reads land."""
+    lake, raw = Lake.fresh(spark), tables.read_raw(spark, data_dir)
+    replay(raw.select("txn_id", "arrived_at", *columns) if columns else raw, job, lake)
     return lake

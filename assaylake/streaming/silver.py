@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.operators.cleaning import clean
-from assaylake.operators.joins import join_null_safe, lookup
+from assaylake.operators.joins import lookup
 from assaylake.plans.quarantine import split
-from assaylake.plans.upsert import ID_BLOCK, CurrentSilver, id_block
+from assaylake.plans.upsert import CurrentSilver
 from assaylake.quality.rules import RowChecks, standard_checks
+from assaylake.sources import files
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import stage
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.tables import LOAD_ID, store_load
 from assaylake.streaming.feeds import each_batch, start
 
 DISTINCT_RECORDS = "distinct_records"
@@ -28,15 +29,15 @@ def route(
 ) -> StreamingQuery:
     """Append good rows to Silver, cleaned, and the others to quarantine, with their reasons.
 
-    Each table remembers its last batch, so after a stop between the two writes the repeated
-    batch completes the one and leaves the other alone.
+    A batch has a folder of its own in each table, so after a stop between the two writes the
+    repeated batch replaces the one folder and adds the other.
     """
     checks = standard_checks() if checks is None else checks
 
     def append_both(batch: DataFrame, label: str) -> None:
         accepted, rejected = split(batch, checks)
-        VersionedTable(batch.sparkSession, lake.silver).append_once(clean(accepted), label)
-        VersionedTable(batch.sparkSession, lake.quarantine).append_once(rejected, label)
+        store_load(clean(accepted), lake.silver, label)
+        store_load(rejected, lake.quarantine, label)
 
     return start(each_batch(feed, append_both), lake, "route", every)
 
@@ -56,21 +57,30 @@ def deduplicate(feed: DataFrame, lake: Lake, every: str | None = None) -> Stream
     """Append each record the first time it is seen; only ``arrived_at`` is not compared.
 
     A repeat can come any time later, so stream state would have to hold all history for ever.
-    The stored table serves as that memory instead: a batch reads only the id blocks that it
-    touches, and compares in full only the stored rows that share an id with it.
+    The stored table serves as that memory instead. A batch reads it only within its own range of
+    ids, which roughly follow time, and shuffles only the stored rows that share an id with it.
     """
+    path = lake.table(DISTINCT_RECORDS)
     content = [column for column in feed.columns if column != "arrived_at"]
 
     def append_unseen(batch: DataFrame, label: str) -> None:
-        table = VersionedTable(batch.sparkSession, lake.table(DISTINCT_RECORDS), ID_BLOCK)
-        firsts = batch.groupBy(*content).agg(F.min("arrived_at").alias("arrived_at"))
-        unseen = firsts.withColumn(ID_BLOCK, id_block())
-        if table.current():
-            unseen = stage(unseen).frame
-            ids = stage(unseen.select("txn_id").distinct())
-            stored = table.read(table.partitions_of(unseen)).select(content)
-            seen = lookup(stored, ids, ["txn_id"], "left_semi")
-            unseen = join_null_safe(unseen, seen, content, "left_anti")
-        table.append_once(unseen, label)
+        rows = batch.withColumn("_seen", F.lit(False))
+        if files.exists(batch.sparkSession, path):
+            earlier = _stored_under_same_ids(batch, path, label)
+            rows = rows.unionByName(earlier.withColumn("_seen", F.lit(True)))
+        records = rows.groupBy(content).agg(
+            F.min("arrived_at").alias("arrived_at"), F.bool_or("_seen").alias("_seen")
+        )
+        store_load(records.where(~F.col("_seen")).drop("_seen"), path, label)
 
     return start(each_batch(feed, append_unseen), lake, "deduplicate", every)
+
+
+def _stored_under_same_ids(batch: DataFrame, path: str, label: str) -> DataFrame:
+    """What earlier batches stored of the batch's transactions; its own failed try is ignored."""
+    ids = stage(batch.select("txn_id").distinct())
+    lowest, highest = ids.frame.agg(F.min("txn_id"), F.max("txn_id")).first()
+    schema = batch.withColumn(LOAD_ID, F.lit(label)).schema
+    stored = batch.sparkSession.read.schema(schema).parquet(path)
+    nearby = stored.where((F.col(LOAD_ID) != label) & F.col("txn_id").between(lowest, highest))
+    return lookup(nearby.drop(LOAD_ID), ids, ["txn_id"], "left_semi")

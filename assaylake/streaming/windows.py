@@ -14,10 +14,14 @@ from assaylake.plans.gold import is_sale
 from assaylake.quality.monitoring import LATE_AFTER_SECONDS, arrival_delay
 from assaylake.quality.rules import RowChecks, breaks_any, standard_checks
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize
+from assaylake.sources.tables import store_load
 from assaylake.sources.versioned import VersionedTable
 from assaylake.streaming.feeds import each_batch, start
 
+# The sales that ``total_hourly_sales`` sets aside.
+LATE_SALES = "late_sales"
+
 
 def quality_windows(spark: SparkSession, lake: Lake) -> VersionedTable:
     """The table that ``monitor_quality`` maintains."""
@@ -29,11 +33,6 @@ def hourly_sales(spark: SparkSession, lake: Lake) -> VersionedTable:
     return VersionedTable(spark, lake.table("gold/hourly_sales"), partition_by="month")
 
 
-def late_sales(spark: SparkSession, lake: Lake) -> VersionedTable:
-    """The sales that ``total_hourly_sales`` set aside."""
-    return VersionedTable(spark, lake.table("late_sales"))
-
-
 def monitor_quality(
     feed: DataFrame,
     lake: Lake,
@@ -65,7 +64,7 @@ def monitor_quality(
     )
 
     def store_updated(batch: DataFrame, label: str) -> None:
-        table, updated = quality_windows(batch.sparkSession, lake), stage(batch).frame
+        table, updated = quality_windows(batch.sparkSession, lake), materialize(batch)
         touched, rows = table.partitions_of(updated), updated
         if table.current():
             rows = table.read(touched).join(updated, "window_start", "left_anti").unionByName(rows)
@@ -90,11 +89,11 @@ def total_hourly_sales(feed: DataFrame, lake: Lake, every: str | None = None) ->
     keys = ["location_region", *hour]
 
     def add(batch: DataFrame, label: str) -> None:
-        late_sales(batch.sparkSession, lake).append_once(batch.where(late), label)
+        store_load(batch.where(late), lake.table(LATE_SALES), label)
         table = hourly_sales(batch.sparkSession, lake)
         if table.is_at(label):
             return
-        added = stage(
+        added = materialize(
             batch.withColumns(hour)
             .groupBy(*keys)
             .agg(
@@ -102,7 +101,7 @@ def total_hourly_sales(feed: DataFrame, lake: Lake, every: str | None = None) ->
                 total(F.when(~late, F.col("amount"))).alias("sale_amount"),
                 F.count_if(late).alias("late_count"),
             )
-        ).frame
+        )
         touched = table.partitions_of(added)
         parts = table.read(touched).unionByName(added) if table.current() else added
         totals = parts.groupBy(*keys).agg(

@@ -2,30 +2,29 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from assaylake import settings
 from assaylake.sources.lake import Lake
-from tests.support import session_settings
+from tests.awkward import awkward_tables, write_data_folder
+from tests.support import AS_IF_HUGE, local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("assaylake-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # A zone with daylight saving, because no result may depend on the session's zone.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return local_session(tmp_path_factory.mktemp("warehouse"))
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark):
+    """A session that sends small tables down the paths for large ones."""
+    session = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_as_if_huge"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -38,18 +37,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture
-def lake(tmp_path) -> Lake:
-    return Lake(str(tmp_path / "lake"))
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_data_folder(spark, str(tmp_path_factory.mktemp("awkward")), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_data_folder(spark, str(tmp_path_factory.mktemp("empty")), {})
 
 
 @pytest.fixture
-def as_if_huge(spark):
-    """Send small tables down the paths for large ones: no broadcasts, and hot keys everywhere."""
-    limits = {
-        settings.BROADCAST_BYTES: "-1",
-        settings.HOT_KEY_ROWS: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, limits):
-        yield
+def lake(tmp_path) -> Lake:
+    return Lake(str(tmp_path / "lake"))

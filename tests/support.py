@@ -2,15 +2,16 @@
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake import settings
+from assaylake.session import build_session
 from assaylake.sources import tables
-from assaylake.statements import statement
 
 SCHEMAS = {
     "raw_transactions": tables.RAW_SCHEMA,
@@ -26,10 +27,44 @@ HEADER = (
 # 2023-11-21 12:00:00 UTC
 NOON = 1700568000
 DAY = 86400
+# No broadcasts, and hot keys everywhere.
+AS_IF_HUGE = {
+    settings.BROADCAST_BYTES: "-1",
+    settings.HOT_KEY_ROWS: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _SQL_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Table(NamedTuple):
+    """A result in memory: column names with Spark's type names, and rows in a fixed order."""
+
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Table":
+        return cls(frame.dtypes, rows_of(frame))
+
+
+def local_session(warehouse: Path) -> SparkSession:
+    overrides = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tiny tables never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving, because no result may depend on the session's zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(warehouse),
+    }
+    session = build_session("assaylake-tests", overrides)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def txn(txn_id: int, **values) -> dict:
     """A raw transaction that passes every rule, except as overridden."""
     usual = {
@@ -103,23 +138,8 @@ def parquet_files(folder: str) -> list[Path]:
     return sorted(Path(folder).rglob("*.parquet"))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """Column names with Spark's type names, and the rows, of SQL over a data folder."""
+def run_sql(data_dir: str, sql: str) -> Table:
+    """The result of DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(tables.table_path(data_dir, name))
@@ -127,15 +147,14 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
         result = connection.execute(sql)
         types = [(column[0], str(column[1]).lower()) for column in result.description]
-        return [(name, _SQL_TYPES.get(kind, kind)) for name, kind in types], result.fetchall()
+        columns = [(name, _SQL_TYPES.get(kind, kind)) for name, kind in types]
+        return Table(columns, in_order(result.fetchall()))
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
-    columns, rows = run_sql(data_dir, statement(name))
-    assert result.dtypes == columns
-    found, expected = rows_of(result), in_order(rows)
-    assert len(found) == len(expected)
-    for found_row, expected_row in zip(found, expected, strict=True):
+def assert_same_table(found: Table, expected: Table) -> None:
+    assert found.columns == expected.columns, f"{found.columns} != {expected.columns}"
+    assert len(found.rows) == len(expected.rows), f"{len(found.rows)} != {len(expected.rows)} rows"
+    for found_row, expected_row in zip(found.rows, expected.rows, strict=True):
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"
 
 
