@@ -24,18 +24,22 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
     return table.read()
 
 
+def layer_paths(lake: Lake) -> dict[str, str]:
+    """The layers that a dashboard shows, by name."""
+    return {
+        "risk_by_region": lake.risk_by_region,
+        "top_sales": lake.top_sales,
+        "silver": lake.silver,
+        "quarantine": lake.quarantine,
+    }
+
+
 def layer_status(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each layer as 'missing', 'empty', 'ready' or 'unreadable', with its row count.
 
     The error behind an unreadable layer is logged, and the other layers are still reported.
     """
-    layers = {
-        "silver": lake.silver,
-        "risk_by_region": lake.risk_by_region,
-        "top_sales": lake.top_sales,
-        "quarantine": lake.quarantine,
-    }
-    statuses = [(layer, *_inspect(spark, path)) for layer, path in layers.items()]
+    statuses = [(layer, *_inspect(spark, path)) for layer, path in layer_paths(lake).items()]
     return literal_table(spark, statuses, "layer string, status string, row_count bigint")
 
 

@@ -4,30 +4,32 @@ Every table is overwritten from the input alone, so a run that stopped is simply
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
 from assaylake.plans.quarantine import divert
+from assaylake.plans.screening import screen
 from assaylake.quality.reports import QualityOutcome, new_run_name, publish_report, run_path
 from assaylake.quality.rules import Suite
 from assaylake.quality.suites import DEFAULT_SUITE, load_suite
 from assaylake.quality.validation import combine_file_reports, delivery_report, table_report
 from assaylake.sources import files
 from assaylake.sources.deliveries import Deliveries, read_csv_lines
-from assaylake.sources.exports import read_export
+from assaylake.sources.exports import Export, read_export
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope
 from assaylake.sources.tables import read_table, store
 
 log = logging.getLogger(__name__)
 
+RawInput = Deliveries | Export
+
 # Names the run that completed a Silver folder. Overwriting the folder removes it with the rows.
 _RUN_MARKER = "_RUN"
 
@@ -80,22 +82,24 @@ class Run:
     name: str = field(default_factory=new_run_name)
     on_stored: Callable[[str], None] = _log_stored
 
-    def on_table(
-        self, raw: DataFrame, suite: Suite, severity: Severity, schema: StructType | None = None
-    ) -> RunResult:
-        """Validate and publish raw rows. Type rules judge ``schema``, by default that of ``raw``."""
-        quality = self._report(table_report(raw, suite.rules, schema), suite)
-        if severity is Severity.FAIL and not quality.success:
+    def validate(self, source: RawInput, suite: Suite) -> QualityOutcome:
+        """Check the whole input against the suite, and store the report under the run's name."""
+        if isinstance(source, Deliveries):
+            return self._report(delivery_report(source, suite.rules), suite)
+        return self._report(table_report(source.rows, suite.rules, source.schema), suite)
+
+    def publish(self, source: RawInput, suite: Suite, severity: Severity) -> RunResult:
+        """Validate the input, and build the layers from as much of it as the severity allows."""
+        if severity is Severity.FAIL and isinstance(source, Deliveries):
+            return self._publish_passing_files(source, suite)
+        quality = self.validate(source, suite)
+        refused = severity is Severity.FAIL and not quality.success
+        if refused or (severity is Severity.QUARANTINE and not suite.usable):
             return RunResult(quality, None, failed=True)
-        return self._publish_rows(raw, suite, severity, quality)
-
-    def on_deliveries(self, deliveries: Deliveries, suite: Suite, severity: Severity) -> RunResult:
-        """Validate and publish CSV files, keeping every column that any of them has."""
-        log.info("Run %s: validating %d files", self.name, deliveries.headers.rows)
-        if severity is Severity.FAIL:
-            return self._publish_passing_files(deliveries, suite)
-        quality = self._report(delivery_report(deliveries, suite.rules), suite)
-        return self._publish_rows(deliveries.full_table(), suite, severity, quality)
+        raw = source.full_table() if isinstance(source, Deliveries) else source.rows
+        if severity is Severity.QUARANTINE:
+            raw = divert(raw, suite.row_checks(raw.columns), self.lake.quarantine).accepted
+        return RunResult(quality, self.build_layers(raw))
 
     def build_layers(self, raw: DataFrame) -> DataFrame:
         """Overwrite Silver with the cleaned rows, then Gold from the stored Silver; return Silver.
@@ -122,15 +126,6 @@ class Run:
     def _report(self, report: DataFrame, suite: Suite) -> QualityOutcome:
         return publish_report(report, suite, self.lake.quality, self.name)
 
-    def _publish_rows(
-        self, raw: DataFrame, suite: Suite, severity: Severity, quality: QualityOutcome
-    ) -> RunResult:
-        if severity is Severity.QUARANTINE:
-            if not suite.usable:
-                return RunResult(quality, None, failed=True)
-            raw = divert(raw, suite.row_checks(raw.columns), self.lake.quarantine).accepted
-        return RunResult(quality, self.build_layers(raw))
-
     def _publish_passing_files(self, deliveries: Deliveries, suite: Suite) -> RunResult:
         report = delivery_report(deliveries, suite.rules, per_file=True)
         report = store(report, run_path(self.lake.quality, "files", self.name))
@@ -152,27 +147,47 @@ def run_batch(
     suite_path: str,
     output_path: str,
     severity: Severity | str = Severity.WARN,
+    *,
     input_format: InputFormat | str = InputFormat.CSV,
+    csv_options: Mapping[str, str] | None = None,
+    screened: bool = False,
     suite_name: str = DEFAULT_SUITE,
     run_name: str | None = None,
 ) -> RunResult:
     """Validate the raw input, then overwrite Silver and build Gold from the stored Silver.
 
     ``input_path`` is a file, folder or glob. If it is missing, ``MissingInputError`` is raised
-    before anything is written.
+    before anything is written. A ``screened`` run leaves out resent files and malformed lines.
     """
-    files.require_input(spark, input_path)
-    severity, input_format = Severity(severity), InputFormat(input_format)
-    suite = load_suite(spark, suite_path, suite_name)
-    run = Run(Lake(output_path), run_name or new_run_name())
-    if input_format is InputFormat.TABLE:
-        return run.on_table(read_table(spark, input_path), suite, severity)
-    if input_format is InputFormat.EXPORT:
-        export = read_export(spark, input_path)
-        return run.on_table(export.rows, suite, severity, export.schema)
-    read = read_csv_lines if input_format is InputFormat.CSV else read_table
+    severity, run = Severity(severity), Run(Lake(output_path), run_name or new_run_name())
+    if screened and input_format not in (InputFormat.CSV, InputFormat.LINES):
+        raise ValueError("Only input that is read line by line can be screened.")
     with scratch_scope(spark):
-        return run.on_deliveries(Deliveries.of(read(spark, input_path)), suite, severity)
+        source = read_input(spark, input_path, input_format, csv_options)
+        suite = load_suite(spark, suite_path, suite_name)
+        return run.publish(screen(source, run.lake) if screened else source, suite, severity)
+
+
+def read_input(
+    spark: SparkSession,
+    path: str,
+    input_format: InputFormat | str,
+    csv_options: Mapping[str, str] | None = None,
+) -> RawInput:
+    """Open the input of a run. ``csv_options`` are those of Spark's CSV reader, for an export."""
+    input_format = InputFormat(input_format)
+    if csv_options and input_format is not InputFormat.EXPORT:
+        raise ValueError("CSV options apply only to the format 'export'.")
+    match input_format:
+        case InputFormat.CSV:
+            return Deliveries.of(read_csv_lines(spark, path))
+        case InputFormat.LINES:
+            return Deliveries.of(read_table(spark, path))
+        case InputFormat.EXPORT:
+            return read_export(spark, path, **(csv_options or {}))
+        case InputFormat.TABLE:
+            rows = read_table(spark, path)
+            return Export(rows, rows.schema)
 
 
 def _file_verdicts(deliveries: Deliveries, report: DataFrame, suite: Suite) -> DataFrame:

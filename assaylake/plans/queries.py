@@ -13,7 +13,7 @@ from assaylake.functions.numbers import NUMBER_TYPE, total
 from assaylake.functions.times import literal_moment, month_of, week_of
 from assaylake.operators.cleaning import clean, with_local_time
 from assaylake.operators.joins import join_null_safe
-from assaylake.plans import compaction, dashboard, gold, quarantine
+from assaylake.plans import compaction, dashboard, gold, quarantine, screening
 from assaylake.plans.history import version_history
 from assaylake.plans.loads import AppendedSilver
 from assaylake.plans.medallion import InputFormat, Run, RunResult, Severity, run_batch
@@ -36,6 +36,7 @@ from assaylake.sources.tables import (
     read_changes,
     read_lines,
     read_raw,
+    read_table,
     row_count,
     store,
     table_path,
@@ -76,6 +77,18 @@ def medallion_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def medallion_screened_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job without resent files and malformed lines; return Gold and what was left out."""
+    lake = Lake.fresh(spark)
+    run = _run_on_deliveries(spark, data_dir, lake, Severity.WARN, screened=True)
+    counts = {
+        "silver_rows": row_count(run.silver),
+        "resent_files": row_count(read_table(spark, lake.table(screening.RESENT_FILES))),
+        "malformed_lines": row_count(read_table(spark, lake.table(screening.MALFORMED_LINES))),
+    }
+    return gold.read_gold(spark, lake).withColumns(counts)
+
+
 def medallion_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert rule-breaking rows, build Silver and Gold from the rest, and return Gold."""
     lake = Lake.fresh(spark)
@@ -327,10 +340,12 @@ def _store_silver(
 
 
 def _run_on_deliveries(
-    spark: SparkSession, data_dir: str, lake: Lake, severity: Severity
+    spark: SparkSession, data_dir: str, lake: Lake, severity: Severity, screened: bool = False
 ) -> RunResult:
     lines, suites = table_path(data_dir, "csv_lines"), table_path(data_dir, "quality_suites")
-    return run_batch(spark, lines, suites, lake.root, severity, InputFormat.LINES)
+    return run_batch(
+        spark, lines, suites, lake.root, severity, input_format=InputFormat.LINES, screened=screened
+    )
 
 
 def _maintain(spark: SparkSession, data_dir: str, kind: type[RunningGold]) -> DataFrame:

@@ -14,10 +14,10 @@ from assaylake.operators.joins import lookup
 from assaylake.operators.ranking import latest_per_key
 from assaylake.plans import gold
 from assaylake.plans.loads import arrival_periods
-from assaylake.plans.upsert import CurrentSilver, Delta
+from assaylake.plans.upsert import CurrentSilver, Delta, latest_deliveries
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope, stage
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.versioned import VersionedTable, VersionLog
 
 
 class RunningRisk:
@@ -116,19 +116,61 @@ class RunningTopSales:
 RunningGold = RunningRisk | RunningTopSales
 
 
+class CorrectedLake:
+    """A keyed Silver table and both Gold tables, kept current by batches of corrections."""
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.silver = CurrentSilver(spark, lake.silver)
+        self._risk, self._top_sales = RunningRisk(spark, lake), RunningTopSales(spark, lake)
+        self._lake = lake
+
+    def load(self, raw: DataFrame) -> None:
+        """Start from each transaction's latest delivery; steps that are done are not repeated."""
+        if not self.silver.table.current():
+            self.silver.load(latest_deliveries(raw))
+        for result in (self._risk, self._top_sales):
+            if not result.table.current():
+                result.add(self.silver.read(), "base")
+        publish(self._risk, self._top_sales, self._lake)
+
+    def correct(self, changes: DataFrame, label: str, in_order: bool = False) -> None:
+        """Apply one batch of changes, as ``apply_changes`` does, and publish Gold."""
+        apply_changes(changes, label, self.silver, self._risk, self._top_sales, in_order=in_order)
+        publish(self._risk, self._top_sales, self._lake)
+
+
+def publish(risk: RunningRisk, top_sales: RunningTopSales, lake: Lake) -> None:
+    """Overwrite the two Gold tables that the business reads with the running figures."""
+    gold.publish_risk(risk.table.read(), lake)
+    gold.publish_top_sales(top_sales.table.read(), lake)
+
+
 def apply_changes(
-    changes: DataFrame, label: str, silver: CurrentSilver, *results: RunningGold
+    changes: DataFrame,
+    label: str,
+    silver: CurrentSilver,
+    *results: RunningGold,
+    in_order: bool = False,
 ) -> None:
     """Merge one batch of changes into Silver and carry it into the Gold tables.
 
     Steps that already have this label are skipped, so a batch can be retried or applied twice.
+    ``in_order`` promises that only the last batch can come again, which spares searching the
+    history. A batch that stopped between Silver and Gold is finished before another is merged.
     """
-    if not silver.table.has(label):
+    is_done = VersionLog.is_at if in_order else VersionLog.has
+
+    def bring_gold_up_to_date() -> None:
+        merged = silver.table.require_current().label
+        for result in results:
+            if not result.table.is_at(merged):
+                with scratch_scope(changes.sparkSession):
+                    result.apply(silver.delta(merged), merged)
+
+    bring_gold_up_to_date()
+    if not is_done(silver.table, label):
         silver.merge(changes, label)
-    for result in results:
-        if not result.table.has(label):
-            with scratch_scope(changes.sparkSession):
-                result.apply(silver.delta(label), label)
+        bring_gold_up_to_date()
 
 
 def apply_by_month(changes: DataFrame, silver: CurrentSilver, *results: RunningGold) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
-from assaylake.plans.running_gold import RunningRisk, RunningTopSales
+from assaylake.plans.running_gold import CorrectedLake, RunningRisk, RunningTopSales, publish
 from assaylake.quality.reports import publish_report
 from assaylake.quality.rules import Suite
 from assaylake.quality.validation import delivery_report
@@ -56,6 +56,15 @@ def track_top_sales(feed: DataFrame, lake: Lake, every: str | None = None) -> St
     return start(each_batch(latest, refresh, "complete"), lake, "track_top_sales", every)
 
 
+def follow_corrections(changes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Carry a feed of changes into Silver and both Gold tables of a loaded ``CorrectedLake``."""
+
+    def correct(batch: DataFrame, label: str) -> None:
+        CorrectedLake(batch.sparkSession, lake).correct(batch, label, in_order=True)
+
+    return start(each_batch(changes, correct), lake, "follow_corrections", every)
+
+
 def run_medallion(
     feed: DataFrame, lake: Lake, suite: Suite, every: str | None = None
 ) -> StreamingQuery:
@@ -74,7 +83,6 @@ def run_medallion(
         risk, top_sales = RunningRisk(spark, lake), RunningTopSales(spark, lake)
         risk.add(new_rows, label)
         top_sales.add(new_rows, label)
-        gold.publish_risk(risk.table.read(), lake)
-        gold.publish_top_sales(top_sales.table.read(), lake)
+        publish(risk, top_sales, lake)
 
     return start(each_batch(feed, load), lake, "medallion", every)

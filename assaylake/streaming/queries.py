@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import decimal_comma
 from assaylake.plans.gold import read_gold
 from assaylake.plans.queries import BUSINESS_COLUMNS
-from assaylake.plans.running_gold import RunningRisk, RunningTopSales
+from assaylake.plans.running_gold import CorrectedLake, RunningRisk, RunningTopSales
 from assaylake.plans.upsert import CurrentSilver, latest_deliveries
 from assaylake.quality.monitoring import arrival_date
 from assaylake.quality.rules import STANDARD_RULES
@@ -61,6 +61,14 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read().select("txn_id", "change_id", *BUSINESS_COLUMNS)
 
 
+def stream_gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the change feed into Silver and both Gold tables batch by batch; return Gold."""
+    lake = Lake.fresh(spark)
+    CorrectedLake(spark, lake).load(tables.read_raw(spark, data_dir))
+    replay(tables.read_changes(spark, data_dir), gold.follow_corrections, lake)
+    return read_gold(spark, lake)
+
+
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct record once, however often and however far apart it is delivered."""
     lake = _replay_raw(spark, data_dir, silver.deduplicate)
