@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from assaylake.sources.lake import Lake
-from tests.awkward import awkward_tables, write_data_folder
+from tests.awkward import BASELINE, awkward_tables, write_data_folder
 from tests.support import AS_IF_HUGE, local_session
 
 
@@ -50,3 +50,10 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def suite_path(tmp_path) -> str:
+    path = tmp_path / "suite.json"
+    path.write_text(BASELINE)
+    return str(path)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.session import build_session
@@ -130,6 +131,26 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def evaluate(spark: SparkSession, expression, values: list, kind: str = "string") -> list:
+    """What a function of one column gives for each of the values, in their order."""
+    table = tables.literal_table(spark, list(enumerate(values)), f"place int, value {kind}")
+    results = table.select("place", expression(F.col("value"))).collect()
+    return [result for _, result in sorted(results)]
+
+
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def csv_line(txn_id: int, **values) -> str:
+    """The line under ``HEADER`` for a transaction that passes every rule, except as overridden."""
+    record = txn(txn_id, **values)
+    return ",".join(str(record[name]) for name in HEADER.split(","))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
