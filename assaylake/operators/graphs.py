@@ -86,8 +86,8 @@ def propagate(edges: DataFrame, own_values: DataFrame, own_share: float, steps:
     values = own_values.withColumn("value", F.col("own"))
     try:
         for step in range(1, steps + 1):
-            sent = links.join(values.select("node", "value", hubs.every_salt().alias("_salt")), keys)
-            messages = sent.select(F.col("target").alias("node"), "value")
+            senders = values.select("node", "value", hubs.every_salt().alias("_salt"))
+            messages = links.join(senders, keys).select(F.col("target").alias("node"), "value")
             inbox = messages.unionByName(own_values, allowMissingColumns=True)
             values = inbox.groupBy("node").agg(*figures)
             if step % _STEPS_BETWEEN_WRITES == 0 or step == steps:

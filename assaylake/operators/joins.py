@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import settings
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import HotKeys, scatter
 from assaylake.sources.scratch import Staged
 
 
@@ -54,7 +54,6 @@ def lookup(
     hot = HotKeys(rows, keys) if hot is None else hot
     if not hot:
         return join(rows, table.frame, [*keys])
-    # The task number spreads exact copies too, and unlike a random salt it survives a retry.
-    salted = rows.withColumn("_salt", hot.salt(F.spark_partition_id()))
+    salted = rows.withColumn("_salt", hot.salt(scatter(rows)))
     repeated = table.frame.withColumn("_salt", hot.every_salt())
     return join(salted, repeated, [*keys, "_salt"]).drop("_salt")

@@ -1,4 +1,4 @@
-"""Finding the keys that are too frequent for one task."""
+"""Finding the keys that are too frequent for one task, and spreading their rows."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -7,9 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import settings
+from assaylake.functions.text import named
 
 _SAMPLED_ROWS_PER_HOT_KEY = 30
 _HOTTEST_KEYS = 4096
+# Salts are hashed to tasks, so it takes several for each to load the tasks evenly.
+_SALTS_PER_TASK = 4
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A number that differs from row to row and, unlike a random one, is the same on a retry.
+
+    It hashes the row's ids and texts. The task number is mixed in to part exact copies as well.
+    """
+    exact = [named(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
+    return F.xxhash64(F.spark_partition_id(), *exact)
 
 
 class HotKeys:
@@ -22,6 +34,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._hash = F.xxhash64(F.lit(0), *keys)
+        self._salt_count = _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
 
     @cached_property
     def _hashes(self) -> list[int]:
@@ -41,12 +54,9 @@ class HotKeys:
 
     def salt(self, spread: Column) -> Column:
         """Each row's salt, taken from the number ``spread``; always 0 unless its key is hot."""
-        return F.pmod(spread, self._salt_count()).cast("int")
+        return F.when(self.matches, F.pmod(spread, self._salt_count).cast("int")).otherwise(0)
 
     def every_salt(self) -> Column:
         """Generator: repeats a row of the other side of a join for each salt of its key."""
-        return F.explode(F.sequence(F.lit(0), self._salt_count() - 1))
-
-    def _salt_count(self) -> Column:
-        tasks = settings.shuffle_partitions(self._rows.sparkSession)
-        return F.when(self.matches, tasks).otherwise(1)
+        last = F.when(self.matches, self._salt_count - 1).otherwise(0)
+        return F.explode(F.sequence(F.lit(0), last))

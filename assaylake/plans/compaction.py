@@ -1,34 +1,14 @@
 """Merging the small files that repeated loads leave behind."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.joins import lookup
-from assaylake.sources.scratch import scratch_scope, stage
 from assaylake.sources.versioned import VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
-
-
-def arrange_files(rows: DataFrame, group: Column, file_counts: DataFrame) -> DataFrame:
-    """Shuffle rows so that each group is written by its own tasks, evenly filled.
-
-    ``file_counts`` has one row per folder or load: its ``group`` and its number of ``files``.
-    """
-    end = F.sum("files").over(Window.orderBy("group"))
-    tasks = stage(
-        file_counts.select(
-            F.col("group").alias("_group"), F.col("files").alias("_files"), end.alias("_end")
-        )
-    )
-    task_count = tasks.frame.agg(F.max("_end")).first()[0] or 1
-    spread = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), F.col("_files"))
-    return (
-        lookup(rows.withColumn("_group", group), tasks, ["_group"], null_safe=True)
-        .withColumn("_task", (F.col("_end") - 1 - spread).cast("int"))
-        .repartitionById(task_count, "_task")
-        .drop("_group", "_files", "_end", "_task")
-    )
+_PARTITIONS_PER_STEP = 100
 
 
 def folder_sizes(table: VersionedTable) -> DataFrame:
@@ -40,15 +20,16 @@ def folder_sizes(table: VersionedTable) -> DataFrame:
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> set[str | None]:
     """Rewrite the partitions that have more files than their size calls for, and return them.
 
-    The new files replace the old in one step, so a stop loses and doubles nothing. The version
-    keeps its predecessor's label, because it holds the same loads.
+    Each task reads several files of one partition and writes one, so nothing is shuffled. New
+    files replace the old atomically, so a stop loses and doubles nothing. The table keeps its
+    label, because it still holds the same loads.
     """
-    with scratch_scope(table.spark):
-        needed = F.ceil(F.col("size_bytes") / target_bytes)
-        fragmented = folder_sizes(table).where(F.col("file_count") > needed)
-        plan = stage(fragmented.select(F.col("partition").alias("group"), needed.alias("files")))
-        partitions = {folder.group for folder in plan.frame.collect()}
-        if partitions:
-            rows = arrange_files(table.read(partitions), table.partition_value(), plan.frame)
-            table.publish(table.prepare(rows, table.current().label, replacing=partitions))
-    return partitions
+    needed = F.ceil(F.col("size_bytes") / target_bytes)
+    fragmented = folder_sizes(table).where(F.col("file_count") > needed)
+    plan = fragmented.select("partition", needed).collect()
+    for start in range(0, len(plan), _PARTITIONS_PER_STEP):
+        file_counts, base = dict(plan[start : start + _PARTITIONS_PER_STEP]), table.current()
+        merged = (table.read([name], base).coalesce(count) for name, count in file_counts.items())
+        rows = reduce(DataFrame.union, merged)
+        table.publish(table.prepare(rows, base.label, replacing=file_counts, base=base))
+    return {partition for partition, _ in plan}

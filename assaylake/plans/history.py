@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.cleaning import clean
 from assaylake.operators.ordered import OrderedGroups
-from assaylake.operators.skew import HotKeys
-from assaylake.plans.upsert import VERSION_ORDER, as_first_versions, latest_deliveries
+from assaylake.plans.upsert import VERSION_ORDER, as_first_versions
 
 TRACKED_COLUMNS = (
     "receiving_address",
@@ -20,15 +19,19 @@ TRACKED_COLUMNS = (
 def version_history(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Line up each transaction's latest delivery and its changes as numbered versions.
 
-    A change that leaves the tracked columns as they were, after cleaning, is not a version. The
-    delivered row has no ``valid_from``, and the current version no ``valid_to``.
+    A change that leaves the tracked columns as they were, after cleaning, is not a version; that
+    also disposes of copies. The delivered row has no ``valid_from``, and the current version no
+    ``valid_to``. All steps look along the same order, so the rows are shuffled and sorted once.
     """
-    columns = ["txn_id", *VERSION_ORDER, *TRACKED_COLUMNS]
-    delivered = clean(as_first_versions(latest_deliveries(raw))).select(columns)
-    entries = delivered.unionByName(clean(changes).select(columns).distinct())
-    oldest_first = [F.asc_nulls_first(column) for column in VERSION_ORDER]
+    order = [*VERSION_ORDER, "arrived_at"]
+    columns = ["txn_id", *order, *TRACKED_COLUMNS]
+    entries = clean(as_first_versions(raw).select(columns).union(changes.select(columns)))
+    following = F.col("following")
+    delivered_again = following.isNotNull() & following["change_id"].isNull()
     versions = (
-        OrderedGroups.of(entries, ["txn_id"], oldest_first, hot=HotKeys(changes, ["txn_id"]))
+        OrderedGroups.of(entries, ["txn_id"], [F.asc_nulls_first(column) for column in order])
+        .annotate(carry=["change_id"])
+        .where(~delivered_again)
         .annotate(carry=TRACKED_COLUMNS)
         .where(~F.col("previous").eqNullSafe(F.struct(*TRACKED_COLUMNS)))
         .annotate(carry=["changed_at"])

@@ -3,13 +3,18 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.times import literal_moment, month_of
 from assaylake.operators.cleaning import clean
+from assaylake.operators.joins import lookup
+from assaylake.operators.skew import scatter
+from assaylake.sources.scratch import scratch_scope, stage
 from assaylake.sources.versioned import Version, VersionedTable
 
+_ROWS_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class Period:
@@ -18,20 +23,45 @@ class Period:
     month: str
     first: datetime
     last: datetime
+    lowest_id: int
+    highest_id: int
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """The table's rows of this period, by a filter that reaches the Parquet scan."""
-        first, last = literal_moment(self.first), literal_moment(self.last)
-        return table.where(F.col("arrived_at").between(first, last))
+        """The rows of this period, from the table in which it was found.
+
+        Spark cannot skip Parquet data by a timestamp without zone, though its plans list the
+        filter as pushed. Ids roughly follow time, so their range does the skipping instead.
+        """
+        arrived = F.col("arrived_at").between(literal_moment(self.first), literal_moment(self.last))
+        txn_id = F.col("txn_id")
+        in_range = txn_id.between(self.lowest_id, self.highest_id) | txn_id.isNull()
+        return table.where(in_range & arrived)
 
 
 def arrival_periods(table: DataFrame) -> list[Period]:
     """One period for each month in which rows of the table arrived, oldest first."""
-    months = table.groupBy(month_of(F.col("arrived_at")))
-    spans = months.agg(F.min("arrived_at"), F.max("arrived_at")).collect()
+    bounds = (bound(column) for column in ("arrived_at", "txn_id") for bound in (F.min, F.max))
+    spans = table.groupBy(month_of(F.col("arrived_at"))).agg(*bounds).collect()
     return [Period(*span) for span in sorted(spans)]
 
 
+def store_as_loads(table: VersionedTable, rows: DataFrame, load: Column, label: str) -> None:
+    """Overwrite the table in one pass, giving each value of ``load`` files of its own.
+
+    That is the layout which running all those loads one after the other would leave.
+    """
+    rows = rows.withColumn("_load", load)
+    with scratch_scope(table.spark):
+        sizes = rows.groupBy("_load").agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("_files"))
+        loads = stage(sizes.withColumn("_end", F.sum("_files").over(Window.orderBy("_load"))))
+        file_count = loads.frame.agg(F.max("_end")).first()[0] or 1
+        file_no = F.col("_end") - 1 - F.pmod(scatter(rows), F.col("_files"))
+        numbered = lookup(rows, loads, ["_load"], null_safe=True)
+        arranged = numbered.withColumn("_file", file_no.cast("int"))
+        arranged = arranged.repartitionById(file_count, "_file").drop(*loads.frame.columns, "_file")
+        table.publish(table.prepare(arranged, label, replacing=None))
+
+
 class AppendedSilver:
     """Silver by transaction date, to which each load adds the rows that arrived since the last.
 

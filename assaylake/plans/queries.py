@@ -15,7 +15,7 @@ from assaylake.operators.cleaning import clean, with_local_time
 from assaylake.operators.joins import join_null_safe
 from assaylake.plans import compaction, dashboard, gold, quarantine, screening
 from assaylake.plans.history import version_history
-from assaylake.plans.loads import AppendedSilver
+from assaylake.plans.loads import AppendedSilver, store_as_loads
 from assaylake.plans.medallion import InputFormat, Run, RunResult, Severity, run_batch
 from assaylake.plans.reconciliation import reconcile
 from assaylake.plans.running_gold import (
@@ -54,7 +54,6 @@ BUSINESS_COLUMNS = (
     "data_transacao",
     "hora_transacao",
 )
-_ROWS_PER_LOAD_FILE = 250_000
 
 
 def medallion_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,13 +263,8 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver by month as weekly loads leave it, compact it, and describe each month."""
     rows = clean(read_raw(spark, data_dir))
     rows = rows.withColumn("txn_month", month_of(F.col("data_transacao")))
-    week = week_of(F.col("arrived_at"))
-    weekly_files = rows.groupBy(week.alias("group")).agg(
-        F.ceil(F.count("*") / _ROWS_PER_LOAD_FILE).alias("files")
-    )
     table = VersionedTable(spark, Lake.fresh(spark).silver, partition_by="txn_month")
-    loads = compaction.arrange_files(rows, week, weekly_files)
-    table.publish(table.prepare(loads, "weekly-loads", replacing=None))
+    store_as_loads(table, rows, week_of(F.col("arrived_at")), "weekly-loads")
 
     def file_counts(name: str) -> DataFrame:
         sizes = compaction.folder_sizes(table)

@@ -62,7 +62,8 @@ class CurrentSilver:
         version = self.table.require_current()
         settled, recent = self.table.parts(version)
         candidates = latest_versions(recent.unionByName(clean(changes), allowMissingColumns=True))
-        winners = _newer_than(settled, candidates.repartition(version.buckets, "txn_id"), "in_export")
+        in_buckets = candidates.repartition(version.buckets, "txn_id")
+        winners = _newer_than(settled, in_buckets, "in_export")
         rows = winners.withColumn("in_export", F.col("_stored.in_export").eqNullSafe(True))
         self.table.replace_recent(version, rows.drop("_stored"), label)
 

@@ -78,9 +78,10 @@ def split_by_field_count(deliveries: Deliveries) -> CheckedLines:
     lines = lines.withColumn("found_fields", field_count(F.col("line")))
     expected, found = F.col("expected_fields"), F.col("found_fields")
     problem = F.when(found < expected, "too_few").otherwise("too_many").alias("problem")
+    fits = found == expected
     return CheckedLines(
-        lines.where(found == expected).select("file_id", "line_no", "line"),
-        lines.where(found != expected).select("file_id", "line_no", expected, found, problem, "line"),
+        lines.where(fits).select("file_id", "line_no", "line"),
+        lines.where(~fits).select("file_id", "line_no", expected, found, problem, "line"),
     )
 
 

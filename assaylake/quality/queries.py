@@ -1,7 +1,6 @@
 """Quality queries over a data folder. Those that store tables do so in a fresh lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaylake.operators.cleaning import NUMBER_COLUMNS, clean
 from assaylake.quality import file_checks, monitoring, profiles, validation

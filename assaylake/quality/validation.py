@@ -36,7 +36,7 @@ def table_report(
 ) -> DataFrame:
     """One row per rule with its counts, verdict and commonest offending ``examples``.
 
-    Type rules judge ``schema``, by default the table's own. Any rule on an absent column fails.
+    Type rules look at ``schema``, by default the table's own. Any rule on an absent column fails.
     """
     types = _type_names(schema or rows.schema)
 
@@ -53,8 +53,8 @@ def delivery_report(
 ) -> DataFrame:
     """The same report on the text of CSV files, for all of them together or for each file.
 
-    Type rules judge the type inferred from all values. Taken together, the files pass a rule that
-    a column exists only if all have it; other rules see nulls where a file lacks the column.
+    Type rules look at the type inferred from all values. Taken together, the files pass a rule
+    that a column exists only if all have it; other rules see nulls where a file lacks the column.
     """
     parsed = deliveries.parse([rule.column for rule in rules])
 

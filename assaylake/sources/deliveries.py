@@ -122,7 +122,7 @@ class Deliveries:
         return Deliveries(self.lines, stage(kept))
 
     def header_names(self) -> DataFrame:
-        """Each ``column_name`` of any header, with the ``file_count`` and ``line_count`` under it."""
+        """Each ``column_name`` of any header, with its ``file_count`` and ``line_count``."""
         names = F.explode(F.array_distinct(F.array_compact("names"))).alias("column_name")
         return (
             self.headers.frame.select(names, "data_lines")

@@ -17,7 +17,7 @@ _READ_AS_TEXT = (*NUMBER_COLUMNS, "ip_prefix")
 
 
 class Export(NamedTuple):
-    """The raw rows, and the ``schema`` that type rules judge.
+    """The raw rows, and the ``schema`` that type rules look at.
 
     The two differ in the columns that cleaning converts: in ``rows`` those are the exact text.
     """

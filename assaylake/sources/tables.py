@@ -28,7 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table; a missing path raises ``MissingInputError`` at once."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(require_input(spark, path))

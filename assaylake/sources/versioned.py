@@ -152,12 +152,15 @@ class VersionedTable(VersionLog):
         """Arrange rows so that small partitions get one file and large ones many writers."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def prepare(self, rows: DataFrame, label: str, replacing: Partitions | None) -> Version:
+    def prepare(
+        self, rows: DataFrame, label: str, replacing: Partitions | None, base: Version | None = None
+    ) -> Version:
         """Write the files of the next version, unseen by readers until it is published.
 
-        The version keeps the current folders outside ``replacing``; None replaces them all.
+        It follows ``base`` (default: the newest version) and keeps that version's folders outside
+        ``replacing``; None replaces them all.
         """
-        current = self.current()
+        current = base or self.current()
         folder = self._new_folder()
         target = f"{self._data}/{folder}"
         if self.partition_by:

@@ -1,34 +1,36 @@
-"""Reading a landing folder as a stream, starting jobs on it, and replaying a stored table."""
+"""Reading a landing folder as a stream, and starting jobs on it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from assaylake.sources import files
 from assaylake.sources.deliveries import with_origin
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import new_folder, scratch_scope
+from assaylake.sources.scratch import scratch_scope
 
 StreamJob = Callable[[DataFrame, Lake], StreamingQuery]
 # Takes a batch and its label. After a stop, the last batch comes again under the same label.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# By default Spark silently skips a file that is dated a week before the newest one it has seen,
+# as a file that is moved into the folder after a delay would be.
+_OLDEST_FILE = "36500d"
+
 
 def read_feed(
     spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``landing``."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(landing)
+    return feed_reader(spark, files_per_batch).schema(schema).parquet(landing)
 
 
 def read_csv_feed(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the CSV files that appear anywhere under ``landing``."""
-    return with_origin(_reader(spark, files_per_batch).text(landing))
+    return with_origin(feed_reader(spark, files_per_batch).text(landing))
 
 
 def start(writer: DataStreamWriter, lake: Lake, job: str, every: str | None) -> StreamingQuery:
@@ -48,31 +50,7 @@ def each_batch(rows: DataFrame, handler: BatchHandler, mode: str = "append") ->
     return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
-def replay(
-    table: DataFrame,
-    job: StreamJob,
-    lake: Lake,
-    together: Sequence[str] = ("txn_id", "arrived_at"),
-    waves: int = 3,
-) -> None:
-    """Send a whole stored table through a streaming job, to backfill a lake or rehearse the job.
-
-    The rows land in several waves, in no order of time, with rows that are equal in ``together``
-    in the same wave. The job is stopped after each wave and restarted from its checkpoint.
-    """
-    spark, landing = table.sparkSession, lake.table("landing")
-    waiting = new_folder(spark, "waves")
-    wave = F.pmod(F.xxhash64(*together), waves)
-    table.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
-    if not files.list_names(spark, waiting.path):
-        # An empty table still makes one batch, so that the job creates its outputs.
-        table.write.parquet(f"{waiting.path}/wave=0")
-    for name in files.list_names(spark, waiting.path):
-        files.move(spark, f"{waiting.path}/{name}", f"{landing}/{name}")
-        job(read_feed(spark, landing, table.schema), lake).awaitTermination()
-    waiting.remove()
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def feed_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file under its folder once, however old the file is."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_OLDEST_FILE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

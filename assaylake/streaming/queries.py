@@ -1,7 +1,7 @@
 """The streaming jobs run on a data folder, each in a fresh lake.
 
-Every function replays a whole table through its job, in several batches with a restart between
-them, and returns what is stored at the end.
+Every function replays a whole table through its job, in several batches with a restart on
+the way, and returns what is stored at the end.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaylake.functions.numbers import decimal_comma
 from assaylake.plans.gold import read_gold
@@ -21,14 +22,15 @@ from assaylake.quality.suites import find_suite
 from assaylake.sources import tables
 from assaylake.sources.lake import Lake
 from assaylake.streaming import gold, silver, windows
-from assaylake.streaming.feeds import StreamJob, replay
+from assaylake.streaming.feeds import StreamJob
+from assaylake.streaming.replay import replay, replay_in_waves
 
 
 def stream_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take CSV files through validation, Silver and Gold as they land; return both Gold tables."""
     lake, lines = Lake.fresh(spark), tables.read_lines(spark, data_dir)
     job = partial(gold.run_medallion, suite=find_suite(tables.read_suites(spark, data_dir)))
-    replay(lines, job, lake, together=["file_id"])
+    replay_in_waves(lines, job, lake, together=["file_id"])
     stored = tables.read_table(spark, lake.silver)
     return read_gold(spark, lake).withColumn("silver_rows", tables.row_count(stored))
 
@@ -57,7 +59,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     current = CurrentSilver(spark, lake.silver)
     current.load(latest_deliveries(tables.read_raw(spark, data_dir)))
-    replay(tables.read_changes(spark, data_dir), silver.upsert, lake)
+    _replay_changes(spark, data_dir, silver.upsert, lake)
     return current.read().select("txn_id", "change_id", *BUSINESS_COLUMNS)
 
 
@@ -65,7 +67,7 @@ def stream_gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the change feed into Silver and both Gold tables batch by batch; return Gold."""
     lake = Lake.fresh(spark)
     CorrectedLake(spark, lake).load(tables.read_raw(spark, data_dir))
-    replay(tables.read_changes(spark, data_dir), gold.follow_corrections, lake)
+    _replay_changes(spark, data_dir, gold.follow_corrections, lake)
     return read_gold(spark, lake)
 
 
@@ -114,7 +116,14 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_raw(
     spark: SparkSession, data_dir: str, job: StreamJob, columns: Sequence[str] | None = None
 ) -> Lake:
-    """Replay every raw row. For a job that stores no rows, only the ``columns`` it reads land."""
-    lake, raw = Lake.fresh(spark), tables.read_raw(spark, data_dir)
-    replay(raw.select("txn_id", "arrived_at", *columns) if columns else raw, job, lake)
+    """Replay every raw row. A job that stores no rows is fed only the ``columns`` that it reads."""
+    lake, schema = Lake.fresh(spark), StructType.fromDDL(tables.RAW_SCHEMA)
+    if columns:
+        schema = StructType([schema[name] for name in ("txn_id", "arrived_at", *columns)])
+    replay(spark, tables.table_path(data_dir, "raw_transactions"), schema, job, lake)
     return lake
+
+
+def _replay_changes(spark: SparkSession, data_dir: str, job: StreamJob, lake: Lake) -> None:
+    path = tables.table_path(data_dir, "transaction_changes")
+    replay(spark, path, tables.CHANGE_SCHEMA, job, lake)

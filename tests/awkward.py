@@ -64,7 +64,10 @@ FILES = {
     ],
     9: ["Amount,FEE,file_id,a.b,`x`,region name,txn_id", "1,2,3,4,5,6,7", "1,,,4,5,x,8"],
     10: [GOOD_LINE, HEADER, OTHER_LINE, GOOD_LINE],
-    11: [HEADER, *[f"{n % 7},{NOON + n % 3},p,shop{n % 5},{n},sale,Asia,1.1,{n}" for n in range(90)]],
+    11: [
+        HEADER,
+        *[f"{n % 7},{NOON + n % 3},p,shop{n % 5},{n},sale,Asia,1.1,{n}" for n in range(90)],
+    ],
 }
 
 BASELINE = suite_text(
@@ -88,7 +91,9 @@ SUITES = {
     "empty": suite_text(),
     "no_list": '{"expectations": 5}',
     "unknown": suite_text(entry("expect_magic", "amount"), {}, None, 7),
-    "incomplete": suite_text(entry(RuleType.MATCHES, "amount"), {"expectation_type": RuleType.EXISTS}),
+    "incomplete": suite_text(
+        entry(RuleType.MATCHES, "amount"), {"expectation_type": RuleType.EXISTS}
+    ),
     "cut_off": BASELINE[:90],
     "trailing": BASELINE + " }",
     "a_list": "[]",
@@ -127,14 +132,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     chain = [*zip("uvwxyz", "vwxyzu", strict=True), ("t", "t"), ("", "s"), (None, "r"), ("q", None)]
     for txn_id, (payer, payee) in enumerate(chain, start=300):
         kind = "transfer" if 301 < txn_id < 306 else chance.choice(["scam", "phishing"])
-        raw.append(txn(txn_id, sending_address=payer, receiving_address=payee, transaction_type=kind))
+        ends = {"sending_address": payer, "receiving_address": payee}
+        raw.append(txn(txn_id, **ends, transaction_type=kind))
 
     changes = [change(0, ARRIVALS[0], 201)]
     for change_id in range(1, 150):
         txn_id = chance.choice([7, chance.randrange(120), chance.randrange(150, 170)])
         changed_at = ARRIVALS[0] + timedelta(days=chance.randrange(4))
         content = chance.choice([values(), values(), {"amount": "none"}, {"amount": "0.0"}])
-        record = change(change_id, changed_at, txn_id, **content, arrived_at=chance.choice(ARRIVALS))
+        arrived_at = chance.choice(ARRIVALS)
+        record = change(change_id, changed_at, txn_id, **content, arrived_at=arrived_at)
         changes += [record] * chance.choice([1, 1, 2])
 
     verdicts = [True, False, False, None]

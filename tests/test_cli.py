@@ -7,7 +7,16 @@ import pytest
 
 from assaylake import catalog, cli
 from assaylake.plans.dashboard import read_if_stored
-from tests.support import HEADER, change, change_table, csv_line, raw_table, rows_of, txn, write_files
+from tests.support import (
+    HEADER,
+    change,
+    change_table,
+    csv_line,
+    raw_table,
+    rows_of,
+    txn,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -27,7 +36,8 @@ def test_a_run_goes_on_without_its_suite_and_can_then_be_shown(command, tmp_path
     assert "CRITICAL" in caplog.text
     assert command("show") == 0
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("20,0000", "12,5000", "12.5000", "missing", "latest.html"))
+    for text in ("20,0000", "12,5000", "12.5000", "missing", "latest.html"):
+        assert text in shown
 
 
 @pytest.mark.parametrize(("region", "code"), [("Asia", 0), ("0", 3)])

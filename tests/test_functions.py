@@ -35,10 +35,9 @@ def test_unreadable_numbers_become_null(spark):
 def test_readable_numbers_are_rounded_half_away_from_zero(spark):
     chance = random.Random(1)
     texts = [" 1.5 ", "\t2\n", "1e3", ".5", "5.", "+5", "1.00005", "-1.00005", "9" * 34, "0" * 50]
-    texts += [
-        f"{chance.randint(-(10**12), 10**12)}.{chance.randrange(10**6):06}e{chance.randint(-15, 15)}"
-        for _ in range(300)
-    ]
+    for _ in range(300):
+        whole, fraction = chance.randint(-(10**12), 10**12), chance.randrange(10**6)
+        texts.append(f"{whole}.{fraction:06}e{chance.randint(-15, 15)}")
     expected = {item: EXACT.quantize(Decimal(item), Decimal("0.0001")) for item in texts}
     assert_maps(spark, numbers.clean_number, expected | {"1e-999999999": 0, "0e99": 0})
 
@@ -67,12 +66,14 @@ def test_mean_from_total_is_exact(spark):
         total = EXACT.scaleb(Decimal(chance.randint(-(10**digits), 10**digits)), -4)
         pairs.append((total, chance.randint(1, 10 ** chance.randint(1, 13))))
     table = literal_table(spark, pairs, f"total {numbers.NUMBER_TYPE}, n bigint")
-    for total, n, mean in table.select("*", numbers.mean_from_total(table.total, table.n)).collect():
+    means = table.select("*", numbers.mean_from_total(table.total, table.n))
+    for total, n, mean in means.collect():
         assert mean == EXACT.quantize(EXACT.divide(total, n), Decimal("1e-8"))
 
 
 def test_total_is_zero_without_values_and_null_on_overflow(spark):
-    rows = [("none", None), *[("huge", Decimal("9" * 34))] * 2, ("some", Decimal(2)), ("some", None)]
+    huge = ("huge", Decimal("9" * 34))
+    rows = [("none", None), huge, huge, ("some", Decimal(2)), ("some", None)]
     table = literal_table(spark, rows, f"kind string, value {numbers.NUMBER_TYPE}")
     totals = table.groupBy("kind").agg(numbers.total("value"))
     assert dict(totals.collect()) == {"none": 0, "huge": None, "some": 2}

@@ -45,8 +45,9 @@ def test_loads_add_each_arrival_once_across_a_stop(spark, lake):
 
 def test_merges_in_any_order_end_with_the_latest_versions(spark_as_if_huge, lake):
     spark, chance = spark_as_if_huge, random.Random(1)
-    moments = [EARLY, LATE]
-    changes = [change(n, chance.choice(moments), chance.randrange(9), memo=str(n)) for n in range(30)]
+    changes = [
+        change(n, chance.choice([EARLY, LATE]), chance.randrange(9), memo=str(n)) for n in range(30)
+    ]
     silver = CurrentSilver(spark, lake.silver)
     silver.load(raw_table(spark, *(txn(n) for n in range(5, 5000))))
     for number, batch in enumerate([changes[20:], changes[:10], changes[5:25]]):
@@ -137,7 +138,8 @@ def test_gold_follows_corrections_that_are_repeated_or_stopped_halfway(spark, la
 def test_a_replay_releases_once_even_if_it_stopped_halfway(spark, lake, monkeypatch):
     tables = GuardedSilver(spark, lake, standard_checks())
     tables.load(raw_table(spark, txn(1), *(txn(n, location_region="0") for n in (2, 3, 4))))
-    changes = change_table(spark, change(1, EARLY, 2, amount="7"), change(2, EARLY, 3, risk_score="?"))
+    repair, no_repair = change(1, EARLY, 2, amount="7"), change(2, EARLY, 3, risk_score="?")
+    changes = change_table(spark, repair, no_repair)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables.quarantine, "overwrite", stop)
         tables.replay(changes, "stopped")

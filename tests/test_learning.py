@@ -86,7 +86,7 @@ def test_the_latest_decided_verdict_counts_and_fraud_wins_a_tie(spark):
     ],
     ids=["score", "region", "fraud"],
 )
-def test_all_transactions_outside_training_get_a_value(spark, request, folder, query, trains, is_valid):
+def test_all_rows_outside_training_get_a_value(spark, request, folder, query, trains, is_valid):
     folder = request.getfixturevalue(folder)
     found = rows_of(query(spark, folder))
     assert [row[:1] for row in found] == delivered(folder, "txn_id", f"NOT ({trains})")
@@ -118,7 +118,7 @@ def test_every_row_gets_an_anomaly_score(spark, request, folder):
     assert all(score >= 0 for _, score in scores)
 
 
-def test_a_drafted_suite_can_be_run_and_fits_files_that_it_has_not_seen(spark, data_dir, suite_path):
+def test_a_drafted_suite_can_be_run_and_fits_unseen_files(spark, data_dir, suite_path):
     lines, is_held_out = read_lines(spark, data_dir), F.col("file_id") % 3 == 0
     drafted = suggestion.suggest_rules(Deliveries.of(lines.where(~is_held_out)))
     rules = tuple(proposal.rule for proposal in drafted)

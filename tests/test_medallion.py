@@ -11,7 +11,16 @@ from assaylake.plans import dashboard
 from assaylake.plans.gold import read_gold
 from assaylake.plans.medallion import Run, run_batch
 from assaylake.sources.tables import store
-from tests.support import HEADER, NOON, csv_line, parquet_files, raw_table, rows_of, txn, write_files
+from tests.support import (
+    HEADER,
+    NOON,
+    csv_line,
+    parquet_files,
+    raw_table,
+    rows_of,
+    txn,
+    write_files,
+)
 
 GOOD = [
     HEADER,
@@ -73,8 +82,11 @@ def test_a_strict_run_without_a_suite_leaves_the_tables_alone(spark, landing, la
 
 
 def test_an_export_without_ids_keeps_its_own_columns_and_types(spark, tmp_path, suite_path, lake):
-    header = "timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix,risk_score"
-    lines = [f"{header},logins", *(f"{NOON},a,{n},sale,Asia,172.10,{n}.5,{n}" for n in (1, 3, 2))]
+    lines = [
+        "timestamp,receiving_address,amount,transaction_type,location_region,ip_prefix,"
+        "risk_score,logins",
+        *(f"{NOON},a,{n},sale,Asia,172.10,{n}.5,{n}" for n in (1, 3, 2)),
+    ]
     export = write_files(tmp_path / "export", {"all.csv": lines})
     result = run_batch(spark, export, suite_path, lake.root, "fail", input_format="export")
     assert result.quality.success and not result.failed

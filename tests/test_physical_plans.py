@@ -59,9 +59,15 @@ def test_a_date_range_prunes_folders(silver):
     assert re.search(r"PartitionFilters: \[[^]]*>= 2023-11-20[^]]*<= 2023-11-26", plan)
 
 
-def test_a_load_reads_only_its_period(session, data_dir):
-    raw = read_raw(session, data_dir)
-    assert "GreaterThanOrEqual(arrived_at" in plan_of(arrival_periods(raw)[-1].rows_of(raw))
+def test_a_load_skips_the_stored_rows_of_other_periods(session, lake):
+    for month in (1, 2, 3):
+        rows = (txn(month * 100 + n, arrived_at=datetime(2024, month, 1)) for n in range(10))
+        raw_table(session, *rows).coalesce(1).write.parquet(lake.root, mode="append")
+    raw = session.read.parquet(lake.root)
+    february = arrival_periods(raw)[1].rows_of(raw)
+    assert len(february.collect()) == 10
+    scan = february._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10
 
 
 def test_a_suite_of_any_size_takes_one_scan(session, data_dir):
@@ -80,9 +86,9 @@ def test_csv_lines_become_silver_without_a_shuffle_and_are_split_once(session, d
 
 def test_anomaly_scoring_needs_no_shuffle(session, data_dir, capsys):
     rows = clean(read_raw(session, data_dir))
-    scored = anomalies.score_anomalies(rows, anomalies.learn_usual(rows))
+    scored = anomalies.score_anomalies(rows, anomalies.learn_usual(rows)).select("anomaly_score")
     assert " Exchange" not in plan_of(scored)
-    assert longest_generated_method(scored.select("anomaly_score"), capsys) < LONGEST_COMPILED_METHOD
+    assert longest_generated_method(scored, capsys) < LONGEST_COMPILED_METHOD
 
 
 def test_keyed_silver_is_read_without_a_shuffle_or_a_sort(session, lake):

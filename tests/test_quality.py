@@ -46,8 +46,9 @@ def test_reports_are_kept_by_run_and_shown_as_a_safe_page(spark, lake):
     regions = ["Asia", None, "0", "0", "<script>"]
     raw = raw_table(spark, *(txn(1, location_region=region) for region in regions))
     suite, names = Suite("regions", (REGION_RULE,)), [new_run_name(), "again"]
+    report = validation.table_report(raw, suite.rules)
     for name in names:
-        outcome = publish_report(validation.table_report(raw, suite.rules), suite, lake.quality, name)
+        outcome = publish_report(report, suite, lake.quality, name)
     history = spark.read.parquet(f"{lake.quality}/rules")
     figures = "unexpected_percent_total", "unexpected_percent_nonmissing", "examples"
     assert rows_of(history, *figures) == [(60.0, 75.0, ["0", "<script>"])] * 2
@@ -58,8 +59,8 @@ def test_reports_are_kept_by_run_and_shown_as_a_safe_page(spark, lake):
 
 
 def test_quick_verdicts_agree_with_the_full_report(spark, data_dir):
-    rules = list({rule for suite in parse_suites(read_suites(spark, data_dir)) for rule in suite.rules})
-    raw = read_raw(spark, data_dir)
+    raw, suites = read_raw(spark, data_dir), parse_suites(read_suites(spark, data_dir))
+    rules = list({rule for suite in suites for rule in suite.rules})
     report = rows_of(validation.table_report(raw, rules), "rule_no", "success")
     assert validation.rule_verdicts(raw, rules) == {rules[no - 1]: ok for no, ok in report}
 

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment. All files and rows are made up."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -11,14 +12,16 @@ from pyspark.errors import StreamingQueryException
 from assaylake.plans.gold import read_gold
 from assaylake.plans.upsert import CurrentSilver
 from assaylake.quality.suites import load_suite
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import read_table, store
 from assaylake.streaming import feeds, gold, silver, windows
+from assaylake.streaming.replay import replay
 from tests.support import (
     HEADER,
     NOON,
     change,
     change_table,
     csv_line,
+    parquet_files,
     raw_table,
     rows_of,
     txn,
@@ -34,7 +37,8 @@ def land_and_run(job, lake, rows):
 
 
 def run(job, lake, like):
-    job(feeds.read_feed(like.sparkSession, lake.table("landing"), like.schema), lake).awaitTermination()
+    feed = feeds.read_feed(like.sparkSession, lake.table("landing"), like.schema)
+    job(feed, lake).awaitTermination()
 
 
 def forget_last_commit(lake):
@@ -62,6 +66,25 @@ def test_a_stop_between_the_two_sinks_loses_and_doubles_nothing(spark, lake, mon
     assert held == [(2, "none", "risk_format")]
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, lake, tmp_path):
+    land_and_run(silver.ingest, lake, raw_table(spark, txn(1)))
+    delayed = store(raw_table(spark, txn(2)), str(tmp_path / "delayed"))
+    (file,) = parquet_files(tmp_path / "delayed")
+    os.utime(file, (NOON, NOON))
+    file.rename(Path(lake.table("landing"), file.name))
+    run(silver.ingest, lake, delayed)
+    assert rows_of(read_table(spark, lake.silver), "txn_id") == [(1,), (2,)]
+
+
+def test_a_table_of_several_files_is_replayed_without_a_copy(spark, lake, tmp_path):
+    path = str(tmp_path / "raw")
+    stored = store(raw_table(spark, *map(txn, range(40))).repartition(4, "txn_id"), path)
+    replay(spark, path, stored.schema, silver.ingest, lake)
+    assert rows_of(read_table(spark, lake.silver), "txn_id") == rows_of(stored, "txn_id")
+    assert len(list(Path(lake.root).glob("checkpoints/ingest/commits/[0-9]"))) == 3
+    assert not Path(lake.table("landing")).exists()
+
+
 def test_repeats_are_recognised_after_a_restart_and_in_a_repeated_batch(spark, lake):
     land_and_run(silver.deduplicate, lake, raw_table(spark, txn(1), txn(1), txn(9)))
     again = raw_table(spark, *(txn(1, arrived_at=WEEKS_LATER, memo=memo) for memo in (None, "")))
