@@ -1,5 +1,7 @@
 """From Raw to Silver, row by row. Cleaning drops no row and passes unknown columns through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,13 @@ def event_time() -> Column:
     return valid_epoch(F.col("timestamp"))
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Type the numbers, repair the prefix, and add the transaction's UTC date and time.
+def clean(raw: DataFrame, numbers: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
+    """Type the ``numbers``, repair the prefix, and add the transaction's UTC date and time.
 
     The new columns are ``data_transacao`` (date) and ``hora_transacao`` (``HH:mm:ss``). A step
     whose column is not in ``raw`` is left out, so a job may clean just the columns that it needs.
     """
-    cleaners = dict.fromkeys(NUMBER_COLUMNS, clean_number) | {"ip_prefix": repaired_prefix}
+    cleaners = dict.fromkeys(numbers, clean_number) | {"ip_prefix": repaired_prefix}
     cleaned = {name: step(F.col(name)) for name, step in cleaners.items() if name in raw.columns}
     if "timestamp" in raw.columns:
         epoch = event_time()

@@ -33,7 +33,9 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
-        self._hash = F.xxhash64(F.lit(0), *keys)
+        # Equal numbers of different types have different hashes, hence the cast.
+        typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        self._hash = F.xxhash64(F.lit(0), *typed)
         self._salt_count = _SALTS_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
 
     @cached_property

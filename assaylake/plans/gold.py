@@ -12,7 +12,7 @@ from assaylake.sources.tables import read_table, store_single_file
 TOP_SALES = 3
 SALE_COLUMNS = ("receiving_address", "txn_id", "amount", "data_transacao", "hora_transacao")
 # Sales in the same second are told apart by whichever of these columns Silver has, in turn.
-TIE_BREAKERS = ("txn_id", "arrived_at", "file_id", "line_no")
+TIE_BREAKERS = ("txn_id", "file_id", "line_no", "arrived_at")
 
 _RISK_SCHEMA = "rank_no int, location_region string, media_risk_score string"
 _TOP_SCHEMA = (

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 RawInput = Deliveries | Export
 
-# Names the run that completed a Silver folder. Overwriting the folder removes it with the rows.
+# Names the run that has stored this Silver folder but not yet Gold. It goes with the folder's rows.
 _RUN_MARKER = "_RUN"
 
 
@@ -75,7 +75,7 @@ class Run:
     """One run of the job. ``on_stored`` hears of each layer as soon as it is complete.
 
     Starting a stopped run again under the same ``name``, on the same input, keeps a Silver table
-    that it had finished, since that is nearly all of the work.
+    that it had finished, since that is nearly all of the work. A finished run starts afresh.
     """
 
     lake: Lake
@@ -111,6 +111,7 @@ class Run:
         gold.publish_risk(gold.mean_risk_by_region(silver), self.lake)
         self.on_stored(self.lake.risk_by_region)
         gold.publish_top_sales(gold.top_sales(gold.latest_sales(silver)), self.lake)
+        files.write_text(raw.sparkSession, f"{self.lake.silver}/{_RUN_MARKER}", "")
         self.on_stored(self.lake.top_sales)
         return silver
 

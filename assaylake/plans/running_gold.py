@@ -163,7 +163,7 @@ def apply_changes(
     def bring_gold_up_to_date() -> None:
         merged = silver.table.require_current().label
         for result in results:
-            if not result.table.is_at(merged):
+            if result.table.require_current().label != merged:
                 with scratch_scope(changes.sparkSession):
                     result.apply(silver.delta(merged), merged)
 

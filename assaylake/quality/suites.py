@@ -4,6 +4,7 @@ A suite looks like ``{"expectations": [{"expectation_type": ..., "kwargs": {"col
 """
 
 from itertools import groupby
+from pathlib import PurePosixPath
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -62,10 +63,12 @@ def find_suite(suites: DataFrame, name: str = DEFAULT_SUITE) -> Suite:
 
 
 def load_suite(spark: SparkSession, path: str, name: str = DEFAULT_SUITE) -> Suite:
-    """Load a suite from a ``.json`` file, or by name from a Parquet table of suites."""
+    """Load the suite in a ``.json`` file, or the one of that ``name`` from a Parquet table."""
+    is_file = path.lower().endswith(".json")
+    name = PurePosixPath(path).stem if is_file else name
     if not files.exists(spark, path):
         return Suite(name, problems=(f"nothing found at {path}",))
-    if path.endswith(".json"):
+    if is_file:
         suites = literal_table(spark, [(name, files.read_text(spark, path))], SUITE_SCHEMA)
     else:
         suites = read_table(spark, path, SUITE_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import parse_long
 from assaylake.functions.text import is_blank, null_if_empty, split_fields
 from assaylake.operators.joins import lookup
-from assaylake.sources.files import require_input
+from assaylake.sources.files import require_text
 from assaylake.sources.scratch import Staged, materialize, stage
 
 # The columns of the usual export, in its order.
@@ -43,7 +43,7 @@ ADDED_COLUMNS = ("file_id", "line_no", "data_transacao", "hora_transacao", "reas
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, folder or glob; ``file_id`` is each file's path."""
-    return number_lines(with_origin(spark.read.text(require_input(spark, path))))
+    return number_lines(with_origin(spark.read.text(require_text(spark, path))))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from assaylake.operators.cleaning import NUMBER_COLUMNS
-from assaylake.sources.files import require_input
+from assaylake.sources.files import require_text
 
 # Read as a double, the prefix 172.10 would become 172.1, and an amount could lose digits.
 _READ_AS_TEXT = (*NUMBER_COLUMNS, "ip_prefix")
@@ -34,7 +34,7 @@ def read_export(
     A file whose header names other columns fails the read instead of shifting its values.
     """
     options = {"header": True, "enforceSchema": False, **csv_options}
-    require_input(spark, path)
+    require_text(spark, path)
     if schema:
         types = StructType.fromDDL(schema)
     else:

@@ -35,6 +35,13 @@ def require_input(spark: SparkSession, path: str) -> str:
     return path
 
 
+def require_text(spark: SparkSession, path: str) -> str:
+    """Like ``require_input``, but an empty folder or file counts as missing too."""
+    if spark.read.text(require_input(spark, path)).isEmpty():
+        raise MissingInputError(f"Nothing to read at {path}")
+    return path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without markers and hidden files; empty if it is missing."""
     system, location = _resolve(spark, folder)

@@ -54,8 +54,11 @@ def local_session(warehouse: Path) -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny tables never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tiny tables never repay the JVM's optimising compiler or its concurrent collector.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        ),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -151,6 +154,11 @@ def csv_line(txn_id: int, **values) -> str:
     return ",".join(str(record[name]) for name in HEADER.split(","))
 
 
+def stop(*_arguments):
+    """Stands in for the step at which a job dies."""
+    raise InterruptedError
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

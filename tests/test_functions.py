@@ -137,3 +137,8 @@ def test_cleaning_keeps_other_columns_and_their_order(spark):
     silver = clean(raw)
     assert silver.columns == [*raw.columns, "data_transacao", "hora_transacao"]
     assert rows_of(silver, "ip_prefix", "`a.b`") == [("10.10.0", "kept")]
+
+
+def test_further_columns_can_be_cleaned_as_numbers(spark):
+    raw = raw_table(spark, txn(1)).withColumn("fee", F.lit("None"))
+    assert rows_of(clean(raw, numbers=["amount", "fee"]), "fee", "risk_score") == [(0, "20")]

@@ -18,15 +18,21 @@ from assaylake.plans.running_gold import CorrectedLake
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.quality.rules import standard_checks
 from assaylake.sources.versioned import VersionedTable
-from tests.support import DAY, NOON, change, change_table, parquet_files, raw_table, rows_of, txn
+from tests.support import (
+    DAY,
+    NOON,
+    change,
+    change_table,
+    parquet_files,
+    raw_table,
+    rows_of,
+    stop,
+    txn,
+)
 
 EARLY, LATE = datetime(2023, 12, 1), datetime(2023, 12, 2)
 
 
-def stop(*_arguments):
-    raise InterruptedError
-
-
 def test_loads_add_each_arrival_once_across_a_stop(spark, lake):
     first = [txn(1), txn(1), txn(2, arrived_at=EARLY)]
     raw, silver = raw_table(spark, *first), AppendedSilver(spark, lake.silver)

@@ -10,6 +10,7 @@ import pytest
 from assaylake.plans import dashboard
 from assaylake.plans.gold import read_gold
 from assaylake.plans.medallion import Run, run_batch
+from assaylake.sources.files import MissingInputError
 from assaylake.sources.tables import store
 from tests.support import (
     HEADER,
@@ -18,6 +19,7 @@ from tests.support import (
     parquet_files,
     raw_table,
     rows_of,
+    stop,
     txn,
     write_files,
 )
@@ -102,9 +104,6 @@ def test_severity_fail_refuses_an_export_whole(spark, landing, suite_path, lake)
 
 
 def test_a_restart_keeps_finished_silver_and_replaces_half_written_tables(spark, lake):
-    def stop(_path):
-        raise InterruptedError
-
     def leave_debris(table):
         Path(table).mkdir(parents=True)
         Path(table, "part-0.parquet").write_text("cut off")
@@ -120,9 +119,24 @@ def test_a_restart_keeps_finished_silver_and_replaces_half_written_tables(spark,
     assert parquet_files(lake.silver) == finished
     assert gold_values(spark, lake) == [("Europe", "20,0000"), ("shop", "10,0000")]
 
+    corrected = raw_table(spark, txn(2))
+    assert rows_of(Run(lake, "monday").build_layers(corrected), "txn_id") == [(2,)]
+
+
+def test_another_run_does_not_take_over_the_silver_of_a_stopped_one(spark, lake):
+    with pytest.raises(InterruptedError):
+        Run(lake, "monday", on_stored=stop).build_layers(raw_table(spark, txn(1)))
     assert rows_of(Run(lake, "tuesday").build_layers(raw_table(spark, txn(2))), "txn_id") == [(2,)]
 
 
+@pytest.mark.parametrize("input_format", ["csv", "export"])
+def test_an_empty_landing_folder_is_missing_input(spark, tmp_path, suite_path, lake, input_format):
+    empty = write_files(tmp_path / "empty", {})
+    with pytest.raises(MissingInputError):
+        run_batch(spark, empty, suite_path, lake.root, input_format=input_format)
+    assert not Path(lake.root).exists()
+
+
 def test_one_unreadable_layer_does_not_hide_the_others(spark, lake, caplog):
     store(raw_table(spark, txn(1)), lake.silver)
     store(raw_table(spark), lake.top_sales)

@@ -14,7 +14,7 @@ from assaylake.operators.intervals import top_as_of_each_date
 from assaylake.operators.joins import lookup
 from assaylake.operators.ordered import OrderedGroups
 from assaylake.operators.quantiles import exact_quantiles
-from assaylake.operators.skew import HotKeys
+from assaylake.operators.skew import HotKeys, scatter
 from assaylake.sources.scratch import stage
 from assaylake.sources.tables import literal_table
 from tests.support import in_order, plan_of, rows_of
@@ -50,6 +50,14 @@ def test_lookup_broadcasts_only_within_the_limit(spark, spark_as_if_huge):
     assert "Broadcast" not in beyond and "_salt" in beyond
 
 
+def test_a_hot_key_from_one_task_is_spread_and_meets_a_key_of_another_type(spark_as_if_huge):
+    rows = spark_as_if_huge.range(0, 4000, 1, 1).withColumn("key", (F.col("id") % 2).cast("int"))
+    table = stage(spark_as_if_huge.range(2).toDF("key"))
+    with_salt = rows.select(HotKeys(rows, ["key"]).salt(scatter(rows)).alias("salt"))
+    assert max(size for _, size in with_salt.groupBy("salt").count().collect()) < 4000 / 8
+    assert lookup(rows, table, ["key"]).count() == 4000
+
+
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 != 0, F.col("id")).alias("key"))
     assert rows_of(rows.where(HotKeys(rows, ["key"]).matches).distinct()) == [(None,)]
