@@ -106,3 +106,32 @@ def resent_files(lines: DataFrame) -> DataFrame:
         "original_file_id",
         (F.col("original_file_id") != F.col("file_id")).alias("is_resent"),
     )
+
+
+def overlapping_files(deliveries: Deliveries) -> DataFrame:
+    """Per file, how many data lines an earlier file had delivered, and which file brought most.
+
+    This catches what ``resent_files`` cannot: a file that comes again shortened, extended or
+    merged with others. Each line is credited to the first file that held it, so files are never
+    compared in pairs, and only digests are shuffled.
+    """
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    data = deliveries.with_header().where("is_data")
+    counts = materialize(data.groupBy(digest, "file_id").count())
+    first_file = F.min("file_id").alias("source_file_id")
+    spread = counts.groupBy("digest").agg(first_file, F.count("*").alias("files"))
+    shared = stage(spread.where(F.col("files") > 1).drop("files"))
+    source, lines = F.col("source_file_id"), F.col("source_lines")
+    per_source = (
+        lookup(counts, shared, ["digest"])
+        .where(source != F.col("file_id"))
+        .groupBy("file_id", source)
+        .agg(F.sum("count").alias("source_lines"))
+    )
+    per_file = per_source.groupBy("file_id").agg(
+        F.sum(lines).alias("known_lines"),
+        F.min_by(source, F.struct(-lines, source)).alias("source_file_id"),
+        F.max(lines).alias("source_lines"),
+    )
+    files = deliveries.headers.frame.select("file_id", "data_lines")
+    return files.join(per_file, "file_id", "left").fillna(0, ["known_lines", "source_lines"])

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.cleaning import NUMBER_COLUMNS, clean
+from assaylake.plans.loads import arrival_periods
 from assaylake.quality import file_checks, monitoring, profiles, validation
-from assaylake.quality.reports import new_run_name, publish_report, run_path
+from assaylake.quality.reports import new_run_name, publish_report, report_trend, run_path
 from assaylake.quality.rules import standard_checks
 from assaylake.quality.suites import find_suite, parse_suites, rule_catalog
 from assaylake.sources.deliveries import Deliveries
@@ -20,6 +21,16 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.report.drop("examples")
 
 
+def quality_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate each month's arrivals as a run, and compare each stored report with the last."""
+    raw, folder = read_raw(spark, data_dir), Lake.fresh(spark).quality
+    suite = find_suite(read_suites(spark, data_dir))
+    for period in arrival_periods(raw):
+        report = validation.table_report(period.rows_of(raw), suite.rules)
+        publish_report(report, suite, folder, period.month)
+    return report_trend(spark, folder)
+
+
 def suite_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rules of all suites, marking those that cannot be run."""
     return rule_catalog(read_suites(spark, data_dir))
@@ -136,3 +147,8 @@ def csv_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that repeat an earlier delivery."""
     return file_checks.resent_files(read_lines(spark, data_dir))
+
+
+def csv_overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each file had been delivered before, to catch partial resends."""
+    return file_checks.overlapping_files(Deliveries.of(read_lines(spark, data_dir)))

@@ -6,16 +6,21 @@ from datetime import UTC, datetime
 from html import escape
 from string import Template
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from assaylake.quality.rules import Suite
 from assaylake.sources import files
-from assaylake.sources.tables import store_single_file
+from assaylake.sources.tables import literal_table, read_table, store_single_file
 
 LATEST_PAGE = "latest.html"
 
 log = logging.getLogger(__name__)
 
+_HISTORY_SCHEMA = (
+    "rule_no int, expectation_type string, column_name string, unexpected_count bigint, "
+    "unexpected_percent_total double, success boolean, run_name string"
+)
 _HEADINGS = {
     "rule_no": "No.",
     "success": "Verdict",
@@ -102,6 +107,27 @@ def publish_report(report: DataFrame, suite: Suite, folder: str, run_name: str)
     return QualityOutcome(run_name, not faults, stored, page)
 
 
+def report_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored rule result beside that of the run before, in the order of the runs' names.
+
+    ``percent_change`` is in percentage points. A rule that has moved in its suite, or has changed
+    its type or column, starts a history of its own.
+    """
+    path = f"{folder}/rules"
+    if files.exists(spark, path):
+        history = read_table(spark, path, _HISTORY_SCHEMA)
+    else:
+        history = literal_table(spark, [], _HISTORY_SCHEMA)
+    runs = Window.partitionBy("rule_no", "expectation_type", "column_name").orderBy("run_name")
+    share, success = F.col("unexpected_percent_total"), F.col("success")
+    return history.select(
+        "run_name",
+        *history.drop("run_name").columns,
+        (share - F.lag(share).over(runs)).alias("percent_change"),
+        (~success & F.lag(success, default=False).over(runs)).alias("newly_failed"),
+    )
+
+
 def _render(findings: list[dict], suite: Suite, run_name: str, success: bool) -> str:
     def table_row(finding: dict) -> str:
         cells = "".join(f"<td>{_cell(finding.get(column))}</td>" for column in _HEADINGS)

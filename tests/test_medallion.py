@@ -137,6 +137,14 @@ def test_an_empty_landing_folder_is_missing_input(spark, tmp_path, suite_path, l
     assert not Path(lake.root).exists()
 
 
+def test_regions_without_a_mean_rank_last_and_stop_nothing(spark, lake):
+    scores = [("Asia", "9" * 34), ("Asia", "9" * 34), ("Africa", "1e30"), (None, "?"), ("Z", "-1")]
+    rows = (txn(1, location_region=region, risk_score=score) for region, score in scores)
+    Run(lake).build_layers(raw_table(spark, *rows))
+    ranked = [("Z", "-1,0000"), ("Africa", None), ("Asia", None), (None, None)]
+    assert gold_values(spark, lake)[:4] == ranked
+
+
 def test_one_unreadable_layer_does_not_hide_the_others(spark, lake, caplog):
     store(raw_table(spark, txn(1)), lake.silver)
     store(raw_table(spark), lake.top_sales)

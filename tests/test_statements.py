@@ -16,6 +16,7 @@ SIZE_DEPENDENT = [
     "csv_inferred_schema",
     "csv_malformed_lines",
     "csv_resent_files",
+    "csv_overlapping_files",
     "silver_upsert",
     "silver_partition_backfill",
     "silver_version_history",
