@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.functions.numbers import is_none_word
 from assaylake.functions.text import TYPE_NAMES, shape_of, type_width
 from assaylake.operators.ranking import largest_first, top_per_key
 from assaylake.quality.rules import Rule, RuleType
@@ -25,6 +26,7 @@ _ROWS_PER_VALUE = 5
 # A pattern is made of up to this many shapes, each with at least this share of the rows.
 _MOST_SHAPES = 3
 _RAREST_SHAPE = 0.02
+_LONG_WIDTH = TYPE_NAMES.index("LongType") + 1
 
 
 class Suggestion(NamedTuple):
@@ -45,8 +47,10 @@ def suggest_rules(deliveries: Deliveries, min_support: float = 0.9) -> list[Sugg
     with scratch_scope(spark):
         values = materialize(_value_counts(deliveries, [column.column_name for column in columns]))
         fitting = dict(_rows_fitting_each_type(values).collect())
-        common_values = _commonest(values, ["value", "shape"], _LARGEST_VALUE_SET)
-        common_shapes = _commonest(values, ["shape"], _MOST_SHAPES)
+        # However common the source's placeholder is, no rule should come to allow it.
+        genuine = values.where(~is_none_word(F.col("value")))
+        common_values = _commonest(genuine, ["value", "shape"], _LARGEST_VALUE_SET)
+        common_shapes = _commonest(genuine, ["shape"], _MOST_SHAPES)
 
     suggestions = []
     for name, file_count, line_count in columns:
@@ -55,7 +59,7 @@ def suggest_rules(deliveries: Deliveries, min_support: float = 0.9) -> list[Sugg
             continue
         if fitting[name][-1] >= min_support * line_count:
             suggestions.append(_suggest(RuleType.NOT_NULL, name, (), fitting[name][-1], line_count))
-        evidence = fitting[name], common_values[name], common_shapes[name]
+        evidence = fitting[name], common_values.get(name, []), common_shapes.get(name, [])
         suggestions.extend(_value_rules(name, *evidence, min_support))
     return suggestions
 
@@ -100,11 +104,14 @@ def _value_rules(
 ) -> Iterator[Suggestion]:
     filled = fitting[-1]
     enough = min_support * filled
-    width = next(width for width, rows in enumerate(fitting, start=1) if rows >= enough)
-    types = TYPE_NAMES[:width] if width < len(TYPE_NAMES) else TYPE_NAMES[-1:]
-    yield _suggest(RuleType.HAS_TYPE, column, types, fitting[width - 1], filled)
-
-    usual = {row.shape: row.rows for row in shapes if row.rows >= _RAREST_SHAPE * filled}
+    shapes = [row for row in shapes if row.rows >= _RAREST_SHAPE * filled]
+    # The type has to hold every usual shape, and whole numbers must have room to grow.
+    width = max((max(row.width, _LONG_WIDTH) for row in shapes), default=len(TYPE_NAMES))
+    if fitting[width - 1] >= enough:
+        types = TYPE_NAMES[:width] if width < len(TYPE_NAMES) else TYPE_NAMES[-1:]
+        yield _suggest(RuleType.HAS_TYPE, column, types, fitting[width - 1], filled)
+
+    usual = {row.shape: row.rows for row in shapes}
     # A placeholder such as '0' among names can be frequent, but it does not have their shape.
     least_rows = max(_ROWS_PER_VALUE, _RAREST_ALLOWED_VALUE * filled)
     allowed = {v.value: v.rows for v in values if v.rows >= least_rows and v.shape in usual}
@@ -116,7 +123,7 @@ def _value_rules(
 
 
 def _value_counts(deliveries: Deliveries, columns: Sequence[str]) -> DataFrame:
-    """Each non-null ``value`` of these columns, with its number of ``rows`` and its ``shape``."""
+    """Each non-null ``value`` of these columns, with its ``shape``, type ``width`` and ``rows``."""
     parsed = deliveries.parse(columns)
     cells = F.posexplode(F.array(*parsed.value.values())).alias("place", "value")
     counts = parsed.rows.select(cells).dropna().groupBy("place", "value").count()
@@ -124,6 +131,7 @@ def _value_counts(deliveries: Deliveries, columns: Sequence[str]) -> DataFrame:
         F.get(F.lit(list(columns)), "place").alias("column_name"),
         "value",
         _shape_regex(F.col("value")).alias("shape"),
+        type_width(F.col("value")).alias("width"),
         F.col("count").alias("rows"),
     )
 
@@ -134,13 +142,13 @@ def _rows_fitting_each_type(values: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("width") <= width, F.col("rows")).otherwise(0))
         for width in range(1, len(TYPE_NAMES) + 1)
     )
-    widths = values.withColumn("width", type_width(F.col("value")))
-    return widths.groupBy("column_name").agg(F.array(*fitting))
+    return values.groupBy("column_name").agg(F.array(*fitting))
 
 
 def _commonest(values: DataFrame, keys: list[str], n: int) -> dict[str, list[Row]]:
     """Per column, the ``n`` commonest combinations of ``keys``."""
-    counts = values.groupBy("column_name", *keys).agg(F.sum("rows").alias("rows"))
+    figures = F.sum("rows").alias("rows"), F.max("width").alias("width")
+    counts = values.groupBy("column_name", *keys).agg(*figures)
     leaders = top_per_key(counts, ["column_name"], largest_first("rows", keys[0]), n)
     commonest: dict[str, list[Row]] = {}
     for row in sorted(leaders.collect(), key=lambda row: row.rank_no):

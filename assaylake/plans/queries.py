@@ -226,9 +226,11 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per transaction, merge all changes in, and return the merged table."""
     silver = CurrentSilver(spark, Lake.fresh(spark).silver)
     silver.load(latest_deliveries(read_raw(spark, data_dir)))
+    loaded = silver.table.require_current()
     silver.merge(read_changes(spark, data_dir), new_run_name())
     silver.table.consolidate()
-    return silver.read().select("txn_id", "change_id", *BUSINESS_COLUMNS, "merge_action")
+    merged = silver.with_actions(loaded)
+    return merged.select("txn_id", "change_id", *BUSINESS_COLUMNS, "merge_action")
 
 
 def silver_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

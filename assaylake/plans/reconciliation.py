@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.numbers import clean_number, total
+from assaylake.functions.numbers import clean_number, total, total_of_totals
 from assaylake.plans.upsert import latest_deliveries
 from assaylake.quality.monitoring import arrival_date
 from assaylake.sources.tables import store_single_file
@@ -33,14 +33,17 @@ def daily_balance(raw: DataFrame, quarantine: DataFrame, silver: DataFrame) -> D
         "silver": (silver, F.col("amount")),
     }
     entries = (
-        rows.select(F.lit(place).alias("place"), arrival_date(), amount.alias("amount"))
+        rows.groupBy(arrival_date())
+        .agg(F.count("*").alias("rows"), total(amount).alias("amount"))
+        .withColumn("place", F.lit(place))
         for place, (rows, amount) in sources.items()
     )
-    figures = []
-    for place in sources:
-        here = F.col("place") == place
-        figures.append(F.count_if(here).alias(f"{place}_rows"))
-        figures.append(total(F.when(here, F.col("amount"))).alias(f"{place}_amount"))
+
+    def figure(place: str, measure: str) -> Column:
+        own = F.when(F.col("place") == place, F.col(measure)).otherwise(0)
+        return total_of_totals(own).alias(f"{place}_{measure}")
+
+    figures = [figure(place, measure) for place in sources for measure in _MEASURES]
     dropped = {
         f"dropped_{measure}": F.try_subtract(f"raw_{measure}", f"latest_{measure}")
         for measure in _MEASURES

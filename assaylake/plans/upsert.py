@@ -15,7 +15,7 @@ from assaylake.operators.joins import broadcast_if_small, fits_broadcast
 from assaylake.operators.ranking import latest_per_key
 from assaylake.sources.keyed import KeyedTable
 from assaylake.sources.scratch import scratch_scope, stage
-from assaylake.sources.versioned import VersionedTable
+from assaylake.sources.versioned import Version, VersionedTable
 
 # The order of a transaction's versions. A delivered row has nulls here and thus comes first.
 VERSION_ORDER = ("changed_at", "change_id")
@@ -54,27 +54,32 @@ class CurrentSilver:
 
     def load(self, delivered: DataFrame, label: str = "base") -> None:
         """Start the table from raw rows, of which there must be one per transaction."""
-        rows = clean(as_first_versions(delivered)).withColumn("in_export", F.lit(True))
-        self.table.overwrite(rows, label)
+        self.table.overwrite(clean(as_first_versions(delivered)), label)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge raw change records in one atomic step. Merging them again changes no row."""
         version = self.table.require_current()
         settled, recent = self.table.parts(version)
         candidates = latest_versions(recent.unionByName(clean(changes), allowMissingColumns=True))
-        in_buckets = candidates.repartition(version.buckets, "txn_id")
-        winners = _newer_than(settled, in_buckets, "in_export")
-        rows = winners.withColumn("in_export", F.col("_stored.in_export").eqNullSafe(True))
-        self.table.replace_recent(version, rows.drop("_stored"), label)
+        # Only an earlier change can beat a change, so data without any is skipped unread.
+        rivals = settled.where(F.col("change_id").isNotNull())
+        winners = _newer_than(rivals, candidates.repartition(version.buckets, "txn_id"))
+        self.table.replace_recent(version, winners.drop("_stored"), label)
 
     def read(self) -> DataFrame:
-        """The current rows; ``merge_action`` is 'kept', 'updated' or 'inserted'."""
-        action = (
-            F.when(F.col("change_id").isNull(), "kept")
-            .when(F.col("in_export"), "updated")
-            .otherwise("inserted")
-        )
-        return self.table.read().withColumn("merge_action", action).drop("in_export")
+        """The current rows. ``change_id`` and ``changed_at`` are null for those never changed."""
+        return self.table.read()
+
+    def with_actions(self, loaded: Version) -> DataFrame:
+        """The current rows with a ``merge_action``: 'kept', 'updated' or 'inserted'.
+
+        ``loaded`` is the version that ``load`` published, against which the rows are compared.
+        """
+        rows, unchanged = self.read(), F.col("change_id").isNull()
+        known = self.table.read(loaded).select("txn_id", F.lit("updated").alias("merge_action"))
+        changed = rows.where(~unchanged).join(known, "txn_id", "left")
+        kept = rows.where(unchanged).withColumn("merge_action", F.lit("kept"))
+        return kept.unionByName(changed.fillna({"merge_action": "inserted"}))
 
     def delta(self, label: str) -> Delta:
         """What the merge with this label did. It is read from the stored versions on both sides.

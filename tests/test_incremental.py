@@ -56,6 +56,7 @@ def test_merges_in_any_order_end_with_the_latest_versions(spark_as_if_huge, lake
     ]
     silver = CurrentSilver(spark, lake.silver)
     silver.load(raw_table(spark, *(txn(n) for n in range(5, 5000))))
+    loaded = silver.table.current()
     for number, batch in enumerate([changes[20:], changes[:10], changes[5:25]]):
         silver.merge(change_table(spark, *batch), str(number))
         if number == 1:
@@ -64,20 +65,23 @@ def test_merges_in_any_order_end_with_the_latest_versions(spark_as_if_huge, lake
     expected = {n: (None, "kept") for n in range(5, 5000)}
     for row in sorted(changes, key=lambda row: (row["changed_at"], row["change_id"])):
         expected[row["txn_id"]] = row["memo"], "inserted" if row["txn_id"] < 5 else "updated"
-    found = rows_of(dashboard.read_if_stored(spark, lake.silver), "txn_id", "memo", "merge_action")
+    found = rows_of(silver.with_actions(loaded), "txn_id", "memo", "merge_action")
     assert found == sorted((n, *state) for n, state in expected.items())
+    shown = dashboard.read_if_stored(spark, lake.silver)
+    assert rows_of(shown, "txn_id", "memo") == [row[:2] for row in found]
     assert not spark.catalog.listTables(pattern="assaylake*")
 
 
 def test_only_a_large_merge_rewrites_the_bulk(spark, lake):
     silver = CurrentSilver(spark, lake.silver)
     silver.load(raw_table(spark, *(txn(n) for n in range(5000))))
-    (bulk,) = silver.table.current().folders
+    loaded = silver.table.current()
+    (bulk,) = loaded.folders
     silver.merge(change_table(spark, change(1, EARLY, 1)).withColumn("fee", F.lit("2")), "small")
     assert silver.table.current().folders[0] == bulk
     silver.merge(change_table(spark, *(change(n, LATE, n) for n in range(2, 4000))), "large")
     assert bulk not in silver.table.current().folders
-    counts = rows_of(silver.read().groupBy("merge_action", "fee").count())
+    counts = rows_of(silver.with_actions(loaded).groupBy("merge_action", "fee").count())
     assert counts == [("kept", None, 1001), ("updated", "2", 1), ("updated", None, 3998)]
 
 
@@ -87,7 +91,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, lake):
     poisoned = change_table(spark, change(1, EARLY, 1)).withColumn("memo", F.raise_error("lost"))
     with pytest.raises(PySparkException):
         silver.merge(poisoned, "failed")
-    assert rows_of(silver.read(), "txn_id", "merge_action") == [(1, "kept")]
+    assert rows_of(silver.read(), "txn_id", "change_id") == [(1, None)]
 
 
 def test_a_backfill_rewrites_only_touched_dates_and_clears_emptied_ones(either_spark, lake):

@@ -16,7 +16,7 @@ from assaylake.quality.validation import delivery_report
 from assaylake.sources.deliveries import Deliveries
 from assaylake.sources.tables import literal_table, read_lines, read_raw, read_reviews
 from assaylake.statements import statement
-from tests.support import SCHEMAS, raw_table, rows_of, run_sql, txn
+from tests.support import SCHEMAS, line_table, raw_table, rows_of, run_sql, txn
 
 DELIVERED = f"(FROM ({statement('transaction_versions')}) WHERE change_id IS NULL)"
 IS_PAST = f"arrived_at < '{TRAINING_CUTOFF}'"
@@ -131,5 +131,14 @@ def test_a_drafted_suite_can_be_run_and_fits_unseen_files(spark, data_dir, suite
     assert 0 < report.agg(F.max("unexpected_percent_nonmissing")).first()[0] < 10
 
 
+def test_drafted_types_agree_with_the_patterns_and_allow_no_placeholder(spark):
+    lines = [f'{n},none,"10,{n}"' if n < 5 else f"{n},{n}.5,10.{n}" for n in range(99)]
+    deliveries = Deliveries.of(line_table(spark, {1: ["id,score,prefix", *lines]}))
+    rules = [proposal.rule for proposal in suggestion.suggest_rules(deliveries)]
+    widest = {rule.column: rule.arguments[-1] for rule in rules if rule.type is RuleType.HAS_TYPE}
+    assert widest == {"id": "LongType", "score": "DoubleType", "prefix": "StringType"}
+    assert Rule(RuleType.MATCHES, "score", (r"^([0-9]+\.[0-9]+)$",)) in rules
+
+
 def test_no_deliveries_give_an_empty_draft(spark, empty_dir):
     assert queries.suite_suggestion(spark, empty_dir).isEmpty()
