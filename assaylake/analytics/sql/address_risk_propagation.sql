@@ -13,13 +13,18 @@ addresses AS (
             (SELECT avg(risk_score::DOUBLE) FROM silver),
             0
         ) AS own_risk
-    FROM (SELECT DISTINCT unnest([sending_address, receiving_address]) AS address FROM silver) AS seen
+    FROM (
+        SELECT DISTINCT unnest([sending_address, receiving_address]) AS address FROM silver
+    ) AS seen
     WHERE address IS NOT NULL
 ),
 spread AS (
     SELECT 0 AS step, address, own_risk AS network_risk FROM addresses
     UNION ALL
-    SELECT earlier.step + 1, earlier.address, coalesce((own_risk + avg(paying.network_risk)) / 2, own_risk)
+    SELECT
+        earlier.step + 1,
+        earlier.address,
+        coalesce((own_risk + avg(paying.network_risk)) / 2, own_risk)
     FROM spread AS earlier
     JOIN addresses USING (address)
     LEFT JOIN payments USING (address)

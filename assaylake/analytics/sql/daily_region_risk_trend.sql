@@ -1,6 +1,9 @@
 WITH dated AS (FROM ${cleaned_transactions} WHERE epoch IS NOT NULL),
 weeks AS (
-    SELECT location_region AS region, data_transacao + days_later::INT AS last_day, ${exact_mean_risk} AS mean_risk_7d
+    SELECT
+        location_region AS region,
+        data_transacao + days_later::INT AS last_day,
+        ${exact_mean_risk} AS mean_risk_7d
     FROM (SELECT *, unnest(range(7)) AS days_later FROM dated)
     GROUP BY ALL
 )

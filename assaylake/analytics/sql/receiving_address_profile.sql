@@ -10,7 +10,9 @@ SELECT
     max(data_transacao) AS last_date,
     first(location_region ORDER BY region_rows DESC, location_region) AS main_region
 FROM (
-    SELECT *, count(location_region) OVER (PARTITION BY receiving_address, location_region) AS region_rows
+    SELECT
+        *,
+        count(location_region) OVER (PARTITION BY receiving_address, location_region) AS region_rows
     FROM ${cleaned_transactions}
 )
 GROUP BY ALL

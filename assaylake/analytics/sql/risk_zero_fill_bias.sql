@@ -20,7 +20,11 @@ regions AS (
 SELECT
     regions.*,
     mean_reported,
-    row_number() OVER (ORDER BY mean_with_fill DESC NULLS LAST, location_region NULLS LAST)::INT AS rank_with_fill,
-    row_number() OVER (ORDER BY mean_reported DESC NULLS LAST, location_region NULLS LAST)::INT AS rank_reported
+    row_number() OVER (
+        ORDER BY mean_with_fill DESC NULLS LAST, location_region NULLS LAST
+    )::INT AS rank_with_fill,
+    row_number() OVER (
+        ORDER BY mean_reported DESC NULLS LAST, location_region NULLS LAST
+    )::INT AS rank_reported
 FROM regions
 LEFT JOIN reported ON region IS NOT DISTINCT FROM location_region

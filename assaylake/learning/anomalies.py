@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import magnitude
 from assaylake.learning.features import category, clipped, day_part
 from assaylake.operators.joins import lookup
+from assaylake.operators.skew import HotKeys
 from assaylake.quality.monitoring import arrival_delay
 from assaylake.sources.scratch import materialize, stage
 
@@ -60,9 +61,10 @@ def score_anomalies(silver: DataFrame, model: DataFrame) -> DataFrame:
     surprises = stage(model.select(cell, F.col("surprise").alias("_found")))
     scored, parts = silver, {}
     for trait, (context, value) in _traits().items():
-        asked = scored.withColumn("_cell", F.xxhash64(F.lit(trait), context, value))
-        answered = lookup(asked, surprises, ["_cell"], "left").drop("_cell")
-        scored = answered.withColumnRenamed("_found", f"_{trait}")
+        asked = F.xxhash64(F.lit(trait), context, value).alias("_cell")
+        common = HotKeys(silver.select(asked), ["_cell"])
+        answered = lookup(scored.select("*", asked), surprises, ["_cell"], "left", hot=common)
+        scored = answered.drop("_cell").withColumnRenamed("_found", f"_{trait}")
         parts[trait] = F.coalesce(f"_{trait}", F.lit(_NOVEL_SURPRISE))
     worst = F.col("_worst")
     reason = F.coalesce(*(F.when(part == worst, trait) for trait, part in parts.items()))

@@ -12,7 +12,6 @@ from assaylake.operators.joins import broadcast_if_small, lookup
 from assaylake.operators.skew import HotKeys
 from assaylake.sources.scratch import Staged, materialize, stage
 
-_POINTER_JUMPS = 3
 _HOPS_BETWEEN_PRUNINGS = 5
 _STEPS_BETWEEN_WRITES = 5
 
@@ -28,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Staged] = []
     while links.rows or not merges:
         merges.append(_choose_leaders(links.frame, seed=len(merges)))
-        renamed = _rename(_rename(links.frame, "source", merges[-1]), "target", merges[-1])
+        renamed = _rename(links.frame, merges[-1], "source", "target")
         remaining = stage(_undirected(renamed.where(F.col("source") != F.col("target"))))
         links.remove()
         links = remaining
     # Later merges are the smaller tables, so they are folded into the earlier ones.
     leaders = merges.pop()
     while merges:
-        leaders = stage(_rename(merges.pop().frame, "leader", leaders))
+        leaders = stage(_rename(merges.pop().frame, leaders, "leader"))
     return leaders.frame.withColumnRenamed("leader", "component")
 
 
@@ -103,18 +102,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Staged:
-    """Each ``node``'s ``leader``: where following the neighbour of least priority leads to."""
+    """Each ``node``'s ``leader``: where two steps to the neighbour of least priority lead."""
     ends = "source", "target"
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
     offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
     parents = stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
-    leaders = parents.frame
-    for _ in range(_POINTER_JUMPS):
-        leaders = _rename(leaders, "leader", parents)
-    return stage(leaders)
+    return stage(_rename(parents.frame, parents, "leader"))
 
 
-def _rename(rows: DataFrame, column: str, leaders: Staged) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    joined = lookup(rows, leaders.renamed(node=column, leader="_leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _rename(rows: DataFrame, leaders: Staged, *columns: str) -> DataFrame:
+    """Replace the nodes in these columns by their leaders, where they have one."""
+    renamed = rows
+    for column in columns:
+        mapping = leaders.renamed(node=column, leader="_leader")
+        joined = lookup(renamed, mapping, [column], "left", hot=HotKeys(rows, [column]))
+        renamed = joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return renamed

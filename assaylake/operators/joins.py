@@ -42,8 +42,8 @@ def lookup(
 
     A table that fits is broadcast, and ``rows`` are not shuffled. Otherwise the rows of each hot
     key are salted, and that key's one table row is repeated for every salt. With ``null_safe``,
-    null is a key like any other. Jobs that join the same rows again and again pass ``hot`` to
-    look for hot keys only once.
+    null is a key like any other. Pass ``hot`` if the hot keys are known, or can be found more
+    cheaply than by computing ``rows``.
     """
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

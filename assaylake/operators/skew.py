@@ -25,7 +25,7 @@ def scatter(rows: DataFrame) -> Column:
 
 
 class HotKeys:
-    """The most frequent keys of a table, found in a sample when first asked for.
+    """The keys that would overload their task, found in a sample when first asked for.
 
     The answer only chooses between two exact ways to process a key, so a sampling error or a
     hash collision costs some time and never changes a result.
@@ -43,8 +43,11 @@ class HotKeys:
         threshold = settings.hot_key_rows(self._rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         sample = self._rows.select(self._hash.alias("hash")).sample(fraction, seed=0)
-        frequent = sample.groupBy("hash").count().where(F.col("count") >= fraction * threshold)
-        return [row.hash for row in frequent.orderBy(F.desc("count")).take(_HOTTEST_KEYS)]
+        frequent = sample.rollup("hash").count().where(F.col("count") >= fraction * threshold)
+        counts = dict(frequent.orderBy(F.desc("count")).take(_HOTTEST_KEYS))
+        # The rollup's row without a hash counts the whole sample.
+        fair_share = counts.pop(None, 0) / self._salt_count
+        return [hashed for hashed, count in counts.items() if count >= fair_share]
 
     def __bool__(self) -> bool:
         return bool(self._hashes)

@@ -30,6 +30,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> set
     for start in range(0, len(plan), _PARTITIONS_PER_STEP):
         file_counts, base = dict(plan[start : start + _PARTITIONS_PER_STEP]), table.current()
         merged = (table.read([name], base).coalesce(count) for name, count in file_counts.items())
-        rows = reduce(DataFrame.union, merged)
+        # Spark runs a union of only one-task inputs in one task; the empty input prevents that.
+        rows = reduce(DataFrame.union, merged, table.read([], base))
         table.publish(table.prepare(rows, base.label, replacing=file_counts, base=base))
     return {partition for partition, _ in plan}

@@ -1,7 +1,12 @@
 WITH uncleaned AS ${csv_raw_ingest},
-contents AS (SELECT file_id, count(*) AS row_count, sum(amount) AS amount FROM ${cleaned} GROUP BY ALL),
+contents AS (
+    SELECT file_id, count(*) AS row_count, sum(amount) AS amount FROM ${cleaned} GROUP BY ALL
+),
 failures AS (
-    SELECT file_id, count(*) AS rule_count FROM ${csv_file_quality_report} WHERE NOT success GROUP BY ALL
+    SELECT file_id, count(*) AS rule_count
+    FROM ${csv_file_quality_report}
+    WHERE NOT success
+    GROUP BY ALL
 )
 SELECT
     file_id,

@@ -6,6 +6,6 @@ WITH layers (layer, row_count) AS (
 )
 SELECT
     layer,
-    CASE WHEN row_count > 0 THEN 'ready' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END AS status,
+    CASE sign(row_count) WHEN 1 THEN 'ready' WHEN 0 THEN 'empty' ELSE 'missing' END AS status,
     row_count
 FROM layers

@@ -1,6 +1,9 @@
 -- Each transaction's latest delivery and its distinct changes, cleaned and judged.
 WITH unjudged AS (
-    (FROM raw_transactions QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY arrived_at DESC) = 1)
+    (
+        FROM raw_transactions
+        QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY arrived_at DESC) = 1
+    )
     UNION ALL BY NAME
     SELECT DISTINCT * FROM transaction_changes
 ),

@@ -19,8 +19,9 @@ REQUIRED_COLUMNS = (
     "receiving_address",
     "amount",
 )
-_DIGEST_PARTS = 4
-_HEX_DIGITS_PER_PART = 15
+# Numbers this narrow cannot overflow a sum in a file of under a trillion lines.
+_DIGEST_PARTS = 8
+_BITS_PER_PART = 24
 
 
 class CheckedLines(NamedTuple):
@@ -88,14 +89,13 @@ def split_by_field_count(deliveries: Deliveries) -> CheckedLines:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Per file, the first file with the same header and the same data lines in any order.
 
-    A file's fingerprint is the exact sum of 240 bits of each line's SHA-256. A sum ignores the
-    order but not the number of repeats, and tasks add up their own share of a file, so no text
+    A file's fingerprint is the exact sum of 192 bits drawn from each line's SHA-256. A sum ignores
+    the order but not the number of repeats, and tasks add up their own share of a file, so no text
     is shuffled and no file has to fit in one task.
     """
     hashed = lines.withColumn("digest", F.sha2("line", 256))
-    starts = range(1, _DIGEST_PARTS * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART)
-    parts = (F.conv(F.substring("digest", start, _HEX_DIGITS_PER_PART), 16, 10) for start in starts)
-    sums = (F.sum(part.cast("bigint").cast("decimal(28,0)")).cast("string") for part in parts)
+    parts = (F.xxhash64(F.lit(number), "digest") for number in range(_DIGEST_PARTS))
+    sums = (F.sum(F.shiftright(part, 64 - _BITS_PER_PART)).cast("string") for part in parts)
     fingerprint = F.concat_ws(":", F.sha2("header", 256), "line_sums").alias("fingerprint")
     per_file = file_headers(hashed, F.array(*sums).alias("line_sums"))
     prints = materialize(per_file.select("file_id", "data_lines", fingerprint))

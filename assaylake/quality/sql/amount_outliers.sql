@@ -19,6 +19,9 @@ quartiles AS (
 )
 SELECT
     *,
-    CASE WHEN amount < q1 - 3 * (q3 - q1) THEN 'low' WHEN amount > q3 + 3 * (q3 - q1) THEN 'high' END AS side
+    CASE
+        WHEN amount < q1 - 3 * (q3 - q1) THEN 'low'
+        WHEN amount > q3 + 3 * (q3 - q1) THEN 'high'
+    END AS side
 FROM quartiles
 WHERE side IS NOT NULL

@@ -1,6 +1,8 @@
 WITH rules AS (FROM ${usable_rules} WHERE suite_name = 'baseline'),
 findings AS (
-    SELECT file_id, rule_no, inferred_type, count(*) FILTER (is_data AND ${value_breaks_rule}) AS broken
+    SELECT
+        file_id, rule_no, inferred_type,
+        count(*) FILTER (is_data AND ${value_breaks_rule}) AS broken
     FROM ${line_cells}
     JOIN ${csv_inferred_schema} USING (file_id, column_no, column_name)
     JOIN rules USING (column_name)

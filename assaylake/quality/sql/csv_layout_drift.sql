@@ -1,7 +1,9 @@
 WITH files AS (
     SELECT
         file_id,
-        list_filter(names, lambda name, place: name IS NOT NULL AND list_position(names, name) = place) AS found,
+        list_filter(
+            names, lambda name, place: name IS NOT NULL AND list_position(names, name) = place
+        ) AS found,
         [
             'txn_id', 'timestamp', 'sending_address', 'receiving_address', 'amount',
             'transaction_type', 'location_region', 'ip_prefix', 'risk_score', 'channel',
@@ -13,8 +15,10 @@ WITH files AS (
 )
 SELECT
     file_id,
-    array_to_string(list_sort(list_filter(expected, lambda name: name NOT IN found)), ',') AS missing_columns,
-    array_to_string(list_sort(list_filter(found, lambda name: name NOT IN expected)), ',') AS extra_columns,
+    array_to_string(list_sort(list_filter(expected, lambda name: name NOT IN found)), ',')
+        AS missing_columns,
+    array_to_string(list_sort(list_filter(found, lambda name: name NOT IN expected)), ',')
+        AS extra_columns,
     list_filter(found, lambda name: name IN expected)
         <> list_filter(expected, lambda name: name IN found) AS reordered,
     list_has_all(

@@ -3,7 +3,11 @@ SELECT
     count(*) AS row_count,
     count(DISTINCT arrived_at) AS delivery_count,
     version_count,
-    CASE WHEN version_count > 1 THEN 'conflict' WHEN delivery_count > 1 THEN 'resent' ELSE 'copy' END AS kind,
+    CASE
+        WHEN version_count > 1 THEN 'conflict'
+        WHEN delivery_count > 1 THEN 'resent'
+        ELSE 'copy'
+    END AS kind,
     min(arrived_at) AS first_arrived_at,
     max(arrived_at) AS last_arrived_at
 FROM raw_transactions

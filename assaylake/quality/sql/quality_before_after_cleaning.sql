@@ -1,8 +1,10 @@
 WITH silver AS ${cleaned_transactions},
 pairs (column_name, raw_text, silver_text, valid) AS (
     SELECT 'amount', raw_amount, amount::VARCHAR, '[0-9]+(\.[0-9]+)?\n?' FROM silver
-    UNION ALL SELECT 'risk_score', raw_risk_score, risk_score::VARCHAR, '[0-9]+(\.[0-9]+)?\n?' FROM silver
-    UNION ALL SELECT 'ip_prefix', raw_ip_prefix, ip_prefix, '[0-9]+(\.[0-9]+)?\n?' FROM silver
+    UNION ALL
+    SELECT 'risk_score', raw_risk_score, risk_score::VARCHAR, '[0-9]+(\.[0-9]+)?\n?' FROM silver
+    UNION ALL
+    SELECT 'ip_prefix', raw_ip_prefix, ip_prefix, '[0-9]+(\.[0-9]+)?\n?' FROM silver
     UNION ALL
     SELECT
         'location_region', location_region, location_region,

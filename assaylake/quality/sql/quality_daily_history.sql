@@ -1,5 +1,9 @@
 WITH days AS (
-    SELECT arrival_date, rule_name, count(*) AS row_count, count(*) FILTER (broken) AS unexpected_count
+    SELECT
+        arrival_date,
+        rule_name,
+        count(*) AS row_count,
+        count(*) FILTER (broken) AS unexpected_count
     FROM ${cleaned_transactions}
     UNPIVOT (broken FOR rule_name IN (address_null, region_invalid, region_null, risk_format))
     GROUP BY ALL

@@ -1,7 +1,9 @@
 SELECT
     suite_name,
     rule_no,
-    row_number() OVER (PARTITION BY suite_name, rule_no ORDER BY occurrences DESC, value)::INT AS rank_no,
+    row_number() OVER (
+        PARTITION BY suite_name, rule_no ORDER BY occurrences DESC, value
+    )::INT AS rank_no,
     column_name,
     value AS value_text,
     occurrences AS row_count

@@ -18,7 +18,8 @@ SELECT
     element_count, missing_count, unexpected_count,
     100 * unexpected_count / nullif(element_count, 0) AS unexpected_percent_total,
     CASE
-        WHEN kind <> 'not_null' THEN 100 * unexpected_count / nullif(element_count - missing_count, 0)
+        WHEN kind <> 'not_null'
+            THEN 100 * unexpected_count / nullif(element_count - missing_count, 0)
     END AS unexpected_percent_nonmissing,
     CASE WHEN kind = 'has_type' THEN type_name END AS observed_type,
     CASE

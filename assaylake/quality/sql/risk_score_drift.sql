@@ -8,7 +8,10 @@ WITH scores AS (
         AND raw_risk_score IS NOT NULL AND NOT risk_format AND risk_score IS NOT NULL
 ),
 bins AS (
-    SELECT location_region, week_start, slot, count(*) AS score_count, count(*) FILTER (bin = slot) AS in_bin
+    SELECT
+        location_region, week_start, slot,
+        count(*) AS score_count,
+        count(*) FILTER (bin = slot) AS in_bin
     FROM (SELECT *, unnest(range(10)) AS slot FROM scores)
     GROUP BY ALL
 ),

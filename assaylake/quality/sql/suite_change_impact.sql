@@ -1,5 +1,7 @@
 WITH cells AS (
-    FROM (SELECT DISTINCT (txn_id, arrived_at) AS delivery, COLUMNS(*)::VARCHAR FROM raw_transactions)
+    FROM (
+        SELECT DISTINCT (txn_id, arrived_at) AS delivery, COLUMNS(*)::VARCHAR FROM raw_transactions
+    )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (delivery))))
 ),
 rejections AS (

@@ -1,6 +1,8 @@
 -- Every entry of every suite, with its arguments and status.
 WITH suites AS (
-    SELECT suite_name, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS body
+    SELECT
+        suite_name,
+        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS body
     FROM quality_suites
 ),
 listed AS (

@@ -12,7 +12,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """Number of rows from which a key is worth spreading over several tasks."""
+    """Fewest rows for which a key is ever spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 

@@ -125,6 +125,15 @@ def test_compaction_reaches_the_target_size_and_survives_a_stop(spark, lake, mon
     assert rows_of(table.read()) == rows_of(rows) and table.is_at("loads")
 
 
+def test_small_partitions_are_compacted_by_separate_tasks(spark, lake):
+    table = VersionedTable(spark, lake.silver, partition_by="part")
+    rows = spark.range(0, 100, 1, 4).withColumn("part", F.col("id") % 3)
+    table.publish(table.prepare(rows, "loads", replacing=None))
+    assert compaction.compact(table) == {"0", "1", "2"}
+    writing_tasks = {file.rpartition("/part-")[2][:5] for file in table.read().inputFiles()}
+    assert len(writing_tasks) == 3
+
+
 def test_gold_follows_corrections_that_are_repeated_or_stopped_halfway(spark, lake):
     def gold_values():
         return [row[2:4] for row in rows_of(read_gold(spark, lake))]
