@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import NUMBER_TYPE
 from assaylake.functions.times import month_of
+from assaylake.operators.arrivals import arrival_date
 from assaylake.operators.cleaning import NUMBER_COLUMNS
 from assaylake.operators.joins import lookup
 from assaylake.operators.quantiles import exact_quantiles
-from assaylake.quality.monitoring import arrival_date
 from assaylake.sources.scratch import materialize, stage
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)

@@ -18,6 +18,7 @@ from assaylake.session import build_session
 from assaylake.sources import files, tables
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope
+from assaylake.sources.versioned import logs_under
 from assaylake.streaming import feeds, gold, silver, windows
 
 log = logging.getLogger(__name__)
@@ -107,11 +108,17 @@ def _append(spark: SparkSession, options: Namespace) -> ExitCode:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> ExitCode:
-    """Merge the small files that 'append' leaves, and print the folders that are now unused."""
+    """Merge the small files that 'append' leaves."""
     table = AppendedSilver(spark, Lake(options.lake).silver).table
     log.info("Rewrote %d dates", len(compaction.compact(table, options.target_mb << 20)))
-    for folder in table.unused_folders():
-        print(folder)
+    return ExitCode.OK
+
+
+def _unused(spark: SparkSession, options: Namespace) -> ExitCode:
+    """Print the folders that only old table versions read. Run it while no job is writing."""
+    for table in logs_under(spark, files.require_input(spark, options.lake)):
+        for folder in table.unused_folders(options.keep):
+            print(folder)
     return ExitCode.OK
 
 
@@ -177,6 +184,7 @@ def _parser() -> ArgumentParser:
         "--run-name": {"default": new_run_name(), "help": "give it again to resume a stopped run"},
         "--base": {"help": "raw table to start from, if the lake is still empty"},
         "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20},
+        "--keep": {"type": int, "default": 3, "help": "versions to keep; a stopped merge needs 3"},
         "--every": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
         "--files-per-batch": {"type": int},
         "--rows": {"type": int, "default": 100, "help": "most rows to print of a table"},
@@ -198,6 +206,7 @@ def _parser() -> ArgumentParser:
     add(_show, "--lake", "--rows")
     add(_append, "input", "--lake")
     add(_compact, "--lake", "--target-mb")
+    add(_unused, "--lake", "--keep")
     add(_merge, "input", "--lake", "--base", "--run-name")
     add(_stream, "job", "input", "--lake", *suite, "--every", "--files-per-batch")
     add(_query, "name", "data_dir", "--rows", "--save-as")

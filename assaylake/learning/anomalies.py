@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import magnitude
 from assaylake.learning.features import category, clipped, day_part
+from assaylake.operators.arrivals import arrival_delay
 from assaylake.operators.joins import lookup
 from assaylake.operators.skew import HotKeys
-from assaylake.quality.monitoring import arrival_delay
 from assaylake.sources.scratch import materialize, stage
 
 _SCORE_BAND = 10

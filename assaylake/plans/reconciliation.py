@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import clean_number, total, total_of_totals
+from assaylake.operators.arrivals import arrival_date
 from assaylake.plans.upsert import latest_deliveries
-from assaylake.quality.monitoring import arrival_date
 from assaylake.sources.tables import store_single_file
 
 _PLACES = ("raw", "dropped", "quarantined", "silver")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import mean_from_total, total, total_of_totals
+from assaylake.operators.arrivals import arrival_periods
 from assaylake.operators.joins import lookup
 from assaylake.operators.ranking import latest_per_key
 from assaylake.plans import gold
-from assaylake.plans.loads import arrival_periods
 from assaylake.plans.upsert import CurrentSilver, Delta, latest_deliveries
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope, stage

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import clean_number, percent
-from assaylake.functions.times import DAY_SECONDS, date_of, epoch_of, week_of
+from assaylake.functions.times import date_of, week_of
+from assaylake.operators.arrivals import LATE_AFTER_SECONDS, arrival_date, arrival_delay
 from assaylake.operators.cleaning import event_time
 from assaylake.operators.joins import lookup
 from assaylake.operators.quantiles import exact_quantiles
@@ -14,21 +15,10 @@ from assaylake.quality.rules import PLAIN_NUMBER, VALID_REGIONS, RowChecks, viol
 from assaylake.sources.scratch import materialize, stage
 from assaylake.sources.tables import row_count, store_partitions
 
-LATE_AFTER_SECONDS = DAY_SECONDS
 _SCORE_BINS = 10
 _BIN_WIDTH = 10
 
 
-def arrival_date() -> Column:
-    """The day on which a row landed."""
-    return F.col("arrived_at").cast("date").alias("arrival_date")
-
-
-def arrival_delay() -> Column:
-    """Seconds from a transaction to its arrival; null without a usable timestamp."""
-    return epoch_of(F.col("arrived_at")) - event_time()
-
-
 def daily_violations(raw: DataFrame, checks: RowChecks) -> DataFrame:
     """Per arrival date and rule, the day's rows and those that break the rule."""
     return (

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.operators.arrivals import arrival_periods
 from assaylake.operators.cleaning import NUMBER_COLUMNS, clean
-from assaylake.plans.loads import arrival_periods
 from assaylake.quality import file_checks, monitoring, profiles, validation
 from assaylake.quality.reports import new_run_name, publish_report, report_trend, run_path
 from assaylake.quality.rules import standard_checks

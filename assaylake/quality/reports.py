@@ -26,6 +26,7 @@ _HEADINGS = {
     "success": "Verdict",
     "column_name": "Column",
     "expectation_type": "Rule",
+    "arguments": "Expected",
     "element_count": "Rows",
     "missing_count": "Nulls",
     "unexpected_count": "Unexpected",
@@ -130,7 +131,8 @@ def report_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def _render(findings: list[dict], suite: Suite, run_name: str, success: bool) -> str:
     def table_row(finding: dict) -> str:
-        cells = "".join(f"<td>{_cell(finding.get(column))}</td>" for column in _HEADINGS)
+        values = finding | {"arguments": list(suite.rules[finding["rule_no"] - 1].arguments)}
+        cells = "".join(f"<td>{_cell(values.get(column))}</td>" for column in _HEADINGS)
         return f'<tr class="{_cell(finding["success"])}">{cells}</tr>'
 
     return _PAGE.substitute(
@@ -156,6 +158,6 @@ def _cell(value: object) -> str:
         case float():
             return f"{value:.3f}"
         case list():
-            return " ".join(f"<code>{escape(repr(item))}</code>" for item in value)
+            return " ".join(f"<code>&quot;{escape(item)}&quot;</code>" for item in value)
         case _:
             return escape(str(value))

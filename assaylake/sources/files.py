@@ -51,6 +51,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
 def size_bytes(spark: SparkSession, folder: str) -> int:
     """The total length of the files under a folder."""
     system, location = _resolve(spark, folder)

@@ -23,6 +23,8 @@ _ROW_BYTES = 16
 _SLOT_BYTES = 8
 _WIDE_DECIMAL_BYTES = 16
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _current_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -120,7 +122,7 @@ def stage(frame: DataFrame) -> Staged:
 
 
 def _write(frame: DataFrame, folder: OwnFolder) -> DataFrame:
-    frame.write.parquet(folder.path)
+    frame.write.option(_WRITE_SUCCESS_MARKER, False).parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 

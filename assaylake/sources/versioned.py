@@ -11,6 +11,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from assaylake.sources import files
 # Partition values as text. None is the partition of null values, or all of an unpartitioned table.
 Partitions = Collection[str | None]
 
+_LOG_FOLDER = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -75,9 +77,14 @@ class VersionLog:
         text = json.dumps(dataclasses.asdict(version))
         files.publish_text(self.spark, self._file_of(version.number), text)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read, for a retention policy to expire."""
-        used = set(self.require_current().folders)
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """Folders that none of the last ``keep`` versions reads, for a retention policy to expire.
+
+        Ask while no job writes to the table: a version that is being prepared is not known yet.
+        """
+        if keep < 1:
+            raise ValueError("At least the current version must be kept.")
+        used = {folder for version in islice(self.history(), keep) for folder in version.folders}
         partly_used = {folder.partition("/")[0] for folder in used} - used
         written = set(files.list_names(self.spark, self._data)) - partly_used
         for folder in partly_used:
@@ -97,7 +104,7 @@ class VersionLog:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def _file_of(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012d}.json"
+        return f"{self.path}/{_LOG_FOLDER}/{number:012d}.json"
 
     @staticmethod
     def _new_folder() -> str:
@@ -178,6 +185,12 @@ class VersionedTable(VersionLog):
         return Version(number, label, StructType(fields).jsonValue(), folders)
 
 
+def logs_under(spark: SparkSession, root: str) -> list[VersionLog]:
+    """The versioned tables in a lake's folder or one level further down."""
+    found = files.matching(spark, f"{root}/{{*,*/*}}/{_LOG_FOLDER}")
+    return [VersionLog(spark, path.rpartition("/")[0]) for path in found]
+
+
 def _partition_of(folder: str) -> str | None:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else unquote(value)

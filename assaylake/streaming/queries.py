@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake.functions.numbers import decimal_comma
+from assaylake.operators.arrivals import arrival_date
 from assaylake.plans.gold import read_gold
 from assaylake.plans.queries import BUSINESS_COLUMNS
 from assaylake.plans.running_gold import CorrectedLake, RunningRisk, RunningTopSales
 from assaylake.plans.upsert import CurrentSilver, latest_deliveries
-from assaylake.quality.monitoring import arrival_date
 from assaylake.quality.rules import STANDARD_RULES
 from assaylake.quality.suites import find_suite
 from assaylake.sources import tables

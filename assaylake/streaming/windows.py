@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.numbers import total, total_of_totals
 from assaylake.functions.times import HOUR_SECONDS, date_of, epoch_of, moment_of, month_of
+from assaylake.operators.arrivals import LATE_AFTER_SECONDS, arrival_delay
 from assaylake.operators.cleaning import clean, event_time
 from assaylake.plans.gold import is_sale
-from assaylake.quality.monitoring import LATE_AFTER_SECONDS, arrival_delay
 from assaylake.quality.rules import RowChecks, breaks_any, standard_checks
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import materialize

@@ -54,7 +54,9 @@ def test_appending_goes_on_after_a_compaction(spark, command, tmp_path, lake, ca
         assert command("append", raw) == 0
         if day == 2:
             assert command("compact") == 0
-            assert len(capsys.readouterr().out.splitlines()) == 2
+    for keep, expirable in [(3, 0), (1, 2)]:
+        assert command("unused", "--keep", keep) == 0
+        assert len(capsys.readouterr().out.splitlines()) == expirable
     silver = read_if_stored(spark, lake.silver)
     assert rows_of(silver, "txn_id") == [(1,), (2,), (3,)] and len(silver.inputFiles()) == 2
 

@@ -15,7 +15,7 @@ from assaylake.operators.joins import lookup
 from assaylake.operators.ordered import OrderedGroups
 from assaylake.operators.quantiles import exact_quantiles
 from assaylake.operators.skew import HotKeys, scatter
-from assaylake.sources.scratch import stage
+from assaylake.sources.scratch import materialize, stage
 from assaylake.sources.tables import literal_table
 from tests.support import in_order, plan_of, rows_of
 
@@ -142,7 +142,16 @@ def test_nearest_origins_equal_a_search_from_each_origin(spark):
     assert rows_of(found, "node", "hops", "origin") == sorted((n, *way) for n, way in best.items())
 
 
-def test_propagation_equals_a_plain_loop(either_spark):
+def test_propagation_equals_a_plain_loop_though_executors_lose_all(either_spark, monkeypatch):
+    def write_then_lose_executor_data(frame):
+        written, context = materialize(frame), either_spark.sparkContext._jsc
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(context.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return written
+
+    monkeypatch.setattr(graphs, "materialize", write_then_lose_executor_data)
     chance = random.Random(6)
     own = {node: chance.uniform(0, 100) for node in range(30)}
     edges = {(chance.choice([0, chance.randrange(30)]), chance.randrange(25)) for _ in range(80)}

@@ -6,9 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from assaylake.learning import anomalies
+from assaylake.operators.arrivals import arrival_periods
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
-from assaylake.plans.loads import arrival_periods
 from assaylake.plans.silver import sales_between
 from assaylake.plans.upsert import CurrentSilver
 from assaylake.quality.suites import find_suite

@@ -56,6 +56,7 @@ def test_reports_are_kept_by_run_and_shown_as_a_safe_page(spark, lake):
     assert re.match(r"run_\d{8}_\d{6}", names[0])
     page = Path(outcome.page).read_text()
     assert "regions failed" in page and "&lt;script&gt;" in page and "<script>" not in page
+    assert "South America" in page
 
 
 def test_quick_verdicts_agree_with_the_full_report(spark, data_dir):
