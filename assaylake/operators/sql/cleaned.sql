@@ -4,13 +4,15 @@ SELECT
     * REPLACE (
         CASE
             WHEN amount IS NULL OR lower(amount) = 'none' THEN 0
-            WHEN amount ~ '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*'
-                THEN try_cast(amount AS DECIMAL(38, 4))
+            WHEN regexp_full_match(
+                amount, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*'
+            ) THEN try_cast(amount AS DECIMAL(38, 4))
         END AS amount,
         CASE
             WHEN risk_score IS NULL OR lower(risk_score) = 'none' THEN 0
-            WHEN risk_score ~ '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*'
-                THEN try_cast(risk_score AS DECIMAL(38, 4))
+            WHEN regexp_full_match(
+                risk_score, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*'
+            ) THEN try_cast(risk_score AS DECIMAL(38, 4))
         END AS risk_score,
         replace(ip_prefix, ',', '.') AS ip_prefix
     ),

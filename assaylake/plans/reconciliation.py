@@ -33,8 +33,9 @@ def daily_balance(raw: DataFrame, quarantine: DataFrame, silver: DataFrame) -> D
         "silver": (silver, F.col("amount")),
     }
     entries = (
-        rows.groupBy(arrival_date())
-        .agg(F.count("*").alias("rows"), total(amount).alias("amount"))
+        rows.withColumn("amount", amount)
+        .groupBy(arrival_date())
+        .agg(F.count("*").alias("rows"), total("amount").alias("amount"))
         .withColumn("place", F.lit(place))
         for place, (rows, amount) in sources.items()
     )

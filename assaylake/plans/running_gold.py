@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import mean_from_total, total, total_of_totals
 from assaylake.operators.arrivals import arrival_periods
-from assaylake.operators.joins import lookup
+from assaylake.operators.joins import fits_broadcast, lookup
 from assaylake.operators.ranking import latest_per_key
 from assaylake.plans import gold
 from assaylake.plans.upsert import CurrentSilver, Delta, latest_deliveries
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope, stage
-from assaylake.sources.versioned import VersionedTable, VersionLog
+from assaylake.sources.versioned import Version, VersionedTable, VersionLog
 
 
 class RunningRisk:
@@ -31,18 +31,25 @@ class RunningRisk:
 
     def add(self, silver_rows: DataFrame, label: str) -> None:
         """Count in rows that are new to Silver."""
-        self._update([self._totals(silver_rows, sign=1)], label)
+        if not self.table.is_at(label):
+            known = [self._stored_totals()] if self.table.current() else []
+            self.table.publish(self._prepare([*known, self._totals(silver_rows)], label))
 
     def apply(self, delta: Delta, label: str) -> None:
         """Count out the replaced rows and count in their successors."""
-        parts = [self._totals(delta.removed, sign=-1), self._totals(delta.added, sign=1)]
-        self._update(parts, label)
-
-    def _update(self, parts: list[DataFrame], label: str) -> None:
         if self.table.is_at(label):
             return
-        if self.table.current():
-            parts = [self.table.read().drop("mean_risk"), *parts]
+        changes = self._totals(delta.removed, sign=-1), self._totals(delta.added)
+        version = self._prepare([self._stored_totals(), *changes], label)
+        if not self.table.read(version=version).where(F.col("score_total").isNull()).isEmpty():
+            # Nothing can be taken back from a sum that has overflowed, so it is made anew.
+            version = self._prepare([self._totals(delta.merged)], label)
+        self.table.publish(version)
+
+    def _stored_totals(self) -> DataFrame:
+        return self.table.read().drop("mean_risk")
+
+    def _prepare(self, parts: list[DataFrame], label: str) -> Version:
         totals = (
             reduce(DataFrame.unionByName, parts)
             .groupBy("location_region")
@@ -54,10 +61,10 @@ class RunningRisk:
             .where(F.col("txn_count") > 0)
         )
         mean = mean_from_total(F.col("score_total"), F.col("score_count"))
-        self.table.overwrite(totals.withColumn("mean_risk", mean), label)
+        return self.table.prepare(totals.withColumn("mean_risk", mean), label, replacing=None)
 
     @staticmethod
-    def _totals(rows: DataFrame, sign: int) -> DataFrame:
+    def _totals(rows: DataFrame, sign: int = 1) -> DataFrame:
         def signed(figure: Column) -> Column:
             return figure if sign > 0 else -figure
 
@@ -92,11 +99,16 @@ class RunningTopSales:
         known = self.latest.read()
         address = ["receiving_address"]
         orphaned = stage(known.join(delta.added, "txn_id", "left_semi").select(address))
-        candidates = [
-            lookup(known, orphaned, address, "left_anti", null_safe=True),
-            lookup(self._sales(delta.merged), orphaned, address, "left_semi", null_safe=True),
-            self._sales(delta.added),
-        ]
+        sales = self._sales(delta.merged)
+        if fits_broadcast(orphaned):
+            candidates = [
+                lookup(known, orphaned, address, "left_anti", null_safe=True),
+                lookup(sales, orphaned, address, "left_semi", null_safe=True),
+                self._sales(delta.added),
+            ]
+        else:
+            # Picking out so many addresses would shuffle every sale; starting anew shuffles fewer.
+            candidates = [sales]
         self._update(candidates, label)
 
     def _update(self, candidates: list[DataFrame], label: str) -> None:

@@ -14,7 +14,7 @@ from assaylake.plans.gold import read_gold
 from assaylake.plans.loads import AppendedSilver
 from assaylake.plans.quarantine import GuardedSilver
 from assaylake.plans.reconciliation import ReconciliationError, reconcile
-from assaylake.plans.running_gold import CorrectedLake
+from assaylake.plans.running_gold import CorrectedLake, RunningRisk, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.quality.rules import standard_checks
 from assaylake.sources.versioned import VersionedTable
@@ -154,6 +154,15 @@ def test_gold_follows_corrections_that_are_repeated_or_stopped_halfway(spark, la
     assert gold_values() == expected and corrected.silver.table.current() == version
 
 
+def test_a_mean_that_overflowed_returns_when_its_cause_is_corrected(spark, lake):
+    silver, risk = CurrentSilver(spark, lake.silver), RunningRisk(spark, lake)
+    silver.load(raw_table(spark, *(txn(n, risk_score="9" * 34) for n in (1, 2))))
+    risk.add(silver.read(), "base")
+    assert rows_of(risk.table.read(), "mean_risk") == [(None,)]
+    apply_changes(change_table(spark, *(change(n, EARLY, n) for n in (1, 2))), "fix", silver, risk)
+    assert rows_of(risk.table.read(), "txn_count", "mean_risk") == [(2, Decimal(20))]
+
+
 def test_a_replay_releases_once_even_if_it_stopped_halfway(spark, lake, monkeypatch):
     tables = GuardedSilver(spark, lake, standard_checks())
     tables.load(raw_table(spark, txn(1), *(txn(n, location_region="0") for n in (2, 3, 4))))
