@@ -4,7 +4,9 @@ Results are written to shared storage as the loops go, so plans stay short and a
 a few iterations at most. Hubs are harmless: they are aggregated inside tasks and salted in joins.
 """
 
-from pyspark.sql import DataFrame
+from itertools import permutations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake import settings
@@ -102,12 +104,24 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Staged:
-    """Each ``node``'s ``leader``: where two steps to the neighbour of least priority lead."""
-    ends = "source", "target"
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
-    offers = links.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
-    parents = stage(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
-    return stage(_rename(parents.frame, parents, "leader"))
+    """Each ``node``'s ``leader``: its lowest neighbour, or that one's lowest if it is lower still.
+
+    Even a node that is lower than all its neighbours takes both steps, so a hub and all that hang
+    on it agree on one leader at once.
+    """
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column), F.col(column).alias("node"))
+
+    directions = [
+        F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))
+        for one, other in permutations(["source", "target"])
+    ]
+    neighbours = links.select(F.inline(F.array(*directions))).groupBy("node")
+    steps = stage(neighbours.agg(F.min(ranked("neighbour"))["node"].alias("first")))
+    walks = lookup(steps.frame, steps.renamed(node="first", first="second"), ["first"])
+    leader = F.least(ranked("first"), ranked("second"))["node"]
+    return stage(walks.select("node", leader.alias("leader")))
 
 
 def _rename(rows: DataFrame, leaders: Staged, *columns: str) -> DataFrame:

@@ -9,6 +9,7 @@ import dataclasses
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ class KeyedTable(VersionLog):
         # The catalog would place a relative path inside the warehouse folder.
         super().__init__(spark, files.qualified(spark, path))
         self.key = key
+        # Folders never change, and listing thousands of buckets is worth doing only once.
+        self._open = lru_cache(maxsize=8)(self._read)
 
     def overwrite(self, rows: DataFrame, label: str) -> None:
         """Publish ``rows`` as the whole table.
@@ -77,7 +80,8 @@ class KeyedTable(VersionLog):
 
     def parts(self, version: Version) -> Parts:
         """The settled and the recent rows of a version, each partitioned by the key."""
-        settled, *recent = (self._read(folder, version) for folder in version.folders)
+        columns = StructType.fromJson(version.schema).toNullable().toDDL()
+        settled, *recent = (self._open(name, columns, version.buckets) for name in version.folders)
         return Parts(settled, recent[0] if recent else settled.where("false"))
 
     def _write(self, rows: DataFrame, buckets: int) -> str:
@@ -87,12 +91,11 @@ class KeyedTable(VersionLog):
             writer.saveAsTable(name, path=f"{self._data}/{folder}")
         return folder
 
-    def _read(self, folder: str, version: Version) -> DataFrame:
-        columns = StructType.fromJson(version.schema).toNullable().toDDL()
+    def _read(self, folder: str, columns: str, buckets: int) -> DataFrame:
         with _catalog_entry(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet "
-                f"CLUSTERED BY ({self.key}) INTO {version.buckets} BUCKETS LOCATION :folder",
+                f"CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS LOCATION :folder",
                 {"folder": f"{self._data}/{folder}"},
             )
             return self.spark.table(name)
