@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,8 @@ _PARQUET_STREAMS = {
     "quality": (windows.monitor_quality, tables.RAW_SCHEMA),
     "hourly-sales": (windows.total_hourly_sales, tables.RAW_SCHEMA),
 }
+# These check rows, by the standard rules unless they are given a suite.
+_CHECKING_STREAMS = ("route", "quality")
 
 
 class ExitCode(IntEnum):
@@ -46,7 +49,10 @@ class ExitCode(IntEnum):
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if problem := _misuse(options):
+        parser.error(problem)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("assaylake").setLevel(logging.INFO)
     if options.command is _list:
@@ -135,15 +141,18 @@ def _merge(spark: SparkSession, options: Namespace) -> ExitCode:
 def _stream(spark: SparkSession, options: Namespace) -> ExitCode:
     """Run a streaming job on the files that land in the input folder."""
     lake, landing = Lake(options.lake), files.require_input(spark, options.input)
-    if options.job in _PARQUET_STREAMS:
+    suite = load_suite(spark, options.suite, options.suite_name) if options.suite else None
+    if options.job == "medallion":
+        feed = feeds.read_csv_feed(spark, landing, options.files_per_batch)
+        job = partial(gold.run_medallion, suite=suite)
+    elif suite and not suite.usable:
+        log.critical("Suite %s cannot be used: %s", suite.name, "; ".join(suite.problems))
+        return ExitCode.RULES_FAILED
+    else:
         job, schema = _PARQUET_STREAMS[options.job]
         feed = feeds.read_feed(spark, landing, schema, options.files_per_batch)
-        query = job(feed, lake, every=options.every)
-    else:
-        feed = feeds.read_csv_feed(spark, landing, options.files_per_batch)
-        suite = load_suite(spark, options.suite, options.suite_name)
-        query = gold.run_medallion(feed, lake, suite, options.every)
-    query.awaitTermination()
+        job = partial(job, checks=suite.row_checks(feed.columns)) if suite else job
+    job(feed, lake, every=options.every).awaitTermination()
     return ExitCode.OK
 
 
@@ -175,7 +184,7 @@ def _parser() -> ArgumentParser:
         "name": {"choices": catalog.QUERIES, "metavar": "name", "help": "see 'assaylake list'"},
         "data_dir": {"help": "folder that holds the input tables as <table>.parquet"},
         "--lake": {"required": True, "help": "folder of the output tables"},
-        "--suite": {"default": "suite.json", "help": "JSON file, or Parquet table of suites"},
+        "--suite": {"help": "JSON file, or Parquet table of suites"},
         "--suite-name": {"default": DEFAULT_SUITE, "help": "the suite to take from a table"},
         "--format": {"choices": [*map(str, InputFormat)], "default": InputFormat.CSV},
         "--csv-option": {**pairs, "help": "option of Spark's CSV reader, for an export"},
@@ -214,6 +223,21 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _misuse(options: Namespace) -> str | None:
+    """What is wrong with a combination of options that are each valid alone."""
+    job = options.job if options.command is _stream else None
+    validates_input = options.command in (_run, _check)
+    if (validates_input or job == "medallion") and not options.suite:
+        return "--suite is required"
+    if job in _PARQUET_STREAMS and job not in _CHECKING_STREAMS and options.suite:
+        return f"the stream '{job}' takes no --suite"
+    if validates_input and options.csv_option and options.format != InputFormat.EXPORT:
+        return "--csv-option needs --format export"
+    if options.command is _run and options.screened and not InputFormat(options.format).has_lines:
+        return "--screened needs --format csv or lines"
+    return None
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

@@ -59,7 +59,8 @@ def score_anomalies(silver: DataFrame, model: DataFrame) -> DataFrame:
     # One number as the key keeps the chain of lookups small enough for the JVM to compile.
     cell = F.xxhash64("trait", "context", "value").alias("_cell")
     surprises = stage(model.select(cell, F.col("surprise").alias("_found")))
-    scored, parts = silver, {}
+    # Should the lookups shuffle, the task that a row came from keeps exact copies apart in all.
+    scored, parts = silver.withColumn("_first_task", F.spark_partition_id()), {}
     for trait, (context, value) in _traits().items():
         asked = F.xxhash64(F.lit(trait), context, value).alias("_cell")
         common = HotKeys(silver.select(asked), ["_cell"])

@@ -50,6 +50,11 @@ class InputFormat(StrEnum):
     LINES = "lines"  # the text of CSV files, as a Parquet table of numbered lines
     TABLE = "table"  # a Parquet table of raw transactions
 
+    @property
+    def has_lines(self) -> bool:
+        """Whether such input is read line by line, so that rows know their file and line."""
+        return self in (InputFormat.CSV, InputFormat.LINES)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -161,7 +166,7 @@ def run_batch(
     before anything is written. A ``screened`` run leaves out resent files and malformed lines.
     """
     severity, run = Severity(severity), Run(Lake(output_path), run_name or new_run_name())
-    if screened and input_format not in (InputFormat.CSV, InputFormat.LINES):
+    if screened and not InputFormat(input_format).has_lines:
         raise ValueError("Only input that is read line by line can be screened.")
     with scratch_scope(spark):
         source = read_input(spark, input_path, input_format, csv_options)

@@ -47,6 +47,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_data_folder(spark, str(tmp_path_factory.mktemp("empty")), {})
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))

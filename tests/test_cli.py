@@ -7,13 +7,16 @@ import pytest
 
 from assaylake import catalog, cli
 from assaylake.plans.dashboard import read_if_stored
+from assaylake.quality.rules import RuleType
 from tests.support import (
     HEADER,
     change,
     change_table,
     csv_line,
+    entry,
     raw_table,
     rows_of,
+    suite_text,
     txn,
     write_files,
 )
@@ -25,11 +28,32 @@ def command(spark, lake, monkeypatch):
     return lambda *arguments: cli.main([*map(str, arguments), "--lake", lake.root])
 
 
-def test_missing_input_ends_with_code_one_before_any_write(command, tmp_path, lake):
-    assert command("run", tmp_path / "absent.csv") == 1
+def test_missing_input_ends_with_code_one_before_any_write(command, tmp_path, suite_path, lake):
+    assert command("run", tmp_path / "absent.csv", "--suite", suite_path) == 1
     assert not Path(lake.root).exists()
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "run in",
+        "run in --suite s.json --format table --screened",
+        "check in --suite s.json --csv-option sep=;",
+        "stream ingest in --suite s.json",
+    ],
+)
+def test_options_that_do_not_go_together_are_refused(command, line):
+    with pytest.raises(SystemExit, match="2"):
+        command(*line.split())
+
+
+def test_csv_options_reach_the_reader(command, tmp_path, suite_path):
+    Path(suite_path).write_text(suite_text(entry(RuleType.HAS_TYPE, "b", type_list=["FloatType"])))
+    export = write_files(tmp_path / "in", {"1.csv": ["a;b", "1;2"]})
+    options = "--csv-option", "sep=;", "--csv-option", "schema=a int, b float"
+    assert command("check", export, "--suite", suite_path, "--format", "export", *options) == 0
+
+
 def test_a_run_goes_on_without_its_suite_and_can_then_be_shown(command, tmp_path, capsys, caplog):
     landing = write_files(tmp_path / "in", {"1.csv": [HEADER, csv_line(1, amount="12.5")]})
     assert command("run", landing, "--suite", tmp_path / "absent.json") == 0
@@ -70,11 +94,14 @@ def test_merge_needs_a_base_the_first_time(spark, command, tmp_path, lake):
     assert rows_of(read_if_stored(spark, lake.top_sales), "amount") == [("3,0000",)]
 
 
-def test_a_stream_stops_once_it_has_caught_up(spark, command, tmp_path, lake):
+def test_a_stream_routes_by_the_given_suite_and_stops(spark, command, tmp_path, suite_path, lake):
     landing = str(tmp_path / "landing")
-    raw_table(spark, txn(1), txn(2)).write.parquet(landing)
-    assert command("stream", "ingest", landing, "--files-per-batch", 1) == 0
-    assert rows_of(read_if_stored(spark, lake.silver), "txn_id") == [(1,), (2,)]
+    raw_table(spark, txn(1, location_region="0"), txn(2, channel=None)).write.parquet(landing)
+    Path(suite_path).write_text(suite_text(entry(RuleType.NOT_NULL, "channel")))
+    assert command("stream", "route", landing, "--suite", tmp_path / "absent.json") == 3
+    assert command("stream", "route", landing, "--suite", suite_path, "--files-per-batch", 1) == 0
+    assert rows_of(read_if_stored(spark, lake.silver), "txn_id") == [(1,)]
+    assert rows_of(read_if_stored(spark, lake.quarantine), "reasons") == [("channel_null",)]
 
 
 @pytest.mark.usefixtures("command")

@@ -13,11 +13,13 @@ from assaylake.plans import compaction, dashboard
 from assaylake.plans.gold import read_gold
 from assaylake.plans.loads import AppendedSilver
 from assaylake.plans.quarantine import GuardedSilver
+from assaylake.plans.queries import silver_compaction
 from assaylake.plans.reconciliation import ReconciliationError, reconcile
 from assaylake.plans.running_gold import CorrectedLake, RunningRisk, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.quality.rules import standard_checks
 from assaylake.sources.versioned import VersionedTable
+from assaylake.statements import statement
 from tests.support import (
     DAY,
     NOON,
@@ -26,6 +28,7 @@ from tests.support import (
     parquet_files,
     raw_table,
     rows_of,
+    run_sql,
     stop,
     txn,
 )
@@ -125,6 +128,17 @@ def test_compaction_reaches_the_target_size_and_survives_a_stop(spark, lake, mon
     assert rows_of(table.read()) == rows_of(rows) and table.is_at("loads")
 
 
+def test_compacted_months_hold_all_their_rows_in_one_file(spark, any_dir):
+    months = f"""
+        SELECT
+            strftime(data_transacao, '%Y-%m'), count(*), coalesce(sum(amount), 0),
+            count(DISTINCT date_trunc('week', arrived_at)) AS files_before, 1 AS files_after
+        FROM ({statement("silver_transactions")})
+        GROUP BY 1
+    """
+    assert rows_of(silver_compaction(spark, any_dir)) == run_sql(any_dir, months).rows
+
+
 def test_small_partitions_are_compacted_by_separate_tasks(spark, lake):
     table = VersionedTable(spark, lake.silver, partition_by="part")
     rows = spark.range(0, 100, 1, 4).withColumn("part", F.col("id") % 3)

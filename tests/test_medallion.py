@@ -1,6 +1,7 @@
 """The whole batch job on files. Their contents, also the corrupt ones, are made up."""
 
 import logging
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,8 +11,10 @@ import pytest
 from assaylake.plans import dashboard
 from assaylake.plans.gold import read_gold
 from assaylake.plans.medallion import Run, run_batch
+from assaylake.plans.queries import silver_preview
 from assaylake.sources.files import MissingInputError
 from assaylake.sources.tables import store
+from assaylake.statements import statement
 from tests.support import (
     HEADER,
     NOON,
@@ -19,6 +22,7 @@ from tests.support import (
     parquet_files,
     raw_table,
     rows_of,
+    run_sql,
     stop,
     txn,
     write_files,
@@ -163,3 +167,11 @@ def test_a_preview_shows_stored_rows_and_the_whole_size(spark, lake, size):
     shown = rows_of(dashboard.preview(store(spark.range(size), lake.silver)))
     assert len(shown) == len(set(shown)) == min(size, 100)
     assert set(shown) <= {(number, size) for number in range(size)}
+
+
+def test_previewed_rows_occur_at_least_as_often_in_silver(spark, any_dir):
+    shown = silver_preview(spark, any_dir)
+    columns = ", ".join(shown.columns[:-1])
+    sql = f"SELECT {columns}, count(*) OVER () FROM ({statement('silver_transactions')})"
+    silver, found = Counter(run_sql(any_dir, sql).rows), Counter(rows_of(shown))
+    assert found <= silver and found.total() == min(silver.total(), 100)

@@ -14,11 +14,6 @@ from assaylake.sources.tables import read_raw
 from tests.support import raw_table, rows_of, txn
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def assert_percentiles_are_near(estimates, silver):
     groups = defaultdict(list)
     for row in silver.select("location_region", *NUMBER_COLUMNS).collect():
@@ -34,21 +29,21 @@ def assert_percentiles_are_near(estimates, silver):
         assert estimate in values[max(first - 1, 0) : last]
 
 
-def test_distinct_receivers_are_near_the_exact_counts(spark, folder):
+def test_distinct_receivers_are_near_the_exact_counts(spark, any_dir):
     groups = defaultdict(list)
-    for row in read_raw(spark, folder).drop("memo").collect():
+    for row in read_raw(spark, any_dir).drop("memo").collect():
         for period in ("all", f"{row.arrived_at:%Y-%m}"):
             groups[row.location_region, period].append(row.receiving_address)
-    found = rows_of(queries.approx_distinct_addresses(spark, folder))
+    found = rows_of(queries.approx_distinct_addresses(spark, any_dir))
     assert len(found) == len(groups)
     for region, period, rows, estimate in found:
         assert rows == len(groups[region, period])
         assert estimate == pytest.approx(len(set(groups[region, period]) - {None}), rel=0.03)
 
 
-def test_percentiles_are_near_their_rank(spark, folder):
-    silver = clean(read_raw(spark, folder))
-    assert_percentiles_are_near(queries.approx_value_quantiles(spark, folder), silver)
+def test_percentiles_are_near_their_rank(spark, any_dir):
+    silver = clean(read_raw(spark, any_dir))
+    assert_percentiles_are_near(queries.approx_value_quantiles(spark, any_dir), silver)
 
 
 def test_percentiles_stay_near_when_many_full_sketches_are_merged(spark):
@@ -66,10 +61,10 @@ def test_percentiles_keep_every_digit_of_huge_amounts(spark):
     assert_percentiles_are_near(sketches.value_quantiles(silver), silver)
 
 
-def test_heavy_receivers_include_all_frequent_and_no_rare_addresses(spark, folder):
-    rows = read_raw(spark, folder).select("receiving_address").dropna().collect()
+def test_heavy_receivers_include_all_frequent_and_no_rare_addresses(spark, any_dir):
+    rows = read_raw(spark, any_dir).select("receiving_address").dropna().collect()
     counts = Counter(address for (address,) in rows)
-    found = rows_of(queries.approx_heavy_receivers(spark, folder))
+    found = rows_of(queries.approx_heavy_receivers(spark, any_dir))
     assert {a for a, count in counts.items() if count >= 0.005 * len(rows)} <= {r[0] for r in found}
     for address, estimate, total in found:
         assert total == len(rows) and counts[address] >= 0.0025 * total
