@@ -24,6 +24,7 @@ from assaylake.sources.scratch import stage
 from assaylake.sources.tables import literal_table
 
 _ROWS_PER_BAND = 3
+_FACTORS = [f"factor_{row}" for row in range(_ROWS_PER_BAND)]
 _HASH_MASK = (1 << 31) - 1
 # The most index entries that are broadcast for one pass over the texts: about 64 MB.
 _ENTRIES_PER_PASS = 1_000_000
@@ -76,7 +77,7 @@ def scan_licenses(
     texts = docs.select("doc_id", plain_words().alias("words"))
     probes = _band_keys(texts, wide_bands, WIDE.stride)
     passes = max(math.ceil(index.rows / entries_per_pass), 1)
-    parts = (index.frame.where(F.pmod("key", F.lit(passes)) == part) for part in range(passes))
+    parts = (index.frame.where(F.col("template") % passes == part) for part in range(passes))
     hits = reduce(DataFrame.union, (probes.join(F.broadcast(part), "key") for part in parts))
 
     # Passages lie on a grid, so that the many hits of one occurrence ask for the same one or two.
@@ -125,35 +126,34 @@ def _band_keys(texts: DataFrame, wide_bands: int, wide_stride: int) -> DataFrame
     Rows come from generators and keys from plain arithmetic, so all of it compiles into one loop
     in which no row, and no copy of the words, is ever built.
     """
-    # Multiplying by an odd number permutes the 31-bit hashes. Band 0 is the narrow one.
+    # Multiplying by an odd number permutes the 31-bit hashes.
     draw = random.Random(0)
-    factors = [
-        F.array(*(F.lit(draw.getrandbits(31) | 1).cast("bigint") for _ in range(wide_bands + 1)))
-        for _ in range(_ROWS_PER_BAND)
-    ]
+
+    def band(is_wide: bool) -> Column:
+        factors = (F.lit(draw.getrandbits(31) | 1).cast("bigint").alias(name) for name in _FACTORS)
+        return F.struct(F.lit(is_wide).alias("is_wide"), *factors)
+
+    narrow, *wide = (band(is_wide=number > 0) for number in range(wide_bands + 1))
     start, pair_count = F.col("start"), F.size("words") - 1
     starts_wide = (start % wide_stride == 0) & (start + WIDE.width <= pair_count)
-    bands = F.when(starts_wide, F.lit(list(range(wide_bands + 1)))).otherwise(F.lit([0]))
+    bands = F.when(F.col("starts_wide"), F.array(narrow, *wide)).otherwise(F.array(narrow))
 
     def pair_hash(place: int) -> Column:
         pair = (F.get("words", start + place + word) for word in (0, 1))
         hashed = F.xxhash64(*pair).bitwiseAND(_HASH_MASK)
-        return hashed if place < NARROW.width else F.when(starts_wide, hashed).otherwise(0)
+        return hashed if place < NARROW.width else F.when(F.col("starts_wide"), hashed).otherwise(0)
 
     def key(windows: Windows) -> Column:
         pairs = [F.col(f"pair_{place}") for place in range(windows.width)]
-        rows = (F.col(f"factor_{row}") for row in range(_ROWS_PER_BAND))
-        return F.xxhash64(
-            *(F.least(*((pair * factor).bitwiseAND(_HASH_MASK) for pair in pairs)) for factor in rows)
-        )
+        permuted = ([(pair * F.col(f)).bitwiseAND(_HASH_MASK) for pair in pairs] for f in _FACTORS)
+        return F.xxhash64(*(F.least(*hashes) for hashes in permuted))
 
     last_start = F.greatest(pair_count - NARROW.width, F.lit(0))
     return (
         texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .withColumn("starts_wide", starts_wide)
         .withColumns({f"pair_{place}": pair_hash(place) for place in range(WIDE.width)})
-        .withColumn("band", F.explode(bands))
-        .withColumns({f"factor_{row}": of_band[F.col("band")] for row, of_band in enumerate(factors)})
-        .withColumn("is_wide", F.col("band") > 0)
+        .select("*", F.inline(bands))
         .withColumn("key", F.when(F.col("is_wide"), key(WIDE)).otherwise(key(NARROW)))
         .select(*texts.columns, "start", "is_wide", "key")
     )
