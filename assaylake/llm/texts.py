@@ -75,12 +75,12 @@ class Words(NamedTuple):
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts at ASCII white space."""
         lists = pc.ascii_split_whitespace(texts)
-        encoded = lists.flatten().dictionary_encode()
-        codes = encoded.indices.to_numpy()
+        words, bounds = lists.flatten(), lists.offsets.to_numpy()
         # White space at either end of a text leaves an empty string there.
-        blanks = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-        bounds = lists.offsets.to_numpy()
-        return cls(encoded.dictionary, np.delete(codes, blanks), bounds - blanks.searchsorted(bounds))
+        is_word = pc.binary_length(words).to_numpy() > 0
+        encoded = words.filter(is_word).dictionary_encode()
+        bounds = bounds - np.flatnonzero(~is_word).searchsorted(bounds)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
     def owners(self) -> np.ndarray:
         """For every word, the number of its text."""
