@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size, without sorting the groups."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +21,14 @@ def exact_quantiles(
     value: str,
     shares: Mapping[str, Fraction],
     weight: str | None = None,
+    exceeded: Collection[str] = (),
 ) -> DataFrame:
     """Per key and named share, the value at position ``ceil(share * n)`` of its ``n`` values.
 
-    Nulls are left out, and a row counts ``weight`` times. A first pass counts the values in
-    narrow bands and finds the band that holds each position. A second pass puts in order only the
-    distinct values of those bands.
+    The shares named in ``exceeded`` take the first position beyond ``share * n`` instead. Nulls
+    are left out, and a row counts ``weight`` times. A first pass counts the values in narrow bands
+    and finds the band that holds each position. A second pass puts in order only the distinct
+    values of those bands.
     """
     number = F.col(value)
     values = rows.select(*keys, value, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
@@ -34,7 +36,7 @@ def exact_quantiles(
     count = F.sum(F.when(number.isNotNull(), F.col("_weight"))).alias("_count")
     band = [*keys, "_band"]
 
-    places = [_place_in_band(keys, share).alias(name) for name, share in shares.items()]
+    places = [_place_in_band(keys, shares[name], name in exceeded).alias(name) for name in shares]
     bands = values.groupBy(band).agg(count).select(*band, *places)
     wanted = stage(bands.dropna(how="all", subset=list(shares)))
 
@@ -45,10 +47,10 @@ def exact_quantiles(
     return running.groupBy(*keys).agg(*quantiles)
 
 
-def _place_in_band(keys: Sequence[str], share: Fraction) -> Column:
+def _place_in_band(keys: Sequence[str], share: Fraction, exceeded: bool) -> Column:
     """Which of a band's values is the quantile, counted from 1; null if it is in another band."""
     group, count = Window.partitionBy(*keys), F.col("_count")
-    scaled = F.sum(count).over(group) * share.numerator + (share.denominator - 1)
+    scaled = F.sum(count).over(group) * share.numerator + (share.denominator - 1 + exceeded)
     position = F.call_function("div", scaled, F.lit(share.denominator))
     place = position - (F.sum(count).over(group.orderBy("_band")) - count)
     return F.when(place.between(1, count), place)

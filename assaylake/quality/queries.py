@@ -1,13 +1,15 @@
 """Quality queries over a data folder. Those that store tables do so in a fresh lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assaylake.functions.numbers import percent
 from assaylake.operators.arrivals import arrival_periods
 from assaylake.operators.cleaning import NUMBER_COLUMNS, clean
 from assaylake.quality import file_checks, monitoring, profiles, validation
-from assaylake.quality.reports import new_run_name, publish_report, report_trend, run_path
-from assaylake.quality.rules import standard_checks
-from assaylake.quality.suites import find_suite, parse_suites, rule_catalog
+from assaylake.quality.reports import new_run_name, publish_report, report_trend, run_path, validate
+from assaylake.quality.rules import Suite, standard_checks
+from assaylake.quality.suites import find_suite, packaged_suite, parse_suites, rule_catalog
 from assaylake.sources.deliveries import Deliveries
 from assaylake.sources.lake import Lake
 from assaylake.sources.tables import read_lines, read_raw, read_suites, store, store_single_file
@@ -16,9 +18,39 @@ from assaylake.sources.tables import read_lines, read_raw, read_suites, store, s
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw table against the suite in force; store the report and its HTML page."""
     suite = find_suite(read_suites(spark, data_dir))
-    report = validation.table_report(read_raw(spark, data_dir), suite.rules)
-    outcome = publish_report(report, suite, Lake.fresh(spark).quality, new_run_name())
-    return outcome.report.drop("examples")
+    return _stored_report(read_raw(spark, data_dir), suite).select(
+        "rule_no",
+        "expectation_type",
+        "column_name",
+        "element_count",
+        "missing_count",
+        "unexpected_count",
+        "unexpected_percent_total",
+        "unexpected_percent_nonmissing",
+        "observed_type",
+        "success",
+    )
+
+
+def suite_tolerant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the raw table's ranges, lengths and uniqueness, tolerating a share of violations."""
+    report = _stored_report(read_raw(spark, data_dir), packaged_suite(spark, "raw_tolerances"))
+    return report.select(
+        "rule_no",
+        "mostly",
+        "checked_count",
+        "unexpected_count",
+        percent(F.col("unexpected_count"), F.col("checked_count")).alias("unexpected_percent"),
+        "success",
+        "ignored_arguments",
+    )
+
+
+def suite_statistic_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the cleaned table's size, means, median and distinct values against bounds."""
+    suite = packaged_suite(spark, "silver_statistics")
+    report = _stored_report(clean(read_raw(spark, data_dir)), suite)
+    return report.select("rule_no", "column_name", "observed_value", "success")
 
 
 def quality_run_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +184,8 @@ def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each file had been delivered before, to catch partial resends."""
     return file_checks.overlapping_files(Deliveries.of(read_lines(spark, data_dir)))
+
+
+def _stored_report(rows: DataFrame, suite: Suite) -> DataFrame:
+    subject = validation.Subject.of_table(rows, suite.rules)
+    return validate(subject, suite, Lake.fresh(rows.sparkSession).quality, new_run_name()).report

@@ -9,9 +9,10 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaylake.quality.rules import Suite
+from assaylake.quality.rules import Rule, Suite
+from assaylake.quality.validation import Subject, commonest_offenders, report_on
 from assaylake.sources import files
-from assaylake.sources.tables import literal_table, read_table, store_single_file
+from assaylake.sources.tables import literal_table, read_table, store
 
 LATEST_PAGE = "latest.html"
 
@@ -33,6 +34,8 @@ _HEADINGS = {
     "unexpected_percent_total": "% of rows",
     "unexpected_percent_nonmissing": "% of non-null",
     "observed_type": "Type",
+    "observed_value": "Value",
+    "ignored_arguments": "Ignored arguments",
     "examples": "Frequent offending values",
 }
 _PAGE = Template("""\
@@ -82,13 +85,31 @@ def run_path(folder: str, table: str, run_name: str) -> str:
     return f"{folder}/{table}/run_name={run_name}"
 
 
-def publish_report(report: DataFrame, suite: Suite, folder: str, run_name: str) -> QualityOutcome:
+def validate(subject: Subject, suite: Suite, folder: str, run_name: str) -> QualityOutcome:
+    """Check all of the subject against the suite, and publish the report under the run's name."""
+    return publish_report(report_on(subject, suite.rules), suite, folder, run_name, subject)
+
+
+def publish_report(
+    report: DataFrame, suite: Suite, folder: str, run_name: str, subject: Subject | None = None
+) -> QualityOutcome:
     """Store a report with one row per rule, write its page and log a failure as critical.
 
-    A missing or unusable suite counts as a failure.
+    A missing or unusable suite counts as a failure. Given the ``subject`` that was checked, the
+    columns of failed rules are read once more, for their commonest offending ``examples``.
     """
-    stored = store_single_file(report, run_path(folder, "rules", run_name), "rule_no")
-    findings = sorted((row.asDict() for row in stored.collect()), key=lambda row: row["rule_no"])
+    findings = sorted((row.asDict() for row in report.collect()), key=lambda row: row["rule_no"])
+    rules = [suite.rules[finding["rule_no"] - 1] for finding in findings]
+    failed = [rule for rule, finding in zip(rules, findings) if not finding["success"]]
+    examples = commonest_offenders(subject, failed) if subject else {}
+    for rule, finding in zip(rules, findings):
+        finding["examples"] = examples.get(rule)
+        if rule.ignored:
+            log.warning("Rule %d ignores: %s", finding["rule_no"], ", ".join(rule.ignored))
+    rows = [tuple(finding.values()) for finding in findings]
+    schema = f"{report.schema.toNullable().toDDL()}, examples array<string>"
+    table = literal_table(report.sparkSession, rows, schema)
+    stored = store(table.coalesce(1), run_path(folder, "rules", run_name))
     faults = [
         *suite.problems,
         *(
@@ -131,7 +152,7 @@ def report_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def _render(findings: list[dict], suite: Suite, run_name: str, success: bool) -> str:
     def table_row(finding: dict) -> str:
-        values = finding | {"arguments": list(suite.rules[finding["rule_no"] - 1].arguments)}
+        values = finding | {"arguments": _expectations(suite.rules[finding["rule_no"] - 1])}
         cells = "".join(f"<td>{_cell(values.get(column))}</td>" for column in _HEADINGS)
         return f'<tr class="{_cell(finding["success"])}">{cells}</tr>'
 
@@ -147,6 +168,13 @@ def _render(findings: list[dict], suite: Suite, run_name: str, success: bool) ->
     )
 
 
+def _expectations(rule: Rule) -> list[str]:
+    limits = zip(["at least", "at most"], rule.bounds)
+    bounds = [f"{limit} {bound:.15g}" for limit, bound in limits if bound is not None]
+    tolerance = [f"mostly {float(rule.mostly)}"] if rule.mostly < 1 else []
+    return [*rule.arguments, *bounds, *tolerance]
+
+
 def _cell(value: object) -> str:
     match value:
         case None:

@@ -1,10 +1,11 @@
 """Quality rules, and the row checks that decide which rows go to quarantine."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
+from fractions import Fraction
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,41 +28,117 @@ class RuleType(StrEnum):
     IN_SET = "expect_column_values_to_be_in_set"
     MATCHES = "expect_column_values_to_match_regex"
     HAS_TYPE = "expect_column_values_to_be_in_type_list"
-
-
-_REASON_SUFFIX = {RuleType.NOT_NULL: "null", RuleType.IN_SET: "invalid", RuleType.MATCHES: "format"}
+    NOT_IN_SET = "expect_column_values_to_not_be_in_set"
+    NOT_MATCHES = "expect_column_values_to_not_match_regex"
+    BETWEEN = "expect_column_values_to_be_between"
+    LENGTH_BETWEEN = "expect_column_value_lengths_to_be_between"
+    UNIQUE = "expect_column_values_to_be_unique"
+    UNIQUE_TOGETHER = "expect_compound_columns_to_be_unique"
+    ROW_COUNT = "expect_table_row_count_to_be_between"
+    MEAN = "expect_column_mean_to_be_between"
+    DEVIATION = "expect_column_stdev_to_be_between"
+    MAXIMUM = "expect_column_max_to_be_between"
+    MINIMUM = "expect_column_min_to_be_between"
+    MEDIAN = "expect_column_median_to_be_between"
+    SUM = "expect_column_sum_to_be_between"
+    DISTINCT_COUNT = "expect_column_unique_value_count_to_be_between"
+    DISTINCT_SHARE = "expect_column_proportion_of_unique_values_to_be_between"
+
+
+# The types of a basic suite. The others need an extended one.
+BASIC_TYPES = (
+    RuleType.EXISTS,
+    RuleType.NOT_NULL,
+    RuleType.IN_SET,
+    RuleType.MATCHES,
+    RuleType.HAS_TYPE,
+)
+UNIQUENESS_TYPES = (RuleType.UNIQUE, RuleType.UNIQUE_TOGETHER)
+# These bound a figure of a whole column or table.
+STATISTIC_TYPES = (
+    RuleType.ROW_COUNT,
+    RuleType.MEAN,
+    RuleType.DEVIATION,
+    RuleType.MAXIMUM,
+    RuleType.MINIMUM,
+    RuleType.MEDIAN,
+    RuleType.SUM,
+    RuleType.DISTINCT_COUNT,
+    RuleType.DISTINCT_SHARE,
+)
+
+_REASON_SUFFIX = {
+    RuleType.NOT_NULL: "null",
+    RuleType.IN_SET: "invalid",
+    RuleType.NOT_IN_SET: "invalid",
+    RuleType.MATCHES: "format",
+    RuleType.NOT_MATCHES: "format",
+    RuleType.BETWEEN: "range",
+    RuleType.LENGTH_BETWEEN: "length",
+}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One rule on one column. ``arguments`` holds the allowed values or types, or the regex."""
+    """One rule on one column, or without a column on the table.
+
+    ``arguments`` holds its values, types, regex or further columns, and ``bounds`` its inclusive
+    limits, None for an open end. It holds if the share ``mostly`` of what it checks conforms.
+    ``ignored`` names the arguments in its suite file that have no effect.
+    """
 
     type: RuleType
-    column: str
+    column: str | None
     arguments: tuple[str, ...] = ()
+    bounds: tuple[float | None, float | None] = (None, None)
+    mostly: Fraction = Fraction(1)
+    ignored: tuple[str, ...] = field(default=(), compare=False)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All the columns that it reads."""
+        if self.type is RuleType.UNIQUE_TOGETHER:
+            return self.column, *self.arguments
+        return () if self.column is None else (self.column,)
 
     @property
     def judges_rows(self) -> bool:
-        """Whether single rows can break it; the other rules are about the layout."""
+        """Whether a row can break it alone; the other rules are about the layout or all rows."""
         return self.type in _REASON_SUFFIX
 
     @property
     def judges_values(self) -> bool:
         """Whether it is broken by particular non-null values."""
-        return self.type in (RuleType.IN_SET, RuleType.MATCHES)
+        return self.judges_rows and self.type is not RuleType.NOT_NULL
+
+    def in_bounds(self, value: Column) -> Column:
+        """True for a number within the bounds; false for any other value, null included."""
+        number, (low, high) = value.try_cast("double"), self.bounds
+        limits = [low is None or number >= low, high is None or number <= high]
+        return reduce(and_, limits, number.isNotNull() & ~F.isnan(number))
 
     def broken_by(self, value: Column | None = None) -> Column:
-        """True where the value (default: the rule's column), compared as exact text, breaks it."""
+        """True where the value (default: the rule's column) breaks it. Text compares exactly."""
         value = named(self.column) if value is None else value
+        text = value.cast("string")
         match self.type:
             case RuleType.NOT_NULL:
                 return value.isNull()
             case RuleType.IN_SET:
-                return value.isNotNull() & ~value.cast("string").isin(*self.arguments)
+                conforms = text.isin(*self.arguments)
+            case RuleType.NOT_IN_SET:
+                conforms = ~text.isin(*self.arguments)
             case RuleType.MATCHES:
-                return value.isNotNull() & ~value.cast("string").rlike(*self.arguments)
+                conforms = text.rlike(*self.arguments)
+            case RuleType.NOT_MATCHES:
+                conforms = ~text.rlike(*self.arguments)
+            case RuleType.BETWEEN:
+                conforms = self.in_bounds(text)
+            case RuleType.LENGTH_BETWEEN:
+                conforms = self.in_bounds(F.length(text))
             case _:
                 return F.lit(False)
+        return value.isNotNull() & ~conforms
 
 
 @dataclass(frozen=True)
@@ -77,13 +154,17 @@ class Suite:
         """Whether the suite was found and all its rules can be run."""
         return not self.problems
 
-    def row_checks(self, columns: Collection[str]) -> RowChecks:
-        """Its row rules on these columns, under reasons such as ``risk_score_format``."""
+    def row_checks(self, columns: Collection[str] | Mapping[str, Column]) -> RowChecks:
+        """Its row rules on these columns, under reasons such as ``risk_score_format``.
+
+        A mapping says where the values of each name are, if not in the column of that name.
+        """
         checks: dict[str, Column] = {}
         for rule in self.rules:
             if rule.judges_rows and rule.column in columns:
                 reason = f"{rule.column}_{_REASON_SUFFIX[rule.type]}"
-                checks[reason] = checks.get(reason, F.lit(False)) | rule.broken_by()
+                value = columns[rule.column] if isinstance(columns, Mapping) else None
+                checks[reason] = checks.get(reason, F.lit(False)) | rule.broken_by(value)
         return checks
 
 

@@ -1,16 +1,19 @@
 """Rule suites written as JSON, so that rules can change without a change of code.
 
 A suite looks like ``{"expectations": [{"expectation_type": ..., "kwargs": {"column": ...}}]}``.
+Basic suites, read here, have five rule types and tolerate nothing; see ``extended`` for more.
 """
 
-from itertools import groupby
+from functools import partial
+from importlib import resources
 from pathlib import PurePosixPath
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.quality.rules import Rule, RuleType, Suite
+from assaylake.quality.extended import parse_extended
+from assaylake.quality.rules import BASIC_TYPES, Rule, RuleType, Suite
 from assaylake.sources import files
 from assaylake.sources.tables import SUITE_SCHEMA, literal_table, read_table
 
@@ -21,8 +24,7 @@ _ENTRY_SCHEMA = (
     "expectation_type string, "
     "kwargs struct<column string, value_set array<string>, regex string, type_list array<string>>"
 )
-# Rules become expressions of one query plan, which cannot grow without end.
-_MOST_RULES = 10_000
+_ARGUMENT = {RuleType.IN_SET: "value_set", RuleType.MATCHES: "regex", RuleType.HAS_TYPE: "type_list"}
 
 
 def rule_catalog(suites: DataFrame) -> DataFrame:
@@ -46,23 +48,37 @@ def rule_catalog(suites: DataFrame) -> DataFrame:
 
 
 def parse_suites(suites: DataFrame) -> list[Suite]:
-    """Every suite of the table, ready to run or with the reasons why it is not."""
-    entries = _entries(suites).orderBy("suite_name", "rule_no").take(_MOST_RULES + 1)
-    if len(entries) > _MOST_RULES:
-        raise ValueError(f"More than {_MOST_RULES} rules; run the suites in smaller groups.")
-    return [
-        _assemble(suites.sparkSession, name, [entry for entry in group if entry.status])
-        for name, group in groupby(entries, key=lambda entry: entry.suite_name)
-    ]
+    """Every suite of the table, ready to run or with the reasons why it is not.
+
+    Of an unusable suite, however long, only the first fault and the number of faults are fetched.
+    """
+    entry = F.struct("rule_no", "expectation_type", "column_name", "arguments", "given", "status")
+    is_faulty = F.col("status") != "ok"
+    # A suite is one value of the table, so its entries fit in a task as its text does.
+    by_suite = _entries(suites).groupBy("suite_name")
+    summaries = by_suite.agg(
+        F.count_if(is_faulty).alias("faults"),
+        F.min(F.when(is_faulty, entry)).alias("first_fault"),
+        F.when(F.count_if(is_faulty) == 0, F.collect_list(F.when(~is_faulty, entry))).alias("rules"),
+    )
+    found = [_assemble(suites.sparkSession, summary) for summary in summaries.collect()]
+    return sorted(found, key=lambda suite: suite.name)
 
 
-def find_suite(suites: DataFrame, name: str = DEFAULT_SUITE) -> Suite:
+def find_suite(suites: DataFrame, name: str = DEFAULT_SUITE, extended: bool = False) -> Suite:
     """The suite of that name. One that is not there comes back as unusable."""
-    found = parse_suites(suites.where(F.col("suite_name") == name))
+    chosen = suites.where(F.col("suite_name") == name)
+    if extended:
+        is_regex = partial(_compiles, suites.sparkSession)
+        found = [parse_extended(name, row.body, is_regex) for row in chosen.collect()]
+    else:
+        found = parse_suites(chosen)
     return found[0] if found else Suite(name, problems=("the suite does not exist",))
 
 
-def load_suite(spark: SparkSession, path: str, name: str = DEFAULT_SUITE) -> Suite:
+def load_suite(
+    spark: SparkSession, path: str, name: str = DEFAULT_SUITE, extended: bool = False
+) -> Suite:
     """Load the suite in a ``.json`` file, or the one of that ``name`` from a Parquet table."""
     is_file = path.lower().endswith(".json")
     name = PurePosixPath(path).stem if is_file else name
@@ -72,12 +88,17 @@ def load_suite(spark: SparkSession, path: str, name: str = DEFAULT_SUITE) -> Sui
         suites = literal_table(spark, [(name, files.read_text(spark, path))], SUITE_SCHEMA)
     else:
         suites = read_table(spark, path, SUITE_SCHEMA)
-    return find_suite(suites, name)
+    return find_suite(suites, name, extended)
+
+
+def packaged_suite(spark: SparkSession, name: str) -> Suite:
+    """One of the extended suites that come with the library, in its folder ``suite_files``."""
+    file = resources.files("assaylake.quality") / "suite_files" / f"{name}.json"
+    return parse_extended(name, file.read_text(encoding="utf-8"), partial(_compiles, spark))
 
 
 def _entries(suites: DataFrame) -> DataFrame:
     """The parsed entries; a readable suite without any has one row with a null status."""
-    readable = _is_json_object(F.col("body"))
     listed = F.from_json("body", "expectations array<string>")["expectations"]
     kind, kwargs = F.col("entry.expectation_type"), F.col("entry.kwargs")
     arguments = (
@@ -95,16 +116,18 @@ def _entries(suites: DataFrame) -> DataFrame:
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.col("place").isNull(), None)
-        .when(kind.isNull() | ~kind.isin(*RuleType), "unknown_type")
+        .when(kind.isNull() | ~kind.isin(*BASIC_TYPES), "unknown_type")
         .when(kwargs["column"].isNull() | lacks_arguments, "missing_argument")
         .otherwise("ok")
     )
     return (
-        suites.select(
+        suites.withColumn("readable", _is_json_object(F.col("body")))
+        .select(
             "suite_name",
-            readable.alias("readable"),
-            F.posexplode_outer(F.when(readable, listed)).alias("place", "entry"),
+            "readable",
+            F.posexplode_outer(F.when(F.col("readable"), listed)).alias("place", "entry"),
         )
+        .withColumn("given", F.json_object_keys(F.get_json_object("entry", "$.kwargs")))
         .withColumn("entry", F.from_json("entry", _ENTRY_SCHEMA))
         .select(
             "suite_name",
@@ -112,6 +135,7 @@ def _entries(suites: DataFrame) -> DataFrame:
             kind.alias("expectation_type"),
             kwargs["column"].alias("column_name"),
             any_arguments.alias("arguments"),
+            "given",
             status.alias("status"),
         )
     )
@@ -123,19 +147,21 @@ def _is_json_object(text: Column) -> Column:
     return (text.rlike(r"\A\s*\{") & (F.array_size(as_list) == 2)).eqNullSafe(True)
 
 
-def _assemble(spark: SparkSession, name: str, entries: list[Row]) -> Suite:
-    problems = tuple(filter(None, (_problem(spark, entry) for entry in entries)))
-    if problems:
-        return Suite(name, problems=problems)
-    rules = (
-        Rule(
-            RuleType(entry.expectation_type),
-            entry.column_name,
-            tuple(item for item in entry.arguments or () if item is not None),
-        )
-        for entry in entries
-    )
-    return Suite(name, tuple(rules))
+def _assemble(spark: SparkSession, summary: Row) -> Suite:
+    if summary.faults:
+        further = [f"further faulty rules: {summary.faults - 1}"] if summary.faults > 1 else []
+        return Suite(summary.suite_name, problems=(_problem(spark, summary.first_fault), *further))
+    entries = sorted(summary.rules, key=lambda entry: entry.rule_no)
+    if problems := tuple(filter(None, (_problem(spark, entry) for entry in entries))):
+        return Suite(summary.suite_name, problems=problems)
+    return Suite(summary.suite_name, tuple(map(_rule, entries)))
+
+
+def _rule(entry: Row) -> Rule:
+    kind = RuleType(entry.expectation_type)
+    arguments = tuple(item for item in entry.arguments or () if item is not None)
+    ignored = set(entry.given or ()) - {"column", _ARGUMENT.get(kind)}
+    return Rule(kind, entry.column_name, arguments, ignored=tuple(sorted(ignored)))
 
 
 def _problem(spark: SparkSession, entry: Row) -> str | None:

@@ -1,51 +1,87 @@
-"""Running rule suites. However many rules there are, each function scans the data once."""
+"""Running rule suites. Hundreds of rules share one scan of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from assaylake.functions.numbers import percent
 from assaylake.functions.text import TYPE_NAMES, named, type_name, type_width
 from assaylake.operators.ranking import largest_first, top_per_key
-from assaylake.quality.rules import Rule, RuleType, Suite, breaks_any
+from assaylake.quality import statistics
+from assaylake.quality.rules import STATISTIC_TYPES, Rule, RuleType, Suite, breaks_any
 from assaylake.sources.deliveries import Deliveries
 from assaylake.sources.tables import literal_table
 
+# A query plan cannot grow without end, so further rules get further scans.
+_RULES_PER_SCAN = 500
 _EXAMPLES_SHOWN = 5
-_EXAMPLES_TRACKED = 100
-_FINDINGS_TYPE = (
-    "array<struct<expectation_type string, column_name string, present boolean, "
-    "non_null bigint, unexpected bigint, type_name string, type_list array<string>, "
-    "examples array<string>>>"
-)
-
-
-class _ColumnFacts(NamedTuple):
-    """What a rule needs to know about its column: each row's value, and two facts per group."""
+# What is measured for a rule. A figure that does not apply to it is null.
+_FINDING = {
+    "expectation_type": "string",
+    "column_name": "string",
+    "mostly": "decimal(16,15)",
+    "ignored_arguments": "string",
+    "present": "boolean",
+    "non_null": "bigint",
+    "checked": "bigint",
+    "unexpected": "bigint",
+    "type_name": "string",
+    "type_list": "array<string>",
+    "observed": "double",
+    "bounds": "array<double>",
+}
+
+
+class Subject(NamedTuple):
+    """Rows as rules see them. Build it with ``of_table`` or ``of_deliveries``.
+
+    Where files are read by their own headers, ``is_data`` is false on the header lines,
+    ``in_header`` differs from file to file, and there are no declared ``types``.
+    """
 
-    value: Column
-    present: Column
-    type_name: Column
+    rows: DataFrame
+    is_data: Column
+    value: Mapping[str, Column]
+    in_header: Mapping[str, Column]
+    types: StructType | None
+
+    @classmethod
+    def of_table(
+        cls, rows: DataFrame, rules: Sequence[Rule], schema: StructType | None = None
+    ) -> "Subject":
+        """A table whose type rules look at ``schema``, by default its own."""
+        known, names = set(rows.columns), _columns_of(rules)
+        value = {name: named(name) if name in known else F.lit(None) for name in names}
+        in_header = {name: F.lit(name in known) for name in names}
+        return cls(rows, F.lit(True), value, in_header, schema or rows.schema)
+
+    @classmethod
+    def of_deliveries(cls, deliveries: Deliveries, rules: Sequence[Rule]) -> "Subject":
+        """The text of CSV files, whose type rules look at the type inferred from all values."""
+        parsed = deliveries.parse(_columns_of(rules))
+        return cls(parsed.rows, F.col("is_data"), parsed.value, parsed.in_header, None)
+
+    def number(self, column: str | None) -> Column:
+        """The column's values for a statistic: as they are if numeric, else read from their text."""
+        if self.types is not None and column in self.rows.columns:
+            if isinstance(self.rows.schema[column].dataType, NumericType):
+                return self.value[column]
+        return statistics.finite_number(self.value.get(column, F.lit(None)))
 
 
 def table_report(
     rows: DataFrame, rules: Sequence[Rule], schema: StructType | None = None
 ) -> DataFrame:
-    """One row per rule with its counts, verdict and commonest offending ``examples``.
+    """One row per rule with its figures and verdict.
 
     Type rules look at ``schema``, by default the table's own. Any rule on an absent column fails.
     """
-    types = _type_names(schema or rows.schema)
-
-    def facts(rule: Rule) -> _ColumnFacts:
-        present = rule.column in types
-        value = named(rule.column) if present else F.lit(None)
-        return _ColumnFacts(value, F.lit(present), F.lit(types.get(rule.column)))
-
-    return _report(rows, [], rules, facts, F.count("*"))
+    return report_on(Subject.of_table(rows, rules, schema), rules)
 
 
 def delivery_report(
@@ -53,27 +89,46 @@ def delivery_report(
 ) -> DataFrame:
     """The same report on the text of CSV files, for all of them together or for each file.
 
-    Type rules look at the type inferred from all values. Taken together, the files pass a rule
-    that a column exists only if all have it; other rules see nulls where a file lacks the column.
+    Taken together, the files pass a rule that a column exists only if all have it, or with a
+    tolerance enough of them; other rules see nulls where a file lacks the column. A type rule with
+    a tolerance counts the values that its widest type cannot hold.
     """
-    parsed = deliveries.parse([rule.column for rule in rules])
+    return report_on(Subject.of_deliveries(deliveries, rules), rules, ["file_id"] * per_file)
 
-    def facts(rule: Rule) -> _ColumnFacts:
-        value, in_header = parsed.value[rule.column], parsed.in_header[rule.column]
-        present = F.bool_and(in_header) if rule.type is RuleType.EXISTS else F.bool_or(in_header)
-        infers = rule.type is RuleType.HAS_TYPE
-        inferred = type_name(F.max(type_width(value))) if infers else F.lit(None)
-        return _ColumnFacts(value, present.eqNullSafe(True), inferred)
 
-    keys = ["file_id"] if per_file else []
-    return _report(parsed.rows, keys, rules, facts, F.count_if("is_data"))
+def report_on(subject: Subject, rules: Sequence[Rule], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per value of ``keys`` and rule, with its figures and its verdict in ``success``."""
+    measured = _in_scans(partial(_measure, subject, keys), rules)
+    own_passes = [
+        _own_pass(subject, keys, rule).withColumn("rule_no", F.lit(rule_no))
+        for rule_no, rule in enumerate(rules, start=1)
+        if rule.type in statistics.OWN_PASS_TYPES
+    ]
+    if own_passes:
+        figures = {
+            "unexpected": F.coalesce("repeated", "unexpected"),
+            "observed": F.coalesce("statistic", "observed"),
+        }
+        further = reduce(DataFrame.unionByName, own_passes)
+        measured = measured.join(further, [*keys, "rule_no"], "left").withColumns(figures)
+    return _judge(measured, keys)
+
+
+def commonest_offenders(subject: Subject, rules: Sequence[Rule]) -> dict[Rule, list[str]]:
+    """The few most frequent offending values of each of these rules, counted exactly."""
+    examples: dict[Rule, list[str]] = {rule: [] for rule in rules if rule.judges_values}
+    if checks := list(examples):
+        for row in sorted(_offenders(subject, checks, _EXAMPLES_SHOWN).collect()):
+            examples[checks[row.check_no]].append(row.value_text)
+    return examples
 
 
 def combine_file_reports(report: DataFrame) -> DataFrame:
     """Add up a per-file report to one row per rule, which passes if it passes in every file."""
     width = F.array_position(F.lit(list(TYPE_NAMES)), F.col("observed_type"))
     counts = ("element_count", "missing_count", "unexpected_count")
-    combined = report.groupBy("rule_no", "expectation_type", "column_name").agg(
+    rule = "rule_no", "expectation_type", "column_name", "mostly", "ignored_arguments"
+    combined = report.groupBy(*rule).agg(
         *(F.sum(count).alias(count) for count in counts),
         F.max_by("observed_type", width).alias("observed_type"),
         F.bool_and("success").alias("success"),
@@ -82,16 +137,18 @@ def combine_file_reports(report: DataFrame) -> DataFrame:
 
 
 def rule_verdicts(rows: DataFrame, rules: Sequence[Rule]) -> dict[Rule, bool]:
-    """Whether each rule holds, as in ``table_report`` but without the cost of its figures."""
+    """Whether each basic rule holds, as in ``table_report`` but without the cost of figures."""
     types = _type_names(rows.schema)
     verdicts = {
         rule: rule.column in types
         and (rule.type is not RuleType.HAS_TYPE or types[rule.column] in rule.arguments)
         for rule in rules
     }
-    if open_rules := [rule for rule, holds in verdicts.items() if holds and rule.judges_rows]:
-        counts = rows.agg(*(F.count_if(rule.broken_by()) for rule in open_rules)).first()
-        verdicts |= {rule: count == 0 for rule, count in zip(open_rules, counts, strict=True)}
+    open_rules = [rule for rule, holds in verdicts.items() if holds and rule.judges_rows]
+    for first in range(0, len(open_rules), _RULES_PER_SCAN):
+        some = open_rules[first : first + _RULES_PER_SCAN]
+        counts = rows.agg(*(F.count_if(rule.broken_by()) for rule in some)).first()
+        verdicts |= {rule: count == 0 for rule, count in zip(some, counts, strict=True)}
     return verdicts
 
 
@@ -123,14 +180,7 @@ def unexpected_values(rows: DataFrame, suites: Sequence[Suite], n: int = 20) ->
         for rule_no, rule in enumerate(suite.rules, start=1)
         if rule.judges_values and rule.column in rows.columns
     ]
-    offenders = F.array(*(_offending_text(rule, named(rule.column)) for rule in checks))
-    counts = (
-        rows.select(F.posexplode(offenders.cast("array<string>")).alias("check_no", "value_text"))
-        .where(F.col("value_text").isNotNull())
-        .groupBy("check_no", "value_text")
-        .agg(F.count("*").alias("row_count"))
-    )
-    leaders = top_per_key(counts, ["check_no"], largest_first("row_count", "value_text"), n)
+    leaders = _offenders(Subject.of_table(rows, list(checks)), list(checks), n)
     rule_list = literal_table(
         rows.sparkSession, uses, "check_no int, suite_name string, rule_no int, column_name string"
     )
@@ -162,72 +212,134 @@ def _type_names(schema: StructType) -> dict[str, str]:
     return {field.name: type(field.dataType).__name__ for field in schema}
 
 
-def _report(
-    rows: DataFrame,
-    keys: Sequence[str],
-    rules: Sequence[Rule],
-    facts: Callable[[Rule], _ColumnFacts],
-    row_count: Column,
-) -> DataFrame:
-    # Examples take a sketch per rule and group, which is affordable only for a single group.
-    findings = [_finding(rule, facts(rule), row_count, not keys) for rule in rules]
-    measured = (
-        rows.groupBy(*keys)
-        .agg(row_count.alias("rows"), F.array(*findings).cast(_FINDINGS_TYPE).alias("findings"))
+def _columns_of(rules: Sequence[Rule]) -> list[str]:
+    return list(dict.fromkeys(name for rule in rules for name in rule.columns))
+
+
+def _in_scans(scan: Callable[[Sequence[Rule], int], DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """Unite the results of ``scan`` on runs of the rules; it is told where each run begins."""
+    firsts = range(0, max(len(rules), 1), _RULES_PER_SCAN)
+    return reduce(DataFrame.union, (scan(rules[at : at + _RULES_PER_SCAN], at) for at in firsts))
+
+
+def _offenders(subject: Subject, rules: Sequence[Rule], n: int) -> DataFrame:
+    """The ``n`` commonest offending values of each rule, which ``check_no`` counts from 0."""
+
+    def scan(some: Sequence[Rule], first: int) -> DataFrame:
+        values = [subject.value[rule.column] for rule in some]
+        texts = (F.when(rule.broken_by(v), v.cast("string")) for rule, v in zip(some, values))
+        cells = subject.rows.select(F.posexplode(F.array(*texts).cast("array<string>")))
+        return cells.select(F.col("pos") + first, "col").toDF("check_no", "value_text").dropna()
+
+    counts = _in_scans(scan, rules).groupBy("check_no", "value_text").count()
+    leaders = top_per_key(counts, ["check_no"], largest_first("count", "value_text"), n)
+    return leaders.select("check_no", "rank_no", "value_text", F.col("count").alias("row_count"))
+
+
+def _measure(subject: Subject, keys: Sequence[str], rules: Sequence[Rule], first: int) -> DataFrame:
+    def as_struct(finding: dict[str, Column]) -> Column:
+        return F.struct(*(finding.get(name, nothing) for name in _FINDING))
+
+    nothing = F.lit(None)
+    fields = ", ".join(f"{name} {kind}" for name, kind in _FINDING.items())
+    findings = F.array(*(as_struct(_finding(subject, rule)) for rule in rules))
+    return (
+        subject.rows.groupBy(*keys)
+        .agg(F.count_if(subject.is_data), findings.cast(f"array<struct<{fields}>>"))
+        .toDF(*keys, "rows", "findings")
         .select(*keys, "rows", F.posexplode("findings").alias("place", "finding"))
-        .select(*keys, "rows", "place", "finding.*")
+        .select(*keys, "rows", (F.col("place") + first + 1).alias("rule_no"), "finding.*")
     )
-    present = F.col("present")
-    counted = present & F.col("unexpected").isNotNull()
+
+
+def _finding(subject: Subject, rule: Rule) -> dict[str, Column]:
+    """The constants and aggregates that decide one rule, by their names in ``_FINDING``."""
+    present = reduce(and_, (subject.in_header[name] for name in rule.columns), F.lit(True))
+    if subject.types is None and rule.columns:
+        in_all_files = rule.type is RuleType.EXISTS and rule.mostly == 1
+        present = (F.bool_and if in_all_files else F.bool_or)(present).eqNullSafe(True)
+    return {
+        "expectation_type": F.lit(rule.type),
+        "column_name": F.lit(rule.column),
+        "mostly": F.lit(float(rule.mostly)),
+        "ignored_arguments": F.lit(",".join(rule.ignored)),
+        "present": present,
+        **_figures(subject, rule),
+    }
+
+
+def _figures(subject: Subject, rule: Rule) -> dict[str, Column]:
+    if rule.type in STATISTIC_TYPES:
+        number, row_count = subject.number(rule.column), F.count_if(subject.is_data)
+        bounds = F.array(*(F.lit(bound).cast("double") for bound in rule.bounds))
+        return {"observed": statistics.aggregate_of(rule.type, number, row_count), "bounds": bounds}
+
+    value = subject.value[rule.column]
+    counts_exceptions = subject.types is None and rule.mostly < 1
+    if rule.type is RuleType.EXISTS:
+        headers, lacking = ~subject.is_data, ~subject.in_header[rule.column]
+        counts = {"checked": F.count_if(headers), "unexpected": F.count_if(headers & lacking)}
+        return counts if counts_exceptions else {}
+    if rule.type is RuleType.HAS_TYPE and not counts_exceptions:
+        if subject.types is None:
+            observed = type_name(F.max(type_width(value)))
+        else:
+            observed = F.lit(_type_names(subject.types).get(rule.column))
+        return {"type_name": observed, "type_list": F.lit(list(rule.arguments))}
+
+    non_null = F.count_if(reduce(and_, (subject.value[name].isNotNull() for name in rule.columns)))
+    checked = F.count_if(subject.is_data) if rule.type is RuleType.NOT_NULL else non_null
+    if rule.type is RuleType.HAS_TYPE:
+        widths = [width for width, name in enumerate(TYPE_NAMES, 1) if name in rule.arguments]
+        unexpected = F.count_if(type_width(value) > max(widths, default=0))
+    elif rule.judges_values:
+        unexpected = F.count_if(rule.broken_by(value))
+    else:
+        # Under uniqueness this is 0, until the rule's own pass finds repeats.
+        unexpected = checked - non_null
+    return {"non_null": non_null, "checked": checked, "unexpected": unexpected}
+
+
+def _own_pass(subject: Subject, keys: Sequence[str], rule: Rule) -> DataFrame:
+    if rule.type is RuleType.MEDIAN:
+        found = statistics.median(subject.rows, keys, subject.number(rule.column))
+    else:
+        values = [subject.value[name] for name in rule.columns]
+        found = statistics.repeats(subject.rows, keys, values, rule.type)
+    return found.withColumn("statistic" if "repeated" in found.columns else "repeated", F.lit(None))
+
+
+def _judge(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
+    present, checked, unexpected = map(F.col, ["present", "checked", "unexpected"])
+    observed, bounds = F.col("observed"), F.col("bounds")
+    in_bounds = observed.between(*(F.coalesce(bounds[end], observed) for end in (0, 1)))
     holds = F.coalesce(
-        F.col("unexpected") == 0, F.array_contains("type_list", F.col("type_name")), F.lit(True)
+        checked - unexpected >= checked * F.col("mostly"),
+        F.array_contains("type_list", F.col("type_name")),
+        bounds.isNull() | (in_bounds & ~F.isnan(observed)).eqNullSafe(True),
     )
+    by_rows = present & F.col("non_null").isNotNull()
     counts = {
-        "element_count": F.when(counted, F.col("rows")),
-        "missing_count": F.when(counted, F.col("rows") - F.col("non_null")),
-        "unexpected_count": F.when(counted, F.col("unexpected")),
+        "element_count": F.when(by_rows, F.col("rows")),
+        "missing_count": F.when(by_rows, F.col("rows") - F.col("non_null")),
+        "unexpected_count": F.when(present, unexpected),
     }
     return measured.withColumns(counts).select(
         *keys,
-        (F.col("place") + 1).alias("rule_no"),
+        "rule_no",
         "expectation_type",
         "column_name",
         *counts,
         *(share.alias(name) for name, share in _percentages().items()),
         F.when(present, F.col("type_name")).alias("observed_type"),
         (present & holds).alias("success"),
-        "examples",
+        F.when(present, checked).alias("checked_count"),
+        F.when(present, observed).alias("observed_value"),
+        F.col("mostly").cast("double"),
+        "ignored_arguments",
     )
 
 
-def _finding(rule: Rule, column: _ColumnFacts, row_count: Column, with_examples: bool) -> Column:
-    """The aggregates that decide one rule, as an element of ``_FINDINGS_TYPE``."""
-    non_null = unexpected = observed = allowed = examples = F.lit(None)
-    if rule.type is RuleType.HAS_TYPE:
-        observed, allowed = column.type_name, F.lit(list(rule.arguments))
-    elif rule.type is RuleType.NOT_NULL:
-        non_null = F.count(column.value)
-        unexpected = row_count - non_null
-    elif rule.judges_values:
-        non_null = F.count(column.value)
-        offender = _offending_text(rule, column.value)
-        unexpected = F.count(offender)
-        examples = _commonest(offender) if with_examples else examples
-    parts = F.lit(rule.type), F.lit(rule.column), column.present
-    return F.struct(*parts, non_null, unexpected, observed, allowed, examples)
-
-
-def _offending_text(rule: Rule, value: Column) -> Column:
-    return F.when(rule.broken_by(value), value.cast("string"))
-
-
-def _commonest(text: Column) -> Column:
-    # The sketch counts null, which here stands for all good values, as one more item.
-    sizes = F.lit(_EXAMPLES_SHOWN + 1), F.lit(_EXAMPLES_TRACKED)
-    items = F.call_function("approx_top_k", text, *sizes)["item"]
-    return F.slice(F.array_compact(items), 1, _EXAMPLES_SHOWN)
-
-
 def _percentages() -> dict[str, Column]:
     unexpected, rows = F.col("unexpected_count"), F.col("element_count")
     skips_nulls = F.col("expectation_type") != RuleType.NOT_NULL

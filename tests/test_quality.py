@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from assaylake.quality import monitoring, queries, validation
-from assaylake.quality.reports import new_run_name, publish_report
+from assaylake.quality.reports import new_run_name, publish_report, validate
 from assaylake.quality.rules import REGION_RULE, Rule, RuleType, Suite, standard_checks
 from assaylake.quality.suites import load_suite, parse_suites
 from assaylake.sources.deliveries import Deliveries
@@ -46,9 +46,8 @@ def test_reports_are_kept_by_run_and_shown_as_a_safe_page(spark, lake):
     regions = ["Asia", None, "0", "0", "<script>"]
     raw = raw_table(spark, *(txn(1, location_region=region) for region in regions))
     suite, names = Suite("regions", (REGION_RULE,)), [new_run_name(), "again"]
-    report = validation.table_report(raw, suite.rules)
     for name in names:
-        outcome = publish_report(report, suite, lake.quality, name)
+        outcome = validate(validation.Subject.of_table(raw, suite.rules), suite, lake.quality, name)
     history = spark.read.parquet(f"{lake.quality}/rules")
     figures = "unexpected_percent_total", "unexpected_percent_nonmissing", "examples"
     assert rows_of(history, *figures) == [(60.0, 75.0, ["0", "<script>"])] * 2
