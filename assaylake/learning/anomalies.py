@@ -2,10 +2,13 @@
 
 The model is a table of how often each trait of a row occurs in its context, such as an amount of
 this size among payments of this type. A trait's surprise is the negative logarithm of that
-frequency, less the surprise that is normal in the context, and a row's score is the sum over its
-traits. Every value of a high-scoring row may be valid; it is the combination that is rare.
+frequency, less the surprise that is normal in the context; a thinly observed context borrows from
+the trait's frequencies overall. A rare context adds a surprise of its own, and a row's score is the
+sum over its traits. Every value of a high-scoring row may be valid; the combination is rare.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +20,12 @@ from assaylake.operators.skew import HotKeys
 from assaylake.sources.scratch import materialize, stage
 
 _SCORE_BAND = 10
-# Rows added to every context for what it has not shown yet; they temper thinly observed contexts.
-_UNSEEN_ROWS = 1.0
-# Surprise, in bits, of a combination that the model has never seen.
-_NOVEL_SURPRISE = 12.0
+# Every context is taken to have this many further rows, with the values usual for its trait.
+_BORROWED_ROWS = 20.0
 
 
 def _traits() -> dict[str, tuple[Column, Column]]:
-    """Each trait's context and value, as text."""
+    """Each trait's context and value as text, under a name of the form value_for_context."""
     score_band = F.floor(clipped(F.col("risk_score").cast("double"), -1, 101) / _SCORE_BAND)
     pairs = {
         "amount_for_type": ("transaction_type", magnitude(F.col("amount"))),
@@ -44,14 +45,40 @@ def learn_usual(silver: DataFrame) -> DataFrame:
         F.struct(F.lit(trait).alias("trait"), context.alias("context"), value.alias("value"))
         for trait, (context, value) in _traits().items()
     ]
-    keys = ["trait", "context"]
-    observed = silver.select(F.inline(F.array(*observations))).groupBy(*keys, "value")
-    counts = materialize(observed.agg(F.count("*").alias("rows")))
-    rows = F.col("rows")
-    typical = F.sum(rows * F.log2(rows)) / (F.sum(rows) + _UNSEEN_ROWS)
-    contexts = stage(counts.groupBy(*keys).agg(typical.alias("typical")))
-    surprise = F.greatest(F.col("typical") - F.log2(rows), F.lit(0.0))
-    return lookup(counts, contexts, keys).select(*counts.columns, surprise.alias("surprise"))
+    observed = silver.select(F.inline(F.array(*observations)))
+    counts = materialize(observed.groupBy(*observed.columns).agg(F.count("*").alias("rows")))
+
+    contexts = stage(counts.groupBy("trait", "context").agg(*_spread("rows", "in_context")))
+    traits = stage(contexts.frame.groupBy("trait").agg(*_spread("in_context", "in_all")))
+    values = stage(counts.groupBy("trait", "value").agg(F.sum("rows").alias("with_value")))
+    cells = lookup(lookup(counts, contexts, ["trait", "context"]), values, ["trait", "value"])
+
+    def other_rows(count: str) -> Column:
+        # A row is no evidence that it is usual itself.
+        return F.col(count) - 1
+
+    def share(count: str) -> Column:
+        return (other_rows(count) + 1 / F.col("in_all")) / F.col("in_all")
+
+    borrowed = _BORROWED_ROWS * share("with_value")
+    chance = (other_rows("rows") + borrowed) / (other_rows("in_context") + _BORROWED_ROWS)
+    of_value = -F.log2(chance) - F.col("bits_in_context")
+    of_context = (-F.log2(share("in_context")) - F.col("bits_in_all")) / _traits_of_same_context()
+    surprise = sum(F.greatest(part, F.lit(0.0)) for part in (of_value, of_context))
+    return lookup(cells, traits, ["trait"]).select(*counts.columns, surprise.alias("surprise"))
+
+
+def _traits_of_same_context() -> Column:
+    """How many traits share this one's context, whose rarity must count once among them all."""
+    contexts = {trait: trait.partition("_for_")[2] for trait in _traits()}
+    users = Counter(contexts.values())
+    return F.coalesce(*(F.when(F.col("trait") == t, users[c]) for t, c in contexts.items()))
+
+
+def _spread(count: str, name: str) -> list[Column]:
+    """Aggregates: the total of some counts, and their entropy, which is the normal surprise."""
+    entropy = F.log2(F.sum(count)) - F.sum(F.col(count) * F.log2(count)) / F.sum(count)
+    return [F.sum(count).alias(name), entropy.alias(f"bits_{name}")]
 
 
 def score_anomalies(silver: DataFrame, model: DataFrame) -> DataFrame:
@@ -59,6 +86,8 @@ def score_anomalies(silver: DataFrame, model: DataFrame) -> DataFrame:
     # One number as the key keeps the chain of lookups small enough for the JVM to compile.
     cell = F.xxhash64("trait", "context", "value").alias("_cell")
     surprises = stage(model.select(cell, F.col("surprise").alias("_found")))
+    # What the model has never seen surprises more than anything that it has.
+    novel = (surprises.frame.agg(F.max("_found")).first()[0] or 0.0) + 1
     # Should the lookups shuffle, the task that a row came from keeps exact copies apart in all.
     scored, parts = silver.withColumn("_first_task", F.spark_partition_id()), {}
     for trait, (context, value) in _traits().items():
@@ -66,7 +95,7 @@ def score_anomalies(silver: DataFrame, model: DataFrame) -> DataFrame:
         common = HotKeys(silver.select(asked), ["_cell"])
         answered = lookup(scored.select("*", asked), surprises, ["_cell"], "left", hot=common)
         scored = answered.drop("_cell").withColumnRenamed("_found", f"_{trait}")
-        parts[trait] = F.coalesce(f"_{trait}", F.lit(_NOVEL_SURPRISE))
+        parts[trait] = F.coalesce(f"_{trait}", F.lit(novel))
     worst = F.col("_worst")
     reason = F.coalesce(*(F.when(part == worst, trait) for trait, part in parts.items()))
     return scored.withColumn("_worst", F.greatest(*parts.values())).select(

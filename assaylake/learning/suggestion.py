@@ -1,11 +1,15 @@
 """Drafting a rule suite from past deliveries.
 
 Past deliveries are dirty, so a rule is proposed when nearly all of the data obey it, not all.
-The draft then flags the exceptions instead of blessing them.
+The draft then counts the exceptions instead of blessing them, and each rule tolerates somewhat more
+of them than the past had. It is thus an extended suite.
 """
 
 import json
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,19 +17,20 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import is_none_word
 from assaylake.functions.text import TYPE_NAMES, shape_of, type_width
-from assaylake.operators.ranking import largest_first, top_per_key
+from assaylake.operators.joins import lookup
 from assaylake.quality.rules import Rule, RuleType
 from assaylake.sources.deliveries import Deliveries
-from assaylake.sources.scratch import materialize, scratch_scope
+from assaylake.sources.scratch import Staged, materialize, scratch_scope, stage
 from assaylake.sources.tables import literal_table
 
-# A column is a category if this many values cover it, each with at least this share of its rows.
-_LARGEST_VALUE_SET = 20
+# A column is a category if values that each have at least this share of its rows cover it.
 _RAREST_ALLOWED_VALUE = 0.005
 _ROWS_PER_VALUE = 5
-# A pattern is made of up to this many shapes, each with at least this share of the rows.
-_MOST_SHAPES = 3
+# A pattern is made of the shapes that have at least this share of the rows.
 _RAREST_SHAPE = 0.02
+# A rule tolerates its past share of exceptions, this many standard errors and a little more.
+_STANDARD_ERRORS = 3
+_LEAST_TOLERANCE = 0.005
 _LONG_WIDTH = TYPE_NAMES.index("LongType") + 1
 
 
@@ -46,11 +51,12 @@ def suggest_rules(deliveries: Deliveries, min_support: float = 0.9) -> list[Sugg
         return []
     with scratch_scope(spark):
         values = materialize(_value_counts(deliveries, [column.column_name for column in columns]))
-        fitting = dict(_rows_fitting_each_type(values).collect())
+        totals = stage(_rows_fitting_each_type(values))
+        fitting = dict(totals.frame.collect())
         # However common the source's placeholder is, no rule should come to allow it.
         genuine = values.where(~is_none_word(F.col("value")))
-        common_values = _commonest(genuine, ["value", "shape"], _LARGEST_VALUE_SET)
-        common_shapes = _commonest(genuine, ["shape"], _MOST_SHAPES)
+        common_values = _commonest(genuine, ["value", "shape"], totals, _RAREST_ALLOWED_VALUE)
+        common_shapes = _commonest(genuine, ["shape"], totals, _RAREST_SHAPE)
 
     suggestions = []
     for name, file_count, line_count in columns:
@@ -61,7 +67,7 @@ def suggest_rules(deliveries: Deliveries, min_support: float = 0.9) -> list[Sugg
             suggestions.append(_suggest(RuleType.NOT_NULL, name, (), fitting[name][-1], line_count))
         evidence = fitting[name], common_values.get(name, []), common_shapes.get(name, [])
         suggestions.extend(_value_rules(name, *evidence, min_support))
-    return suggestions
+    return [_with_tolerance(suggestion, file_total) for suggestion in suggestions]
 
 
 def suite_json(name: str, rules: Sequence[Rule]) -> str:
@@ -73,6 +79,8 @@ def suite_json(name: str, rules: Sequence[Rule]) -> str:
             RuleType.HAS_TYPE: {"type_list": rule.arguments},
             RuleType.MATCHES: {"regex": "".join(rule.arguments)},
         }.get(rule.type, {})
+        if rule.mostly < 1:
+            arguments["mostly"] = float(rule.mostly)
         return {"expectation_type": rule.type, "kwargs": {"column": rule.column, **arguments}}
 
     suite = {"expectation_suite_name": name, "expectations": [entry(rule) for rule in rules]}
@@ -80,16 +88,17 @@ def suite_json(name: str, rules: Sequence[Rule]) -> str:
 
 
 def as_table(spark: SparkSession, suggestions: Sequence[Suggestion]) -> DataFrame:
-    """The suggestions in the layout of the rule catalog, with their support."""
+    """The suggestions in the layout of the rule catalog, with their tolerance and support."""
     rows = [
-        (rule_no, rule.type.value, rule.column, "|".join(rule.arguments) or None, support, evidence)
+        (rule_no, rule.type.value, rule.column, "|".join(rule.arguments) or None)
+        + (float(rule.mostly), support, evidence)
         for rule_no, (rule, support, evidence) in enumerate(suggestions, start=1)
     ]
     return literal_table(
         spark,
         rows,
         "rule_no int, expectation_type string, column_name string, argument string, "
-        "support double, evidence bigint",
+        "mostly double, support double, evidence bigint",
     )
 
 
@@ -99,12 +108,21 @@ def _suggest(
     return Suggestion(Rule(kind, column, tuple(arguments)), obeying / evidence, evidence)
 
 
+def _with_tolerance(suggestion: Suggestion, files: int) -> Suggestion:
+    """Faults come by the file, so the number of files says how well their share is known."""
+    _, support, evidence = suggestion
+    # Agresti and Coull's correction: a short, spotless past promises no spotless future.
+    share = (support * evidence + _STANDARD_ERRORS**2 / 2) / (evidence + _STANDARD_ERRORS**2)
+    margin = _STANDARD_ERRORS * math.sqrt(share * (1 - share) / files) + _LEAST_TOLERANCE
+    mostly = Fraction(max(math.floor(1000 * (support - margin)), 0), 1000)
+    return suggestion._replace(rule=replace(suggestion.rule, mostly=mostly))
+
+
 def _value_rules(
     column: str, fitting: list[int], values: list[Row], shapes: list[Row], min_support: float
 ) -> Iterator[Suggestion]:
     filled = fitting[-1]
     enough = min_support * filled
-    shapes = [row for row in shapes if row.rows >= _RAREST_SHAPE * filled]
     # The type has to hold every usual shape, and whole numbers must have room to grow.
     width = max((max(row.width, _LONG_WIDTH) for row in shapes), default=len(TYPE_NAMES))
     if fitting[width - 1] >= enough:
@@ -142,16 +160,18 @@ def _rows_fitting_each_type(values: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("width") <= width, F.col("rows")).otherwise(0))
         for width in range(1, len(TYPE_NAMES) + 1)
     )
-    return values.groupBy("column_name").agg(F.array(*fitting))
+    return values.groupBy("column_name").agg(F.array(*fitting).alias("fitting"))
 
 
-def _commonest(values: DataFrame, keys: list[str], n: int) -> dict[str, list[Row]]:
-    """Per column, the ``n`` commonest combinations of ``keys``."""
+def _commonest(
+    values: DataFrame, keys: list[str], totals: Staged, share: float
+) -> dict[str, list[Row]]:
+    """Per column, the at most ``1 / share`` combinations of ``keys`` with that share of it."""
     figures = F.sum("rows").alias("rows"), F.max("width").alias("width")
-    counts = values.groupBy("column_name", *keys).agg(*figures)
-    leaders = top_per_key(counts, ["column_name"], largest_first("rows", keys[0]), n)
+    counts = lookup(values.groupBy("column_name", *keys).agg(*figures), totals, ["column_name"])
+    leaders = counts.where(F.col("rows") >= F.element_at("fitting", -1) * share)
     commonest: dict[str, list[Row]] = {}
-    for row in sorted(leaders.collect(), key=lambda row: row.rank_no):
+    for row in sorted(leaders.collect(), key=lambda row: (-row.rows, row[keys[0]])):
         commonest.setdefault(row.column_name, []).append(row)
     return commonest
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from assaylake.learning import anomalies, fraud, imputation, queries, suggestion
 from assaylake.learning.queries import TRAINING_CUTOFF
 from assaylake.operators.cleaning import clean
-from assaylake.quality.rules import VALID_REGIONS, Rule, RuleType
+from assaylake.quality.rules import BASIC_TYPES, VALID_REGIONS, RuleType
 from assaylake.quality.suites import load_suite
 from assaylake.quality.validation import delivery_report
 from assaylake.sources.deliveries import Deliveries
-from assaylake.sources.tables import literal_table, read_lines, read_raw, read_reviews
+from assaylake.sources.tables import literal_table, read_lines, read_raw, read_reviews, table_path
 from assaylake.statements import statement
 from tests.support import SCHEMAS, line_table, raw_table, rows_of, run_sql, txn
 
@@ -28,6 +28,10 @@ def delivered(folder: str, columns: str, condition: str) -> list[tuple]:
     return run_sql(folder, f"SELECT {columns} FROM {DELIVERED} WHERE {condition}").rows
 
 
+def demands(rules) -> list[tuple]:
+    return [(rule.type, rule.column, rule.arguments) for rule in rules]
+
+
 def metrics(lake) -> dict:
     return json.loads(Path(lake.root, "metrics.json").read_text())
 
@@ -110,6 +114,18 @@ def test_planted_oddities_that_pass_every_rule_outscore_usual_rows(spark, data_d
     assert np.mean([row.main_reason == "amount_for_type" for row in scored if row.odd]) > 0.9
 
 
+def test_rows_with_a_new_type_channel_or_prefix_rank_in_the_top_percent(spark, data_dir, tmp_path):
+    raw = read_raw(spark, data_dir)
+    plainest = queries.transaction_anomaly_scores(spark, data_dir).orderBy("anomaly_score").first()
+    usual = raw.where(F.col("txn_id") == plainest.txn_id).first().asDict()
+    novelties = {-1: {"transaction_type": "wire"}, -2: {"channel": "telex"}, -3: {"ip_prefix": "6.66"}}
+    planted = raw_table(spark, *(usual | new | {"txn_id": n} for n, new in novelties.items()))
+    raw.unionByName(planted).write.parquet(table_path(str(tmp_path), "raw_transactions"))
+    scored = queries.transaction_anomaly_scores(spark, str(tmp_path))
+    leaders = scored.orderBy(F.desc("anomaly_score")).take(raw.count() // 100)
+    assert set(novelties) <= {row.txn_id for row in leaders}
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_row_gets_an_anomaly_score(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -122,13 +138,25 @@ def test_a_drafted_suite_can_be_run_and_fits_unseen_files(spark, data_dir, suite
     lines, is_held_out = read_lines(spark, data_dir), F.col("file_id") % 3 == 0
     drafted = suggestion.suggest_rules(Deliveries.of(lines.where(~is_held_out)))
     rules = tuple(proposal.rule for proposal in drafted)
-    assert Rule(RuleType.IN_SET, "location_region", tuple(sorted(VALID_REGIONS))) in rules
-    assert {rule.type for rule in rules} == set(RuleType)
+    assert (RuleType.IN_SET, "location_region", tuple(sorted(VALID_REGIONS))) in demands(rules)
+    assert {rule.type for rule in rules} == set(BASIC_TYPES)
 
     Path(suite_path).write_text(suggestion.suite_json("draft", rules))
-    assert load_suite(spark, suite_path).rules == rules
-    report = delivery_report(Deliveries.of(lines.where(is_held_out)), rules)
-    assert 0 < report.agg(F.max("unexpected_percent_nonmissing")).first()[0] < 10
+    assert load_suite(spark, suite_path, extended=True).rules == rules
+    held_out = lines.where(is_held_out)
+    report = delivery_report(Deliveries.of(held_out), rules).collect()
+    assert [row for row in report if not row.success] == []
+    assert 0 < max(row.unexpected_percent_nonmissing or 0 for row in report) < 10
+
+    corrupted = held_out.withColumn("line", F.replace("line", F.lit("Europe"), F.lit("EU")))
+    failed = delivery_report(Deliveries.of(corrupted), rules).where("not success")
+    assert rows_of(failed, "expectation_type", "column_name") == [(RuleType.IN_SET, "location_region")]
+
+
+def test_a_category_of_many_equally_common_values_is_drafted_whole(spark):
+    names = tuple(f"branch{letter}" for letter in "abcdefghijklmnopqrstu")
+    drafted = suggestion.suggest_rules(Deliveries.of(line_table(spark, {1: ["branch", *names * 9]})))
+    assert (RuleType.IN_SET, "branch", names) in demands(proposal.rule for proposal in drafted)
 
 
 def test_drafted_types_agree_with_the_patterns_and_allow_no_placeholder(spark):
@@ -137,7 +165,7 @@ def test_drafted_types_agree_with_the_patterns_and_allow_no_placeholder(spark):
     rules = [proposal.rule for proposal in suggestion.suggest_rules(deliveries)]
     widest = {rule.column: rule.arguments[-1] for rule in rules if rule.type is RuleType.HAS_TYPE}
     assert widest == {"id": "LongType", "score": "DoubleType", "prefix": "StringType"}
-    assert Rule(RuleType.MATCHES, "score", (r"^([0-9]+\.[0-9]+)$",)) in rules
+    assert (RuleType.MATCHES, "score", (r"^([0-9]+\.[0-9]+)$",)) in demands(rules)
 
 
 def test_no_deliveries_give_an_empty_draft(spark, empty_dir):
