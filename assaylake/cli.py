@@ -14,9 +14,11 @@ from assaylake.plans.loads import AppendedSilver
 from assaylake.plans.medallion import InputFormat, Run, Severity, read_input, run_batch
 from assaylake.plans.running_gold import CorrectedLake
 from assaylake.quality.reports import LATEST_PAGE, new_run_name
+from assaylake.quality.rules import Suite
 from assaylake.quality.suites import DEFAULT_SUITE, load_suite
 from assaylake.session import build_session
 from assaylake.sources import files, tables
+from assaylake.sources.deliveries import EXPECTED_COLUMNS
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope
 from assaylake.sources.versioned import logs_under
@@ -76,6 +78,8 @@ def _run(spark: SparkSession, options: Namespace) -> ExitCode:
         csv_options=dict(options.csv_option),
         screened=options.screened,
         suite_name=options.suite_name,
+        extended_rules=options.extended_rules,
+        declared=EXPECTED_COLUMNS if options.fixed_schema else (),
         run_name=options.run_name,
     )
     return ExitCode.RULES_FAILED if result.failed else ExitCode.OK
@@ -85,7 +89,7 @@ def _check(spark: SparkSession, options: Namespace) -> ExitCode:
     """Validate raw input and store the report, without touching any other table."""
     with scratch_scope(spark):
         source = read_input(spark, options.input, options.format, dict(options.csv_option))
-        suite = load_suite(spark, options.suite, options.suite_name)
+        suite = _suite(spark, options)
         outcome = Run(Lake(options.lake), options.run_name).validate(source, suite)
     return ExitCode.OK if outcome.success else ExitCode.RULES_FAILED
 
@@ -141,7 +145,7 @@ def _merge(spark: SparkSession, options: Namespace) -> ExitCode:
 def _stream(spark: SparkSession, options: Namespace) -> ExitCode:
     """Run a streaming job on the files that land in the input folder."""
     lake, landing = Lake(options.lake), files.require_input(spark, options.input)
-    suite = load_suite(spark, options.suite, options.suite_name) if options.suite else None
+    suite = _suite(spark, options) if options.suite else None
     if options.job == "medallion":
         feed = feeds.read_csv_feed(spark, landing, options.files_per_batch)
         job = partial(gold.run_medallion, suite=suite)
@@ -174,6 +178,10 @@ def _list() -> ExitCode:
     return ExitCode.OK
 
 
+def _suite(spark: SparkSession, options: Namespace) -> Suite:
+    return load_suite(spark, options.suite, options.suite_name, options.extended_rules)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="assaylake", description="Check, clean and report on payments.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -186,11 +194,13 @@ def _parser() -> ArgumentParser:
         "--lake": {"required": True, "help": "folder of the output tables"},
         "--suite": {"help": "JSON file, or Parquet table of suites"},
         "--suite-name": {"default": DEFAULT_SUITE, "help": "the suite to take from a table"},
+        "--extended-rules": {"action": "store_true", "help": "allow all rule types and 'mostly'"},
+        "--fixed-schema": {"action": "store_true", "help": "store the usual columns, infer no types"},
         "--format": {"choices": [*map(str, InputFormat)], "default": InputFormat.CSV},
         "--csv-option": {**pairs, "help": "option of Spark's CSV reader, for an export"},
         "--severity": {"choices": [*map(str, Severity)], "default": Severity.WARN},
         "--screened": {"action": "store_true", "help": "skip resent files and malformed lines"},
-        "--run-name": {"default": new_run_name(), "help": "give it again to resume a stopped run"},
+        "--run-name": {"default": new_run_name(), "help": "names the report, or the merge"},
         "--base": {"help": "raw table to start from, if the lake is still empty"},
         "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20},
         "--keep": {"type": int, "default": 3, "help": "versions to keep; a stopped merge needs 3"},
@@ -208,9 +218,9 @@ def _parser() -> ArgumentParser:
         for argument in (*names, "--conf"):
             subparser.add_argument(argument, **arguments[argument])
 
-    suite = "--suite", "--suite-name"
+    suite = "--suite", "--suite-name", "--extended-rules"
     validation = "input", "--lake", *suite, "--format", "--csv-option", "--run-name"
-    add(_run, *validation, "--severity", "--screened")
+    add(_run, *validation, "--severity", "--screened", "--fixed-schema")
     add(_check, *validation)
     add(_show, "--lake", "--rows")
     add(_append, "input", "--lake")
@@ -233,8 +243,10 @@ def _misuse(options: Namespace) -> str | None:
         return f"the stream '{job}' takes no --suite"
     if validates_input and options.csv_option and options.format != InputFormat.EXPORT:
         return "--csv-option needs --format export"
-    if options.command is _run and options.screened and not InputFormat(options.format).has_lines:
-        return "--screened needs --format csv or lines"
+    if options.command is _run and not InputFormat(options.format).has_lines:
+        for option in ("screened", "fixed_schema"):
+            if getattr(options, option):
+                return f"--{option.replace('_', '-')} needs --format csv or lines"
     return None
 
 

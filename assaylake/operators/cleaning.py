@@ -9,6 +9,8 @@ from assaylake.functions.numbers import clean_number
 from assaylake.functions.times import date_of, time_of, utc_offset, valid_epoch
 
 NUMBER_COLUMNS = ("amount", "risk_score")
+# Cleaning needs their exact text: as a double, the prefix 172.10 would become 172.1.
+CLEANED_COLUMNS = (*NUMBER_COLUMNS, "ip_prefix")
 
 
 def repaired_prefix(prefix: Column) -> Column:

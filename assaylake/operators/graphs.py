@@ -48,12 +48,12 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     start = origins.select("node").distinct()
     frontier = stage(start.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-    steps = materialize(edges.select(F.col("source").alias("node"), "target").distinct())
-    hubs = HotKeys(steps, ["node"])
+    steps = stage(edges.select(F.col("source").alias("node"), "target").distinct())
+    hubs = HotKeys(steps.frame, ["node"])
     layers, unpruned = [frontier], frontier
     while frontier.rows:
         arrivals = (
-            lookup(steps, frontier, ["node"], hot=hubs)
+            lookup(steps.frame, frontier, ["node"], hot=hubs)
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         )
@@ -63,8 +63,10 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         if len(layers) % _HOPS_BETWEEN_PRUNINGS:
             unpruned = unpruned.union(frontier)
         elif frontier.rows:
-            open_steps = lookup(steps, reached.renamed(node="target"), ["target"], "left_anti")
-            steps, unpruned = materialize(open_steps), frontier
+            closed = reached.renamed(node="target")
+            open_steps = stage(lookup(steps.frame, closed, ["target"], "left_anti"))
+            steps.remove()
+            steps, hubs, unpruned = open_steps, HotKeys(open_steps.frame, ["node"]), frontier
     return Staged.union(*layers).frame
 
 

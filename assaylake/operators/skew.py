@@ -10,7 +10,6 @@ from assaylake import settings
 from assaylake.functions.text import named
 
 _SAMPLED_ROWS_PER_HOT_KEY = 30
-_HOTTEST_KEYS = 4096
 # Salts are hashed to tasks, so it takes several for each to load the tasks evenly.
 _SALTS_PER_TASK = 4
 
@@ -44,8 +43,8 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         sample = self._rows.select(self._hash.alias("hash")).sample(fraction, seed=0)
         frequent = sample.rollup("hash").count().where(F.col("count") >= fraction * threshold)
-        counts = dict(frequent.orderBy(F.desc("count")).take(_HOTTEST_KEYS))
-        # The rollup's row without a hash counts the whole sample.
+        # No more keys than there are salts can have a fair share. The row without a hash counts all.
+        counts = dict(frequent.orderBy(F.desc("count")).take(self._salt_count + 1))
         fair_share = counts.pop(None, 0) / self._salt_count
         return [hashed for hashed, count in counts.items() if count >= fair_share]
 

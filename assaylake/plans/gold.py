@@ -10,6 +10,15 @@ from assaylake.sources.lake import Lake
 from assaylake.sources.tables import read_table, store_single_file
 
 TOP_SALES = 3
+# The raw columns that the two tables are built from.
+NEEDED_COLUMNS = (
+    "timestamp",
+    "receiving_address",
+    "amount",
+    "transaction_type",
+    "location_region",
+    "risk_score",
+)
 SALE_COLUMNS = ("receiving_address", "txn_id", "amount", "data_transacao", "hora_transacao")
 # Sales in the same second are told apart by whichever of these columns Silver has, in turn.
 TIE_BREAKERS = ("txn_id", "file_id", "line_no", "arrived_at")

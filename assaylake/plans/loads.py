@@ -1,11 +1,12 @@
 """Appending new arrivals to Silver, month by month and exactly once."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.times import literal_moment
+from assaylake.functions.times import literal_moment, month_of
 from assaylake.operators.arrivals import Period, arrival_periods
 from assaylake.operators.cleaning import clean
 from assaylake.operators.joins import lookup
@@ -13,6 +14,8 @@ from assaylake.operators.skew import scatter
 from assaylake.sources.scratch import scratch_scope, stage
 from assaylake.sources.versioned import Version, VersionedTable
 
+log = logging.getLogger(__name__)
+
 _ROWS_PER_FILE = 250_000
 
 
@@ -37,7 +40,7 @@ class AppendedSilver:
     """Silver by transaction date, to which each load adds the rows that arrived since the last.
 
     A load's progress is the label of its table version, so its rows become visible in the very
-    step that records it. Rows must reach the raw table in the order of ``arrived_at``.
+    step that records it. Rows that turn up with an earlier ``arrived_at`` are loaded as well.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,12 +66,36 @@ class AppendedSilver:
         return self.table.prepare(self.table.balanced(rows), period.last.isoformat(), replacing=())
 
     def catch_up(self, raw: DataFrame) -> list[Period]:
-        """Run and record all pending loads, oldest first, and return them."""
+        """Load any stragglers, then run and record all pending loads, and return the latter."""
+        if self.loaded_until() > datetime.min:
+            self._load_stragglers(raw)
         periods = self.pending(raw)
         for period in periods:
             self.table.publish(self.write(raw, period))
         return periods
 
+    def _load_stragglers(self, raw: DataFrame) -> None:
+        """Add the rows that the finished loads should cover but that Silver lacks.
+
+        Checksums over two columns find the months that differ. Only those are compared row by row.
+        """
+        until, stored = self.loaded_until(), self.table.read()
+        covered = raw.where(F.col("arrived_at") <= literal_moment(until))
+        covered = clean(covered).withColumn("load_month", month_of(F.col("arrived_at")))
+        checksum = F.sum(F.xxhash64("txn_id", "arrived_at").cast("decimal(38,0)"))
+        given, loaded = (rows.groupBy("load_month").agg(checksum) for rows in (covered, stored))
+        months = [row.load_month for row in given.subtract(loaded).collect()]
+        if not months:
+            return
+        in_months = F.col("load_month").isin(months)
+        known = covered.limit(0).unionByName(stored.where(in_months), allowMissingColumns=True)
+        with scratch_scope(raw.sparkSession):
+            missing = stage(covered.where(in_months).exceptAll(known.select(covered.columns)))
+            if missing.rows:
+                log.warning("Loading %d rows that came after their period's load", missing.rows)
+                rows = self.table.balanced(missing.frame)
+                self.table.publish(self.table.prepare(rows, until.isoformat(), replacing=()))
+
     @staticmethod
     def _as_stored(raw: DataFrame, month: str) -> DataFrame:
         return clean(raw).withColumn("load_month", F.lit(month))

@@ -4,23 +4,37 @@ Every table is overwritten from the input alone, so a run that stopped is simply
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.operators.cleaning import clean
+from assaylake.functions.text import named
+from assaylake.operators.cleaning import CLEANED_COLUMNS, clean
 from assaylake.plans import gold
 from assaylake.plans.quarantine import divert
 from assaylake.plans.screening import screen
-from assaylake.quality.reports import QualityOutcome, new_run_name, publish_report, run_path
-from assaylake.quality.rules import Suite
+from assaylake.quality.reports import (
+    QualityOutcome,
+    new_run_name,
+    publish_report,
+    run_path,
+    validate,
+)
+from assaylake.quality.rules import RowChecks, Suite
 from assaylake.quality.suites import DEFAULT_SUITE, load_suite
-from assaylake.quality.validation import combine_file_reports, delivery_report, table_report
+from assaylake.quality.validation import Subject, combine_file_reports, delivery_report
 from assaylake.sources import files
-from assaylake.sources.deliveries import Deliveries, read_csv_lines
+from assaylake.sources.deliveries import (
+    WHOLE_NUMBER_COLUMNS,
+    Deliveries,
+    delivered_columns,
+    read_csv_lines,
+    with_inferred_types,
+    with_whole_numbers,
+)
 from assaylake.sources.exports import Export, read_export
 from assaylake.sources.lake import Lake
 from assaylake.sources.scratch import scratch_scope
@@ -30,9 +44,6 @@ log = logging.getLogger(__name__)
 
 RawInput = Deliveries | Export
 
-# Names the run that has stored this Silver folder but not yet Gold. It goes with the folder's rows.
-_RUN_MARKER = "_RUN"
-
 
 class Severity(StrEnum):
     """What a run does about failed rules, beyond reporting them."""
@@ -79,19 +90,22 @@ def _log_stored(path: str) -> None:
 class Run:
     """One run of the job. ``on_stored`` hears of each layer as soon as it is complete.
 
-    Starting a stopped run again under the same ``name``, on the same input, keeps a Silver table
-    that it had finished, since that is nearly all of the work. A finished run starts afresh.
+    The further columns of delivered files are stored with inferred types. With ``declared``
+    columns that pass is spared: Silver has them even if no file does, and further ones stay text.
     """
 
     lake: Lake
     name: str = field(default_factory=new_run_name)
     on_stored: Callable[[str], None] = _log_stored
+    declared: Sequence[str] = ()
 
     def validate(self, source: RawInput, suite: Suite) -> QualityOutcome:
         """Check the whole input against the suite, and store the report under the run's name."""
         if isinstance(source, Deliveries):
-            return self._report(delivery_report(source, suite.rules), suite)
-        return self._report(table_report(source.rows, suite.rules, source.schema), suite)
+            subject = Subject.of_deliveries(source, suite.rules)
+        else:
+            subject = Subject.of_table(source.rows, suite.rules, source.schema)
+        return validate(subject, suite, self.lake.quality, self.name)
 
     def publish(self, source: RawInput, suite: Suite, severity: Severity) -> RunResult:
         """Validate the input, and build the layers from as much of it as the severity allows."""
@@ -101,41 +115,51 @@ class Run:
         refused = severity is Severity.FAIL and not quality.success
         if refused or (severity is Severity.QUARANTINE and not suite.usable):
             return RunResult(quality, None, failed=True)
-        raw = source.full_table() if isinstance(source, Deliveries) else source.rows
-        if severity is Severity.QUARANTINE:
-            raw = divert(raw, suite.row_checks(raw.columns), self.lake.quarantine).accepted
-        return RunResult(quality, self.build_layers(raw))
-
-    def build_layers(self, raw: DataFrame) -> DataFrame:
+        diverting = suite if severity is Severity.QUARANTINE else None
+        if isinstance(source, Deliveries):
+            return RunResult(quality, self._build_from_files(source, diverting))
+        checks = diverting and diverting.row_checks(source.rows.columns)
+        return RunResult(quality, self.build_layers(source.rows, checks))
+
+    def build_layers(
+        self,
+        raw: DataFrame,
+        checks: RowChecks | None = None,
+        typed: Callable[[DataFrame], DataFrame] = lambda accepted: accepted,
+    ) -> DataFrame:
         """Overwrite Silver with the cleaned rows, then Gold from the stored Silver; return Silver.
 
-        Each Gold table reads only its few columns of Silver, and nothing is cleaned twice.
+        Rows that fail one of the ``checks`` overwrite the quarantine as they came, and only the
+        others are ``typed``. Without checks, an earlier run's quarantine is emptied. If Gold could
+        not be built from the columns of ``raw``, ``MissingInputError`` leaves all as it was.
         """
-        silver = self._store_silver(clean(raw))
+        present = {name.casefold() for name in raw.columns}
+        if absent := [name for name in gold.NEEDED_COLUMNS if name not in present]:
+            raise files.MissingInputError(f"The input lacks the columns {', '.join(absent)}.")
+        if checks is not None or files.exists(raw.sparkSession, self.lake.quarantine):
+            raw = divert(raw, checks or {}, self.lake.quarantine).accepted
+        silver = store(clean(typed(raw)), self.lake.silver)
         self.on_stored(self.lake.silver)
         gold.publish_risk(gold.mean_risk_by_region(silver), self.lake)
         self.on_stored(self.lake.risk_by_region)
         gold.publish_top_sales(gold.top_sales(gold.latest_sales(silver)), self.lake)
-        files.write_text(raw.sparkSession, f"{self.lake.silver}/{_RUN_MARKER}", "")
         self.on_stored(self.lake.top_sales)
         return silver
 
-    def _store_silver(self, cleaned: DataFrame) -> DataFrame:
-        spark, marker = cleaned.sparkSession, f"{self.lake.silver}/{_RUN_MARKER}"
-        if files.exists(spark, marker) and files.read_text(spark, marker) == self.name:
-            log.info("Run %s has stored Silver before and goes on from there", self.name)
-            return read_table(spark, self.lake.silver)
-        silver = store(cleaned, self.lake.silver)
-        files.publish_text(spark, marker, self.name)
-        return silver
+    def _build_from_files(self, deliveries: Deliveries, diverting: Suite | None = None) -> DataFrame:
+        def typed(text: DataFrame) -> DataFrame:
+            if not self.declared:
+                text = with_inferred_types(text, keep=(*CLEANED_COLUMNS, *WHOLE_NUMBER_COLUMNS))
+            return with_whole_numbers(text)
 
-    def _report(self, report: DataFrame, suite: Suite) -> QualityOutcome:
-        return publish_report(report, suite, self.lake.quality, self.name)
+        raw = deliveries.text_table(self.declared)
+        values = {name: named(column) for name, column in delivered_columns(raw).items()}
+        return self.build_layers(raw, diverting and diverting.row_checks(values), typed)
 
     def _publish_passing_files(self, deliveries: Deliveries, suite: Suite) -> RunResult:
         report = delivery_report(deliveries, suite.rules, per_file=True)
         report = store(report, run_path(self.lake.quality, "files", self.name))
-        quality = self._report(combine_file_reports(report), suite)
+        quality = publish_report(combine_file_reports(report), suite, self.lake.quality, self.name)
         verdicts = _file_verdicts(deliveries, report, suite)
         verdicts = store(verdicts, run_path(self.lake.quality, "file_verdicts", self.name))
 
@@ -143,7 +167,7 @@ class Run:
         refused = deliveries.headers.rows - passing.headers.rows
         if refused:
             log.critical("Run %s: %d files were refused", self.name, refused)
-        silver = self.build_layers(passing.full_table()) if passing.headers.rows else None
+        silver = self._build_from_files(passing) if passing.headers.rows else None
         return RunResult(quality, silver, refused > 0 or not suite.usable, verdicts)
 
 
@@ -158,6 +182,8 @@ def run_batch(
     csv_options: Mapping[str, str] | None = None,
     screened: bool = False,
     suite_name: str = DEFAULT_SUITE,
+    extended_rules: bool = False,
+    declared: Sequence[str] = (),
     run_name: str | None = None,
 ) -> RunResult:
     """Validate the raw input, then overwrite Silver and build Gold from the stored Silver.
@@ -165,12 +191,13 @@ def run_batch(
     ``input_path`` is a file, folder or glob. If it is missing, ``MissingInputError`` is raised
     before anything is written. A ``screened`` run leaves out resent files and malformed lines.
     """
-    severity, run = Severity(severity), Run(Lake(output_path), run_name or new_run_name())
+    severity = Severity(severity)
+    run = Run(Lake(output_path), run_name or new_run_name(), declared=declared)
     if screened and not InputFormat(input_format).has_lines:
         raise ValueError("Only input that is read line by line can be screened.")
     with scratch_scope(spark):
         source = read_input(spark, input_path, input_format, csv_options)
-        suite = load_suite(spark, suite_path, suite_name)
+        suite = load_suite(spark, suite_path, suite_name, extended_rules)
         return run.publish(screen(source, run.lake) if screened else source, suite, severity)
 
 

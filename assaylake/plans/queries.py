@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import NUMBER_TYPE, total
 from assaylake.functions.times import literal_moment, month_of, week_of
-from assaylake.operators.cleaning import clean, with_local_time
+from assaylake.operators.cleaning import CLEANED_COLUMNS, clean, with_local_time
 from assaylake.operators.joins import join_null_safe
 from assaylake.plans import compaction, dashboard, gold, quarantine, screening
 from assaylake.plans.history import version_history
@@ -19,6 +19,7 @@ from assaylake.plans.loads import AppendedSilver, store_as_loads
 from assaylake.plans.medallion import InputFormat, Run, RunResult, Severity, run_batch
 from assaylake.plans.reconciliation import reconcile
 from assaylake.plans.running_gold import (
+    CorrectedLake,
     RunningGold,
     RunningRisk,
     RunningTopSales,
@@ -29,11 +30,17 @@ from assaylake.plans.silver import passthrough_summary, sales_between, store_wit
 from assaylake.plans.upsert import VERSION_ORDER, CurrentSilver, DatedSilver, latest_deliveries
 from assaylake.quality.reports import new_run_name
 from assaylake.quality.rules import standard_checks
-from assaylake.sources.deliveries import Deliveries
+from assaylake.sources.deliveries import (
+    EXPECTED_COLUMNS,
+    Deliveries,
+    with_inferred_types,
+    with_whole_numbers,
+)
 from assaylake.sources.lake import Lake
 from assaylake.sources.tables import (
     literal_table,
     read_changes,
+    read_deletes,
     read_lines,
     read_raw,
     read_table,
@@ -91,9 +98,9 @@ def medallion_screened_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert rule-breaking rows, build Silver and Gold from the rest, and return Gold."""
     lake = Lake.fresh(spark)
-    rows = quarantine.divert(read_raw(spark, data_dir), standard_checks(), lake.quarantine)
-    silver = Run(lake).build_layers(rows.accepted)
-    counts = {"silver_rows": row_count(silver), "quarantined_rows": row_count(rows.rejected)}
+    silver = Run(lake).build_layers(read_raw(spark, data_dir), standard_checks())
+    rejected = read_table(spark, lake.quarantine, "reasons string")
+    counts = {"silver_rows": row_count(silver), "quarantined_rows": row_count(rejected)}
     return gold.read_gold(spark, lake).withColumns(counts)
 
 
@@ -168,8 +175,23 @@ def silver_write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store files of all layouts in one Silver table and describe its pass-through columns."""
     deliveries = Deliveries.of(read_lines(spark, data_dir))
-    silver = store(clean(deliveries.full_table()), Lake.fresh(spark).silver)
-    return passthrough_summary(silver, deliveries.header_names())
+    silver = store(clean(with_whole_numbers(deliveries.text_table())), Lake.fresh(spark).silver)
+    described = passthrough_summary(silver).join(deliveries.header_names(), "column_name")
+    return described.select(
+        "column_name",
+        "file_count",
+        "non_null_rows",
+        (row_count(silver) - F.col("non_null_rows")).alias("null_rows"),
+        "distinct_values",
+    )
+
+
+def silver_typed_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the well-formed lines in Silver with inferred types, and describe those columns."""
+    lake = Lake.fresh(spark)
+    deliveries = screening.set_aside_malformed(Deliveries.of(read_lines(spark, data_dir)), lake)
+    store(clean(with_inferred_types(deliveries.text_table(), keep=CLEANED_COLUMNS)), lake.silver)
+    return passthrough_summary(read_table(spark, lake.silver))
 
 
 def silver_local_time(
@@ -228,11 +250,26 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.load(latest_deliveries(read_raw(spark, data_dir)))
     loaded = silver.table.require_current()
     silver.merge(read_changes(spark, data_dir), new_run_name())
-    silver.table.consolidate()
     merged = silver.with_actions(loaded)
     return merged.select("txn_id", "change_id", *BUSINESS_COLUMNS, "merge_action")
 
 
+def silver_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw deleted transactions from a corrected lake; return Gold and what Silver keeps."""
+    lake = Lake.fresh(spark)
+    corrected = CorrectedLake(spark, lake)
+    corrected.load(read_raw(spark, data_dir), read_changes(spark, data_dir))
+    before = corrected.silver.read().count()
+    corrected.withdraw(read_deletes(spark, data_dir), "deletes")
+    rows, amount = corrected.silver.read().agg(*_volume()).first()
+    figures = {
+        "withdrawn_rows": F.lit(before - rows).cast("bigint"),
+        "silver_rows": F.lit(rows).cast("bigint"),
+        "silver_amount": F.lit(amount).cast(NUMBER_TYPE),
+    }
+    return gold.read_gold(spark, lake).withColumns(figures)
+
+
 def silver_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all changes to Silver stored by date, and compare each date before and after."""
     silver = DatedSilver(spark, Lake.fresh(spark).silver)
@@ -339,9 +376,8 @@ def _run_on_deliveries(
     spark: SparkSession, data_dir: str, lake: Lake, severity: Severity, screened: bool = False
 ) -> RunResult:
     lines, suites = table_path(data_dir, "csv_lines"), table_path(data_dir, "quality_suites")
-    return run_batch(
-        spark, lines, suites, lake.root, severity, input_format=InputFormat.LINES, screened=screened
-    )
+    options = {"input_format": InputFormat.LINES, "declared": EXPECTED_COLUMNS}
+    return run_batch(spark, lines, suites, lake.root, severity, screened=screened, **options)
 
 
 def _maintain(spark: SparkSession, data_dir: str, kind: type[RunningGold]) -> DataFrame:

@@ -4,7 +4,8 @@ Every update is a labelled version of a stored table. That makes it atomic, lets
 updates are already done, and keeps the earlier states readable.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,21 @@ from pyspark.sql import functions as F
 from assaylake.functions.numbers import mean_from_total, total, total_of_totals
 from assaylake.operators.arrivals import arrival_periods
 from assaylake.operators.joins import fits_broadcast, lookup
-from assaylake.operators.ranking import latest_per_key
+from assaylake.operators.ranking import latest_per_key, top
 from assaylake.plans import gold
 from assaylake.plans.upsert import CurrentSilver, Delta, latest_deliveries
+from assaylake.sources.keyed import DELETED, KeyedTable, undeleted
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import scratch_scope, stage
+from assaylake.sources.scratch import materialize, scratch_scope, stage
+from assaylake.sources.tables import literal_table
 from assaylake.sources.versioned import Version, VersionedTable, VersionLog
 
+_KNOWN_CHANGES = "base-changes"
+# Stands for the receiving address, but is never null.
+_ADDRESS_KEY = "address_key"
+# Of equally recent sales, an added one beats a removed one, which beats its stored self.
+_STORED, _REMOVED, _ADDED = range(3)
+
 
 class RunningRisk:
     """Mean risk per region, stored as exact counts and sums, from which rows can be taken back."""
@@ -79,7 +88,8 @@ class RunningTopSales:
     """The top sales, backed by a table of every address's latest sale.
 
     The ranking alone is not enough to go on from: when a leader sells again for less, any other
-    address may move up.
+    address may move up. Only then is that table ranked anew. Otherwise a batch writes, shuffles
+    and ranks just the addresses that it touches.
     """
 
     # The raw columns on which the result depends.
@@ -87,42 +97,81 @@ class RunningTopSales:
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self.table = VersionedTable(spark, lake.table("gold/running_top_sales"))
-        self.latest = VersionedTable(spark, lake.table("gold/latest_sales"))
+        self.latest = KeyedTable(spark, lake.table("gold/latest_sales"), _ADDRESS_KEY)
 
     def add(self, silver_rows: DataFrame, label: str) -> None:
         """Take in rows that are new to Silver; an older sale that comes late changes nothing."""
-        known = [self.latest.read()] if self.latest.current() else []
-        self._update([*known, self._sales(silver_rows)], label)
+        current, arrivals = self.latest.current(), _latest(_sales(silver_rows))
+        if current is None:
+            self.latest.overwrite(arrivals, label)
+        elif current.label != label:
+            arrivals = materialize(arrivals)
+            known = self.latest.rows_with(arrivals)
+            self.latest.put(current, _latest(known.unionByName(arrivals)), label)
+        self._rank(label)
 
     def apply(self, delta: Delta, label: str) -> None:
         """Take in corrections. Only addresses that lost their latest sale go back to Silver."""
-        known = self.latest.read()
-        address = ["receiving_address"]
-        orphaned = stage(known.join(delta.added, "txn_id", "left_semi").select(address))
-        sales = self._sales(delta.merged)
+        current = self.latest.require_current()
+        if current.label != label:
+            self.latest.put(current, self._corrected(delta), label)
+        self._rank(label)
+
+    def _corrected(self, delta: Delta) -> DataFrame:
+        """The new latest sale of each address that the delta touches, or its deletion."""
+        added = _sales(delta.added).withColumn("role", F.lit(_ADDED))
+        removed = _sales(delta.removed).withColumn("role", F.lit(_REMOVED))
+        touched = materialize(added.unionByName(removed))
+        known = self.latest.rows_with(touched).withColumn("role", F.lit(_STORED))
+        newest = materialize(_latest(known.unionByName(touched), "role"))
+        settled = newest.where(F.col("role") != _REMOVED).drop("role")
+        orphaned = stage(newest.where(F.col("role") == _REMOVED).select(_ADDRESS_KEY))
+        if not orphaned.rows:
+            return settled
+        sales = _sales(delta.merged)
+        # Picking out very many addresses would shuffle every sale; reducing first shuffles fewer.
         if fits_broadcast(orphaned):
-            candidates = [
-                lookup(known, orphaned, address, "left_anti", null_safe=True),
-                lookup(sales, orphaned, address, "left_semi", null_safe=True),
-                self._sales(delta.added),
-            ]
-        else:
-            # Picking out so many addresses would shuffle every sale; starting anew shuffles fewer.
-            candidates = [sales]
-        self._update(candidates, label)
-
-    def _update(self, candidates: list[DataFrame], label: str) -> None:
-        if not self.latest.is_at(label):
-            sales = reduce(DataFrame.unionByName, candidates)
-            latest = latest_per_key(sales, ["receiving_address"], gold.sale_recency(sales))
-            self.latest.overwrite(latest, label)
-        if not self.table.is_at(label):
-            self.table.overwrite(gold.top_sales(self.latest.read()), label)
+            sales = lookup(sales, orphaned, [_ADDRESS_KEY], "left_semi")
+        remaining = orphaned.frame.join(_latest(sales), _ADDRESS_KEY, "left")
+        remaining = remaining.withColumn(DELETED, F.when(F.col("txn_id").isNull(), True))
+        return settled.unionByName(remaining, allowMissingColumns=True)
+
+    def _rank(self, label: str) -> None:
+        if self.table.is_at(label):
+            return
+        ranking = self._ranking_from_changes(label) if self.table.current() else None
+        self.table.overwrite(ranking or gold.top_sales(self.latest.read()), label)
+
+    def _ranking_from_changes(self, label: str) -> DataFrame | None:
+        """The best of the old leaders and the changed addresses; None if others might beat them.
+
+        All others ranked after the last leader. So a copy of it is entered as a marker, and the
+        result stands unless that marker makes it into the ranking.
+        """
+        _, changed = self.latest.change_of(label)
+        leaders = self.table.read().withColumn(_ADDRESS_KEY, _address_key())
+        marker = leaders.where(F.col("rank_no") == gold.TOP_SALES).withColumn("marker", F.lit(True))
+        entrants = leaders.join(changed, _ADDRESS_KEY, "left_anti"), undeleted(changed), marker
+        field = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entrants)
+        best = top(field, [*gold.by_amount(), F.asc_nulls_first("marker")], gold.TOP_SALES)
+        shown = leaders.drop(_ADDRESS_KEY).schema
+        rows = best.select(*shown.names, "marker").collect()
+        if any(row.marker for row in rows):
+            return None
+        return literal_table(self.table.spark, [row[:-1] for row in rows], shown.toDDL()).coalesce(1)
+
+
+def _address_key() -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col("receiving_address")), F.lit(""))
+
+
+def _sales(rows: DataFrame) -> DataFrame:
+    needed = {"timestamp", *gold.SALE_COLUMNS, *gold.TIE_BREAKERS}.intersection(rows.columns)
+    return rows.where(gold.is_sale()).select(_address_key().alias(_ADDRESS_KEY), *sorted(needed))
 
-    @staticmethod
-    def _sales(rows: DataFrame) -> DataFrame:
-        needed = {"timestamp", *gold.SALE_COLUMNS, *gold.TIE_BREAKERS}
-        return rows.where(gold.is_sale()).select(*sorted(needed.intersection(rows.columns)))
+
+def _latest(sales: DataFrame, *then_by: str) -> DataFrame:
+    return latest_per_key(sales, [_ADDRESS_KEY], [*gold.sale_recency(sales), *then_by])
 
 
 RunningGold = RunningRisk | RunningTopSales
@@ -136,13 +185,19 @@ class CorrectedLake:
         self._risk, self._top_sales = RunningRisk(spark, lake), RunningTopSales(spark, lake)
         self._lake = lake
 
-    def load(self, raw: DataFrame) -> None:
-        """Start from each transaction's latest delivery; steps that are done are not repeated."""
+    def load(self, raw: DataFrame, changes: DataFrame | None = None) -> None:
+        """Start from each transaction's latest delivery and any ``changes`` known by now.
+
+        Steps that are done are not repeated.
+        """
         if not self.silver.table.current():
             self.silver.load(latest_deliveries(raw))
+        if changes is not None and not self.silver.table.has(_KNOWN_CHANGES):
+            started = [result for result in (self._risk, self._top_sales) if result.table.current()]
+            apply_changes(changes, _KNOWN_CHANGES, self.silver, *started)
         for result in (self._risk, self._top_sales):
             if not result.table.current():
-                result.add(self.silver.read(), "base")
+                result.add(self.silver.read(), self.silver.table.require_current().label)
         publish(self._risk, self._top_sales, self._lake)
 
     def correct(self, changes: DataFrame, label: str, in_order: bool = False) -> None:
@@ -150,6 +205,12 @@ class CorrectedLake:
         apply_changes(changes, label, self.silver, self._risk, self._top_sales, in_order=in_order)
         publish(self._risk, self._top_sales, self._lake)
 
+    def withdraw(self, deletes: DataFrame, label: str) -> None:
+        """Apply one batch of delete notices in the same way, and publish Gold."""
+        step = partial(self.silver.withdraw, deletes)
+        _apply_once(step, label, self.silver, self._risk, self._top_sales)
+        publish(self._risk, self._top_sales, self._lake)
+
 
 def publish(risk: RunningRisk, top_sales: RunningTopSales, lake: Lake) -> None:
     """Overwrite the two Gold tables that the business reads with the running figures."""
@@ -170,18 +231,28 @@ def apply_changes(
     ``in_order`` promises that only the last batch can come again, which spares searching the
     history. A batch that stopped between Silver and Gold is finished before another is merged.
     """
+    _apply_once(partial(silver.merge, changes), label, silver, *results, in_order=in_order)
+
+
+def _apply_once(
+    change_silver: Callable[[str], None],
+    label: str,
+    silver: CurrentSilver,
+    *results: RunningGold,
+    in_order: bool = False,
+) -> None:
     is_done = VersionLog.is_at if in_order else VersionLog.has
 
     def bring_gold_up_to_date() -> None:
         merged = silver.table.require_current().label
         for result in results:
             if result.table.require_current().label != merged:
-                with scratch_scope(changes.sparkSession):
+                with scratch_scope(silver.table.spark):
                     result.apply(silver.delta(merged), merged)
 
     bring_gold_up_to_date()
     if not is_done(silver.table, label):
-        silver.merge(changes, label)
+        change_silver(label)
         bring_gold_up_to_date()
 
 

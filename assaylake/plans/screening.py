@@ -14,7 +14,11 @@ MALFORMED_LINES = "screened/malformed_lines"
 def screen(deliveries: Deliveries, lake: Lake) -> Deliveries:
     """Return the well-formed lines of first deliveries, and store an account of all the rest."""
     resent = resent_files(deliveries.lines).where(F.col("is_resent")).drop("is_resent")
-    firsts = deliveries.without(store(resent, lake.table(RESENT_FILES)))
-    lines = split_by_field_count(firsts)
+    return set_aside_malformed(deliveries.without(store(resent, lake.table(RESENT_FILES))), lake)
+
+
+def set_aside_malformed(deliveries: Deliveries, lake: Lake) -> Deliveries:
+    """Return the lines that fit their header, and store the others."""
+    lines = split_by_field_count(deliveries)
     store(lines.malformed, lake.table(MALFORMED_LINES))
-    return Deliveries(lines.well_formed, firsts.headers)
+    return Deliveries(lines.well_formed, deliveries.headers)

@@ -3,18 +3,17 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from assaylake.functions.numbers import is_missing, total
 from assaylake.functions.text import named
-from assaylake.operators.cleaning import NUMBER_COLUMNS, clean
+from assaylake.operators.cleaning import CLEANED_COLUMNS, clean
 from assaylake.plans.gold import is_sale
 from assaylake.quality.rules import RowChecks
-from assaylake.sources.deliveries import ADDED_COLUMNS, OTHER_FIELDS, WHOLE_NUMBER_COLUMNS
-from assaylake.sources.tables import row_count, store
-
-_CLEANED_COLUMNS = (*WHOLE_NUMBER_COLUMNS, *NUMBER_COLUMNS, "ip_prefix")
+from assaylake.sources.deliveries import delivered_columns
+from assaylake.sources.tables import literal_table, store
 
 
 def store_with_metrics(raw: DataFrame, path: str, checks: RowChecks) -> dict[str, int | Decimal]:
@@ -38,29 +37,33 @@ def sales_between(silver: DataFrame, first: date, last: date) -> DataFrame:
     return silver.where(F.col("data_transacao").between(first, last) & is_sale())
 
 
-def passthrough_summary(silver: DataFrame, header_names: DataFrame) -> DataFrame:
+def passthrough_summary(silver: DataFrame) -> DataFrame:
     """Describe the delivered columns that cleaning leaves alone, as Silver holds them.
 
-    ``header_names`` comes from ``Deliveries.header_names``.
+    One row per header name, with its type and counts, and for numbers their range and mean.
     """
-    own_column = [name for name in silver.columns if name not in _CLEANED_COLUMNS + ADDED_COLUMNS]
-    cells = silver.unpivot([], [named(name) for name in own_column], "column_name", "value")
-    if OTHER_FIELDS in silver.columns:
-        cells = cells.union(silver.select(F.explode(OTHER_FIELDS)))
-    counts = (
-        cells.where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(F.count("*").alias("non_null"), F.count_distinct("value").alias("distinct"))
-    )
-    non_null = F.coalesce("non_null", F.lit(0))
-    return (
-        header_names.where(~F.col("column_name").isin(*_CLEANED_COLUMNS))
-        .join(counts, "column_name", "left")
-        .select(
-            "column_name",
-            "file_count",
-            non_null.alias("non_null_rows"),
-            (row_count(silver) - non_null).alias("null_rows"),
-            F.coalesce("distinct", F.lit(0)).alias("distinct_values"),
-        )
+    columns = {n: c for n, c in delivered_columns(silver).items() if n not in CLEANED_COLUMNS}
+    types = [silver.schema[column].dataType for column in columns.values()]
+
+    def cell(column: str) -> Column:
+        kind, value, nothing = silver.schema[column].dataType, named(column), F.lit(None)
+        if kind == StringType():
+            return F.struct(value, nothing, nothing)
+        # A double cannot tell all 64-bit numbers apart.
+        return F.struct(nothing, nothing if kind == DoubleType() else value, value)
+
+    cell_type = "struct<text string, whole bigint, number double>"
+    row = F.array(*(cell(column).cast(cell_type) for column in columns.values()))
+    cells = silver.select(F.posexplode(row.cast(f"array<{cell_type}>"))).select("pos", "col.*")
+    values = cells.dropna(how="all", subset=["text", "number"]).groupBy(*cells.columns).count()
+    figures = values.groupBy("pos").agg(
+        F.sum("count").alias("non_null_rows"),
+        F.count("*").alias("distinct_values"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        (F.sum(F.col("number") * F.col("count")) / F.sum("count")).alias("mean_value"),
     )
+    stored = [(pos, name, type(types[pos]).__name__) for pos, name in enumerate(columns)]
+    listed = literal_table(silver.sparkSession, stored, "pos int, column_name string, stored_type string")
+    described = listed.join(figures, "pos", "left").drop("pos")
+    return described.fillna(0, ["non_null_rows", "distinct_values"])

@@ -1,10 +1,10 @@
 """Silver with one row per transaction, kept current by merging the source's changes.
 
 A transaction's current version is its latest change, or its latest delivery if it never changed.
-Stored rows remember the change they came from, so changes may come twice and in any order.
+Stored rows remember the change they came from, so changes may come twice and in any order. A
+delete is a version too: it beats the changes up to its own time, and a later change undoes it.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from assaylake.operators.cleaning import clean
 from assaylake.operators.joins import broadcast_if_small, fits_broadcast
 from assaylake.operators.ranking import latest_per_key
-from assaylake.sources.keyed import KeyedTable
+from assaylake.sources.keyed import DELETED, KeyedTable, undeleted
 from assaylake.sources.scratch import scratch_scope, stage
 from assaylake.sources.versioned import Version, VersionedTable
 
 # The order of a transaction's versions. A delivered row has nulls here and thus comes first.
 VERSION_ORDER = ("changed_at", "change_id")
+_AFTER_ANY_CHANGE_ID = (1 << 63) - 1
 
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:
@@ -58,13 +59,26 @@ class CurrentSilver:
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge raw change records in one atomic step. Merging them again changes no row."""
-        version = self.table.require_current()
-        settled, recent = self.table.parts(version)
-        candidates = latest_versions(recent.unionByName(clean(changes), allowMissingColumns=True))
-        # Only an earlier change can beat a change, so data without any is skipped unread.
-        rivals = settled.where(F.col("change_id").isNotNull())
-        winners = _newer_than(rivals, candidates.repartition(version.buckets, "txn_id"))
-        self.table.replace_recent(version, winners.drop("_stored"), label)
+        self._put_winners(clean(changes), label)
+
+    def withdraw(self, deletes: DataFrame, label: str) -> None:
+        """Apply notices of ``txn_id`` and ``deleted_at`` in one atomic step, as ``merge`` does."""
+        versions = deletes.select(
+            "txn_id",
+            F.col("deleted_at").alias("changed_at"),
+            F.lit(_AFTER_ANY_CHANGE_ID).alias("change_id"),
+            F.lit(True).alias(DELETED),
+        )
+        self._put_winners(versions, label)
+
+    def _put_winners(self, versions: DataFrame, label: str) -> None:
+        current = self.table.require_current()
+        winners = latest_versions(versions).repartition(current.buckets, "txn_id")
+        for layer in self.table.layers(current):
+            # A delivered row beats nothing, so data without any change is skipped unread.
+            winners = _newer_than(layer.where(F.col("change_id").isNotNull()), winners)
+            winners = winners.drop("_stored")
+        self.table.put(current, winners, label)
 
     def read(self) -> DataFrame:
         """The current rows. ``change_id`` and ``changed_at`` are null for those never changed."""
@@ -86,14 +100,10 @@ class CurrentSilver:
 
         The answer is thus the same after a restart, and holds no change that lost to a newer one.
         """
-        after, before = next(
-            (version, earlier)
-            for version, earlier in pairwise(self.table.history())
-            if version.label == label and earlier.label != label
-        )
-        added = _newer_than(self.table.parts(before).recent, self.table.parts(after).recent)
-        removed = self.table.read(before).join(added.select("txn_id"), "txn_id", "left_semi")
-        return Delta(removed, added.drop("_stored"), self.table.read(after))
+        before, winners = self.table.change_of(label)
+        after = next(version for version in self.table.history() if version.label == label)
+        removed = self.table.rows_with(winners, before)
+        return Delta(removed, undeleted(winners), self.table.read(after))
 
 
 class DatedSilver:
@@ -114,8 +124,10 @@ class DatedSilver:
         """
         table = self.table
         with scratch_scope(table.spark):
-            incoming = clean(latest_versions(changes))
-            winners = stage(_newer_than(table.read(), incoming, "data_transacao"))
+            incoming = stage(clean(latest_versions(changes)))
+            asked = broadcast_if_small(incoming.select("txn_id"))
+            rivals = table.read().join(asked, "txn_id", "left_semi")
+            winners = stage(_newer_than(rivals, incoming.frame, "data_transacao"))
             replaced = winners.frame.where(F.col("_stored").isNotNull())
             old_dates = replaced.select("_stored.data_transacao")
             touched = table.partitions_of(old_dates.union(winners.frame.select("data_transacao")))

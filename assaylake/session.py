@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     # Streams and loops run the same plans again and again; keep their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # One row of state per address outgrows the heap.
+    # One row of state per record outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

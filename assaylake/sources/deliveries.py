@@ -6,15 +6,16 @@ source reorders, adds and drops columns from file to file. So files are read as
 any size is spread over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import parse_long
-from assaylake.functions.text import is_blank, null_if_empty, split_fields
+from assaylake.functions.text import is_blank, named, null_if_empty, split_fields, type_width
 from assaylake.operators.joins import lookup
 from assaylake.sources.files import require_text
 from assaylake.sources.scratch import Staged, materialize, stage
@@ -36,10 +37,13 @@ EXPECTED_COLUMNS = (
 WHOLE_NUMBER_COLUMNS = ("txn_id", "timestamp")
 # Map column for the fields that have no column of their own.
 OTHER_FIELDS = "other_fields"
-WIDEST_TABLE = 500
-# Columns that the jobs add themselves; a delivered field cannot take one of these names.
+# Columns that the jobs add themselves; a delivered field of such a name gets a suffix.
 ADDED_COLUMNS = ("file_id", "line_no", "data_transacao", "hora_transacao", "reasons", OTHER_FIELDS)
 
+# The key, in a column's metadata, of the name that the column has in the files.
+_HEADER = "header"
+_TYPE_OF_WIDTH = {1: "int", 2: "bigint", 3: "double"}
+
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, folder or glob; ``file_id`` is each file's path."""
@@ -170,22 +174,52 @@ class Deliveries:
             selected.append(others.alias(OTHER_FIELDS))
         return parsed.rows.where("is_data").select("file_id", "line_no", *selected)
 
-    def full_table(self) -> DataFrame:
-        """The raw table with the expected columns and every further name of any header.
+    def text_table(self, declared: Sequence[str] = ()) -> DataFrame:
+        """The raw table as text, with a column for every name of any header or in ``declared``.
 
-        A name that cannot be a column, because it differs from another only in case or because
-        the table is already very wide, keeps its values in ``other_fields``.
+        Spark ignores the case of column names. A name that would clash with another, or with a
+        column that the jobs add, gets a suffix such as ``_2``; see ``delivered_columns``.
         """
-        unexpected = self.header_names().where(~F.col("column_name").isin(*EXPECTED_COLUMNS))
-        commonest = unexpected.orderBy(F.desc("file_count"), "column_name").take(WIDEST_TABLE)
-        columns = list(EXPECTED_COLUMNS)
+        found = self.header_names().orderBy(F.desc("file_count"), "column_name").collect()
+        names = dict.fromkeys([*declared, *(row.column_name for row in found)])
+        parsed = self.parse([*(name for name in EXPECTED_COLUMNS if name in names), *names])
         taken = {name.casefold() for name in (*EXPECTED_COLUMNS, *ADDED_COLUMNS)}
-        for name in (row.column_name for row in commonest):
-            if name.casefold() not in taken and len(columns) < WIDEST_TABLE:
-                taken.add(name.casefold())
-                columns.append(name)
-        has_leftovers = len(columns) < len(EXPECTED_COLUMNS) + len(commonest)
-        return self.table(columns, keep_others=has_leftovers)
+        selected = []
+        for name, value in parsed.value.items():
+            column, suffixes = name, count(2)
+            while column.casefold() in taken and name not in EXPECTED_COLUMNS:
+                column = f"{name}_{next(suffixes)}"
+            taken.add(column.casefold())
+            selected.append(value.alias(column, metadata={_HEADER: name}))
+        return parsed.rows.where("is_data").select("file_id", "line_no", *selected)
+
+
+def delivered_columns(table: DataFrame) -> dict[str, str]:
+    """For a ``text_table``, or one made from it, the column that holds each header name."""
+    return {f.metadata[_HEADER]: f.name for f in table.schema if _HEADER in f.metadata}
+
+
+def with_whole_numbers(table: DataFrame) -> DataFrame:
+    """Type ``txn_id`` and ``timestamp``, if it has them; other text in them becomes null."""
+    names = [name for name in WHOLE_NUMBER_COLUMNS if name in table.columns]
+    return table.withColumns({name: parse_long(F.col(name)) for name in names})
+
+
+def with_inferred_types(table: DataFrame, keep: Collection[str]) -> DataFrame:
+    """Give a ``text_table``'s columns, except ``keep``, the narrowest type that holds all values.
+
+    It takes one pass over the table, and no value becomes null.
+    """
+    columns = {name: column for name, column in delivered_columns(table).items() if name not in keep}
+    if not columns:
+        return table
+    widths = table.agg(*(F.max(type_width(named(column))) for column in columns.values())).first()
+    typed = {
+        column: named(column).cast(_TYPE_OF_WIDTH[width]).alias(column, metadata={_HEADER: name})
+        for (name, column), width in zip(columns.items(), widths, strict=True)
+        if width in _TYPE_OF_WIDTH
+    }
+    return table.select(*(typed.get(column, named(column)) for column in table.columns))
 
 
 def _place_in_header(name: Column | str) -> Column:

@@ -9,12 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from assaylake.operators.cleaning import NUMBER_COLUMNS
+from assaylake.operators.cleaning import CLEANED_COLUMNS
 from assaylake.sources.files import require_text
 
-# Read as a double, the prefix 172.10 would become 172.1, and an amount could lose digits.
-_READ_AS_TEXT = (*NUMBER_COLUMNS, "ip_prefix")
-
 
 class Export(NamedTuple):
     """The raw rows, and the ``schema`` that type rules look at.
@@ -40,7 +37,7 @@ def read_export(
     else:
         types = spark.read.options(**options).csv(path, inferSchema=True).schema
     as_read = [
-        StructField(field.name, StringType()) if field.name in _READ_AS_TEXT else field
+        StructField(field.name, StringType()) if field.name in CLEANED_COLUMNS else field
         for field in types
     ]
     return Export(spark.read.options(**options).csv(path, StructType(as_read)), types)

@@ -1,33 +1,32 @@
 """A large table with one row per key, to which small changes are cheap.
 
-Its rows lie in two folders: the ``settled`` bulk, and the ``recent`` rows that override it. A
-change rewrites only the recent rows, until they are many enough to be folded into the bulk. Both
-folders are bucketed by the key, so neither reading, changing nor folding shuffles the bulk.
+Its rows lie in a few layers, each overriding the ones before it. A change writes only its own rows,
+as a new layer, and a layer is folded into the one before when it has grown to a share of that. All
+layers are bucketed and sorted by the key, so neither reading, changing nor folding shuffles them.
 """
 
 import dataclasses
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
-from typing import NamedTuple
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake import settings
 from assaylake.sources import files
 from assaylake.sources.versioned import Version, VersionLog
 
-# Recent rows are folded in once they take this share of the space of the settled ones.
-_LARGEST_RECENT_SHARE = 0.25
+# True in a row that only hides its key, and null in all others.
+DELETED = "_deleted"
 
-
-class Parts(NamedTuple):
-    """The two folders of a keyed table. A key that is in both counts as in ``recent``."""
-
-    settled: DataFrame
-    recent: DataFrame
+# A layer is folded into the one before once it takes this share of that one's space.
+_LARGEST_LAYER_SHARE = 0.25
+# Up to this many keys are looked up by a filter, which skips the buckets and pages of all others.
+_MOST_KEYS_IN_FILTER = 100
 
 
 class KeyedTable(VersionLog):
@@ -38,7 +37,8 @@ class KeyedTable(VersionLog):
         super().__init__(spark, files.qualified(spark, path))
         self.key = key
         # Folders never change, and listing thousands of buckets is worth doing only once.
-        self._open = lru_cache(maxsize=8)(self._read)
+        self._open = lru_cache(maxsize=32)(self._read)
+        self._size = lru_cache(maxsize=32)(self._measure)
 
     def overwrite(self, rows: DataFrame, label: str) -> None:
         """Publish ``rows`` as the whole table.
@@ -51,43 +51,67 @@ class KeyedTable(VersionLog):
         number = current.number + 1 if current else 1
         self.publish(Version(number, label, rows.schema.jsonValue(), [folder], buckets))
 
-    def replace_recent(self, version: Version, rows: DataFrame, label: str) -> None:
-        """Publish the successor of ``version``, with ``rows`` as its recent rows."""
-        settled, recent = version.folders[0], self._write(rows, version.buckets)
-        schema = rows.schema.jsonValue()
-        self.publish(Version(version.number + 1, label, schema, [settled, recent], version.buckets))
-        if self._size(recent) > self._size(settled) * _LARGEST_RECENT_SHARE:
-            self.consolidate()
-
-    def consolidate(self) -> None:
-        """Fold the recent rows into the settled ones; the table's rows and label stay the same."""
+    def put(self, base: Version, rows: DataFrame, label: str) -> None:
+        """Publish the successor of ``base``, in which ``rows`` replace those with their keys."""
+        folder = self._write(rows.repartition(base.buckets, self.key), base.buckets)
+        known = StructType.fromJson(base.schema)
+        schema = StructType(known.fields + [f for f in rows.schema if f.name not in known.names])
+        folders = [*base.folders, folder]
+        self.publish(Version(base.number + 1, label, schema.jsonValue(), folders, base.buckets))
+
+        sizes, first = [self._size(name) for name in folders], len(folders) - 1
+        while first and sum(sizes[first:]) > sizes[first - 1] * _LARGEST_LAYER_SHARE:
+            first -= 1
+        self.consolidate(first)
+
+    def consolidate(self, first: int = 0) -> None:
+        """Fold the layers from ``first`` on into one; the table's rows and label stay the same."""
         current = self.require_current()
-        if len(current.folders) > 1:
-            folder = self._write(self.read(current), current.buckets)
-            self.publish(dataclasses.replace(current, number=current.number + 1, folders=[folder]))
+        if len(current.folders) > first + 1:
+            folded = self._write(self._combined(current, first), current.buckets)
+            folders = [*current.folders[:first], folded]
+            self.publish(dataclasses.replace(current, number=current.number + 1, folders=folders))
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version (default: the newest)."""
-        version = version or self.require_current()
-        settled, recent = self.parts(version)
-        if len(version.folders) == 1:
-            return settled
-        keys = recent.select(self.key)
-        # Holding a bucket's recent keys in memory spares its settled rows a sort.
-        if self._size(version.folders[1]) <= settings.broadcast_bytes(self.spark) * version.buckets:
-            keys = keys.hint("shuffle_hash")
-        return recent.unionByName(settled.join(keys, self.key, "left_anti"))
-
-    def parts(self, version: Version) -> Parts:
-        """The settled and the recent rows of a version, each partitioned by the key."""
+        return undeleted(self._combined(version or self.require_current()))
+
+    def rows_with(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The rows whose key is in ``keys``, which must be a stored table."""
+        rows, keys = self.read(version), keys.select(self.key)
+        few = [key for (key,) in keys.take(_MOST_KEYS_IN_FILTER + 1)]
+        if len(few) > _MOST_KEYS_IN_FILTER:
+            return rows.join(keys, self.key, "left_semi")
+        return rows.where(F.col(self.key).isin(few))
+
+    def layers(self, version: Version) -> list[DataFrame]:
+        """The layers of a version, oldest first and with deleted keys, partitioned by the key."""
         columns = StructType.fromJson(version.schema).toNullable().toDDL()
-        settled, *recent = (self._open(name, columns, version.buckets) for name in version.folders)
-        return Parts(settled, recent[0] if recent else settled.where("false"))
+        return [self._open(name, columns, version.buckets) for name in version.folders]
+
+    def change_of(self, label: str) -> tuple[Version, DataFrame]:
+        """The version before the ``put`` with this label, and the rows that were put."""
+        after, before = next(
+            (version, earlier)
+            for version, earlier in pairwise(self.history())
+            if version.label == label and earlier.label != label
+        )
+        return before, self.layers(after)[-1]
+
+    def _combined(self, version: Version, first: int = 0) -> DataFrame:
+        parts: list[DataFrame] = []
+        for folder, layer in list(zip(version.folders, self.layers(version)))[first:]:
+            keys = layer.select(self.key)
+            # Holding a bucket's newer keys in memory spares its older rows a sort.
+            if parts and self._size(folder) <= settings.broadcast_bytes(self.spark) * version.buckets:
+                keys = keys.hint("shuffle_hash")
+            parts = [layer, *(part.join(keys, self.key, "left_anti") for part in parts)]
+        return reduce(DataFrame.unionByName, parts)
 
     def _write(self, rows: DataFrame, buckets: int) -> str:
         folder = self._new_folder()
         with _catalog_entry(self.spark) as name:
-            writer = rows.write.format("parquet").bucketBy(buckets, self.key)
+            writer = rows.write.format("parquet").bucketBy(buckets, self.key).sortBy(self.key)
             writer.saveAsTable(name, path=f"{self._data}/{folder}")
         return folder
 
@@ -100,10 +124,15 @@ class KeyedTable(VersionLog):
             )
             return self.spark.table(name)
 
-    def _size(self, folder: str) -> int:
+    def _measure(self, folder: str) -> int:
         return files.size_bytes(self.spark, f"{self._data}/{folder}")
 
 
+def undeleted(rows: DataFrame) -> DataFrame:
+    """The rows of a layer other than those that only hide a key."""
+    return rows.where(F.col(DELETED).isNull()).drop(DELETED) if DELETED in rows.columns else rows
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A passing name for an external table, since Spark takes bucketing only from its catalog.

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,13 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="assaylake-"))
-    return context.getCheckpointDir()
+    return f"file:{_folder_of_this_process().name}"
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="assaylake-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:

@@ -16,6 +16,9 @@ RAW_SCHEMA = (
     "risk_score string, channel string, session_seconds int, memo string, arrived_at timestamp_ntz"
 )
 CHANGE_SCHEMA = f"change_id bigint, changed_at timestamp_ntz, {RAW_SCHEMA}"
+DELETE_SCHEMA = (
+    "delete_id bigint, deleted_at timestamp_ntz, txn_id bigint, arrived_at timestamp_ntz"
+)
 LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 REVIEW_SCHEMA = "txn_id bigint, reviewed_at timestamp_ntz, is_fraud boolean"
 SUITE_SCHEMA = "suite_name string, body string"
@@ -44,6 +47,11 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "transaction_changes"))
 
 
+def read_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notices that the source has deleted a transaction."""
+    return read_table(spark, table_path(data_dir, "transaction_deletes"), DELETE_SCHEMA)
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the delivered CSV files, one row per line."""
     return read_table(spark, table_path(data_dir, "csv_lines"), LINE_SCHEMA)

@@ -1,7 +1,7 @@
 """Streams that refresh the Gold tables after every batch.
 
-Late rows count in full here, so there is no watermark. The state is the aggregate itself: one
-row per region, or one per address, which is why ``build_session`` keeps state in RocksDB.
+Late rows count in full here, so there is no watermark. What has to be remembered is one row per
+region, and one per address in a keyed table, of which a batch rewrites only its own.
 """
 
 from pyspark.sql import DataFrame
@@ -11,17 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
 from assaylake.plans.running_gold import CorrectedLake, RunningRisk, RunningTopSales, publish
-from assaylake.quality.reports import publish_report
+from assaylake.quality.reports import validate
 from assaylake.quality.rules import Suite
-from assaylake.quality.validation import delivery_report
+from assaylake.quality.validation import Subject
 from assaylake.sources.deliveries import Deliveries, number_lines
 from assaylake.sources.lake import Lake
 from assaylake.sources.tables import store_load, store_single_file
 from assaylake.streaming.feeds import each_batch, start
 
-# The Gold tables with their numbers still as numbers.
+# The Gold table of mean risk, with its numbers still as numbers.
 RISK_FIGURES = "gold/risk_figures"
-TOP_SALE_FIGURES = "gold/top_sale_figures"
 
 
 def track_risk(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -45,15 +44,13 @@ def track_risk(feed: DataFrame, lake: Lake, every: str | None = None) -> Streami
 
 def track_top_sales(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the top latest sales current from a feed of raw transactions in any order."""
-    sales = clean(feed).where(gold.is_sale())
-    latest_sale = F.max_by(F.struct(*gold.SALE_COLUMNS), F.struct(*gold.sale_recency(sales)))
-    latest = sales.groupBy("receiving_address").agg(latest_sale.alias("sale")).select("sale.*")
 
-    def refresh(state: DataFrame, _label: str) -> None:
-        figures = store_single_file(gold.top_sales(state), lake.table(TOP_SALE_FIGURES), "rank_no")
-        gold.publish_top_sales(figures, lake)
+    def refresh(batch: DataFrame, label: str) -> None:
+        top_sales = RunningTopSales(batch.sparkSession, lake)
+        top_sales.add(clean(batch), label)
+        gold.publish_top_sales(top_sales.table.read(), lake)
 
-    return start(each_batch(latest, refresh, "complete"), lake, "track_top_sales", every)
+    return start(each_batch(feed, refresh), lake, "track_top_sales", every)
 
 
 def follow_corrections(changes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -78,7 +75,7 @@ def run_medallion(
     def load(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
         deliveries = Deliveries.of(batch if "line_no" in batch.columns else number_lines(batch))
-        publish_report(delivery_report(deliveries, suite.rules), suite, lake.quality, label)
+        validate(Subject.of_deliveries(deliveries, suite.rules), suite, lake.quality, label)
         new_rows = store_load(clean(deliveries.table(keep_others=True)), lake.silver, label)
         risk, top_sales = RunningRisk(spark, lake), RunningTopSales(spark, lake)
         risk.add(new_rows, label)

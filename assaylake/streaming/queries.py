@@ -97,7 +97,7 @@ def stream_risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_three_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the top three latest sales current while sales arrive late and out of order."""
     lake = _replay_raw(spark, data_dir, gold.track_top_sales, RunningTopSales.COLUMNS)
-    return tables.read_table(spark, lake.table(gold.TOP_SALE_FIGURES))
+    return RunningTopSales(spark, lake).table.read()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.operators.cleaning import clean
-from assaylake.operators.joins import lookup
 from assaylake.plans.quarantine import split
 from assaylake.plans.upsert import CurrentSilver
 from assaylake.quality.rules import RowChecks, standard_checks
-from assaylake.sources import files
 from assaylake.sources.lake import Lake
-from assaylake.sources.scratch import stage
-from assaylake.sources.tables import LOAD_ID, store_load
+from assaylake.sources.tables import store_load
 from assaylake.streaming.feeds import each_batch, start
 
 DISTINCT_RECORDS = "distinct_records"
@@ -56,31 +53,14 @@ def upsert(changes: DataFrame, lake: Lake, every: str | None = None) -> Streamin
 def deduplicate(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each record the first time it is seen; only ``arrived_at`` is not compared.
 
-    A repeat can come any time later, so stream state would have to hold all history for ever.
-    The stored table serves as that memory instead. A batch reads it only within its own range of
-    ids, which roughly follow time, and shuffles only the stored rows that share an id with it.
+    A repeat can come any time later, so there is no watermark. The state keeps each record's id and
+    digest for ever, which is why ``build_session`` keeps state in RocksDB.
     """
-    path = lake.table(DISTINCT_RECORDS)
-    content = [column for column in feed.columns if column != "arrived_at"]
-
-    def append_unseen(batch: DataFrame, label: str) -> None:
-        rows = batch.withColumn("_seen", F.lit(False))
-        if files.exists(batch.sparkSession, path):
-            earlier = _stored_under_same_ids(batch, path, label)
-            rows = rows.unionByName(earlier.withColumn("_seen", F.lit(True)))
-        records = rows.groupBy(content).agg(
-            F.min("arrived_at").alias("arrived_at"), F.bool_or("_seen").alias("_seen")
-        )
-        store_load(records.where(~F.col("_seen")).drop("_seen"), path, label)
-
-    return start(each_batch(feed, append_unseen), lake, "deduplicate", every)
-
-
-def _stored_under_same_ids(batch: DataFrame, path: str, label: str) -> DataFrame:
-    """What earlier batches stored of the batch's transactions; its own failed try is ignored."""
-    ids = stage(batch.select("txn_id").distinct())
-    lowest, highest = ids.frame.agg(F.min("txn_id"), F.max("txn_id")).first()
-    schema = batch.withColumn(LOAD_ID, F.lit(label)).schema
-    stored = batch.sparkSession.read.schema(schema).parquet(path)
-    nearby = stored.where((F.col(LOAD_ID) != label) & F.col("txn_id").between(lowest, highest))
-    return lookup(nearby.drop(LOAD_ID), ids, ["txn_id"], "left_semi")
+    content = F.to_json(F.struct(*(column for column in feed.columns if column != "arrived_at")))
+    digested = feed.withColumn("_digest", F.unhex(F.sha2(content, 256)))
+    unseen = digested.dropDuplicates(["txn_id", "_digest"]).drop("_digest")
+
+    def append(batch: DataFrame, label: str) -> None:
+        store_load(batch, lake.table(DISTINCT_RECORDS), label)
+
+    return start(each_batch(unseen, append), lake, "deduplicate", every)

@@ -149,7 +149,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         (chance.randrange(180), chance.choice(ARRIVALS[:2]), chance.choice(verdicts))
         for _ in range(200)
     ]
+    deletes = []
+    for delete_id in range(70):
+        deleted_at = ARRIVALS[0] + timedelta(days=chance.randrange(-1, 5))
+        notice = delete_id, deleted_at, chance.randrange(190), chance.choice(ARRIVALS)
+        deletes += [notice] * chance.choice([1, 1, 2])
     return {
+        "transaction_deletes": deletes,
         "raw_transactions": [tuple(row.values()) for row in raw],
         "transaction_changes": [tuple(row.values()) for row in changes],
         "csv_lines": numbered(FILES),

@@ -17,6 +17,7 @@ from assaylake.sources import tables
 SCHEMAS = {
     "raw_transactions": tables.RAW_SCHEMA,
     "transaction_changes": tables.CHANGE_SCHEMA,
+    "transaction_deletes": tables.DELETE_SCHEMA,
     "csv_lines": tables.LINE_SCHEMA,
     "fraud_reviews": tables.REVIEW_SCHEMA,
     "quality_suites": tables.SUITE_SCHEMA,

@@ -18,6 +18,7 @@ from assaylake.plans.reconciliation import ReconciliationError, reconcile
 from assaylake.plans.running_gold import CorrectedLake, RunningRisk, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.quality.rules import standard_checks
+from assaylake.sources.tables import DELETE_SCHEMA, literal_table
 from assaylake.sources.versioned import VersionedTable
 from assaylake.statements import statement
 from tests.support import (
@@ -52,6 +53,34 @@ def test_loads_add_each_arrival_once_across_a_stop(spark, lake):
     assert found == [(1, day), (1, day), (2, day), (3, None)]
 
 
+@pytest.mark.parametrize("is_cumulative", [True, False])
+def test_tied_and_earlier_arrivals_are_loaded_once(spark, lake, is_cumulative):
+    silver, first = AppendedSilver(spark, lake.silver), [txn(1, arrived_at=EARLY)]
+    silver.catch_up(raw_table(spark, *first))
+    later = raw_table(spark, *first * is_cumulative, txn(2, arrived_at=EARLY), txn(3), txn(3))
+    for _ in range(2):
+        silver.catch_up(later)
+    found = rows_of(silver.table.read(), "txn_id", "load_month")
+    assert found == [(1, "2023-12"), (2, "2023-12"), (3, "2023-11"), (3, "2023-11")]
+
+
+def test_deletes_win_ties_and_yield_to_later_changes_in_any_order(spark, lake):
+    def sale(n: int) -> dict:
+        return {"receiving_address": "abbcd"[n - 1], "amount": str(n), "location_region": f"r{n}"}
+
+    corrected = CorrectedLake(spark, lake)
+    corrected.load(raw_table(spark, *(txn(n, **sale(n)) for n in range(1, 6))))
+    notices = [(n, EARLY, n, LATE) for n in (1, 3, 3, 4, 5, 99)]
+    deletes = literal_table(spark, notices, DELETE_SCHEMA)
+    corrected.withdraw(deletes, "deletes")
+    tied, later = change(1, EARLY, 4, **sale(4)), change(2, LATE, 5, **sale(5))
+    corrected.correct(change_table(spark, tied, later), "changes")
+    corrected.withdraw(deletes, "the same deletes again")
+    assert rows_of(dashboard.read_if_stored(spark, lake.silver), "txn_id") == [(2,), (5,)]
+    values = [row[2:4] for row in rows_of(read_gold(spark, lake))]
+    assert values == [("r2", "20,0000"), ("r5", "20,0000"), ("d", "5,0000"), ("b", "2,0000")]
+
+
 def test_merges_in_any_order_end_with_the_latest_versions(spark_as_if_huge, lake):
     spark, chance = spark_as_if_huge, random.Random(1)
     changes = [

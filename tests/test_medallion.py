@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from assaylake.plans import dashboard
-from assaylake.plans.gold import read_gold
+from assaylake.plans.gold import NEEDED_COLUMNS, read_gold
 from assaylake.plans.medallion import Run, run_batch
 from assaylake.plans.queries import silver_preview
+from assaylake.quality.rules import RuleType
 from assaylake.sources.files import MissingInputError
 from assaylake.sources.tables import store
 from assaylake.statements import statement
@@ -19,11 +20,13 @@ from tests.support import (
     HEADER,
     NOON,
     csv_line,
+    entry,
     parquet_files,
     raw_table,
     rows_of,
     run_sql,
     stop,
+    suite_text,
     txn,
     write_files,
 )
@@ -76,7 +79,7 @@ def test_severity_quarantine_diverts_rows_unchanged(spark, landing, suite_path,
     assert not result.failed
     assert rows_of(result.silver, "txn_id") == [(1,), (2,), (3,), (5,)]
     held = rows_of(spark.read.parquet(lake.quarantine), "txn_id", "risk_score", "reasons")
-    assert held == [(4, "none", "location_region_invalid,risk_score_format")]
+    assert held == [("4", "none", "location_region_invalid,risk_score_format")]
 
 
 @pytest.mark.parametrize("severity", ["fail", "quarantine"])
@@ -107,24 +110,79 @@ def test_severity_fail_refuses_an_export_whole(spark, landing, suite_path, lake)
     assert [path.name for path in Path(lake.root).iterdir()] == ["quality"]
 
 
-def test_a_restart_keeps_finished_silver_and_replaces_half_written_tables(spark, lake):
+def test_a_restart_on_grown_input_replaces_finished_and_half_written_tables(spark, lake):
     def leave_debris(table):
         Path(table).mkdir(parents=True)
         Path(table, "part-0.parquet").write_text("cut off")
 
-    raw = raw_table(spark, txn(1))
     leave_debris(lake.silver)
     with pytest.raises(InterruptedError):
-        Run(lake, "monday", on_stored=stop).build_layers(raw)
+        Run(lake, "monday", on_stored=stop).build_layers(raw_table(spark, txn(1)))
     leave_debris(lake.risk_by_region)
-    finished = parquet_files(lake.silver)
 
-    Run(lake, "monday").build_layers(raw)
-    assert parquet_files(lake.silver) == finished
-    assert gold_values(spark, lake) == [("Europe", "20,0000"), ("shop", "10,0000")]
+    grown = raw_table(spark, txn(1), txn(2), txn(3, amount="7"))
+    assert rows_of(Run(lake, "monday").build_layers(grown), "txn_id") == [(1,), (2,), (3,)]
+    assert gold_values(spark, lake) == [("Europe", "20,0000"), ("shop", "7,0000")]
+
+
+@pytest.mark.parametrize("input_format", ["csv", "export"])
+def test_a_file_without_the_needed_columns_leaves_silver_alone(
+    spark, tmp_path, suite_path, lake, input_format
+):
+    store(raw_table(spark, txn(9)), lake.silver)
+    wrong = write_files(tmp_path / "wrong", {"other.csv": ["foo,bar", "1,2"]})
+    with pytest.raises(MissingInputError, match="lacks the columns timestamp, receiving_address"):
+        run_batch(spark, wrong, suite_path, lake.root, input_format=input_format)
+    assert rows_of(spark.read.parquet(lake.silver), "txn_id") == [(9,)]
+
 
-    corrected = raw_table(spark, txn(2))
-    assert rows_of(Run(lake, "monday").build_layers(corrected), "txn_id") == [(2,)]
+def test_an_old_quarantine_does_not_survive_a_later_run(spark, landing, suite_path, lake):
+    for severity, held in ("quarantine", 1), ("warn", 0):
+        silver = run_batch(spark, landing, suite_path, lake.root, severity).silver
+        assert (spark.read.parquet(lake.quarantine).count(), silver.count()) == (held, 5 - held)
+
+
+def test_quarantine_and_report_judge_the_same_text(spark, tmp_path, suite_path, lake):
+    checked = ("timestamp", "txn_id", "Amount")
+    Path(suite_path).write_text(
+        suite_text(*(entry(RuleType.MATCHES, column, regex="^[0-9]+$") for column in checked))
+    )
+    lines = [csv_line(1), csv_line(2, timestamp="yesterday"), csv_line("+3", timestamp=" 5")]
+    rows = [f"{HEADER},Amount", *(f"{line},1" for line in lines), f"{csv_line(4)},one"]
+    result = run_batch(
+        spark, write_files(tmp_path / "in", {"a.csv": rows}), suite_path, lake.root, "quarantine"
+    )
+    assert rows_of(result.quality.report, "rule_no", "unexpected_count") == [(1, 2), (2, 1), (3, 1)]
+    assert rows_of(spark.read.parquet(lake.quarantine), "txn_id", "timestamp", "reasons") == [
+        ("+3", " 5", "timestamp_format,txn_id_format"),
+        ("2", "yesterday", "timestamp_format"),
+        ("4", str(NOON), "Amount_format"),
+    ]
+    assert rows_of(result.silver, "txn_id", "timestamp") == [(1, NOON)]
+
+
+def test_a_very_wide_file_keeps_and_checks_every_column(spark, tmp_path, suite_path, lake):
+    extras = [f"extra_{number:03d}" for number in range(600)]
+    Path(suite_path).write_text(suite_text(entry(RuleType.IN_SET, extras[-1], value_set=["ok"])))
+    lines = [f"{csv_line(n)}{',' * 600}{last}" for n, last in [(1, "ok"), (2, "bad")]]
+    wide = write_files(tmp_path / "in", {"wide.csv": [",".join([HEADER, *extras]), *lines]})
+    silver = run_batch(spark, wide, suite_path, lake.root, "quarantine").silver
+    assert set(extras) < set(silver.columns)
+    assert rows_of(silver, "txn_id", extras[-1]) == [(1, "ok")]
+    assert rows_of(spark.read.parquet(lake.quarantine), "reasons") == [("extra_599_invalid",)]
+
+
+def test_silver_has_the_delivered_columns_with_inferred_types(spark, tmp_path, suite_path, lake):
+    header, line = ",".join(NEEDED_COLUMNS), f"{NOON},shop,1,sale,Asia,2"
+    files = {
+        "1.csv": [f"{header},fee,logins,code", f"{line},1,7,007"],
+        "2.csv": [f"{header},code,fee", f"{line},x,0.5"],
+    }
+    silver = run_batch(spark, write_files(tmp_path / "in", files), suite_path, lake.root).silver
+    added = "file_id", "line_no", "data_transacao", "hora_transacao"
+    further = silver.drop(*NEEDED_COLUMNS, *added)
+    assert further.dtypes == [("code", "string"), ("fee", "double"), ("logins", "int")]
+    assert rows_of(further) == [("007", 1.0, 7), ("x", 0.5, None)]
 
 
 def test_another_run_does_not_take_over_the_silver_of_a_stopped_one(spark, lake):

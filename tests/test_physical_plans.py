@@ -13,7 +13,7 @@ from assaylake.plans.silver import sales_between
 from assaylake.plans.upsert import CurrentSilver
 from assaylake.quality.suites import find_suite
 from assaylake.quality.validation import table_report
-from assaylake.sources.deliveries import Deliveries
+from assaylake.sources.deliveries import Deliveries, with_whole_numbers
 from assaylake.sources.tables import read_lines, read_raw, read_suites, store
 from tests.support import change, change_table, plan_of, raw_table, txn
 
@@ -70,14 +70,14 @@ def test_a_load_skips_the_stored_rows_of_other_periods(session, lake):
     assert scan.metrics().apply("numOutputRows").value() == 10
 
 
-def test_a_suite_of_any_size_takes_one_scan(session, data_dir):
+def test_a_wide_suite_takes_one_scan(session, data_dir):
     rules = find_suite(read_suites(session, data_dir), "wide").rules
     assert len(rules) > 20
     assert plan_of(table_report(read_raw(session, data_dir), rules)).count("FileScan") == 1
 
 
 def test_csv_lines_become_silver_without_a_shuffle_and_are_split_once(session, data_dir, capsys):
-    cleaned = clean(Deliveries.of(read_lines(session, data_dir)).full_table())
+    cleaned = clean(with_whole_numbers(Deliveries.of(read_lines(session, data_dir)).text_table()))
     plan = plan_of(cleaned)
     assert " Exchange" not in plan and "Python" not in plan
     assert plan.count("split(line") <= 1

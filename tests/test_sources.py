@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from assaylake.sources import scratch
-from assaylake.sources.deliveries import Deliveries, read_csv_lines
+from assaylake.sources.deliveries import Deliveries, delivered_columns, read_csv_lines
 from assaylake.sources.exports import read_export
 from assaylake.sources.files import MissingInputError
 from assaylake.sources.tables import literal_table, read_table, store, store_load
@@ -50,11 +50,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows_of(raw, "txn_id", "amount", "ip_prefix") == expected
 
 
-def test_fields_that_cannot_be_columns_are_still_kept(spark):
+def test_names_that_would_clash_get_columns_with_a_suffix(spark):
     files = {1: ["fee,Amount,line_no,amount", "1,2,3,4"], 2: ["fee,FEE", "5,6"]}
-    raw = Deliveries.of(line_table(spark, files)).full_table()
-    found = sorted(raw.select("fee", "amount", "line_no", "other_fields").collect())
-    assert found == [("1", "4", 2, {"Amount": "2", "line_no": "3"}), ("5", None, 2, {"FEE": "6"})]
+    raw = Deliveries.of(line_table(spark, files)).text_table()
+    columns = delivered_columns(raw)
+    renamed = {"Amount": "Amount_2", "FEE": "FEE_2", "line_no": "line_no_2"}
+    assert columns == {"amount": "amount", "fee": "fee", **renamed}
+    assert rows_of(raw) == [(1, 2, "4", "1", "2", None, "3"), (2, 2, None, "5", None, "6", None)]
 
 
 def test_an_export_gets_inferred_types_but_keeps_the_text_that_cleaning_needs(spark, tmp_path):

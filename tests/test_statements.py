@@ -18,6 +18,9 @@ SIZE_DEPENDENT = [
     "csv_resent_files",
     "csv_overlapping_files",
     "silver_upsert",
+    "silver_deletes",
+    "suite_statistic_rules",
+    "stream_top_three_latest_sales",
     "silver_partition_backfill",
     "silver_version_history",
     "gold_top_three_incremental",
