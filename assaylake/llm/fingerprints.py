@@ -18,10 +18,10 @@ from assaylake.sources.scratch import materialize, stage
 
 # The commonest function words of each language.
 _FUNCTION_WORDS = {
-    "English": "a an and are as at be by for from has have in is it of on that the this to was with",
-    "French": "au avec dans de des du en est et la le les par pas pour que qui sur un une",
-    "German": "als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu",
-    "Spanish": "al con de del el en es la las lo los no para por que se su un una y",
+    "en": "a an and are as at be by for from has have in is it of on that the this to was with",
+    "fr": "au avec dans de des du en est et la le les par pas pour que qui sur un une",
+    "de": "als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu",
+    "es": "al con de del el en es la las lo los no para por que se su un una y",
 }
 ANCHORS = frozenset(" ".join(_FUNCTION_WORDS.values()).split())
 
@@ -128,7 +128,7 @@ def match_documents(
 
 
 def _candidates(classes: DataFrame, threshold: float, holders_per_block: int) -> DataFrame:
-    """Pairs from the same or neighbouring length partitions that share one of their rarest spots."""
+    """Pairs in the same or neighbouring length partitions that share one of their rarest spots."""
     postings = classes.select("class_id", F.explode("spots").alias("spot"))
     shared = stage(postings.groupBy("spot").count().where("count > 1"))
     counted = lookup(postings, shared, ["spot"], "left").groupBy("class_id")
@@ -153,7 +153,7 @@ def _candidates(classes: DataFrame, threshold: float, holders_per_block: int) ->
     in_reach = F.col("probe_size") / F.col("size") >= threshold
     met = probes.join(stored, ["spot", "partition", "block"]).where(probe_is_smaller & in_reach)
     ends = "probe_id", "class_id"
-    return met.select(F.least(*ends).alias("class_id"), F.greatest(*ends).alias("other_id")).distinct()
+    return met.select(F.least(*ends), F.greatest(*ends)).toDF("class_id", "other_id").distinct()
 
 
 def _signature(*words: Column) -> Column:

@@ -95,7 +95,8 @@ def fit_grades(
 
     def encode(texts: pa.Array) -> pa.Array:
         slots, values, bounds = Features.of(texts)
-        lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), part) for part in (slots, values)]
+        offsets = bounds.astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in (slots, values)]
         return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
     with scratch_scope(docs.sparkSession):
@@ -112,7 +113,8 @@ def fit_grades(
     bounds = np.append(0, np.cumsum(slots.value_lengths().to_numpy()))
     features = Features(slots.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
     grades, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
-    return _fit(features, grades, weights * len(weights) / max(weights.sum(), 1), top_grade, penalty)
+    weights = weights * len(weights) / max(weights.sum(), 1)
+    return _fit(features, grades, weights, top_grade, penalty)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, least_grade: int) -> DataFrame:

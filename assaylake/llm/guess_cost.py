@@ -26,10 +26,9 @@ BRUTE_FORCE = "brute_force"
 # What it costs to guess which pattern comes next.
 SEGMENT_BITS = 1.0
 
-_LOOK_ALIKES = str.maketrans(string.ascii_uppercase + "4@3!10$57", string.ascii_lowercase + "aaeiiosst")
-_UNSHIFTED = str.maketrans(
-    string.ascii_uppercase + '~!@#$%^&*()_+{}|:"<>?', string.ascii_lowercase + "`1234567890-=[]\\;',./"
-)
+_UPPER, _LOWER = string.ascii_uppercase, string.ascii_lowercase
+_LOOK_ALIKES = str.maketrans(_UPPER + "4@3!10$57", _LOWER + "aaeiiosst")
+_UNSHIFTED = str.maketrans(_UPPER + '~!@#$%^&*()_+{}|:"<>?', _LOWER + r"`1234567890-=[]\;',./")
 # Rows of keys, and the steps (rows, columns) that lead to a neighbour.
 _KEYBOARDS = [
     (
@@ -37,7 +36,7 @@ _KEYBOARDS = [
         [(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)],
     ),
     (["789", "456", "123", "0"], [(0, -1), (0, 1), (-1, 0), (1, 0)]),
-    ([string.ascii_lowercase, string.digits], [(0, -1), (0, 1)]),
+    ([_LOWER, string.digits], [(0, -1), (0, 1)]),
 ]
 _SHORTEST_WALK = 3
 
@@ -55,7 +54,7 @@ _DATES = [
 ]
 # Runs of the shortest and of the longest unit that repeats.
 _REPEATS = [re.compile(r"(.{1,32}?)\1++", re.DOTALL), re.compile(r"(.{1,32})\1++", re.DOTALL)]
-_ALPHABETS = [string.digits, string.ascii_lowercase, string.ascii_uppercase, string.punctuation + " "]
+_ALPHABETS = [string.digits, _LOWER, _UPPER, string.punctuation + " "]
 _OTHER_LETTERS = 100
 
 

@@ -146,8 +146,8 @@ def _group_members(profiles: DataFrame, documents: DataFrame, chunk_shingles: in
     followers = stage(documents.where("class_id != doc_id").select("doc_id"))
     firsts = profiles.join(broadcast_if_small(followers), "doc_id", "left_anti")
     keys = firsts.select("doc_id", F.explode("keys").alias("key"))
-    holders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = stage(holders.where("leader < last").drop("last"))
+    ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    shared = stage(keys.groupBy("key").agg(*ends).where("leader < last").drop("last"))
     joined = lookup(keys, shared, ["key"]).select("doc_id", "leader").distinct()
     memberships = materialize(joined.join(documents, "doc_id"))
 

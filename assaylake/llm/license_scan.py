@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.license_texts import standard_templates
 from assaylake.llm.texts import plain_words
-from assaylake.sources.scratch import stage
+from assaylake.operators.joins import lookup
+from assaylake.sources.scratch import Staged, stage
 from assaylake.sources.tables import literal_table
 
 _ROWS_PER_BAND = 3
@@ -66,10 +67,11 @@ def scan_licenses(
     without a license, give no row. Rows that share an id, null included, are reported together.
     Further columns are ignored.
     """
-    known = _templates(docs, standard_templates() if templates is None else templates, containment)
+    wordings = standard_templates() if templates is None else templates
+    known = _templates(docs.sparkSession, wordings, containment)
     wide_bands = bands_needed(containment, recall)
     index = stage(
-        _band_keys(known, wide_bands, wide_stride=1)
+        _band_keys(known.frame, wide_bands, wide_stride=1)
         .where(F.col("is_wide") == (F.col("length") >= WIDE.shortest_template))
         .select("key", "template", "length")
         .distinct()
@@ -88,7 +90,7 @@ def scan_licenses(
 
     shared = F.array_intersect("pairs", _word_pairs(F.split("passage", " ")))
     verified = (
-        candidates.join(F.broadcast(known.drop("words")), "template")
+        lookup(candidates, known.select("template", "license", "pairs", "needed"), ["template"])
         .withColumn("shared", shared)
         .withColumn("containment", F.size("shared") / F.size("pairs"))
         .where(F.col("containment") >= F.col("needed"))
@@ -98,18 +100,20 @@ def scan_licenses(
     return _best_explanations(verified)
 
 
-def _templates(docs: DataFrame, wordings: Sequence[tuple[str, str]], containment: float) -> DataFrame:
+def _templates(
+    spark: SparkSession, wordings: Sequence[tuple[str, str]], containment: float
+) -> Staged:
     """The wordings as words and distinct pairs, with the containment that each needs."""
     rows = [(number, *wording) for number, wording in enumerate(wordings)]
-    table = literal_table(docs.sparkSession, rows, "template int, license string, text string")
+    table = literal_table(spark, rows, "template int, license string, text string")
     is_long = F.col("length") >= WIDE.shortest_template
     known = stage(
         table.select("template", "license", plain_words().alias("words"))
         .withColumn("pairs", F.array_distinct(_word_pairs(F.col("words"))))
         .withColumn("length", F.size("words") - 1)
         .withColumn("needed", F.when(is_long, containment).otherwise(1.0))
-    ).frame
-    if too_short := known.where(F.col("length") < NARROW.shortest_template).first():
+    )
+    if too_short := known.frame.where(F.col("length") < NARROW.shortest_template).first():
         raise ValueError(f"A wording of {too_short.license} has fewer than three words.")
     return known
 

@@ -113,8 +113,8 @@ def _targets(sources: DataFrame, budget: float, most_passes: int) -> DataFrame:
         if now_full == full_sources or next_level is None:
             break
         level, full_sources = max(level, next_level), now_full
-    target = F.least(weight * level, room.cast("double"))
-    return sources.select("source", F.lit(float(budget)).alias("budget"), size, target.alias("target"))
+    target = F.least(weight * level, room.cast("double")).alias("target")
+    return sources.select("source", F.lit(float(budget)).alias("budget"), size, target)
 
 
 def _thresholds(sizes: DataFrame, targets: DataFrame, seed: int) -> Staged:

@@ -59,7 +59,8 @@ def cut_documents(
     one piece with only ``end_id``. A repeated row gives its pieces again, a null ``doc_id`` is
     carried like any other, and further columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast({"definition": read_tokenizer(tokenizer_path)})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = CachingTokenizer.of_worker(shared.value)
@@ -178,12 +179,13 @@ def _rank_within_lengths(stored: DataFrame, histogram: Mapping[int, int]) -> Dat
     slice_rows = sum(histogram.values()) / (_SLICES_PER_TASK * settings.shuffle_partitions(spark))
     counts = [(length, math.ceil(pieces / slice_rows)) for length, pieces in histogram.items()]
     slice_counts = literal_table(spark, counts, "length bigint, slices bigint")
+    identity = "piece.doc_id", "piece.start"
     sliced = stored.join(F.broadcast(slice_counts), "length").withColumn(
-        "slice", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.col("slices"))
+        "slice", F.pmod(F.xxhash64(*identity), F.col("slices"))
     )
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     sizes = sliced.groupBy("length", "slice").count()
     starts = sizes.select("length", "slice", (so_far - F.col("count")).alias("before"))
-    in_slice = Window.partitionBy("length", "slice").orderBy("piece.doc_id", "piece.start", "serial")
+    in_slice = Window.partitionBy("length", "slice").orderBy(*identity, "serial")
     rank = F.col("before") + F.row_number().over(in_slice) - 1
     return sliced.join(F.broadcast(starts), ["length", "slice"]).withColumn("rank", rank)

@@ -144,7 +144,7 @@ class CachingTokenizer:
     def _tokenize(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of these pre-tokens end to end, and how many each has."""
         encode, merge = self._tokenizer.encode, self._tokenizer.model.tokenize
-        # A plain word needs no splitting, so it goes straight to the merges, in a third of the time.
+        # A plain word needs no splitting, so it takes the shorter way straight to the merges.
         is_word = pc.match_substring_regex(pre_tokens.cast(pa.large_string()), _PLAIN_WORD)
         is_word = is_word.to_numpy(zero_copy_only=False) & self._cuts_between.any()
         ids, bounds = [], [0]

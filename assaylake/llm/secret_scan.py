@@ -31,7 +31,9 @@ _PLACEHOLDER_WORDS = """
 """.split()
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
-_ASSIGNED = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNED = (
+    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 # Each kind's pattern, whose group is the secret, and the secret's least length.
 _PATTERNS = {
     "assign": (re.compile(_ASSIGNED, _ANY_CASE), 6),

@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _LEAF_SETS = 32
 
@@ -84,10 +85,11 @@ class SignatureTrees:
         words = np.flatnonzero(one.bitmap & other.bitmap)
         left, right = (self._bitmaps[node.members][:, words] for node in (one, other))
         overlaps = np.bitwise_count(left[:, None] & right).sum(axis=2, dtype=np.int64)
-        similar = self._reaches(overlaps, self._sizes[one.members, None] + self._sizes[other.members])
+        both_sizes = self._sizes[one.members, None] + self._sizes[other.members]
+        similar = self._reaches(overlaps, both_sizes)
         rows, columns = np.nonzero(np.triu(similar, 1) if one is other else similar)
         return one.members[rows], other.members[columns]
 
-    def _reaches(self, overlap: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def _reaches(self, overlap: ArrayLike, both_sizes: ArrayLike) -> ArrayLike:
         union = both_sizes - overlap
         return overlap * self._threshold.denominator >= union * self._threshold.numerator

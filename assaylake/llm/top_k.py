@@ -94,11 +94,12 @@ def top_k(
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = scores.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _list_heads(k: int, tile: _Tile) -> tuple[np.ndarray, np.ndarray]:
-    """Phase one: the (query, row) entries that lead a local list, and one more for the query's own."""
+    """Phase one: the (query, row) entries that lead a local list, the query's own aside."""
     depth = min(k + 1, tile.scores.shape[2])
     is_head = np.zeros_like(tile.is_candidate)
     for local in tile.scores:
@@ -131,7 +132,8 @@ def _scan(
     best = {first: np.zeros((3, 0), np.int64) for first in range(0, len(query_ids), _TILE_QUERIES)}
     parts = (b.slice(at, _TILE_ROWS) for b in batches for at in range(0, len(b), _TILE_ROWS))
     for part in parts:
-        row_ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], query_vectors.shape[1])
+        row_ids = part["vec_id"].to_numpy()
+        vectors = _matrix(part["vector"], query_vectors.shape[1])
         for first in best:
             some = slice(first, first + _TILE_QUERIES)
             scores = _local_scores(query_vectors[some], vectors, lists)

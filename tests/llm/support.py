@@ -24,7 +24,7 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "one",
     "?!",
-    "Ünïcödé ΣΊΣΥΦΟΣ 漢字 😀 nul\x00byte nbsp   em",
+    "Ünïcödé ΣΊΣΥΦΟΣ 漢字 😀 nul\x00byte\u00a0nbsp \u2003 em",
     "x" * 20_000,
     "again " * 5_000,
 ]

@@ -25,8 +25,8 @@ def test_likeness_is_the_jaccard_similarity_of_spots(spark, chain_length, distan
     texts = [*ODD_TEXTS, "The", "of the w1", *(edited(base, seed, seed) for seed in range(12))]
 
     def to_base(text):
-        both = (spot_signatures(own, ANCHORS, chain_length, distance) for own in (text, F.lit(base)))
-        return likeness(*both)
+        both = text, F.lit(base)
+        return likeness(*(spot_signatures(own, ANCHORS, chain_length, distance) for own in both))
 
     own = spots_of(base, chain_length, distance)
     others = [spots_of(text, chain_length, distance) for text in texts]
@@ -55,9 +55,9 @@ def test_matches_equal_brute_force(request, session, threshold):
     docs = with_clashing_columns(numbered(request.getfixturevalue(session), texts))
     matches = match_documents(docs, threshold, holders_per_block=10)
     sets = [spots_of(text) for text in texts]
-    assert rows_of(matches.members) == [(doc_id, sets.index(own)) for doc_id, own in enumerate(sets)]
-    classes = sorted({sets.index(own) for own in sets})
-    pairs = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in combinations(classes, 2)]
+    assert rows_of(matches.members) == list(enumerate(map(sets.index, sets)))
+    classes = combinations(sorted(set(map(sets.index, sets))), 2)
+    pairs = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in classes]
     assert rows_of(matches.pairs) == [pair for pair in pairs if pair[2] >= threshold]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(matches.pairs))
 

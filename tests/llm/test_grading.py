@@ -21,7 +21,8 @@ from tests.support import rows_of
 def of_grade(seed: int, length: int = 100) -> str:
     """Made-up text of grade ``seed % 4``, deliberately spoilt the more the lower that is."""
     draw, spoilt = random.Random(seed), (3 - seed % 4) * 0.25
-    return " ".join("$$$" if draw.random() < spoilt else w for w in prose(seed, length, 200).split())
+    words = prose(seed, length, 200).split()
+    return " ".join("$$$" if draw.random() < spoilt else word for word in words)
 
 
 def ratings_of(spark, rows: list[tuple]):

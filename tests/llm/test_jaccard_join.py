@@ -56,7 +56,11 @@ def tangled_texts() -> list[str | None]:
 
 @pytest.mark.parametrize(
     "session, width, threshold, chunk_shingles",
-    [("spark", 4, "0.85", 1 << 19), ("spark_as_if_huge", 5, "0.8", 20_000), ("spark", 1, "0.5", 30_000)],
+    [
+        ("spark", 4, "0.85", 1 << 19),
+        ("spark_as_if_huge", 5, "0.8", 20_000),
+        ("spark", 1, "0.5", 30_000),
+    ],
 )
 def test_join_equals_brute_force(request, session, width, threshold, chunk_shingles):
     texts = tangled_texts()
@@ -75,7 +79,13 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.integers(1, 400), st.integers(30, 100), st.floats(0, 1), st.integers(0, 50), st.integers(0))
+@given(
+    shared=st.integers(1, 400),
+    percent=st.integers(30, 100),
+    split=st.floats(0, 1),
+    crowding=st.integers(0, 50),
+    seed=st.integers(0),
+)
 def test_sets_that_differ_as_much_as_allowed_share_a_key(shared, percent, split, crowding, seed):
     threshold, differences = Fraction(percent, 100), shared * (100 - percent) // percent
     draw = np.random.default_rng(seed)

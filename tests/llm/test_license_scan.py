@@ -5,7 +5,15 @@ import pytest
 from assaylake.llm import queries
 from assaylake.llm.license_scan import bands_needed, scan_licenses
 from assaylake.llm.license_texts import standard_templates
-from tests.llm.support import ODD_TEXTS, corpus, edited, numbered, prose, sql_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    corpus,
+    edited,
+    numbered,
+    prose,
+    sql_rows,
+    with_clashing_columns,
+)
 from tests.support import plan_of, rows_of
 
 TEMPLATES = standard_templates()

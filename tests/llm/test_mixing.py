@@ -29,8 +29,8 @@ def assert_near_targets(decisions: list) -> None:
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    docs = sourced(spark, {source: [1] for source in [None, "😀", "￿", "a", "Z", "", "é"]})
-    expected = {"": 1, "Z": 2, "a": 3, "é": 1, "￿": 2, "😀": 3, None: 1}
+    docs = sourced(spark, {source: [1] for source in [None, "😀", "\uffff", "a", "Z", "", "é"]})
+    expected = {"": 1, "Z": 2, "a": 3, "é": 1, "\uffff": 2, "😀": 3, None: 1}
     assert dict(cycling_weights(docs).collect()) == expected
 
 
@@ -63,7 +63,8 @@ def test_smaller_budgets_are_nested_in_larger_ones(spark):
 
 def test_odd_rows_have_sizes_and_keep_their_columns(either_spark):
     rows = [(doc_id, text, "odd") for doc_id, text in enumerate(ODD_TEXTS)]
-    rows += [(None, "a b", None), (20, "a", None), (20, "a", None), (21, "", "void"), (22, "a", "no")]
+    rows += [(None, "a b", None), (20, "a", None), (20, "a", None)]
+    rows += [(21, "", "void"), (22, "a", "no")]
     docs = with_clashing_columns(corpus(either_spark, rows, "source string"))
     mix = Mix.plan(docs, weights_of(either_spark, {"odd": 1, None: 1, "void": 1}))
     sizes = Counter((row.doc_id, row.size) for row in mix.decisions().collect())
@@ -83,7 +84,8 @@ def test_query_shares_all_words_of_the_sample_corpus(spark, data_dir):
     result = queries.source_mix(spark, data_dir)
     decisions = result.collect()
     texts = dict(sql_rows(data_dir, "SELECT doc_id, text FROM documents"))
-    assert {row.doc_id: row.size for row in decisions} == {i: len(words_of(texts[i])) for i in texts}
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.size for row in decisions} == sizes
     targets = {row.source: row.target for row in decisions}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in decisions))
     assert_near_targets(decisions)

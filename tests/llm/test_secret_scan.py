@@ -35,13 +35,14 @@ CASES = {
     "password = your_password_here": [("assign", "your_password_here")],
     "password: ******** token=${TOKEN} secret: <value> pwd=getenv(name)": [],
     "the password is wrong, and a token: ab": [],
-    "toKen=abcdefgh": [],
+    "to\u212aen=abcdefgh": [],
 }
 
 
 def base_spans(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*m.span(2), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assigned = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
+    spans = [(*m.span(2), "assign") for m in assigned if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[0])
@@ -91,10 +92,11 @@ def test_secrets_are_found_and_placeholders_are_not(spark):
 
 def test_redaction_leaves_nothing_to_find_and_all_else_as_it_was(spark):
     leaky = f'é token = "{HEX}" and {ACCESS_KEY}.'
-    docs = with_clashing_columns(corpus(spark, [(1, leaky), (1, leaky), (2, "plain"), (None, None)]))
+    others = [(2, "plain"), (None, None)]
+    docs = with_clashing_columns(corpus(spark, [(1, leaky), (1, leaky), *others]))
     redacted = redact_secrets(docs)
     clean = 'é token = "[REDACTED]" and [REDACTED].'
-    assert rows_of(redacted, "doc_id", "text") == [(1, clean), (1, clean), (2, "plain"), (None, None)]
+    assert rows_of(redacted, "doc_id", "text") == [(1, clean), (1, clean), *others]
     assert redacted.columns == docs.columns
     assert rows_of(scan_secrets(redacted), "secrets") == [([],)] * 4
     assert scan_secrets(docs.limit(0)).collect() == []

@@ -24,9 +24,9 @@ from tests.llm.support import (
 from tests.support import plan_of, rows_of
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x0c\x1c\x1f\x00\x7f\x85\xa0\xad ᠎ ​  　﻿",
+    *" \n\t\r\x0b\x0c\x1c\x1f\x00\x7f\x85\xa0\xad\u1680\u180e\u2003\u200b\u2028\u202f\u3000\ufeff",
     *"a Z 7 ½ é ÿ × ß Ж 漢 あ 😀 ' 's 'll 'T . , - — _ < | word".split(),
-    *["  ", "<|endoftext|>", "<|endoftext|", "́", "long" * 7],
+    *["  ", "<|endoftext|>", "<|endoftext|", "\u0301", "long" * 7],
 ]
 
 
@@ -77,7 +77,7 @@ def test_repeated_rows_null_ids_and_other_columns_stay(spark):
 
 def test_broken_utf8_counts_as_the_replacement_character(spark):
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert rows_of(count_tokens(docs), "n_tokens") == [(len(library_ids(["a�b"])[0]),)]
+    assert rows_of(count_tokens(docs), "n_tokens") == [(len(library_ids(["a\ufffdb"])[0]),)]
 
 
 def test_query_counts_the_sample_corpus_without_a_shuffle(spark, data_dir):

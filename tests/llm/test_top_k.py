@@ -37,7 +37,8 @@ def test_search_equals_brute_force(spark, options):
     rows = [(vec_id, [draw.uniform(-1, 1) for _ in range(7)]) for vec_id in range(-20, 300)]
     rows += [(vec_id, [0.5] * 7) for vec_id in range(300, 420)]
     rows += [(500, None), (510, [1, None]), (520, [math.nan]), (530, [-math.inf]), (None, [9.0])]
-    rows += [(540, []), (550, [0.0] * 7), (560, [3.0]), (561, [1.0] * 9), (560, [3.0]), (560, [2.0])]
+    rows += [(540, []), (550, [0.0] * 7), (561, [1.0] * 9)]
+    rows += [(560, [3.0]), (560, [3.0]), (560, [2.0])]
     assert search(spark, rows, 5, **options) == brute_force(rows, 5)
 
 
