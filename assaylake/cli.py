@@ -195,7 +195,7 @@ def _parser() -> ArgumentParser:
         "--suite": {"help": "JSON file, or Parquet table of suites"},
         "--suite-name": {"default": DEFAULT_SUITE, "help": "the suite to take from a table"},
         "--extended-rules": {"action": "store_true", "help": "allow all rule types and 'mostly'"},
-        "--fixed-schema": {"action": "store_true", "help": "store the usual columns, infer no types"},
+        "--fixed-schema": {"action": "store_true", "help": "the usual columns; infer no types"},
         "--format": {"choices": [*map(str, InputFormat)], "default": InputFormat.CSV},
         "--csv-option": {**pairs, "help": "option of Spark's CSV reader, for an export"},
         "--severity": {"choices": [*map(str, Severity)], "default": Severity.WARN},

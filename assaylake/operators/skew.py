@@ -43,7 +43,7 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         sample = self._rows.select(self._hash.alias("hash")).sample(fraction, seed=0)
         frequent = sample.rollup("hash").count().where(F.col("count") >= fraction * threshold)
-        # No more keys than there are salts can have a fair share. The row without a hash counts all.
+        # At most one key per salt can have a fair share. The row without a hash counts all rows.
         counts = dict(frequent.orderBy(F.desc("count")).take(self._salt_count + 1))
         fair_share = counts.pop(None, 0) / self._salt_count
         return [hashed for hashed, count in counts.items() if count >= fair_share]

@@ -146,7 +146,7 @@ class Run:
         self.on_stored(self.lake.top_sales)
         return silver
 
-    def _build_from_files(self, deliveries: Deliveries, diverting: Suite | None = None) -> DataFrame:
+    def _build_from_files(self, deliveries: Deliveries, diverting: Suite | None) -> DataFrame:
         def typed(text: DataFrame) -> DataFrame:
             if not self.declared:
                 text = with_inferred_types(text, keep=(*CLEANED_COLUMNS, *WHOLE_NUMBER_COLUMNS))
@@ -167,7 +167,7 @@ class Run:
         refused = deliveries.headers.rows - passing.headers.rows
         if refused:
             log.critical("Run %s: %d files were refused", self.name, refused)
-        silver = self._build_from_files(passing) if passing.headers.rows else None
+        silver = self._build_from_files(passing, None) if passing.headers.rows else None
         return RunResult(quality, silver, refused > 0 or not suite.usable, verdicts)
 
 

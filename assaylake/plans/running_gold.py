@@ -158,7 +158,8 @@ class RunningTopSales:
         rows = best.select(*shown.names, "marker").collect()
         if any(row.marker for row in rows):
             return None
-        return literal_table(self.table.spark, [row[:-1] for row in rows], shown.toDDL()).coalesce(1)
+        ranking = literal_table(self.table.spark, [row[:-1] for row in rows], shown.toDDL())
+        return ranking.coalesce(1)
 
 
 def _address_key() -> Column:

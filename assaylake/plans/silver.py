@@ -64,6 +64,7 @@ def passthrough_summary(silver: DataFrame) -> DataFrame:
         (F.sum(F.col("number") * F.col("count")) / F.sum("count")).alias("mean_value"),
     )
     stored = [(pos, name, type(types[pos]).__name__) for pos, name in enumerate(columns)]
-    listed = literal_table(silver.sparkSession, stored, "pos int, column_name string, stored_type string")
+    schema = "pos int, column_name string, stored_type string"
+    listed = literal_table(silver.sparkSession, stored, schema)
     described = listed.join(figures, "pos", "left").drop("pos")
     return described.fillna(0, ["non_null_rows", "distinct_values"])

@@ -83,7 +83,8 @@ def _rule(type_name: object, kwargs: dict, is_regex: Callable[[str], bool]) -> R
         if not is_regex(*arguments):
             raise _FaultyRule("invalid regex")
     elif kind in _BOUNDED_TYPES:
-        ends = [number(f"{end}_value", -sys.float_info.max, sys.float_info.max) for end in ("min", "max")]
+        largest = sys.float_info.max
+        ends = [number(name, -largest, largest) for name in ("min_value", "max_value")]
         if ends == [None, None]:
             raise _FaultyRule("missing argument min_value or max_value")
         bounds = tuple(None if end is None else float(end) for end in ends)

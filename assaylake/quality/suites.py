@@ -24,7 +24,11 @@ _ENTRY_SCHEMA = (
     "expectation_type string, "
     "kwargs struct<column string, value_set array<string>, regex string, type_list array<string>>"
 )
-_ARGUMENT = {RuleType.IN_SET: "value_set", RuleType.MATCHES: "regex", RuleType.HAS_TYPE: "type_list"}
+_ARGUMENT = {
+    RuleType.IN_SET: "value_set",
+    RuleType.MATCHES: "regex",
+    RuleType.HAS_TYPE: "type_list",
+}
 
 
 def rule_catalog(suites: DataFrame) -> DataFrame:
@@ -54,12 +58,13 @@ def parse_suites(suites: DataFrame) -> list[Suite]:
     """
     entry = F.struct("rule_no", "expectation_type", "column_name", "arguments", "given", "status")
     is_faulty = F.col("status") != "ok"
+    faults = F.count_if(is_faulty)
     # A suite is one value of the table, so its entries fit in a task as its text does.
     by_suite = _entries(suites).groupBy("suite_name")
     summaries = by_suite.agg(
-        F.count_if(is_faulty).alias("faults"),
+        faults.alias("faults"),
         F.min(F.when(is_faulty, entry)).alias("first_fault"),
-        F.when(F.count_if(is_faulty) == 0, F.collect_list(F.when(~is_faulty, entry))).alias("rules"),
+        F.when(faults == 0, F.collect_list(F.when(~is_faulty, entry))).alias("rules"),
     )
     found = [_assemble(suites.sparkSession, summary) for summary in summaries.collect()]
     return sorted(found, key=lambda suite: suite.name)

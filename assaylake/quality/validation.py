@@ -67,7 +67,7 @@ class Subject(NamedTuple):
         return cls(parsed.rows, F.col("is_data"), parsed.value, parsed.in_header, None)
 
     def number(self, column: str | None) -> Column:
-        """The column's values for a statistic: as they are if numeric, else read from their text."""
+        """The column's values for a statistic: as they are if numeric, else read as text."""
         if self.types is not None and column in self.rows.columns:
             if isinstance(self.rows.schema[column].dataType, NumericType):
                 return self.value[column]

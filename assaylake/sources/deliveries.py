@@ -210,7 +210,8 @@ def with_inferred_types(table: DataFrame, keep: Collection[str]) -> DataFrame:
 
     It takes one pass over the table, and no value becomes null.
     """
-    columns = {name: column for name, column in delivered_columns(table).items() if name not in keep}
+    delivered = delivered_columns(table)
+    columns = {name: column for name, column in delivered.items() if name not in keep}
     if not columns:
         return table
     widths = table.agg(*(F.max(type_width(named(column))) for column in columns.values())).first()

@@ -100,10 +100,11 @@ class KeyedTable(VersionLog):
 
     def _combined(self, version: Version, first: int = 0) -> DataFrame:
         parts: list[DataFrame] = []
+        most_in_memory = settings.broadcast_bytes(self.spark) * version.buckets
         for folder, layer in list(zip(version.folders, self.layers(version)))[first:]:
             keys = layer.select(self.key)
             # Holding a bucket's newer keys in memory spares its older rows a sort.
-            if parts and self._size(folder) <= settings.broadcast_bytes(self.spark) * version.buckets:
+            if parts and self._size(folder) <= most_in_memory:
                 keys = keys.hint("shuffle_hash")
             parts = [layer, *(part.join(keys, self.key, "left_anti") for part in parts)]
         return reduce(DataFrame.unionByName, parts)

@@ -51,7 +51,7 @@ def counting_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
 def test_new_sales_are_ranked_without_going_through_all_addresses(spark, lake, monkeypatch):
     top_sales = RunningTopSales(spark, lake)
     top_sales.add(clean(many_sales(spark)), "base")
-    batch = (txn(-n, receiving_address=str(n), amount=f"{n}0000", timestamp=NOON + 1) for n in range(1, 11))
+    batch = (txn(ADDRESSES + n, receiving_address=str(n), amount=f"{n}0000") for n in range(1, 11))
     monkeypatch.delattr(gold, "top_sales")
     with counting_rows(spark) as rows:
         top_sales.add(clean(raw_table(spark, *batch)), "small")

@@ -86,7 +86,8 @@ def test_statistics_are_exact_and_bounds_inclusive(either_spark):
 
 
 def test_each_file_gets_its_own_statistics_and_uniqueness(spark):
-    deliveries = Deliveries.of(line_table(spark, {1: ["x", "1", "1", "4"], 2: ["x", "1", "?"], 3: ["x"]}))
+    files = {1: ["x", "1", "1", "4"], 2: ["x", "1", "?"], 3: ["x"]}
+    deliveries = Deliveries.of(line_table(spark, files))
     suite = suite_of(spark, entry(RuleType.UNIQUE, "x"), entry(RuleType.MEDIAN, "x", max_value=1))
     found = validation.delivery_report(deliveries, suite.rules, per_file=True)
     assert rows_of(found, "rule_no", "file_id", "success") == [
@@ -114,18 +115,21 @@ def test_a_faulty_rule_is_named(spark, faulty, problem):
 @pytest.mark.parametrize(("extended", "ignored"), [(True, "owner"), (False, "mostly,owner")])
 def test_ignored_arguments_are_reported_by_name(spark, lake, caplog, extended, ignored):
     rule = entry(RuleType.NOT_NULL, "memo", mostly=0.5, owner="ops")
-    suite, raw = suite_of(spark, rule, extended=extended), raw_table(spark, txn(1), txn(2, memo="m"))
+    suite = suite_of(spark, rule, extended=extended)
+    subject = validation.Subject.of_table(raw_table(spark, txn(1), txn(2, memo="m")), suite.rules)
     with caplog.at_level(logging.WARNING):
-        outcome = validate(validation.Subject.of_table(raw, suite.rules), suite, lake.quality, "run")
+        outcome = validate(subject, suite, lake.quality, "run")
     assert outcome.success == extended and "owner" in caplog.text
     assert rows_of(outcome.report, "ignored_arguments") == [(ignored,)]
 
 
 def test_a_run_quarantines_by_extended_rules(spark, tmp_path, suite_path, lake):
     Path(suite_path).write_text(suite_text(entry(RuleType.BETWEEN, "amount", min_value=0)))
-    landing = write_files(tmp_path / "in", {"a.csv": [HEADER, csv_line(1), csv_line(2, amount="-1")]})
+    lines = [HEADER, csv_line(1), csv_line(2, amount="-1")]
+    landing = write_files(tmp_path / "in", {"a.csv": lines})
     run_batch(spark, landing, suite_path, lake.root, "quarantine", extended_rules=True)
-    assert rows_of(spark.read.parquet(lake.quarantine), "txn_id", "reasons") == [("2", "amount_range")]
+    held = spark.read.parquet(lake.quarantine)
+    assert rows_of(held, "txn_id", "reasons") == [("2", "amount_range")]
 
 
 def test_a_huge_broken_suite_leaves_other_verdicts_intact(spark):

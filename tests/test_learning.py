@@ -118,7 +118,11 @@ def test_rows_with_a_new_type_channel_or_prefix_rank_in_the_top_percent(spark, d
     raw = read_raw(spark, data_dir)
     plainest = queries.transaction_anomaly_scores(spark, data_dir).orderBy("anomaly_score").first()
     usual = raw.where(F.col("txn_id") == plainest.txn_id).first().asDict()
-    novelties = {-1: {"transaction_type": "wire"}, -2: {"channel": "telex"}, -3: {"ip_prefix": "6.66"}}
+    novelties = {
+        -1: {"transaction_type": "wire"},
+        -2: {"channel": "telex"},
+        -3: {"ip_prefix": "6.66"},
+    }
     planted = raw_table(spark, *(usual | new | {"txn_id": n} for n, new in novelties.items()))
     raw.unionByName(planted).write.parquet(table_path(str(tmp_path), "raw_transactions"))
     scored = queries.transaction_anomaly_scores(spark, str(tmp_path))
@@ -150,12 +154,14 @@ def test_a_drafted_suite_can_be_run_and_fits_unseen_files(spark, data_dir, suite
 
     corrupted = held_out.withColumn("line", F.replace("line", F.lit("Europe"), F.lit("EU")))
     failed = delivery_report(Deliveries.of(corrupted), rules).where("not success")
-    assert rows_of(failed, "expectation_type", "column_name") == [(RuleType.IN_SET, "location_region")]
+    failed_rules = rows_of(failed, "expectation_type", "column_name")
+    assert failed_rules == [(RuleType.IN_SET, "location_region")]
 
 
 def test_a_category_of_many_equally_common_values_is_drafted_whole(spark):
     names = tuple(f"branch{letter}" for letter in "abcdefghijklmnopqrstu")
-    drafted = suggestion.suggest_rules(Deliveries.of(line_table(spark, {1: ["branch", *names * 9]})))
+    lines = line_table(spark, {1: ["branch", *names * 9]})
+    drafted = suggestion.suggest_rules(Deliveries.of(lines))
     assert (RuleType.IN_SET, "branch", names) in demands(proposal.rule for proposal in drafted)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from assaylake.catalog import QUERIES
-from assaylake.plans.gold import read_gold
+from assaylake.plans.gold import NEEDED_COLUMNS, read_gold
 from assaylake.plans.medallion import run_batch
 from assaylake.quality.rules import RuleType
 from assaylake.sources.tables import literal_table, table_path
@@ -49,7 +49,8 @@ def run(spark, tmp_path):
 
 
 def test_only_the_same_lines_in_any_order_make_a_resent_file(run):
-    found = rows_of(run("csv_resent_files", csv_lines=numbered(FILES)), "file_id", "original_file_id")
+    result = run("csv_resent_files", csv_lines=numbered(FILES))
+    found = rows_of(result, "file_id", "original_file_id")
     assert found == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)]
 
 
@@ -119,7 +120,8 @@ def test_streamed_corrections_end_with_each_transactions_last_change(run):
     changes = [last, change(1, DECEMBER, 2, amount="99"), last]
     result = run("stream_gold_corrections", raw_transactions=raw, transaction_changes=changes)
     found = [row[2:4] for row in rows_of(result)]
-    assert found == [("Europe", "20,0000"), ("Asia", "5,0000"), ("other", "10,0000"), ("shop", "3,0000")]
+    assert found[:2] == [("Europe", "20,0000"), ("Asia", "5,0000")]
+    assert found[2:] == [("other", "10,0000"), ("shop", "3,0000")]
 
 
 def test_history_skips_a_change_that_changes_nothing(run):
@@ -148,10 +150,11 @@ def test_write_metrics_count_each_fault(run):
 
 
 def test_an_export_with_a_byte_order_mark_and_quoted_line_breaks(spark, tmp_path, suite_path, lake):
-    header = "timestamp,receiving_address,amount,transaction_type,location_region,risk_score,memo,fee"
+    header = ",".join([*NEEDED_COLUMNS, "memo", "fee"])
     export = tmp_path / "export"
     export.mkdir()
-    (export / "1.csv").write_bytes(f'﻿{header}\r\n{NOON},a,2,sale,Asia,1,"x\n""y"",",3\r\n'.encode())
+    marked = f'\ufeff{header}\r\n{NOON},a,2,sale,Asia,1,"x\n""y"",",3\r\n'
+    (export / "1.csv").write_bytes(marked.encode())
     (export / "2.csv").write_bytes(f"{header}\n{NOON},b,none,sale,Asia,2,,0.5".encode())
     options = {"input_format": "export", "csv_options": {"multiLine": "true", "escape": '"'}}
     silver = run_batch(spark, str(export), suite_path, lake.root, **options).silver
