@@ -142,6 +142,13 @@ def _merge(spark: SparkSession, options: Namespace) -> ExitCode:
     return ExitCode.OK
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> ExitCode:
+    """Apply a table of delete notices to the lake of 'merge', and update both Gold tables."""
+    deletes = tables.read_table(spark, options.input)
+    CorrectedLake(spark, Lake(options.lake)).withdraw(deletes, options.run_name)
+    return ExitCode.OK
+
+
 def _stream(spark: SparkSession, options: Namespace) -> ExitCode:
     """Run a streaming job on the files that land in the input folder."""
     lake, landing = Lake(options.lake), files.require_input(spark, options.input)
@@ -200,7 +207,7 @@ def _parser() -> ArgumentParser:
         "--csv-option": {**pairs, "help": "option of Spark's CSV reader, for an export"},
         "--severity": {"choices": [*map(str, Severity)], "default": Severity.WARN},
         "--screened": {"action": "store_true", "help": "skip resent files and malformed lines"},
-        "--run-name": {"default": new_run_name(), "help": "names the report, or the merge"},
+        "--run-name": {"default": new_run_name(), "help": "names the report, or the batch"},
         "--base": {"help": "raw table to start from, if the lake is still empty"},
         "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20},
         "--keep": {"type": int, "default": 3, "help": "versions to keep; a stopped merge needs 3"},
@@ -227,6 +234,7 @@ def _parser() -> ArgumentParser:
     add(_compact, "--lake", "--target-mb")
     add(_unused, "--lake", "--keep")
     add(_merge, "input", "--lake", "--base", "--run-name")
+    add(_withdraw, "input", "--lake", "--run-name")
     add(_stream, "job", "input", "--lake", *suite, "--every", "--files-per-batch")
     add(_query, "name", "data_dir", "--rows", "--save-as")
     add(_list)

@@ -8,6 +8,7 @@ import pytest
 from assaylake import catalog, cli
 from assaylake.plans.dashboard import read_if_stored
 from assaylake.quality.rules import RuleType
+from assaylake.sources.tables import DELETE_SCHEMA, literal_table
 from tests.support import (
     HEADER,
     change,
@@ -85,7 +86,7 @@ def test_appending_goes_on_after_a_compaction(spark, command, tmp_path, lake, ca
     assert rows_of(silver, "txn_id") == [(1,), (2,), (3,)] and len(silver.inputFiles()) == 2
 
 
-def test_merge_needs_a_base_the_first_time(spark, command, tmp_path, lake):
+def test_merge_needs_a_base_and_withdraw_goes_on_from_it(spark, command, tmp_path, lake):
     raw, changes = str(tmp_path / "raw"), str(tmp_path / "changes")
     raw_table(spark, txn(1)).write.parquet(raw)
     change_table(spark, change(1, datetime(2024, 1, 1), 1, amount="3")).write.parquet(changes)
@@ -93,6 +94,11 @@ def test_merge_needs_a_base_the_first_time(spark, command, tmp_path, lake):
     assert command("merge", changes, "--base", raw) == 0
     assert rows_of(read_if_stored(spark, lake.top_sales), "amount") == [("3,0000",)]
 
+    notice, deletes = (1, datetime(2024, 1, 2), 1, datetime(2024, 1, 2)), str(tmp_path / "deletes")
+    literal_table(spark, [notice], DELETE_SCHEMA).write.parquet(deletes)
+    assert command("withdraw", deletes) == 0
+    assert all(read_if_stored(spark, table).isEmpty() for table in (lake.silver, lake.top_sales))
+
 
 def test_a_stream_routes_by_the_given_suite_and_stops(spark, command, tmp_path, suite_path, lake):
     landing = str(tmp_path / "landing")
