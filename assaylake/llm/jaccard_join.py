@@ -2,8 +2,10 @@
 
 1. Documents with equal sets form a class, and only its first document goes on.
 2. Classes that share a blocking key join the group of that key's first holder, its leader.
-3. Each group is cut into chunks of bounded size. A task joins two chunks with signature trees.
-4. Tasks report link counts and a spanning forest instead of pairs, and the forests are united.
+3. In a crowd, a group too large for one task, the central sets form a clique and skip comparison.
+4. Groups are cut into chunks of bounded size. A task joins two chunks with signature trees, unless
+   both belong to one clique.
+5. Tasks report link counts and a spanning forest instead of pairs, and the forests are united.
 
 Most documents share no key, and their sets never leave the task that read them.
 """
@@ -17,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.llm.cliques import central_members
 from assaylake.llm.shingles import SLOT_BITS, blocking_keys, shingle_sets, slots_of
 from assaylake.llm.signature_trees import SignatureTrees, token_bitmaps
 from assaylake.llm.texts import bounds_of, map_texts, text_slices, whole_text
@@ -26,10 +29,10 @@ from assaylake.sources.scratch import Staged, materialize, stage
 
 # Which shingles count as common decides how many sets are compared, never which pairs are found.
 _COMMON_SHINGLES = 1 << 18
-_REPEATS_WORTH_COUNTING = 3
 # A chunk holds about this many shingles, and each of its sets counts as some more than it has.
 _CHUNK_SHINGLES = 1 << 19
 _SHINGLES_PER_SET = 512
+_FOREST_SCHEMA = "source bigint, target bigint, links bigint"
 
 
 def jaccard_components(
@@ -54,13 +57,8 @@ def jaccard_components(
     profiles = materialize(_profiles(texts, shingle_words, ratio))
     one_set = F.max_by("n_shingles", "digest").alias("n_shingles"), F.max("digest").alias("digest")
     documents = materialize(_classes(profiles.groupBy("doc_id").agg(*one_set)))
-    members = stage(_group_members(profiles, documents, chunk_shingles))
-    tiles = _tiles(texts, members, shingle_words).groupBy("leader", "low_chunk", "high_chunk")
-    forest = materialize(
-        tiles.applyInArrow(
-            lambda tile: _join_tile(tile, ratio), "source bigint, target bigint, links bigint"
-        )
-    )
+    members = materialize(_memberships(profiles, documents, chunk_shingles))
+    forest = materialize(_forest(texts, members, shingle_words, ratio))
     return lookup(documents, stage(_linked_classes(forest)), ["class_id"], "left").select(
         "doc_id",
         "n_shingles",
@@ -97,7 +95,7 @@ def _common_slots(texts: DataFrame, width: int) -> np.ndarray:
         for part in text_slices(batches):
             shingles = np.concatenate(list(shingle_sets(part["text"], width)))
             slots, counts = np.unique(slots_of(shingles).astype(np.int32), return_counts=True)
-            repeated = counts >= _REPEATS_WORTH_COUNTING
+            repeated = counts > 1
             yield pa.record_batch({"slot": slots[repeated], "holders": counts[repeated]})
 
     repeats = texts.select(whole_text().alias("text")).mapInArrow(
@@ -117,11 +115,10 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def profile(part: pa.Array) -> pa.Array:
         sets = list(shingle_sets(part, width))
         keys = [blocking_keys(shingles, is_common.value, threshold) for shingles in sets]
-        offsets = bounds_of([len(own) for own in keys]).astype(np.int32)
         fields = {
             "n_shingles": pa.array([len(shingles) for shingles in sets], pa.int64()),
             "digest": _digests(sets),
-            "keys": pa.ListArray.from_arrays(offsets, np.concatenate(keys).view(np.int64)),
+            "keys": _as_lists(keys),
         }
         return pa.StructArray.from_arrays(fields.values(), fields)
 
@@ -133,6 +130,11 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
 
 
+def _as_lists(hashes: list[np.ndarray]) -> pa.Array:
+    offsets = bounds_of([len(own) for own in hashes]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))
+
+
 def _classes(documents: DataFrame) -> DataFrame:
     """Add ``class_id``, the least id with the same non-empty set, and its number of ``copies``."""
     by_set = documents.where("n_shingles > 0").groupBy("digest")
@@ -141,49 +143,114 @@ def _classes(documents: DataFrame) -> DataFrame:
     return found.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna({"copies": 1})
 
 
-def _group_members(profiles: DataFrame, documents: DataFrame, chunk_shingles: int) -> DataFrame:
-    """The classes that share a key, each with its ``groups``: a ``leader`` and its ``chunks``."""
+def _memberships(profiles: DataFrame, documents: DataFrame, chunk_shingles: int) -> DataFrame:
+    """A row for each class and ``leader`` of a key that it shares, with its ``load`` in chunks."""
     followers = stage(documents.where("class_id != doc_id").select("doc_id"))
     firsts = profiles.join(broadcast_if_small(followers), "doc_id", "left_anti")
     keys = firsts.select("doc_id", F.explode("keys").alias("key"))
     ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     shared = stage(keys.groupBy("key").agg(*ends).where("leader < last").drop("last"))
     joined = lookup(keys, shared, ["key"]).select("doc_id", "leader").distinct()
-    memberships = materialize(joined.join(documents, "doc_id"))
-
     # A set too long for any chunk counts as half of one, so that it is not copied to many.
-    load = F.least(F.col("n_shingles") + _SHINGLES_PER_SET, F.lit(chunk_shingles // 2))
-    groups = memberships.groupBy("leader").agg(F.ceil(F.sum(load) / chunk_shingles).alias("chunks"))
-    sized = lookup(memberships, stage(groups.where("chunks > 1")), ["leader"], "left")
-    by_class = sized.fillna({"chunks": 1}).groupBy("doc_id", "digest", "copies")
-    return by_class.agg(F.sort_array(F.collect_list(F.struct("leader", "chunks"))).alias("groups"))
+    load = F.least((F.col("n_shingles") + _SHINGLES_PER_SET) / chunk_shingles, F.lit(0.5))
+    described = joined.join(documents, "doc_id")
+    return described.select("doc_id", "digest", "copies", "leader", load.alias("load"))
 
 
-def _tiles(texts: DataFrame, members: Staged, width: int) -> DataFrame:
-    """Each member's set, once for every chunk that its own has to meet in each of its groups."""
+def _forest(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Rows of a linked class (``source``), one that it reaches and some of its ``links``."""
+
+    def join_tiles(placed: DataFrame) -> DataFrame:
+        tiles = _tiles(texts, placed, width).groupBy("leader", "low_chunk", "high_chunk")
+        return tiles.applyInArrow(lambda tile: _join_tile(tile, threshold), _FOREST_SCHEMA)
+
+    crowds = stage(members.groupBy("leader").agg(F.sum("load").alias("total")).where("total > 1"))
+    if not crowds.rows:
+        alone = {"clique": F.col("doc_id"), "chunk": F.lit(0), "chunks_to_meet": F.lit(1)}
+        return join_tiles(members.withColumns(alone))
+    cliques = _cliques(texts, lookup(members, crowds, ["leader"]), width, threshold)
+    return join_tiles(_placed(members, cliques)).union(cliques.frame)
+
+
+def _cliques(texts: DataFrame, crowded: DataFrame, width: int, threshold: Fraction) -> Staged:
+    """The classes central to their largest crowd: ``doc_id``, ``clique`` and ``links`` in it.
+
+    A clique is named after its least id.
+    """
+    largest = F.max_by("leader", F.struct("total", "leader")).alias("crowd")
+    classes = stage(crowded.groupBy("doc_id", "digest", "copies").agg(largest))
+    central = central_members(materialize(_with_sets(texts, classes, width)), threshold)
+    central = materialize(central.select("doc_id", "copies", "crowd").distinct())
+    figures = F.min("doc_id").alias("clique"), F.sum("copies").alias("documents")
+    named = lookup(central, stage(central.groupBy("crowd").agg(*figures)), ["crowd"])
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return stage(named.select("doc_id", "clique", links).where("links > 0"))
+
+
+def _placed(members: DataFrame, cliques: Staged) -> DataFrame:
+    """Give each member its ``clique``, its ``chunk`` and a number of ``chunks_to_meet``, from 0.
+
+    A group's largest clique has the last chunks, which meet only those of the other members.
+    """
+    known = lookup(members, cliques.select("doc_id", "clique"), ["doc_id"], "left")
+    clique, load = F.col("clique"), F.col("load")
+    parts = known.groupBy("leader", "clique").agg(F.sum(load).alias("load"))
+    main = F.max(F.when(clique.isNotNull(), F.struct(load, clique)))
+    main_load = F.coalesce(main["load"], F.lit(0.0))
+    groups = parts.groupBy("leader").agg(
+        main["clique"].alias("main"),
+        F.ceil(main_load).alias("main_chunks"),
+        F.ceil(F.sum(load) - main_load).alias("other_chunks"),
+    )
+    cut = stage(groups.where("main_chunks > 0 or other_chunks > 1"))
+    sized = lookup(known, cut, ["leader"], "left").fillna({"main_chunks": 0, "other_chunks": 1})
+
+    mains, others, spread = F.col("main_chunks"), F.col("other_chunks"), F.xxhash64("doc_id")
+    in_main = clique == F.col("main")
+    chunk = F.when(in_main, others + F.pmod(spread, mains)).otherwise(F.pmod(spread, others))
+    return sized.withColumns(
+        {
+            "clique": F.coalesce(clique, "doc_id"),
+            "chunk": chunk,
+            "chunks_to_meet": F.when(in_main, others).otherwise(others + mains),
+        }
+    ).where("chunks_to_meet > 0")
+
+
+def _with_sets(texts: DataFrame, classes: Staged, width: int) -> DataFrame:
+    """The classes with their ``shingles``, computed anew from just their texts."""
 
     def encode(part: pa.Array) -> pa.Array:
         sets = list(shingle_sets(part, width))
-        encoded = pa.array([shingles.tobytes() for shingles in sets], pa.binary())
-        return pa.StructArray.from_arrays([_digests(sets), encoded], ["digest", "shingles"])
+        return pa.StructArray.from_arrays([_digests(sets), _as_lists(sets)], ["digest", "shingles"])
 
-    sets = (
-        texts.join(broadcast_if_small(members), "doc_id")
-        .withColumn("set", map_texts(encode, "struct<digest binary, shingles binary>"))
+    return (
+        texts.join(broadcast_if_small(classes), "doc_id")
+        .withColumn("set", map_texts(encode, "struct<digest binary, shingles array<bigint>>"))
         .where(F.col("set.digest") == F.col("digest"))
+        .select(*classes.frame.columns, "set.shingles")
+    )
+
+
+def _tiles(texts: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Each member's set, once for every chunk that its own has to meet in each of its groups."""
+    groups = F.sort_array(F.collect_list(F.struct("leader", "chunk", "chunks_to_meet")))
+    classes = placed.groupBy("doc_id", "digest", "copies", "clique").agg(groups.alias("groups"))
+    sets = (
+        _with_sets(texts, stage(classes), width)
         .select("*", F.posexplode("groups").alias("place", "group"))
-        .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("group.chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("group.chunks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("group.chunks_to_meet") - 1)))
     )
     return sets.select(
         "group.leader",
-        F.least("chunk", "other").alias("low_chunk"),
-        F.greatest("chunk", "other").alias("high_chunk"),
-        "chunk",
+        F.least("group.chunk", "other").alias("low_chunk"),
+        F.greatest("group.chunk", "other").alias("high_chunk"),
+        "group.chunk",
         "doc_id",
         "copies",
+        "clique",
         F.slice("groups.leader", 1, F.col("place")).alias("earlier_leaders"),
-        "set.shingles",
+        "shingles",
     )
 
 
@@ -198,12 +265,12 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     sides = [np.flatnonzero(column("chunk") == chunk) for chunk in chunks]
     linked = np.zeros((len(ids), len(ids)), bool)
     if all(len(side) for side in sides):
-        trees = SignatureTrees([np.frombuffer(s, np.uint64) for s in column("shingles")], threshold)
+        trees = SignatureTrees(column("shingles"), threshold)
         roots = [trees.build(side) for side in sides]
-        earlier = token_bitmaps(column("earlier_leaders"))
+        earlier, cliques = token_bitmaps(column("earlier_leaders")), column("clique")
         for ones, others in trees.join(roots[0], roots[-1]):
-            # A pair that meets in several groups counts in the one with the least leader.
-            own = ~(earlier[ones] & earlier[others]).any(axis=1)
+            # A pair counts in its clique, or else in the first group in which it meets.
+            own = (cliques[ones] != cliques[others]) & ~(earlier[ones] & earlier[others]).any(1)
             linked[ones[own], others[own]] = linked[others[own], ones[own]] = True
     found = {"source": ids, "target": ids[_roots(linked)], "links": linked @ column("copies")}
     return pa.table(found).filter(linked.any(axis=1))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assaylake.llm import queries
+from assaylake.llm import jaccard_join, queries
 from assaylake.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from assaylake.llm.shingles import SLOT_BITS, blocking_keys
 from assaylake.llm.signature_trees import SignatureTrees
@@ -69,6 +69,23 @@ def test_join_equals_brute_force(request, session, width, threshold, chunk_shing
     assert rows_of(found) == brute_force(texts, width, Fraction(threshold))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    build_tiles, tile_rows = jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = build_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    base = prose(1, 200)
+    texts = [*(f"{edited(base, seed, 1)} {seed // 2}" for seed in range(400)), base[:-250]]
+    found = jaccard_components(numbered(spark, texts), 5, 0.8, chunk_shingles=10_000)
+    assert rows_of(found) == brute_force(texts, 5, Fraction(4, 5))
+    # All pairs of their 29 chunks would take each set 29 times in every group.
+    assert 0 < tile_rows[0] < 6 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def words(letter: str, count: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(count))
