@@ -2,11 +2,13 @@
 
 The first tier is a broadcast hash table with the lengths of the corpus's frequent pre-tokens. What
 it misses goes to the second tier, each worker's cache, and only what that misses is tokenized.
-The tiers decide how fast a count is found, never what it is.
+The tiers decide how fast a count is found, never what it is. To find the frequent pre-tokens, each
+task hands on one tally of bounded size, and the tallies are merged a few at a time.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from assaylake.llm.pre_tokens import CachingTokenizer, PreTokenTable, keys_of, r
 from assaylake.llm.texts import map_texts, run_sums, text_slices, whole_text
 
 _TALLY_SCHEMA = "tally array<struct<pre_token binary, occurrences bigint>>"
-_TALLIES_PER_MERGE = 64
+_TALLIES_PER_MERGE = 8
 _LONGEST_TALLIED = 23
 _SLOTS_PER_ENTRY = 2
 
@@ -65,10 +67,11 @@ def _most_frequent(docs: DataFrame, shared: Broadcast, size: int) -> pa.Array:
 
     texts = docs.select(whole_text().alias("text"))
     tallies, count = texts.mapInArrow(tally_texts, _TALLY_SCHEMA), texts.rdd.getNumPartitions()
-    while count > 1:
+    while count > _TALLIES_PER_MERGE:
         count = math.ceil(count / _TALLIES_PER_MERGE)
         tallies = tallies.repartition(count).mapInArrow(merge, _TALLY_SCHEMA)
-    return tallies.toArrow()["tally"].combine_chunks().flatten().field("pre_token").unique()
+    (total,) = merge(tallies.toArrow().to_batches())
+    return total["tally"].flatten().field("pre_token")
 
 
 def _tally(tokenizer: CachingTokenizer, texts: pa.Array) -> pa.StructArray:
@@ -78,11 +81,11 @@ def _tally(tokenizer: CachingTokenizer, texts: pa.Array) -> pa.StructArray:
     return _entries(pre_tokens.vocabulary.filter(short), counts[short])
 
 
-def _merged(tallies: Iterable[pa.StructArray], size: int) -> Iterator[pa.RecordBatch]:
-    """One row with the sum of the tallies, cut back to its leaders after each."""
+def _merged(tallies: Iterator[pa.StructArray], size: int) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of the tallies, cut back to its leaders after every few."""
     total = _entries(pa.array([], pa.binary()), np.zeros(0))
-    for tally in tallies:
-        both = pa.concat_arrays([total, tally.cast(total.type)])
+    while some := [tally.cast(total.type) for tally in islice(tallies, _TALLIES_PER_MERGE)]:
+        both = pa.concat_arrays([total, *some])
         encoded = both.field("pre_token").dictionary_encode()
         counts = np.bincount(encoded.indices.to_numpy(), both.field("occurrences").to_numpy())
         leaders = np.argsort(-counts)[:size]
