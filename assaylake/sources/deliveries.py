@@ -180,7 +180,8 @@ class Deliveries:
         Spark ignores the case of column names. A name that would clash with another, or with a
         column that the jobs add, gets a suffix such as ``_2``; see ``delivered_columns``.
         """
-        found = self.header_names().orderBy(F.desc("file_count"), "column_name").collect()
+        found = self.header_names().collect()
+        found.sort(key=lambda row: (-row.file_count, row.column_name))
         names = dict.fromkeys([*declared, *(row.column_name for row in found)])
         parsed = self.parse([*(name for name in EXPECTED_COLUMNS if name in names), *names])
         taken = {name.casefold() for name in (*EXPECTED_COLUMNS, *ADDED_COLUMNS)}
