@@ -23,7 +23,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A key holds a pre-token's bytes and, in its last byte, their number. Longer ones are not kept.
 _KEY_BYTES = 24
 _PROBES = 4
-_CACHE_SLOTS = 1 << 21
+_CACHE_SLOTS = 1 << 20
 _CACHED_IDS = 15
 
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
@@ -87,7 +87,7 @@ class PreTokenTable:
 
 
 class CachingTokenizer:
-    """A tokenizer without added ids, truncation or padding, and a cache of about 120 MB at most."""
+    """A tokenizer without added ids, truncation or padding, and a cache of about 60 MB at most."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)

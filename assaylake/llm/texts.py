@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def whole_text(text: Column | str = "text") -> Column:
