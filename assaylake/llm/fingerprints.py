@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.llm.texts import plain_words, whole_text
+from assaylake.llm.columns import plain_words, whole_text
 from assaylake.operators.joins import lookup
 from assaylake.sources.scratch import materialize, stage
 

@@ -8,6 +8,7 @@ Costs are in bits, the binary logarithm of guesses, and the work is linear in th
 import math
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, pairwise
@@ -89,19 +90,22 @@ class Guesser:
         for match in self.matches(value):
             ending_at[match.end].append(match)
         letter_bits = brute_force_bits(value)
-        costs, last_segments, brute_start = [0.0], [None], 0
+        # For each beginning of the value: its least cost, and its last segment's start and pattern.
+        costs, starts, patterns, brute_start = array("d", [0]), array("q", [0]), [""], 0
         for end in range(1, len(value) + 1):
             brute = Segment(brute_start, end, BRUTE_FORCE, (end - brute_start) * letter_bits)
             last = min([brute, *ending_at.pop(end, [])], key=lambda s: costs[s.start] + s.bits)
             costs.append(costs[last.start] + last.bits + SEGMENT_BITS)
-            last_segments.append(last)
+            starts.append(last.start)
+            patterns.append(last.pattern)
             # All letters cost the same, so one start is best for every later brute-forced span.
             if costs[end] < costs[brute_start] + brute.bits:
                 brute_start = end
         segments, end = [], len(value)
         while end:
-            segments.append(last_segments[end])
-            end = segments[-1].start
+            bits = costs[end] - costs[starts[end]] - SEGMENT_BITS
+            segments.append(Segment(starts[end], end, patterns[end], bits))
+            end = starts[end]
         return Reading(costs[-1], segments[::-1])
 
     def matches(self, value: str) -> Iterator[Segment]:

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.cliques import central_members
+from assaylake.llm.columns import whole_text
 from assaylake.llm.shingles import SLOT_BITS, blocking_keys, shingle_sets, slots_of
 from assaylake.llm.signature_trees import SignatureTrees, token_bitmaps
-from assaylake.llm.texts import bounds_of, map_texts, text_slices, whole_text
+from assaylake.llm.texts import bounds_of, map_texts, text_slices
 from assaylake.operators.graphs import connected_components
 from assaylake.operators.joins import broadcast_if_small, lookup
 from assaylake.sources.scratch import Staged, materialize, stage
@@ -57,6 +58,9 @@ def jaccard_components(
     profiles = materialize(_profiles(texts, shingle_words, ratio))
     one_set = F.max_by("n_shingles", "digest").alias("n_shingles"), F.max("digest").alias("digest")
     documents = materialize(_classes(profiles.groupBy("doc_id").agg(*one_set)))
+    if profiles.count() > documents.count():
+        # All the repeats of a row would otherwise meet in one task.
+        texts = texts.distinct()
     members = materialize(_memberships(profiles, documents, chunk_shingles))
     forest = materialize(_forest(texts, members, shingle_words, ratio))
     return lookup(documents, stage(_linked_classes(forest)), ["class_id"], "left").select(

@@ -9,6 +9,7 @@ least similar window that still counts. A short notice must be there in full, si
 changes its meaning. Some window of the text then equals one of its own, and one band is certain.
 """
 
+import json
 import math
 import random
 from collections.abc import Sequence
@@ -18,11 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.llm.columns import plain_words
 from assaylake.llm.license_texts import standard_templates
-from assaylake.llm.texts import plain_words
 from assaylake.operators.joins import lookup
 from assaylake.sources.scratch import Staged, stage
-from assaylake.sources.tables import literal_table
 
 _ROWS_PER_BAND = 3
 _FACTORS = [f"factor_{row}" for row in range(_ROWS_PER_BAND)]
@@ -104,11 +104,12 @@ def _templates(
     spark: SparkSession, wordings: Sequence[tuple[str, str]], containment: float
 ) -> Staged:
     """The wordings as words and distinct pairs, with the containment that each needs."""
-    rows = [(number, *wording) for number, wording in enumerate(wordings)]
-    table = literal_table(spark, rows, "template int, license string, text string")
+    listed = F.from_json(F.lit(json.dumps(list(wordings))), "array<array<string>>")
+    table = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("template", "entry"))
+    name, text = F.col("entry")[0], F.col("entry")[1]
     is_long = F.col("length") >= WIDE.shortest_template
     known = stage(
-        table.select("template", "license", plain_words().alias("words"))
+        table.select("template", name.alias("license"), plain_words(text).alias("words"))
         .withColumn("pairs", F.array_distinct(_word_pairs(F.col("words"))))
         .withColumn("length", F.size("words") - 1)
         .withColumn("needed", F.when(is_long, containment).otherwise(1.0))

@@ -46,6 +46,7 @@ class Mix:
 
     sizes: DataFrame
     thresholds: Staged
+    budgets: Sequence[float]
     seed: int
 
     @classmethod
@@ -68,7 +69,7 @@ class Mix:
         weighted = join_null_safe(totals, given, ["source"], "left")
         sources = materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
         targets = (_targets(sources, budget, most_passes) for budget in set(budgets))
-        return cls(sizes, _thresholds(sizes, reduce(DataFrame.union, targets), seed), seed)
+        return cls(sizes, _thresholds(sizes, reduce(DataFrame.union, targets), seed), budgets, seed)
 
     def decisions(self) -> DataFrame:
         """Per document and ``budget``: its ``copies``, the words ``taken`` and its source's aim."""
@@ -85,6 +86,8 @@ class Mix:
 
     def apply(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:
         """The rows of the corpus with all their columns, each as often as this budget takes it."""
+        if budget not in self.budgets:
+            raise ValueError(f"The mix was planned for the budgets {list(self.budgets)} only.")
         rows = self._decide(docs.select("doc_id", "source", F.struct("*").alias("row")))
         repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
         return rows.where(F.col("budget") == budget).select("row", repeats).select("row.*")

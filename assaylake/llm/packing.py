@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake import settings
+from assaylake.llm.columns import whole_text
 from assaylake.llm.pre_tokens import CachingTokenizer, read_tokenizer
-from assaylake.llm.texts import bounds_of, from_bytes, ranges, text_slices, whole_text
+from assaylake.llm.texts import bounds_of, from_bytes, ranges, text_slices
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import literal_table
 

@@ -1,4 +1,4 @@
-"""Whole texts as column expressions, and as Arrow and NumPy arrays inside Python tasks."""
+"""Whole texts as Arrow and NumPy arrays inside Python tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -11,20 +11,12 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assaylake.llm.columns import whole_text
+
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 1 << 20
 
 
-def whole_text(text: Column | str = "text") -> Column:
-    """The text as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
-def plain_words(text: Column | str = "text") -> Column:
-    """The lower-cased runs of letters and digits in a text."""
-    return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
 ) -> Column:

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from assaylake.llm.columns import whole_text
 from assaylake.llm.pre_tokens import CachingTokenizer, PreTokenTable, keys_of, read_tokenizer
-from assaylake.llm.texts import map_texts, run_sums, text_slices, whole_text
+from assaylake.llm.texts import map_texts, run_sums, text_slices
 
 _TALLY_SCHEMA = "tally array<struct<pre_token binary, occurrences bigint>>"
 _TALLIES_PER_MERGE = 8

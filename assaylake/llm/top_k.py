@@ -65,8 +65,6 @@ def top_k(
     candidate each time, but a repeated query id is asked once, with its greatest vector. A score
     beyond 64 bits becomes the nearest that fits. If a table is empty, so is the result.
     """
-    context = rows.sparkSession.sparkContext
-    rows = rows.select("vec_id", "vector")
     distinct = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     numbered = stage(rank_all(distinct, [F.col("vec_id")], "number"))
     width = numbered.frame.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -75,23 +73,28 @@ def top_k(
     results = []
     for first in range(1, max(numbered.rows, 1) + 1, block_queries):
         in_block = F.col("number").between(first, first + block_queries - 1)
-        table = numbered.frame.where(in_block).toArrow().sort_by("vec_id")
-        ids = table["vec_id"].to_numpy()
-        block = context.broadcast((ids, _matrix(table["vector"].combine_chunks(), width)))
-
-        def search(choose: Callable[[_Tile], tuple], cutoffs: np.ndarray) -> DataFrame:
-            scan = partial(_scan, block, context.broadcast(cutoffs), choose, lists, k)
-            return _ranked(rows.mapInArrow(scan, _SCORE_SCHEMA), k)
-
-        cutoffs = np.full(len(ids), _LOWEST)
-        heads = search(partial(_list_heads, k), cutoffs.copy())
-        kth = heads.where(F.col("rank") == k).toArrow()
-        cutoffs[ids.searchsorted(kth["query_id"].to_numpy())] = kth["score"].to_numpy()
-        results.append(stage(search(_sufficient_entries, cutoffs)))
-        block.destroy()
+        results.append(_search_block(numbered.frame.where(in_block), rows, width, k, lists))
     return Staged.union(*results).frame
 
 
+def _search_block(queries: DataFrame, rows: DataFrame, width: int, k: int, lists: int) -> Staged:
+    """Run the phases for as many queries as may be broadcast, and store their results."""
+    context, table = rows.sparkSession.sparkContext, queries.toArrow().sort_by("vec_id")
+    ids = table["vec_id"].to_numpy()
+    block = context.broadcast((ids, _matrix(table["vector"].combine_chunks(), width)))
+
+    def search(choose: Callable[[_Tile], tuple], cutoffs: np.ndarray) -> DataFrame:
+        scan = partial(_scan, block, context.broadcast(cutoffs), choose, lists, k)
+        return _ranked(rows.select("vec_id", "vector").mapInArrow(scan, _SCORE_SCHEMA), k)
+
+    cutoffs = np.full(len(ids), _LOWEST)
+    kth = search(partial(_list_heads, k), cutoffs).where(F.col("rank") == k).toArrow()
+    cutoffs[ids.searchsorted(kth["query_id"].to_numpy())] = kth["score"].to_numpy()
+    results = stage(search(_sufficient_entries, cutoffs))
+    block.destroy()
+    return results
+
+
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = scores.select("query_id", rank.alias("rank"), "vec_id", "score")

@@ -59,6 +59,8 @@ def test_smaller_budgets_are_nested_in_larger_ones(spark):
     small, medium, full = (Counter(rows_of(mix.apply(docs, b), "doc_id")) for b in (0.1, 1.0, 5.0))
     assert small and small < medium < full
     assert list(full.values()) == [3] * 400
+    with pytest.raises(ValueError, match="planned for"):
+        mix.apply(docs, 0.5)
 
 
 def test_odd_rows_have_sizes_and_keep_their_columns(either_spark):
