@@ -9,6 +9,7 @@ from assaylake.llm.license_scan import scan_licenses
 from assaylake.llm.mixing import Mix, cycling_weights
 from assaylake.llm.packing import SEQUENCE_LENGTH, cut_documents, pack
 from assaylake.llm.secret_scan import scan_secrets
+from assaylake.llm.texts import use_small_batches
 from assaylake.llm.token_counts import count_tokens
 from assaylake.llm.top_k import quantize, top_k
 from assaylake.llm.toxicity import fit_toxicity, score_toxicity
@@ -20,7 +21,8 @@ _JUNK, _READABLE, _READABLE_AND_CIVIL = range(3)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``source`` and whatever else it has."""
+    """The corpus, in a session set up for long texts: ``doc_id``, ``text``, ``source``, etc."""
+    use_small_batches(spark)
     return read_table(spark, table_path(data_dir, "documents"))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm.columns import whole_text
@@ -16,6 +16,17 @@ from assaylake.llm.columns import whole_text
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send text to Python a few slices at a time, unless it has its own setting.
+
+    Spark's default batches of 64 MB cost each executor a few hundred MB outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES)
+
 
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text"
@@ -37,8 +48,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _row_runs(texts: pa.Array) -> list[slice]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
