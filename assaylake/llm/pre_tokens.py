@@ -31,6 +31,14 @@ _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_LETTERS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
+# The kinds of three-byte characters, by code point: white space in any version of Unicode, Chinese
+# and Japanese letters, and the stops that end their clauses.
+_OTHER, _SPACE, _LETTER, _STOP = range(4)
+_WIDE_KINDS = np.full(1 << 16, _OTHER, np.uint8)
+_WIDE_KINDS[np.r_[0x1680, 0x180E, 0x2000:0x200C, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _SPACE
+_WIDE_KINDS[np.r_[0x3041:0x3095, 0x30A1:0x30FB, 0x4E00:0x9FA6]] = _LETTER
+_WIDE_KINDS[list(map(ord, "、。，！？"))] = _STOP
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a ``tokenizers`` file; by default byte-level BPE from ``$TOKENIZER_DIR``."""
@@ -110,9 +118,8 @@ class CachingTokenizer:
         data, offsets = to_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._cuts_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        # All white space beyond ASCII starts with one of these bytes, and a run must stay whole.
-        is_cut[2:] &= data[:-1] != 0xC2
-        is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+        if self._cuts_between.any():
+            _settle_cuts_beyond_ascii(data, is_cut)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = from_bytes(data, cuts).dictionary_encode()
@@ -171,16 +178,33 @@ def _certain_cuts(definition: dict) -> np.ndarray:
         and definition["normalizer"] is None
         and all(map(_is_plain_marker, specials))
     ):
-        letters_and_digits = list((string.ascii_letters + string.digits).encode())
+        letters, digits = list(string.ascii_letters.encode()), list(string.digits.encode())
         cuts[ord("!") :, list(b" \t\n\r")] = True
-        cuts[np.ix_(letters_and_digits, list(string.punctuation.encode()))] = True
+        cuts[np.ix_(letters + digits, list(string.punctuation.encode()))] = True
+        cuts[np.ix_(letters, digits)] = cuts[np.ix_(digits, letters)] = True
         for token in specials:
             for neighbours in pairwise(token["content"].encode()):
                 cuts[neighbours] = False
     return cuts.ravel()
 
 
+def _settle_cuts_beyond_ascii(data: np.ndarray, is_cut: np.ndarray) -> None:
+    """Keep runs of white space whole, and cut scripts without spaces at the end of each clause.
+
+    A book in such a script would otherwise reach the tokenizer whole, which takes gigabytes.
+    """
+    # All white space of two bytes starts with this one.
+    is_cut[2:] &= data[:-1] != 0xC2
+    starts = np.flatnonzero(data >> 4 == 0xE)
+    lead, middle, last = (data[starts + place].astype(np.int32) for place in range(3))
+    kinds = _WIDE_KINDS[(lead & 0xF) << 12 | (middle & 0x3F) << 6 | last & 0x3F]
+    is_cut[starts[kinds == _SPACE] + 3] = False
+    ends_clause = (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP) & (np.diff(starts) == 3)
+    is_cut[starts[1:][ends_clause]] = True
+
+
 def _is_plain_marker(token: dict) -> bool:
     """Whether an added token is like ``<|endoftext|>``: no word, and blind to its neighbours."""
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not looks_around and token["content"].startswith(tuple(string.punctuation))
+    content = token["content"]
+    return not looks_around and content.isascii() and content.startswith(tuple(string.punctuation))

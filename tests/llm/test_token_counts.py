@@ -25,7 +25,7 @@ from tests.support import plan_of, rows_of
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x0c\x1c\x1f\x00\x7f\x85\xa0\xad\u1680\u180e\u2003\u200b\u2028\u202f\u3000\ufeff",
-    *"a Z 7 ½ é ÿ × ß Ж 漢 あ 😀 ' 's 'll 'T . , - — _ < | word".split(),
+    *"a Z 7 ½ é ÿ × ß Ж 漢 あ 。 ， ” 😀 ' 's 'll 'T . , - — _ < | word".split(),
     *["  ", "<|endoftext|>", "<|endoftext|", "\u0301", "long" * 7],
 ]
 
@@ -44,6 +44,26 @@ def test_cutting_and_caching_never_change_the_ids(tokenizers, texts):
     assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == expected
 
 
+def test_every_three_byte_character_is_cut_where_the_tokenizer_cuts(tokenizers):
+    caching, plain = tokenizers
+    signs = map(chr, [*range(0x800, 0xD800), *range(0xE000, 0x10000)])
+    texts = [f"{sign}。{sign}\n\nx" for sign in signs]
+    parts = caching.split(pa.array(texts))
+    lengths = np.array([len(part.decode()) for part in parts.vocabulary.to_pylist()])[parts.codes]
+    for text, own in zip(texts, np.split(lengths, parts.bounds[1:-1]), strict=True):
+        ends = {end for _, (_, end) in plain.pre_tokenizer.pre_tokenize_str(text)}
+        assert ends.issuperset(own.cumsum().tolist()), ascii(text)
+
+
+@pytest.mark.parametrize("unit", ["漢字の文、", "他说：“好。”\n", "c0ffee42"])
+def test_a_long_text_without_spaces_reaches_the_tokenizer_in_small_parts(tokenizers, unit):
+    caching, plain = tokenizers
+    texts = pa.array([unit * 5000])
+    assert max(map(len, caching.split(texts).vocabulary.to_pylist())) < 30
+    ids, _ = caching.encode(texts)
+    assert ids.tolist() == plain.encode(unit * 5000, add_special_tokens=False).ids
+
+
 def test_an_overfull_table_forgets_entries_but_never_confuses_them():
     table = PreTokenTable.empty(64, np.dtype(np.int64))
     keys = keys_of(pa.array([f"key{number}".encode() for number in range(500)]))
