@@ -20,6 +20,7 @@ from assaylake import settings
 from assaylake.llm.columns import whole_text
 from assaylake.llm.pre_tokens import CachingTokenizer, read_tokenizer
 from assaylake.llm.texts import bounds_of, from_bytes, ranges, text_slices
+from assaylake.operators.skew import HotKeys
 from assaylake.sources.scratch import materialize
 from assaylake.sources.tables import literal_table
 
@@ -32,6 +33,7 @@ _PLACE_SCHEMA = (
     "first_sequence bigint, first_offset bigint"
 )
 _SLICES_PER_TASK = 8
+_IDENTITY = ["doc_id", "start"]
 
 
 class Pattern(NamedTuple):
@@ -92,7 +94,8 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each lies, both from 0.
 
     Every row is placed once, repeated or not, and an empty table stays empty. Pieces of equal
-    ``length`` are told apart by ``doc_id`` and ``start``, so reruns agree. Other columns pass
+    ``length`` are told apart by ``doc_id`` and ``start``, so reruns agree. Where very many share
+    both, as without ids, their place in the input spreads them over tasks. Other columns pass
     through. A length that is null or fits no sequence raises ``ValueError``.
     """
     spark = pieces.sparkSession
@@ -180,13 +183,14 @@ def _rank_within_lengths(stored: DataFrame, histogram: Mapping[int, int]) -> Dat
     slice_rows = sum(histogram.values()) / (_SLICES_PER_TASK * settings.shuffle_partitions(spark))
     counts = [(length, math.ceil(pieces / slice_rows)) for length, pieces in histogram.items()]
     slice_counts = literal_table(spark, counts, "length bigint, slices bigint")
-    identity = "piece.doc_id", "piece.start"
-    sliced = stored.join(F.broadcast(slice_counts), "length").withColumn(
-        "slice", F.pmod(F.xxhash64(*identity), F.col("slices"))
+    named = stored.withColumns({name: F.col("piece")[name] for name in _IDENTITY})
+    salt = F.when(HotKeys(named, _IDENTITY).matches, F.col("serial"))
+    sliced = named.join(F.broadcast(slice_counts), "length").withColumn(
+        "slice", F.pmod(F.xxhash64(*_IDENTITY, salt), F.col("slices"))
     )
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     sizes = sliced.groupBy("length", "slice").count()
     starts = sizes.select("length", "slice", (so_far - F.col("count")).alias("before"))
-    in_slice = Window.partitionBy("length", "slice").orderBy(*identity, "serial")
+    in_slice = Window.partitionBy("length", "slice").orderBy(*_IDENTITY, "serial")
     rank = F.col("before") + F.row_number().over(in_slice) - 1
     return sliced.join(F.broadcast(starts), ["length", "slice"]).withColumn("rank", rank)

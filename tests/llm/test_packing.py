@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assaylake.llm import queries
+from assaylake.llm import packing, queries
 from assaylake.llm.packing import assemble, cut_documents, pack, shortest_pack_first
 from assaylake.sources.tables import literal_table
 from tests.llm.support import (
@@ -81,6 +81,21 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert pack(cut_documents(docs.limit(0))).collect() == []
 
 
+def test_a_mass_of_pieces_without_ids_is_ranked_in_many_slices(spark, monkeypatch):
+    rank, slice_rows = packing._rank_within_lengths, []
+
+    def measured_rank(*arguments):
+        ranked = rank(*arguments)
+        slice_rows.extend(row["count"] for row in ranked.groupBy("slice").count().collect())
+        return ranked
+
+    monkeypatch.setattr(packing, "_rank_within_lengths", measured_rank)
+    columns = "if(id % 3 = 0, null, id) as doc_id", "0L as start", "5L as length"
+    packed = pack(spark.range(60_000).selectExpr(*columns), 10)
+    assert sequence_sizes(packed.collect()) == [10] * 30_000
+    assert max(slice_rows) < 5_000
+
+
 def test_placement_does_not_depend_on_partitions_or_other_columns(spark):
     rows = [(doc_id, 0, 1 + doc_id % 3, "mine", "mine") for doc_id in range(300)]
     schema = "doc_id bigint, start bigint, length bigint, rank string, offset string"
