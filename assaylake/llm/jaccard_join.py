@@ -8,10 +8,14 @@
 5. Tasks report link counts and a spanning forest instead of pairs, and the forests are united.
 
 Most documents share no key, and their sets never leave the task that read them.
+
+If links need not be counted, sets that are known to be connected are as good as a clique. A crowd
+without a tight centre is then first dealt into small hands, whose few links connect most of it.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ _COMMON_SHINGLES = 1 << 18
 # A chunk holds about this many shingles, and each of its sets counts as some more than it has.
 _CHUNK_SHINGLES = 1 << 19
 _SHINGLES_PER_SET = 512
+# Up to this many chunks outside a clique, joining them all costs less than dealing them first.
+_FEW_CHUNKS = 4
 _FOREST_SCHEMA = "source bigint, target bigint, links bigint"
 
 
@@ -41,6 +47,7 @@ def jaccard_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     chunk_shingles: int = _CHUNK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and its ``n_links``.
 
@@ -49,6 +56,9 @@ def jaccard_components(
     ``shingle_words`` words is one shingle; a null, empty or blank one has none and links with
     nothing. Rows that repeat an id are one document, with one of their texts, the same on every
     run. Rows without an id and further columns are ignored, and an empty table gives no rows.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, but a large group
+    of loosely similar texts is found without comparing all its pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -62,13 +72,14 @@ def jaccard_components(
         # All the repeats of a row would otherwise meet in one task.
         texts = texts.distinct()
     members = materialize(_memberships(profiles, documents, chunk_shingles))
-    forest = materialize(_forest(texts, members, shingle_words, ratio))
-    return lookup(documents, stage(_linked_classes(forest)), ["class_id"], "left").select(
+    forest = materialize(_forest(texts, members, shingle_words, ratio, count_links))
+    found = lookup(documents, stage(_linked_classes(forest)), ["class_id"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "class_id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -79,7 +90,7 @@ def drop_near_duplicates(
     Of rows that repeat such an id, the one with the greatest text stays. Rows without an id stay,
     and so do texts without words, since they link with nothing.
     """
-    components = jaccard_components(docs, shingle_words, threshold)
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
     losers = stage(components.where(F.col("component_id") != F.col("doc_id")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(losers), "doc_id", "left_anti")
@@ -161,8 +172,13 @@ def _memberships(profiles: DataFrame, documents: DataFrame, chunk_shingles: int)
     return described.select("doc_id", "digest", "copies", "leader", load.alias("load"))
 
 
-def _forest(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Rows of a linked class (``source``), one that it reaches and some of its ``links``."""
+def _forest(
+    texts: DataFrame, members: DataFrame, width: int, threshold: Fraction, count_links: bool
+) -> DataFrame:
+    """Rows of a linked class (``source``), one that it reaches and some of its ``links``.
+
+    A class's rows add up to all its links only with ``count_links``.
+    """
 
     def join_tiles(placed: DataFrame) -> DataFrame:
         tiles = _tiles(texts, placed, width).groupBy("leader", "low_chunk", "high_chunk")
@@ -173,7 +189,23 @@ def _forest(texts: DataFrame, members: DataFrame, width: int, threshold: Fractio
         alone = {"clique": F.col("doc_id"), "chunk": F.lit(0), "chunks_to_meet": F.lit(1)}
         return join_tiles(members.withColumns(alone))
     cliques = _cliques(texts, lookup(members, crowds, ["leader"]), width, threshold)
-    return join_tiles(_placed(members, cliques)).union(cliques.frame)
+    for deal in count():
+        placed = _placed(members, cliques)
+        # The bar doubles, so a crowd that never connects is dealt only a few times.
+        loose = placed.where(F.col("other_chunks") > _FEW_CHUNKS << deal)
+        if count_links or loose.isEmpty():
+            return join_tiles(placed).union(cliques.frame)
+        known = materialize(join_tiles(_hands(loose, deal)).union(cliques.frame))
+        cliques = stage(_linked_classes(known)).renamed(class_id="doc_id", component_id="clique")
+
+
+def _hands(placed: DataFrame, deal: int) -> DataFrame:
+    """Scatter each group's members over new groups of one chunk, differently for each ``deal``."""
+    hands = F.col("main_chunks") + F.col("other_chunks")
+    hand = F.pmod(F.xxhash64("doc_id", "leader", F.lit(deal)), hands)
+    return placed.withColumns(
+        {"leader": F.xxhash64("leader", hand), "chunk": F.lit(0), "chunks_to_meet": F.lit(1)}
+    )
 
 
 def _cliques(texts: DataFrame, crowded: DataFrame, width: int, threshold: Fraction) -> Staged:

@@ -27,18 +27,19 @@ EVERY_THIRD_SLOT = np.arange(1 << SLOT_BITS, dtype=np.int32) % 3 == 0
 
 
 def brute_force(texts: list[str | None], width: int, threshold: Fraction) -> list[tuple]:
-    sets = []
+    sets, bits = [], {}
     for text in texts:
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets.append({tuple(words[start : start + width]) for start in starts})
+        shingles = {tuple(words[start : start + width]) for start in starts}
+        sets.append(sum(1 << bits.setdefault(shingle, len(bits)) for shingle in shingles))
     components, links = list(range(len(sets))), [0] * len(sets)
     for (i, one), (j, other) in combinations(enumerate(sets), 2):
-        if one and len(one & other) >= threshold * len(one | other):
+        if one and (one & other).bit_count() >= threshold * (one | other).bit_count():
             links[i], links[j] = links[i] + 1, links[j] + 1
             low, high = sorted([components[i], components[j]])
             components = [low if name == high else name for name in components]
-    return list(zip(range(len(sets)), map(len, sets), components, links))
+    return list(zip(range(len(sets)), map(int.bit_count, sets), components, links))
 
 
 def tangled_texts() -> list[str | None]:
@@ -69,15 +70,37 @@ def test_join_equals_brute_force(request, session, width, threshold, chunk_shing
     assert rows_of(found) == brute_force(texts, width, Fraction(threshold))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    build_tiles, tile_rows = jaccard_join._tiles, []
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many sets each join of tiles has been sent."""
+    build_tiles, counts = jaccard_join._tiles, []
 
     def counted_tiles(*arguments):
         tiles = build_tiles(*arguments)
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    return counts
+
+
+def test_components_without_link_counts_equal_brute_force(spark_as_if_huge, tile_rows):
+    texts = tangled_texts()
+    docs = with_clashing_columns(numbered(spark_as_if_huge, texts))
+    found = jaccard_components(docs, 5, 0.8, chunk_shingles=8_000, count_links=False)
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, 5, Fraction(4, 5))]
+    assert len(tile_rows) > 1
+
+
+def test_a_loose_crowd_is_connected_without_comparing_all_pairs(spark, tile_rows):
+    texts = [f"{edited(prose(1, 200), seed, 3)} {seed}" for seed in range(1000)]
+    found = jaccard_components(numbered(spark, texts), 5, 0.8, 20_000, count_links=False)
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, 5, Fraction(4, 5))]
+    # All pairs of their 35 chunks would take each set 35 times in every group.
+    assert sum(tile_rows) < 20 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, tile_rows):
     base = prose(1, 200)
     texts = [*(f"{edited(base, seed, 1)} {seed // 2}" for seed in range(400)), base[:-250]]
     found = jaccard_components(numbered(spark, texts), 5, 0.8, chunk_shingles=10_000)
