@@ -42,7 +42,7 @@ CASES = {
 def base_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     assigned = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
-    spans = [(*m.span(2), "assign") for m in assigned if len(m[2]) >= 6]
+    spans = [(*m.span(), "assign") for m in assigned if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[0])
@@ -115,3 +115,14 @@ def test_query_reports_the_pattern_matches_of_every_text(spark, data_dir, tmp_pa
         for kind in ("assign", "access", "hex"):
             assert row[f"n_{kind}"] == sum(span[2] == kind for span in spans)
     assert "Exchange" not in plan_of(result)
+
+
+def test_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    # In the second text, the name begins with the last letter of the hex string.
+    texts = [f'😀 Token = "{HEX}"', f"{HEX}apikey=abcdef", "pwd=token=letmein"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    base = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:45", "assign:4:17"]
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(s.encode()).hexdigest() for s in base]
+    guessed = ["weak:11:43", "weak:39:45", "weak:4:17"]
+    assert [r.spans for r in rows] == [",".join(spans) for spans in zip(base, guessed)]
