Scan Silver at most once per batch in gold_top_three_incremental

Symptom: Every month of corrections went through the whole Silver table twice to keep the top sales current.
Evidence: On 1.5 million transactions and three months of changes, three scans of 1,452,000 rows served only to fetch replaced sales, though only an address's latest one matters.
Fix: Find outdated sales by matching the batch's ids with the stored latest sale per address, and write only addresses whose latest sale changed. Batches of up to 100 transactions keep their lookup by filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 702 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1627 -> 1502 s, shuffle 6.82 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 34.25 -> 22.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 811 -> 735 s, shuffle 1.07 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 4.04 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,8 +25,8 @@ from assaylake.sources.versioned import Version, VersionedTable, VersionLog
 _KNOWN_CHANGES = "base-changes"
 # Stands for the receiving address, but is never null.
 _ADDRESS_KEY = "address_key"
-# Of equally recent sales, an added one beats a removed one, which beats its stored self.
-_STORED, _REMOVED, _ADDED = range(3)
+# Of equally recent sales, an added one beats the stored one.
+_STORED, _ADDED = range(2)
 
 
 class RunningRisk:
@@ -88,8 +88,8 @@ class RunningTopSales:
     """The top sales, backed by a table of every address's latest sale.
 
     The ranking alone is not enough to go on from: when a leader sells again for less, any other
-    address may move up. Only then is that table ranked anew. Otherwise a batch writes, shuffles
-    and ranks just the addresses that it touches.
+    address may move up. Only then is that table ranked anew. Otherwise a batch writes and ranks
+    just the addresses that it touches.
     """
 
     # The raw columns on which the result depends.
@@ -118,23 +118,35 @@ class RunningTopSales:
         self._rank(label)
 
     def _corrected(self, delta: Delta) -> DataFrame:
-        """The new latest sale of each address that the delta touches, or its deletion."""
+        """The latest sale of each address for which the delta changes it, or its deletion."""
         added = _sales(delta.added).withColumn("role", F.lit(_ADDED))
-        removed = _sales(delta.removed).withColumn("role", F.lit(_REMOVED))
-        touched = materialize(added.unionByName(removed))
-        known = self.latest.rows_with(touched).withColumn("role", F.lit(_STORED))
-        newest = materialize(_latest(known.unionByName(touched), "role"))
-        settled = newest.where(F.col("role") != _REMOVED).drop("role")
-        orphaned = stage(newest.where(F.col("role") == _REMOVED).select(_ADDRESS_KEY))
+        known = self.latest.rows_with(added).withColumn("role", F.lit(_STORED))
+        newest = _latest(known.unionByName(added), "role")
+        settled = materialize(newest.where(F.col("role") == _ADDED).drop("role"))
+        orphaned = stage(self._outdated(delta).join(settled, _ADDRESS_KEY, "left_anti"))
         if not orphaned.rows:
             return settled
         sales = _sales(delta.merged)
         # Picking out very many addresses would shuffle every sale; reducing first shuffles fewer.
         if fits_broadcast(orphaned):
             sales = lookup(sales, orphaned, [_ADDRESS_KEY], "left_semi")
-        remaining = orphaned.frame.join(_latest(sales), _ADDRESS_KEY, "left")
+        else:
+            sales = _latest(sales).join(orphaned.frame, _ADDRESS_KEY, "left_semi")
+        # An orphan's bare key ranks after any sale, so it stays only if the address has none left.
+        remaining = sales.unionByName(orphaned.frame, allowMissingColumns=True)
         remaining = remaining.withColumn(DELETED, F.when(F.col("txn_id").isNull(), True))
-        return settled.unionByName(remaining, allowMissingColumns=True)
+        return _latest(settled.unionByName(remaining, allowMissingColumns=True))
+
+    def _outdated(self, delta: Delta) -> DataFrame:
+        """The addresses whose stored latest sale the delta replaced or withdrew.
+
+        That sale's id tells, so Silver is asked only when it can name the candidates cheaply.
+        """
+        if delta.needs_scan:
+            candidates = self.latest.read()
+        else:
+            candidates = self.latest.rows_with(_sales(delta.removed))
+        return candidates.join(delta.ids, "txn_id", "left_semi").select(_ADDRESS_KEY)
 
     def _rank(self, label: str) -> None:
         if self.table.is_at(label):

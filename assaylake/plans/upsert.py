@@ -40,11 +40,17 @@ def as_first_versions(delivered: DataFrame) -> DataFrame:
 
 
 class Delta(NamedTuple):
-    """The Silver rows that a merge took out, those that it put in, and the table that it left."""
+    """The Silver rows that a merge took out, those that it put in, and the table that it left.
+
+    ``ids`` has the ``txn_id`` of every transaction that it added, replaced or withdrew. If those
+    are more than a few, reading ``removed`` scans all of Silver, as ``needs_scan`` tells.
+    """
 
     removed: DataFrame
     added: DataFrame
     merged: DataFrame
+    ids: DataFrame
+    needs_scan: bool
 
 
 class CurrentSilver:
@@ -102,8 +108,9 @@ class CurrentSilver:
         """
         before, winners = self.table.change_of(label)
         after = next(version for version in self.table.history() if version.label == label)
-        removed = self.table.rows_with(winners, before)
-        return Delta(removed, undeleted(winners), self.table.read(after))
+        ids = winners.select("txn_id")
+        removed, needs_scan = self.table.find(ids, before)
+        return Delta(removed, undeleted(winners), self.table.read(after), ids, needs_scan)
 
 
 class DatedSilver:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ _LARGEST_LAYER_SHARE = 0.25
 _MOST_KEYS_IN_FILTER = 100
 
 
+class Found(NamedTuple):
+    """Rows that were looked up by key, and whether reading them scans the whole table."""
+
+    rows: DataFrame
+    needs_scan: bool
+
+
 class KeyedTable(VersionLog):
     """A bucketed Parquet table with a unique, non-null ``key``, whose changes are atomic."""
 
@@ -77,12 +85,16 @@ class KeyedTable(VersionLog):
         return undeleted(self._combined(version or self.require_current()))
 
     def rows_with(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows whose key is in ``keys``, which must be a stored table."""
+        """The rows whose key is in ``keys``, which must be cheap to read twice."""
+        return self.find(keys, version).rows
+
+    def find(self, keys: DataFrame, version: Version | None = None) -> Found:
+        """Like ``rows_with``, for callers that can do without the rows if they cost a scan."""
         rows, keys = self.read(version), keys.select(self.key)
         few = [key for (key,) in keys.take(_MOST_KEYS_IN_FILTER + 1)]
         if len(few) > _MOST_KEYS_IN_FILTER:
-            return rows.join(keys, self.key, "left_semi")
-        return rows.where(F.col(self.key).isin(few))
+            return Found(rows.join(keys, self.key, "left_semi"), needs_scan=True)
+        return Found(rows.where(F.col(self.key).isin(few)), needs_scan=False)
 
     def layers(self, version: Version) -> list[DataFrame]:
         """The layers of a version, oldest first and with deleted keys, partitioned by the key."""

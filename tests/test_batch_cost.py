@@ -4,12 +4,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
-from assaylake.plans.running_gold import CorrectedLake, RunningTopSales
+from assaylake.plans.running_gold import CorrectedLake, RunningTopSales, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.streaming import silver
 from tests.support import DAY, NOON, change, change_table, raw_table, rows_of, txn
@@ -71,6 +72,24 @@ def test_corrections_that_topple_the_leaders_move_few_rows(spark, lake):
     assert leaders == [(1, "99989"), (2, "99988"), (3, "99987")]
 
 
+@pytest.mark.parametrize(
+    ("new_type", "scans", "leader"), [("sale", 0, ADDRESSES - 1), ("scam", 1, ADDRESSES - 201)]
+)
+def test_many_corrections_scan_silver_only_for_lost_sales(spark, lake, new_type, scans, leader):
+    address = (F.col("txn_id") % 500).cast("string")
+    sales = many_sales(spark).withColumn("receiving_address", address)
+    current, top_sales = CurrentSilver(spark, lake.silver), RunningTopSales(spark, lake)
+    current.load(sales)
+    top_sales.add(current.read(), "base")
+    versions = {"change_id": F.col("txn_id"), "changed_at": F.col("arrived_at")}
+    batch = sales.where(F.col("txn_id") >= ADDRESSES - 200).withColumns(versions)
+    with counting_rows(spark) as rows:
+        batch = batch.withColumn("transaction_type", F.lit(new_type))
+        apply_changes(batch, "many", current, top_sales)
+    assert rows["read"] < (scans + 0.1) * ADDRESSES
+    assert rows_of(top_sales.table.read(), "rank_no", "txn_id")[0] == (1, leader)
+
+
 def test_a_merge_does_not_rewrite_earlier_changes(spark, lake):
     current = CurrentSilver(spark, lake.silver)
     current.load(many_sales(spark))

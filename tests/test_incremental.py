@@ -15,7 +15,7 @@ from assaylake.plans.loads import AppendedSilver
 from assaylake.plans.quarantine import GuardedSilver
 from assaylake.plans.queries import silver_compaction
 from assaylake.plans.reconciliation import ReconciliationError, reconcile
-from assaylake.plans.running_gold import CorrectedLake, RunningRisk, apply_changes
+from assaylake.plans.running_gold import CorrectedLake, RunningRisk, RunningTopSales, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.quality.rules import standard_checks
 from assaylake.sources.tables import DELETE_SCHEMA, literal_table
@@ -26,6 +26,7 @@ from tests.support import (
     NOON,
     change,
     change_table,
+    in_order,
     parquet_files,
     raw_table,
     rows_of,
@@ -197,6 +198,44 @@ def test_gold_follows_corrections_that_are_repeated_or_stopped_halfway(spark, la
     assert gold_values() == expected and corrected.silver.table.current() == version
 
 
+@pytest.mark.parametrize("other_changes", [0, 150])
+def test_latest_sales_follow_odd_corrections(either_spark, lake, other_changes):
+    spark, addresses = either_spark, [None, "", "moved", "backdated", "resent", "older", "timeless"]
+    # Each address has two sales in one second, of which the odd id counts.
+    sales = [txn(n, receiving_address=addresses[n // 2]) for n in range(14)]
+    silver, top_sales = CurrentSilver(spark, lake.silver), RunningTopSales(spark, lake)
+    silver.load(raw_table(spark, *sales, txn(14, receiving_address="emptied")))
+    top_sales.add(silver.read(), "base")
+    changes = [
+        change(1, EARLY, 1, transaction_type=None),
+        change(2, EARLY, 3, receiving_address="", amount="n/a"),
+        change(3, EARLY, 5, receiving_address="new"),
+        change(4, EARLY, 7, receiving_address="backdated", timestamp=NOON - 1),
+        change(5, datetime(2020, 1, 1), 9, receiving_address="resent", amount="3"),
+        change(6, EARLY, 10, receiving_address="older", amount="99"),
+        change(7, EARLY, 12, receiving_address="timeless", timestamp=None, amount=None),
+        change(8, EARLY, 13, transaction_type="Sale"),
+        change(9, EARLY, 14, transaction_type="scam"),
+        change(10, EARLY, None, receiving_address="no id"),
+        *(change(n, EARLY, n, transaction_type="scam") for n in range(100, 100 + other_changes)),
+    ]
+    expected = {
+        None: (0, 10),
+        "": (3, None),
+        "moved": (4, 10),
+        "new": (5, 10),
+        "backdated": (6, 10),
+        "resent": (9, 3),
+        "older": (11, 10),
+        "timeless": (12, 0),
+        "no id": (None, 10),
+    }
+    for label, batch in {"with copies": changes * 2, "empty": []}.items():
+        apply_changes(change_table(spark, *batch), label, silver, top_sales)
+        found = rows_of(top_sales.latest.read(), "receiving_address", "txn_id", "amount")
+        assert found == in_order((address, *sale) for address, sale in expected.items())
+
+
 def test_a_mean_that_overflowed_returns_when_its_cause_is_corrected(spark, lake):
     silver, risk = CurrentSilver(spark, lake.silver), RunningRisk(spark, lake)
     silver.load(raw_table(spark, *(txn(n, risk_score="9" * 34) for n in (1, 2))))
