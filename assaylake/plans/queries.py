@@ -259,7 +259,7 @@ def silver_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     corrected = CorrectedLake(spark, lake)
     corrected.load(read_raw(spark, data_dir), read_changes(spark, data_dir))
-    before = corrected.silver.read().count()
+    before = corrected.transaction_count()
     corrected.withdraw(read_deletes(spark, data_dir), "deletes")
     rows, amount = corrected.silver.read().agg(*_volume()).first()
     figures = {

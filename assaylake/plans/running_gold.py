@@ -55,6 +55,10 @@ class RunningRisk:
             version = self._prepare([self._totals(delta.merged)], label)
         self.table.publish(version)
 
+    def transaction_count(self) -> int:
+        """How many rows are counted in, with or without a region or score."""
+        return self._stored_totals().agg(F.sum("txn_count")).first()[0] or 0
+
     def _stored_totals(self) -> DataFrame:
         return self.table.read().drop("mean_risk")
 
@@ -224,6 +228,10 @@ class CorrectedLake:
         _apply_once(step, label, self.silver, self._risk, self._top_sales)
         publish(self._risk, self._top_sales, self._lake)
 
+    def transaction_count(self) -> int:
+        """Silver's size after the last finished batch, from Gold's counts and so without a scan."""
+        return self._risk.transaction_count()
+
 
 def publish(risk: RunningRisk, top_sales: RunningTopSales, lake: Lake) -> None:
     """Overwrite the two Gold tables that the business reads with the running figures."""

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
+from assaylake.plans.queries import silver_deletes
 from assaylake.plans.running_gold import CorrectedLake, RunningTopSales, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
+from assaylake.sources.tables import DELETE_SCHEMA, literal_table, store, table_path
 from assaylake.streaming import silver
 from tests.support import DAY, NOON, change, change_table, raw_table, rows_of, txn
 from tests.test_streaming import land_and_run
@@ -90,6 +92,23 @@ def test_many_corrections_scan_silver_only_for_lost_sales(spark, lake, new_type,
     assert rows_of(top_sales.table.read(), "rank_no", "txn_id")[0] == (1, leader)
 
 
+def test_withdrawn_rows_are_counted_without_a_scan_of_their_own(spark, tmp_path):
+    address = (F.col("txn_id") % 500).cast("string")
+    notices = [(n, CHANGED_AT, n, CHANGED_AT) for n in range(200)]
+    inputs = {
+        "raw_transactions": many_sales(spark).withColumn("receiving_address", address),
+        "transaction_changes": change_table(spark),
+        "transaction_deletes": literal_table(spark, notices, DELETE_SCHEMA),
+    }
+    for name, table in inputs.items():
+        store(table, table_path(str(tmp_path), name))
+    with counting_rows(spark) as rows:
+        result = silver_deletes(spark, str(tmp_path))
+    # The load, one pass for each Gold table, the withdrawn scores and the remaining amounts.
+    assert rows["read"] < 5.5 * ADDRESSES
+    assert set(rows_of(result, "withdrawn_rows", "silver_rows")) == {(200, ADDRESSES - 200)}
+
+
 def test_a_merge_does_not_rewrite_earlier_changes(spark, lake):
     current = CurrentSilver(spark, lake.silver)
     current.load(many_sales(spark))

@@ -82,6 +82,17 @@ def test_deletes_win_ties_and_yield_to_later_changes_in_any_order(spark, lake):
     assert values == [("r2", "20,0000"), ("r5", "20,0000"), ("d", "5,0000"), ("b", "2,0000")]
 
 
+def test_the_transaction_count_is_that_of_silver(spark, lake):
+    blank = txn(2, location_region=None, risk_score="n/a", transaction_type=None)
+    changes = change_table(spark, change(1, EARLY, 1, location_region=""), change(2, EARLY, 3))
+    corrected = CorrectedLake(spark, lake)
+    corrected.load(raw_table(spark, txn(1), txn(1), blank), changes.union(changes))
+    assert corrected.transaction_count() == corrected.silver.read().count() == 3
+    notices = [(n, LATE, n, LATE) for n in (1, 2, 2, 3, 99, None)]
+    corrected.withdraw(literal_table(spark, notices, DELETE_SCHEMA), "deletes")
+    assert corrected.transaction_count() == corrected.silver.read().count() == 0
+
+
 def test_merges_in_any_order_end_with_the_latest_versions(spark_as_if_huge, lake):
     spark, chance = spark_as_if_huge, random.Random(1)
     changes = [
