@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +25,28 @@ def arrival_delay() -> Column:
 
 @dataclass(frozen=True)
 class Period:
-    """Arrivals within one calendar month (``yyyy-MM``), from the first to the last."""
+    """Arrivals within one calendar month (``yyyy-MM``), from the first to the last.
+
+    The paths bound those of the files that hold them; ``lowest_path`` is empty if one is unknown.
+    """
 
     month: str
     first: datetime
     last: datetime
     lowest_id: int
     highest_id: int
+    lowest_path: str
+    highest_path: str
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """The rows of this period, from the table in which it was found.
 
         Spark cannot skip Parquet data by a timestamp without zone, though its plans list the
-        filter as pushed. Ids roughly follow time, so their range does the skipping instead.
+        filter as pushed. The ranges of paths and of ids do the skipping instead, each as far as
+        it follows time. A late row widens that of the ids, but not that of the paths.
         """
+        if self.lowest_path:
+            table = table.where(_file_path(table).between(self.lowest_path, self.highest_path))
         arrived = F.col("arrived_at").between(literal_moment(self.first), literal_moment(self.last))
         txn_id = F.col("txn_id")
         in_range = txn_id.between(self.lowest_id, self.highest_id) | txn_id.isNull()
@@ -46,6 +55,33 @@ class Period:
 
 def arrival_periods(table: DataFrame) -> list[Period]:
     """One period for each month in which rows of the table arrived, oldest first."""
-    bounds = (bound(column) for column in ("arrived_at", "txn_id") for bound in (F.min, F.max))
-    spans = table.groupBy(month_of(F.col("arrived_at"))).agg(*bounds).collect()
+    # Reducing to days first keeps the work on texts away from the single rows.
+    by_day = _with_paths(table).groupBy(arrival_date(), "path")
+    days = by_day.agg(
+        F.min("arrived_at").alias("first"),
+        F.max("arrived_at").alias("last"),
+        F.min("txn_id").alias("lowest_id"),
+        F.max("txn_id").alias("highest_id"),
+    )
+    bounds = F.min("first"), F.max("last"), F.min("lowest_id"), F.max("highest_id")
+    # Taking min and max of a text directly would need a sort.
+    paths = F.collect_set("path")
+    by_month = days.groupBy(month_of(F.col("arrival_date")))
+    spans = by_month.agg(*bounds, F.array_min(paths), F.array_max(paths)).collect()
     return [Period(*span) for span in sorted(spans)]
+
+
+def _with_paths(table: DataFrame) -> DataFrame:
+    """Each row's arrival, id and ``path``, which is empty unless it comes straight from a file.
+
+    After a shuffle, such as one that drops copies, a row's file may differ from read to read.
+    """
+    try:
+        path = F.when(F.input_file_name() != "", _file_path(table)).otherwise("")
+        return table.select("arrived_at", "txn_id", path.alias("path"))
+    except AnalysisException:
+        return table.select("arrived_at", "txn_id", F.lit("").alias("path"))
+
+
+def _file_path(table: DataFrame) -> Column:
+    return table.metadataColumn("_metadata")["file_path"]

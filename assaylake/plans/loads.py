@@ -65,11 +65,17 @@ class AppendedSilver:
         rows = self._as_stored(period.rows_of(raw), period.month)
         return self.table.prepare(self.table.balanced(rows), period.last.isoformat(), replacing=())
 
-    def catch_up(self, raw: DataFrame) -> list[Period]:
-        """Load any stragglers, then run and record all pending loads, and return the latter."""
-        if self.loaded_until() > datetime.min:
+    def catch_up(self, raw: DataFrame, periods: list[Period] | None = None) -> list[Period]:
+        """Load any stragglers, then run and record all pending loads, and return the latter.
+
+        Pass the ``periods`` that ``pending`` found in this same ``raw`` to spare a scan of it.
+        They are looked for again if the recorded progress has reached any of them since.
+        """
+        until = self.loaded_until()
+        if until > datetime.min:
             self._load_stragglers(raw)
-        periods = self.pending(raw)
+        if periods is None or any(period.first <= until for period in periods):
+            periods = self.pending(raw)
         for period in periods:
             self.table.publish(self.write(raw, period))
         return periods

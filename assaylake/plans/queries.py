@@ -240,7 +240,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.create(raw)
     if pending := silver.pending(raw):
         silver.write(raw, pending[0])
-    silver.catch_up(raw)
+    silver.catch_up(raw, pending)
     return silver.table.read().groupBy("load_month", "data_transacao").agg(*_volume())
 
 

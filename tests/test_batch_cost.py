@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.cleaning import clean
 from assaylake.plans import gold
-from assaylake.plans.queries import silver_deletes
+from assaylake.plans.queries import silver_deletes, silver_incremental_load
 from assaylake.plans.running_gold import CorrectedLake, RunningTopSales, apply_changes
 from assaylake.plans.upsert import CurrentSilver, DatedSilver
 from assaylake.sources.tables import DELETE_SCHEMA, literal_table, store, table_path
@@ -109,6 +109,19 @@ def test_withdrawn_rows_are_counted_without_a_scan_of_their_own(spark, tmp_path)
     assert set(rows_of(result, "withdrawn_rows", "silver_rows")) == {(200, ADDRESSES - 200)}
 
 
+def test_monthly_loads_are_planned_once_and_read_only_their_files(spark, tmp_path):
+    folder = str(tmp_path / "landing 100%")
+    for month in (1, 2, 3):
+        # The same ids come every month, so their range skips nothing.
+        sent = (txn(n, arrived_at=datetime(2024, month, 1)) for n in range(10))
+        store(raw_table(spark, *sent), f"{table_path(folder, 'raw_transactions')}/delivery={month}")
+    with counting_rows(spark) as rows:
+        result = silver_incremental_load(spark, folder)
+    # Finding the months, the load that stops, and the three that finish.
+    assert rows["read"] == 30 + 10 + 3 * 10
+    assert rows_of(result, "load_month", "row_count") == [(f"2024-0{n}", 10) for n in (1, 2, 3)]
+
+
 def test_a_merge_does_not_rewrite_earlier_changes(spark, lake):
     current = CurrentSilver(spark, lake.silver)
     current.load(many_sales(spark))

@@ -65,6 +65,22 @@ def test_tied_and_earlier_arrivals_are_loaded_once(spark, lake, is_cumulative):
     assert found == [(1, "2023-12"), (2, "2023-12"), (3, "2023-11"), (3, "2023-11")]
 
 
+@pytest.mark.parametrize("source", ["files", "union", "without copies"])
+def test_loads_find_their_rows_in_files_of_any_order(spark, lake, tmp_path, source):
+    blank = txn(None, timestamp=None, amount=None, arrived_at=EARLY)
+    files = [[blank], [txn(1), txn(2, arrived_at=None)], [], [txn(3, arrived_at=LATE)], [txn(1)]]
+    for number, rows in enumerate(files):
+        raw_table(spark, *rows).write.parquet(f"{tmp_path}/raw/{number}")
+    raw = spark.read.parquet(f"{tmp_path}/raw/*")
+    raw = {"files": raw, "union": raw.union(raw), "without copies": raw.dropDuplicates()}[source]
+    silver = AppendedSilver(spark, lake.silver)
+    planned = silver.pending(raw)
+    silver.table.publish(silver.write(raw, planned[0]))
+    assert [period.month for period in silver.catch_up(raw, planned)] == ["2023-12"]
+    expected = clean(raw).where(F.col("arrived_at").isNotNull())
+    assert rows_of(silver.table.read().drop("load_month")) == rows_of(expected)
+
+
 def test_deletes_win_ties_and_yield_to_later_changes_in_any_order(spark, lake):
     def sale(n: int) -> dict:
         return {"receiving_address": "abbcd"[n - 1], "amount": str(n), "location_region": f"r{n}"}
